@@ -34,7 +34,10 @@ def cluster_cities(
         assigned = cities.withColumn("cluster_no", F.lit(0))
     else:
         features = cities.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_no")
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(
+            k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster_no"
+        )
         assigned = k_means.fit(features).transform(features)
 
     centres = assigned.groupBy("cluster_no").agg(

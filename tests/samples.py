@@ -93,7 +93,7 @@ def add_file(data_dir: Path, name: str, rows: list[tuple]) -> None:
 def awkward_shop() -> dict[str, list[tuple]]:
     """Rows for every table, drawn from few values so that ties and boundary cases are common."""
     rng = random.Random(7)
-    return {
+    tables = {
         "order_messages": [_message(rng, n) for n in range(-20, 700)],
         "order_history": _with_repeats(rng, [_past_order(rng) for _ in range(900)]),
         "checkouts": [_checkout(rng, n) for n in range(150)],
@@ -110,6 +110,9 @@ def awkward_shop() -> dict[str, list[tuple]]:
         ],
         "address_book": [(a,) for a in ["X,P,hub", "X,P,hub", "X,b", ",,lone,x", "Y,idle,z", "X"]],
     }
+    submitted_again = enumerate(rng.choices(tables["checkouts"], k=60), start=1000)
+    tables["checkouts"] += [(checkout_id, *row[1:]) for checkout_id, row in submitted_again]
+    return tables
 
 
 def _maybe(rng: random.Random, value):

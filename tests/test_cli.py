@@ -4,17 +4,20 @@ import pytest
 
 from tests.compare import rows_of
 from tests.samples import EIGHT_LINES, add_file, instant, messages
-from tillstream.cli import STREAMS, main
+from tillstream.cli import main
 from tillstream.plans.registry import JOBS
+from tillstream.streaming.registry import STREAMS
 
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command, in which IN and OUT stand for folders, and return the printed lines."""
+    """Run a command, in which IN, TEXT and OUT stand for folders, and return the printed lines."""
     add_file(tmp_path / "in", "order_messages", messages(EIGHT_LINES))
     request = (1, "day_sales", "20160828 19990101 20160827", instant(0))
     add_file(tmp_path / "in", "lookup_requests", [request])
-    folders = {"IN": f"{tmp_path}/in", "OUT": f"{tmp_path}/out"}
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text" / "orders.txt").write_text("\n".join([*EIGHT_LINES, "", "?"]), "utf-8")
+    folders = {name: f"{tmp_path}/{name.lower()}" for name in ("IN", "TEXT", "OUT")}
 
     def command(text):
         main([folders.get(word, word) for word in text.split()], spark)
@@ -29,7 +32,7 @@ def test_list_describes_every_job_and_stream(run):
 
 
 def test_the_service_writes_replies_and_can_then_be_asked(spark, run):
-    result = run("run order_service_replies --input IN --output OUT")[-1]
+    result = run("run order_service_replies --name shop --input IN --output OUT")[-1]
     assert rows_of(spark.read.parquet(result)) == [
         (1, "day_sales", 3, 2, '[["20160828",14971.15],["20160827",11938.10]]')
     ]
@@ -58,6 +61,36 @@ def test_volumes_as_of_an_instant(run):
     assert answers == ["Phone\t1", "台灯2\t2", "Slate\t0"]
 
 
+def test_serving_text_files_answers_every_lookup(spark, run, tmp_path):
+    run("serve --text TEXT --requests IN --output OUT --catch-up --start-at earliest")
+    polls = spark.read.parquet(f"{tmp_path}/out/polls/*/*/*.parquet")
+    assert rows_of(polls.select("poll_no", "keys_found"))[-1][1] == 2
+    assert run("ask region_hour_sales 海淀_北京_中国_2016082715 --store OUT") == [
+        "海淀_北京_中国_2016082715\t1234.76"
+    ]
+    assert run("ask product_volume Phone --store OUT --as-of 2016-08-28T07:00:45") == ["Phone\t1"]
+
+
+def test_history_lists_the_versions_that_a_stream_wrote(run, tmp_path):
+    run("stream daily_totals --input IN --output OUT --catch-up --start-at earliest")
+    add_file(tmp_path / "in", "order_messages", messages(EIGHT_LINES[-1:]))
+    run("stream daily_totals --input IN --output OUT --catch-up")
+    versions = ["1\t13172.86\t11938.10", "0\t11938.10\tnull"]
+    assert run("history day_sales 20160827 --store OUT") == versions
+    assert run("history day_sales 20160827 --store OUT --versions 1") == versions[:1]
+    with pytest.raises(SystemExit, match="no ProductVolumes stream"):
+        run("ask product_volume Phone --store OUT")
+
+
+def test_loading_text_files(spark, run, tmp_path):
+    totals = spark.read.parquet(run("load --text TEXT --output OUT")[-1])
+    assert rows_of(totals.where("orders > 1").select("product_name", "orders")) == [
+        ("Slate", 3),
+        ("台灯2", 2),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("?", 1, "too_few_fields")]
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

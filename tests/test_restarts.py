@@ -1,6 +1,7 @@
 """A stream's result depends neither on how its input is cut and ordered, nor on crashes."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,14 +12,16 @@ from tillstream.plans.registry import defining_sql
 from tillstream.sources.sinks import BatchTable
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming.ingest import FeedQuality, OrderIngest, RawArchive
-from tillstream.streaming.job import EARLIEST
+from tillstream.streaming.job import EARLIEST, AppendJob
 from tillstream.streaming.requests import RequestReplies
 from tillstream.streaming.sellers import ResumedSellerTotals, SellerTotals
+from tillstream.streaming.service import OrderService
 from tillstream.streaming.sessions import ConsumerSessions
 from tillstream.streaming.totals import DailyTotals, RegionHourTotals
 from tillstream.streaming.volumes import Leaderboard, OnTimeVolumes, ProductVolumes, SurgeAlerts
 
 STREAMS = {
+    "order_service_answers": OrderService,
     "top_products_per_window_stream": Leaderboard,
     "product_surge_alerts_stream": SurgeAlerts,
     "resume_seller_totals": ResumedSellerTotals,
@@ -37,9 +40,20 @@ STREAMS = {
 
 def crash_after_next_write(job):
     """Make the job fail as soon as any one of its tables has taken a batch."""
-    for table in vars(job).values():
-        if isinstance(table, BatchTable):
-            table.write = then_crash(table.write)
+    for part in vars(job).values():
+        if isinstance(part, BatchTable):
+            part.write = then_crash(part.write)
+
+
+def crash_after_next_batch(job):
+    """Make the job fail when all its tables have taken a batch, before Spark records that."""
+    job.store = then_crash(job.store)
+
+
+def forget_commit(job, batch_no):
+    """Leave the checkpoint as a crash does between Spark's own sink and the record of the batch."""
+    for name in (f"{batch_no}", f".{batch_no}.crc"):
+        Path(job.folder, "checkpoint", "commits", name).unlink()
 
 
 def then_crash(action):
@@ -70,16 +84,19 @@ def finished_jobs(spark, side_by_side, awkward_dir, tmp_path_factory):
             stream = stream_table(spark, str(data_dir), job.source, files_per_batch=1)
             job.start(stream, start_at=EARLIEST).awaitTermination()
 
+        def crash(job, batch_no, sabotage):
+            if isinstance(job, AppendJob):
+                catch_up(job)
+                forget_commit(job, batch_no)
+            else:
+                sabotage(job)
+                with pytest.raises(StreamingQueryException, match="simulated crash"):
+                    catch_up(job)
+
         catch_up(new_job(0))
-        job = new_job(1)
-        crash_after_next_write(job)
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            catch_up(job)
+        crash(new_job(1), 1, crash_after_next_write)
         catch_up(new_job())
-        job = new_job(2)
-        job.store = then_crash(job.store)
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            catch_up(job)
+        crash(new_job(2), 2, crash_after_next_batch)
         job = new_job()
         catch_up(job)
         return job
@@ -88,10 +105,13 @@ def finished_jobs(spark, side_by_side, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_survives_cuts_and_crashes(finished_jobs, awkward_dir, name):
+def test_result_survives_cuts_and_crashes(spark, finished_jobs, awkward_dir, name):
     job = finished_jobs[(name,)].result()
     expected = run_sql(defining_sql(name), awkward_dir)
-    result = job.archive.rows() if isinstance(job, RawArchive) else job.result()
+    if isinstance(job, OrderService):
+        result = job.answer(read_table(spark, awkward_dir, "lookup_requests"))
+    else:
+        result = job.archive.rows() if isinstance(job, RawArchive) else job.result()
     assert_same(result.select(*expected.schema.names), expected)
     if hasattr(job, "quarantine"):
         rejected = run_sql(defining_sql("quarantine_order_lines"), awkward_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.samples import frame
-from tillstream.sources import scratch
+from tillstream.sources import files, scratch
 from tillstream.sources.sinks import BatchTable, KeyedTable, TotalsTable, plus
 
 PAIRS = "key int, value bigint"
@@ -25,16 +25,45 @@ def test_a_replayed_batch_is_ignored_and_an_older_one_refused(spark, tmp_path):
         table.write(0, frame(spark, [(0, 4)], PAIRS))
 
 
-def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path):
+def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    def lose_connection(*_):
+        raise ConnectionError
+
     table = BatchTable(spark, str(tmp_path), PAIRS)
-    half = frame(spark, [(1, 1, 0)], f"{PAIRS}, batch_no bigint")
-    unmarked = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{tmp_path}/batches_0_0_0abc")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "touch", lose_connection)
+        table.write(0, frame(spark, [(1, 1)], PAIRS))
+    assert list(tmp_path.rglob("*.parquet"))
     assert table.last_batch() is None
     table.write(0, frame(spark, [(1, 1), (2, 2)], PAIRS))
     assert rows_of(table.rows()) == [(1, 1), (2, 2)]
 
 
+def test_a_path_may_hold_any_characters(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/sales, [2024] {{新}} 100%", PAIRS)
+    for batch_no in range(2):
+        table.write(batch_no, frame(spark, [(batch_no, 1)], PAIRS))
+    assert rows_of(table.rows()) == [(0, 1), (1, 1)]
+
+
+def test_an_old_table_lists_only_the_batches_that_it_needs(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"])
+    batches = [1023, 1025, 2049, 3073, 4096, 5121]
+    for batch_no in batches:
+        table.write(batch_no, frame(spark, [(0, batch_no), (batch_no, 1)], PAIRS))
+    listed, child_names = [], files.child_names
+
+    def watched(session, path):
+        listed.append(path.rpartition("/")[2])
+        return child_names(session, path)
+
+    monkeypatch.setattr(files, "child_names", watched)
+    assert rows_of(table.rows()) == [(0, 5121), *((batch_no, 1) for batch_no in batches)]
+    assert listed == [tmp_path.name, "from_5120", "from_4096", "from_3072"]
+    between = table.read(since=1024, before=4096).where("key = 0").select("value")
+    assert rows_of(between) == [(1025,), (2049,), (3073,)]
+
+
 def test_merging_folders_keeps_values_history_and_earlier_views(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"], merge_every=2)
     rng, state, views = random.Random(3), {}, []

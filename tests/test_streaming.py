@@ -12,10 +12,11 @@ from tillstream.operators.volumes import SlidingWindows
 from tillstream.sources.tables import stream_table
 from tillstream.streaming.job import EARLIEST
 from tillstream.streaming.live import LiveVolumes
-from tillstream.streaming.requests import poll_daily_totals
+from tillstream.streaming.requests import RequestReplies, poll_daily_totals
+from tillstream.streaming.service import OrderService
 from tillstream.streaming.sessions import ConsumerSessions
 from tillstream.streaming.totals import DailyChangelog, DailyTotals, RegionHourTotals
-from tillstream.streaming.volumes import OnTimeVolumes, SurgeAlerts
+from tillstream.streaming.volumes import FinalVolumes, OnTimeVolumes, SurgeAlerts
 
 TOPIC = "order_messages"
 
@@ -38,6 +39,71 @@ def test_first_start_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_pa
     assert catch_up() == [(Decimal("2.00"),)]
 
 
+def test_requests_from_before_the_first_start_get_no_reply(spark, tmp_path):
+    writes = frame(spark, [(1, "day_sales", "19700101", 0, Decimal(5), instant(0))], "stored_totals")
+
+    def ask(request_id):
+        add_file(tmp_path, "lookup_requests", [(request_id, "day_sales", "19700101", instant(0))])
+        job = RequestReplies(spark, f"{tmp_path}/out", writes)
+        return job.catch_up(stream_table(spark, str(tmp_path), job.source)).select("request_id")
+
+    assert rows_of(ask(1)) == []
+    assert rows_of(ask(2)) == [(2,)]
+
+
+def test_a_folder_refuses_another_job_or_zone(spark, tmp_path):
+    add_file(tmp_path, TOPIC, [])
+    folder = f"{tmp_path}/out"
+    DailyTotals(spark, folder, "+08:00").drain(str(tmp_path))
+    for other in (DailyTotals(spark, folder, "-08:00"), RegionHourTotals(spark, folder, "+08:00")):
+        with pytest.raises(ValueError, match="belongs to DailyTotals"):
+            other.drain(str(tmp_path))
+
+
+@pytest.mark.parametrize("job_class", [DailyChangelog, FinalVolumes])
+def test_a_job_leaves_the_settings_of_the_session_alone(spark, tmp_path, job_class):
+    add_file(tmp_path, TOPIC, [])
+    settings = spark.conf.getAll
+    job_class(spark, f"{tmp_path}/out").drain(str(tmp_path))
+    assert spark.conf.getAll == settings
+
+
+def test_the_service_answers_from_batches_that_all_its_tables_hold(spark, tmp_path):
+    service = OrderService(spark, str(tmp_path))
+    keys = {
+        "day_orders": "19700101",
+        "region_hour_sales": "hub_P_X_1970010100",
+        "product_volume": "lamp",
+    }
+    requests = [(n, name, key, instant(20_000)) for n, (name, key) in enumerate(keys.items())]
+
+    def answers():
+        found = service.answer(frame(spark, requests, "lookup_requests"))
+        return [sales or orders for *_, sales, orders in rows_of(found)]
+
+    feed(service, 0, [line(0)])
+    feed(service.products, 1, [line(0)])
+    feed(service.regions, 1, [line(0)])
+    assert answers() == [1, 1, 1]
+    feed(service, 1, [line(0)])
+    assert answers() == [2, 2, 2]
+
+
+def test_final_volumes_come_once_and_leave_the_state(spark, tmp_path):
+    job = FinalVolumes(spark, f"{tmp_path}/out")
+
+    def arrive(minute, lines):
+        add_file(tmp_path, TOPIC, messages(lines, received_ms=START_MS + minute * MINUTE_MS))
+        query = job.start(stream_table(spark, str(tmp_path), TOPIC), start_at=EARLIEST)
+        query.awaitTermination()
+        final = rows_of(job.result().select("product_name", "volume"))
+        return final, query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert arrive(0, [line(START_MS), line(START_MS + 999 * DAY_MS, product="future")]) == ([], 3)
+    assert arrive(1, [line(START_MS), line(START_MS - 1, product="late")]) == ([], 3)
+    assert arrive(4, [line(START_MS + 4 * MINUTE_MS, product="mat")]) == ([("lamp", 2)] * 3, 3)
+
+
 def test_stored_totals_keep_batch_number_and_previous_value(spark, tmp_path):
     job = RegionHourTotals(spark, str(tmp_path))
     feed(job, 0, [line(0, price="5"), line(0, place=("X", "P", "quiet"))])

@@ -2,50 +2,30 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import lookups
-from tillstream.operators.publishing import Outbox
+from tillstream.operators import loading, lookups, publishing, versions
+from tillstream.operators.lookups import DAY_ORDERS, DAY_SALES, PRODUCT_VOLUME, REGION_HOUR_SALES
+from tillstream.operators.totals import daily_product_totals
 from tillstream.plans.registry import JOBS
-from tillstream.sources import kafka
+from tillstream.sources import kafka, text
 from tillstream.sources.scratch import write_table
 from tillstream.sources.tables import read_table, stream_table
-from tillstream.streaming.ingest import FeedQuality, OrderIngest, RawArchive
-from tillstream.streaming.job import EARLIEST, LATEST, StreamJob
-from tillstream.streaming.live import LiveVolumes
-from tillstream.streaming.requests import RequestReplies
-from tillstream.streaming.sellers import ResumedSellerTotals, SellerTotals
-from tillstream.streaming.sessions import ConsumerSessions
-from tillstream.streaming.totals import DailyChangelog, DailyTotals, RegionHourTotals
-from tillstream.streaming.volumes import (
-    BestSellers,
-    Leaderboard,
-    OnTimeVolumes,
-    ProductVolumes,
-    SurgeAlerts,
-)
-
-STREAMS: dict[str, type[StreamJob]] = {
-    "archive": RawArchive,
-    "orders": OrderIngest,
-    "feed_quality": FeedQuality,
-    "daily_totals": DailyTotals,
-    "daily_changelog": DailyChangelog,
-    "region_hour_totals": RegionHourTotals,
-    "seller_totals": SellerTotals,
-    "resumed_seller_totals": ResumedSellerTotals,
-    "product_volumes": ProductVolumes,
-    "on_time_volumes": OnTimeVolumes,
-    "live_volumes": LiveVolumes,
-    "leaderboard": Leaderboard,
-    "surge_alerts": SurgeAlerts,
-    "best_sellers": BestSellers,
-    "sessions": ConsumerSessions,
-    "replies": RequestReplies,
+from tillstream.streaming.job import EARLIEST, LATEST, StreamJob, job_in
+from tillstream.streaming.registry import STREAMS
+from tillstream.streaming.requests import poll_daily_totals
+from tillstream.streaming.service import OrderService
+
+# The streams whose tables can answer a lookup, besides the whole service.
+_ANSWERED_BY = {
+    DAY_SALES: ("daily_totals",),
+    DAY_ORDERS: ("daily_totals",),
+    REGION_HOUR_SALES: ("region_hour_totals",),
+    PRODUCT_VOLUME: ("product_volumes", "on_time_volumes", "leaderboard", "surge_alerts"),
 }
 
 
@@ -55,7 +35,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if options.command == "list":
         _print_jobs()
     else:
-        name = f"tillstream {options.command} {getattr(options, 'job', '')}".strip()
+        name = options.name or f"tillstream {options.command} {getattr(options, 'job', '')}".strip()
         options.action(spark or SparkSession.builder.appName(name).getOrCreate(), options)
 
 
@@ -64,8 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs and streams.")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        sub.add_argument("--name", help="name of this run in Spark's logs and metrics")
         sub.set_defaults(action=action)
         return sub
 
@@ -77,23 +58,28 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS, metavar="STREAM")
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", help="folder of the input tables")
-    source.add_argument("--kafka", metavar="SERVERS", help="read the orders from Kafka")
-    stream.add_argument("--topic", default=kafka.DEFAULT_TOPIC)
-    stream.add_argument("--output", required=True, help="folder for the checkpoint and the tables")
-    stream.add_argument("--start-at", choices=(LATEST, EARLIEST), default=LATEST)
-    stream.add_argument("--zone", help="time zone of day and hour keys; UTC by default")
-    pace = stream.add_mutually_exclusive_group()
-    pace.add_argument("--every", default="20 seconds", help="interval between batches")
-    pace.add_argument("--catch-up", action="store_true", help="stop when the input is drained")
+    _add_stream_options(stream)
+
+    serve = command("serve", _serve)
+    serve.add_argument("--requests", required=True, help="folder that holds lookup_requests")
+    _add_stream_options(serve)
 
     ask = command("ask", _ask)
-    ask.add_argument("service", choices=lookups.SERVICES)
+    ask.add_argument("service", choices=lookups.MEASURES)
     ask.add_argument("keys", nargs="+", metavar="KEY")
     ask.add_argument("--store", required=True, help="output folder of the stream to ask")
     ask.add_argument("--as-of", type=_instant, help="time of a volume request; now by default")
 
+    history = command("history", _history)
+    history.add_argument("service", choices=(DAY_SALES, REGION_HOUR_SALES))
+    history.add_argument("key", metavar="KEY")
+    history.add_argument("--store", required=True, help="output folder of the stream to ask")
+    history.add_argument("--versions", type=int, default=versions.MAX_VERSIONS)
+
+    load = command("load", _load)
+    load.add_argument("--text", required=True, metavar="FOLDER", help="folder of order text files")
+    load.add_argument("--output", required=True, help="new folder for the tables")
+
     publish = command("publish", _publish)
     publish.add_argument("--input", required=True, help="folder of the input tables")
     publish.add_argument("--output", required=True, help="folder of the outbox")
@@ -102,32 +88,58 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder of the input tables")
+    source.add_argument("--kafka", metavar="SERVERS", help="read the orders from Kafka")
+    source.add_argument("--text", metavar="FOLDER", help="read the orders from text files")
+    command.add_argument("--topic", default=kafka.DEFAULT_TOPIC)
+    command.add_argument("--output", required=True, help="folder for the checkpoint and the tables")
+    command.add_argument("--start-at", choices=(LATEST, EARLIEST), default=LATEST)
+    command.add_argument("--zone", help="time zone of day and hour keys; UTC by default")
+    pace = command.add_mutually_exclusive_group()
+    pace.add_argument("--every", default="20 seconds", help="interval between batches")
+    pace.add_argument(
+        "--catch-up",
+        dest="every",
+        action="store_const",
+        const=None,
+        help="stop when the input is drained",
+    )
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job to its end and write its result as Parquet."""
     job = JOBS[options.job]
     arguments = _chosen(job, options, "as_of")
     if _takes(job, "output_dir"):
         arguments["output_dir"] = options.output
-    path = f"{options.output}/results/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-    write_table(job(spark, options.input, **arguments), path).show(truncate=40)
-    print(path)
+    if _takes(job, "name"):
+        arguments["name"] = options.name
+    _write_result(job(spark, options.input, **arguments), options.output)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a streaming job, or restart it where it stopped."""
     job_class = STREAMS[options.job]
     arguments = _chosen(job_class, options, "zone")
-    if options.input:
-        rows = stream_table(spark, options.input, job_class.source)
-    elif job_class.source == "order_messages":
-        rows = kafka.read_order_stream(spark, options.kafka, options.topic, options.start_at)
-    else:
-        raise SystemExit(f"{options.job} reads {job_class.source}, not the order topic")
+    rows = _source(spark, job_class, options)
     if _takes(job_class, "writes"):
         arguments["writes"] = read_table(spark, options.input, "stored_totals")
     job = job_class(spark, options.output, **arguments)
-    every = None if options.catch_up else options.every
-    job.start(rows, every, options.start_at).awaitTermination()
+    job.start(rows, options.every, options.start_at, options.name).awaitTermination()
+
+
+def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the order service, and answer the daily requests every ten seconds while it runs."""
+    service = OrderService(spark, options.output, **_chosen(OrderService, options, "zone"))
+    requests = read_table(spark, options.requests, "lookup_requests")
+    rows = _source(spark, OrderService, options)
+    query = service.start(rows, options.every, options.start_at, options.name)
+    try:
+        poll_daily_totals(service.days, query, requests)
+    finally:
+        query.stop()
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,23 +149,31 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
         F.lit(" ".join(options.keys)).alias("args"),
         F.lit(options.as_of or datetime.now(UTC)).alias("requested_at"),
     )
-    if options.service == lookups.PRODUCT_VOLUME:
-        volumes = _stored(ProductVolumes(spark, options.store))
-        answers = lookups.lookup_volumes(request, volumes).drop("window_end")
-    elif options.service == lookups.REGION_HOUR_SALES:
-        totals = _stored(RegionHourTotals(spark, options.store))
-        answers = lookups.lookup_region_hours(request, totals)
-    else:
-        measure = "sales" if options.service == lookups.DAY_SALES else "orders"
-        answers = lookups.lookup_days(request, _stored(DailyTotals(spark, options.store)), measure)
+    answers = _stores(spark, options).look_up(options.service, request)
     # There is at most one answer for each key on the command line.
-    for _, _, key, value in sorted(answers.collect()):
-        print(key, "null" if value is None else value, sep="\t")
+    _print_rows(answers.orderBy("key_pos").drop("request_id", "key_pos"))
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the batch number, value and previous value of a total's versions, newest first."""
+    stores = _stores(spark, options)
+    table = stores.days.totals if options.service == DAY_SALES else stores.regions.totals
+    key = table.keys[0]
+    changes = table.read().where(F.col(key) == options.key)
+    writes = versions.as_writes(changes, options.service, key, "sales")
+    history = versions.totals_history(writes, options.versions)
+    _print_rows(history.orderBy("version_no").select("batch_id", "amount", "previous_amount"))
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load order text files into a typed table, and total them by day and product."""
+    orders = loading.load_lines(text.read_lines(spark, options.text), options.output)
+    _write_result(daily_product_totals(orders), options.output)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put new checkouts in the outbox, and send to Kafka what it has not sent yet."""
-    outbox = Outbox(spark, options.output, options.topic)
+    outbox = publishing.Outbox(spark, options.output, options.topic)
     outbox.publish(
         read_table(spark, options.input, "checkouts"),
         read_table(spark, options.input, "product_catalog"),
@@ -161,6 +181,35 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     outbox.relay(lambda messages: kafka.publish_keyed(messages, options.kafka))
 
 
+def _source(spark: SparkSession, job: type[StreamJob], options: argparse.Namespace) -> DataFrame:
+    if options.input:
+        return stream_table(spark, options.input, job.source, job.files_per_batch)
+    if job.source != "order_messages":
+        raise SystemExit(f"{options.job} reads {job.source}, not the order topic")
+    if options.text:
+        return text.read_order_stream(spark, options.text, job.files_per_batch)
+    return kafka.read_order_stream(spark, options.kafka, options.topic, options.start_at)
+
+
+def _stores(spark: SparkSession, options: argparse.Namespace) -> OrderService:
+    """The tables in ``--store``. The wrong folder is an error, as it would answer with zeros."""
+    jobs = [STREAMS[name].__name__ for name in (*_ANSWERED_BY[options.service], "service")]
+    if job_in(spark, options.store) not in jobs:
+        raise SystemExit(f"no {jobs[0]} stream has run in {options.store}")
+    return OrderService(spark, options.store)
+
+
+def _write_result(result: DataFrame, folder: str) -> None:
+    path = f"{folder}/results/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+    write_table(result, path).show(truncate=40)
+    print(path)
+
+
+def _print_rows(few_rows: DataFrame) -> None:
+    for row in few_rows.collect():
+        print(*("null" if value is None else value for value in row), sep="\t")
+
+
 def _print_jobs() -> None:
     for heading, entries in (("run", JOBS), ("stream", STREAMS)):
         print(f"{heading}:")
@@ -168,17 +217,11 @@ def _print_jobs() -> None:
             print(f"  {name:32}{inspect.getdoc(entry).splitlines()[0].replace('``', '')}")
 
 
-def _stored(job: StreamJob):
-    if not job.has_started():
-        raise SystemExit(f"no {type(job).__name__} stream has run in {job.folder}")
-    return job.result()
-
-
-def _takes(job, parameter: str) -> bool:
+def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
-def _chosen(job, options: argparse.Namespace, parameter: str) -> dict:
+def _chosen(job: Callable, options: argparse.Namespace, parameter: str) -> dict:
     """An optional setting as a keyword argument. One that the job would ignore is an error."""
     value = getattr(options, parameter)
     if value is None:
@@ -188,6 +231,6 @@ def _chosen(job, options: argparse.Namespace, parameter: str) -> dict:
     return {parameter: value}
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
+def _instant(iso_text: str) -> datetime:
+    instant = datetime.fromisoformat(iso_text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -8,8 +8,6 @@ from tillstream.sources.scratch import materialize
 
 # Steps that run as one Spark plan between two checks of convergence.
 _STEPS_PER_CHECK = 6
-# The share of its score that the restart node keeps; without it, scores could swing for ever.
-_RESTART_KEEPS = 0.15
 
 
 def page_rank(
@@ -17,36 +15,30 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node``, for edges ``(source, target, weight)``. Scores sum to 1.
 
-    Jumps, and the scores of nodes without edges, pass through an extra restart node, which makes
-    a step a single join and sum. The steps end when no score moves by more than ``e`` times the
-    share that the restart node hands to each. That bounds every node's relative error by ``e``,
-    and by ``tolerance`` once the scores are rescaled.
+    Jumps, and the scores of dead ends, reach all nodes alike. Any constant in their place gives
+    the same scores up to a factor (Del Corso, Gulli and Romani, 2005), which makes a step a single
+    join and sum. The steps end when no score moves by more than ``e`` times that constant. This
+    bounds every node's relative error by ``e``, and by ``tolerance`` once the scores are rescaled.
+
+    ``nodes`` and ``edges`` are read several times and should be stored tables.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    count = nodes.count()
-    if count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    flows = materialize(_flows(nodes, edges, count, damping))
-    is_restart = F.isnull("node")
-
-    restart = nodes.sparkSession.range(1).select(F.lit(1 - damping).alias("score"))
-    scores = nodes.withColumn("score", F.lit(damping / count)).unionByName(
-        restart, allowMissingColumns=True
-    )
+    flows = materialize(_flows(nodes, edges, damping))
+    scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    if flows.isEmpty():
+        return scores
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            scores = _step(flows, scores)
+            scores = _step(flows, scores, jump)
         scores = materialize(scores)
-        state = scores.agg(
-            F.max(F.when(~is_restart, F.abs(F.col("score") - F.col("before")))).alias("movement"),
-            F.sum(F.when(~is_restart, F.col("score"))).alias("mass"),
-            F.max(F.when(is_restart, F.col("before"))).alias("restart"),
+        movement, mass, not_passed_on = scores.selectExpr(
+            "max(abs(score - before))", "sum(score)", "avg(score * (1 - passed_on))"
         ).first()
-        if state.movement <= 0.45 * tolerance * state.restart * (1 - _RESTART_KEEPS) / count:
-            return scores.where(~is_restart).select(
-                "node", (F.col("score") / state.mass).alias("score")
-            )
+        if movement <= jump * tolerance / (2 + tolerance):
+            return scores.select("node", (F.col("score") / mass).alias("score"))
+        # Handing back just what the edges do not carry keeps the sum steady, which saves steps.
+        jump = not_passed_on
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -63,39 +55,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _flows(nodes: DataFrame, edges: DataFrame, count: int, damping: float) -> DataFrame:
-    """The ``share`` of its score that each source passes to each target; null is the restart node.
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each source passes to each target.
 
-    Every node also passes a share of nothing to itself, so that a step can report its old score.
+    Every node also passes a share of nothing to itself. That row keeps the node in the result of
+    a step, brings along its old score, and says how much of it is ``passed_on`` in all.
     """
-    restart = F.lit(None).cast(nodes.schema["node"].dataType)
-    node = F.col("node")
-
-    def flow(source, target, share):
-        return F.struct(source.alias("source"), target.alias("target"), F.lit(share).alias("share"))
-
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     along_edges = lookup_join(edges, leaving, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
-    per_node = F.array(
-        flow(node, restart, F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)),
-        flow(restart, node, (1 - _RESTART_KEEPS) / count),
-        flow(node, node, 0.0),
+    to_itself = (
+        nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+        .join(leaving, "source", "left")
+        .withColumn("passed_on", F.when(F.isnull("leaving"), 0.0).otherwise(damping))
+        .select("source", "target", F.lit(0.0).alias("share"), "passed_on")
     )
-    jumps = nodes.join(leaving.toDF("node", "leaving"), "node", "left").select(F.inline(per_node))
-    self_loop = F.array(flow(restart, restart, _RESTART_KEEPS))
-    kept = nodes.sparkSession.range(1).select(F.inline(self_loop))
-    return along_edges.unionByName(jumps).unionByName(kept)
+    return along_edges.unionByName(to_itself, allowMissingColumns=True)
 
 
-def _step(flows: DataFrame, scores: DataFrame) -> DataFrame:
-    held = scores.select(F.col("node").alias("source"), F.col("score").alias("held"))
-    own = F.when(F.col("source").eqNullSafe(F.col("target")), F.col("held"))
+def _step(flows: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    held = scores.selectExpr("node AS source", "score AS held")
     return (
         lookup_join(flows, held, ["source"])
         .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("held") * F.col("share")).alias("score"), F.max(own).alias("before"))
+        .agg(
+            (F.expr("sum(held * share)") + jump).alias("score"),
+            F.expr("max(held) FILTER (WHERE source = target) AS before"),
+            F.max("passed_on").alias("passed_on"),
+        )
     )
 
 

@@ -47,6 +47,11 @@ def week_start(ms: str) -> Column:
     return F.expr(f"({ms}) - pmod(({ms}) + {_EPOCH_SINCE_MONDAY_MS}, {WEEK_MS})")
 
 
+def minute_no(timestamp: str) -> Column:
+    """The number of whole minutes from the epoch to a timestamp."""
+    return F.expr(f"floor(unix_millis({timestamp}) / {MINUTE_MS})")
+
+
 def hour_of_day(ms: str) -> Column:
     """The hour on the UTC clock, 0 to 23."""
     return F.expr(_hour(ms))

@@ -12,11 +12,16 @@ PLACE = ("country", "province", "city")
 def region_hour_key(hour_key: str) -> Column:
     """``city_province_country_yyyyMMddHH`` for the place in a row.
 
-    Names may hold underscores, so the joined text is the identity and is never split again.
+    Names may hold underscores, so the joined text is the identity and gives no place back.
     """
     return F.expr(f"concat_ws('_', city, province, country, {hour_key})")
 
 
+def hour_of_region_key(key: str) -> Column:
+    """The ``yyyyMMddHH`` with which a city-and-hour key ends; empty for any other text."""
+    return F.regexp_extract(key, r"_([0-9]{10})\z", 1)
+
+
 def request_keys(args: str) -> Column:
     """The non-empty pieces of a request between spaces, repeats included."""
     return F.expr(f"array_remove(split(coalesce({args}, ''), ' '), '')")

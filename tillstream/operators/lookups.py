@@ -15,7 +15,14 @@ DAY_SALES = "day_sales"
 DAY_ORDERS = "day_orders"
 REGION_HOUR_SALES = "region_hour_sales"
 PRODUCT_VOLUME = "product_volume"
-SERVICES = (DAY_SALES, DAY_ORDERS, REGION_HOUR_SALES, PRODUCT_VOLUME)
+
+# What each service answers with. A product's volume is its number of orders.
+MEASURES = {
+    DAY_SALES: "sales",
+    DAY_ORDERS: "orders",
+    REGION_HOUR_SALES: "sales",
+    PRODUCT_VOLUME: "orders",
+}
 
 
 def for_services(requests: DataFrame, *services: str) -> DataFrame:
@@ -81,13 +88,17 @@ def lookup_region_hours(requests: DataFrame, totals: DataFrame) -> DataFrame:
     return answers.select("request_id", "key_pos", "region_hour_key", "sales")
 
 
+def requested_windows(requests: DataFrame, windows: SlidingWindows = LAST_MINUTE) -> DataFrame:
+    """Each requested ``product_name``, with the ``window_end`` that was the latest at the time."""
+    timed = requests.withColumn("window_end", windows.last_end("requested_at"))
+    return explode_request_keys(timed, "product_name")
+
+
 def lookup_volumes(
     requests: DataFrame, volumes: DataFrame, windows: SlidingWindows = LAST_MINUTE
 ) -> DataFrame:
     """Each requested product's volume in the last window that had ended, 0 if it sold nothing."""
-    asked = explode_request_keys(
-        requests.withColumn("window_end", windows.last_end("requested_at")), "product_name"
-    )
+    asked = requested_windows(requests, windows)
     return lookup_join(asked, volumes, ["product_name", "window_end"], "left").select(
         "request_id",
         "key_pos",

@@ -9,7 +9,7 @@ from tillstream.distributed.joins import lookup_join
 from tillstream.functions.keys import PLACE, address_parts, key_suffix
 from tillstream.functions.lines import order_line, unwritable_reason
 from tillstream.operators.parsing import add_day_key
-from tillstream.sources import text
+from tillstream.sources import files, text
 from tillstream.sources.kafka import DEFAULT_TOPIC
 from tillstream.sources.scratch import write_table
 from tillstream.sources.sinks import BatchTable
@@ -34,6 +34,17 @@ def products_by_price(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(orders, by_price, ["price"], "left").fillna({"candidates": 0})
 
 
+def double_submissions(checkouts: DataFrame) -> DataFrame:
+    """The checkouts that equal one with a lesser id, the ``first_checkout_id`` of its ``copies``."""
+    content = [name for name in checkouts.columns if name != "checkout_id"]
+    repeated = (
+        checkouts.groupBy(*content)
+        .agg(F.min("checkout_id").alias("first_checkout_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return lookup_join(checkouts, repeated, content).where("checkout_id > first_checkout_id")
+
+
 def split_address(rows: DataFrame) -> DataFrame:
     """Add the ``country``, ``province`` and ``city`` of each row's ``address``."""
     return rows.withColumns(address_parts("address"))
@@ -84,7 +95,8 @@ def write_partitions(routed: DataFrame, folder: str) -> DataFrame:
     topic = f"{folder}/topic"
     routed.where(F.isnotnull("partition_no")).write.partitionBy("partition_no").parquet(topic)
     unrouted = write_table(routed.where(F.isnull("partition_no")), f"{folder}/unrouted")
-    return unrouted.unionByName(routed.sparkSession.read.schema(routed.schema).parquet(topic))
+    written = routed.sparkSession.read.schema(routed.schema).parquet(files.literal(topic))
+    return unrouted.unionByName(written)
 
 
 def export_order_lines(orders: DataFrame, folder: str) -> DataFrame:

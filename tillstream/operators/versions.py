@@ -13,6 +13,9 @@ from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.ranking import first_n
 from tillstream.distributed.running import running
 from tillstream.functions.clock import MINUTE_MS, epoch_ms, floor_to
+from tillstream.functions.keys import hour_of_region_key
+from tillstream.functions.money import total, total_if
+from tillstream.operators.lookups import DAY_SALES, REGION_HOUR_SALES
 
 KEY = ["store_name", "total_key"]
 
@@ -23,6 +26,26 @@ MAX_VERSIONS = 1000
 _WRITE_ID_BLOCK_BITS = 20
 
 
+def as_writes(changelog: DataFrame, store_name: str, key: str, amount: str) -> DataFrame:
+    """A streaming job's changelog as a journal, with its micro-batches as the batches.
+
+    Such a job writes a key once per batch, and does not record when.
+    """
+    return changelog.select(
+        F.col("batch_no").alias("write_id"),
+        F.lit(store_name).alias("store_name"),
+        F.col(key).alias("total_key"),
+        F.col("batch_no").alias("batch_id"),
+        F.col(amount).alias("amount"),
+        F.lit(None).cast("timestamp").alias("written_at"),
+    )
+
+
+def sales_writes(writes: DataFrame) -> DataFrame:
+    """The writes to the two stores of sales: by day, and by city and hour."""
+    return writes.where(F.col("store_name").isin(DAY_SALES, REGION_HOUR_SALES))
+
+
 def current_totals(writes: DataFrame) -> DataFrame:
     """The winning write of every key."""
     return writes.groupBy(*KEY).agg(F.max(_write()).alias("write")).select(*KEY, "write.*")
@@ -121,6 +144,29 @@ def audit_writes(writes: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_sales(writes: DataFrame) -> DataFrame:
+    """Each day's stored sales next to the sum of its stored city-and-hour sales.
+
+    The two stores are written separately, so a ``difference`` at equal batch ids means that one
+    of them lost or recounted a batch. Keys that name no hour are gathered under the empty day.
+    """
+    is_day = F.col("store_name") == DAY_SALES
+    day_of_hour = F.substring(hour_of_region_key("total_key"), 1, 8)
+    return (
+        current_totals(sales_writes(writes))
+        .withColumn("is_day", is_day)
+        .groupBy(F.when(is_day, F.col("total_key")).otherwise(day_of_hour).alias("day_key"))
+        .agg(
+            total_if("is_day", "amount").alias("day_sales"),
+            F.expr("max(batch_id) FILTER (WHERE is_day) AS day_batch_id"),
+            total_if("NOT is_day", "amount").alias("region_sales"),
+            F.expr("max(batch_id) FILTER (WHERE NOT is_day) AS region_batch_id"),
+            F.expr("count_if(NOT is_day) AS region_keys"),
+            total("if(is_day, amount, -amount)").alias("difference"),
+        )
+    )
+
+
 def _write() -> Column:
     """A write as a struct that compares by rank."""
     return F.struct("batch_id", "write_id", "amount", "written_at")

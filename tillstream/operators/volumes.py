@@ -49,6 +49,34 @@ def sliding_product_volume(
     return _count(timed.withColumn("window", windows.holding("event_time")))
 
 
+def volume_in_windows(
+    orders: DataFrame, wanted: DataFrame, windows: SlidingWindows = LAST_MINUTE
+) -> DataFrame:
+    """The ``volume`` of just the ``wanted`` pairs of ``product_name`` and ``window_end``.
+
+    Orders are counted once, in slots one slide long, and only a wanted window adds up its slots.
+    That shuffles a fraction of what placing every order in each of its windows would.
+    """
+    slot = floor_to("ts_ms", windows.slide_ms).alias("slot_ms")
+    slots = orders.groupBy("product_name", slot).agg(F.count("*").alias("volume"))
+    first_ms, last_ms = (
+        F.unix_millis("window_end") - back for back in (windows.length_ms, windows.slide_ms)
+    )
+    return (
+        wanted.select("product_name", "window_end")
+        .distinct()
+        .withColumn("slot_ms", F.explode(F.sequence(first_ms, last_ms, F.lit(windows.slide_ms))))
+        .join(slots, ["product_name", "slot_ms"])
+        .groupBy("product_name", "window_end")
+        .agg(F.sum("volume").alias("volume"))
+    )
+
+
+def punctual_orders(orders: DataFrame, tolerance_ms: int = MINUTE_MS) -> DataFrame:
+    """The orders that were received at most ``tolerance_ms`` before or after their own time."""
+    return orders.where(F.abs(F.unix_millis("received_at") - F.col("ts_ms")) <= tolerance_ms)
+
+
 def on_time_product_volume(
     orders: DataFrame, windows: SlidingWindows = LAST_MINUTE, grace_ms: int = MINUTE_MS
 ) -> DataFrame:

@@ -7,9 +7,8 @@ from tillstream.functions.lines import ORDER_FIELDS
 from tillstream.operators import loading, parsing, publishing
 from tillstream.plans.inputs import TOPIC_ORDERS_CTE, numbers_sql, topic_orders
 from tillstream.sources.scratch import job_folder, write_table
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import read_table
 from tillstream.streaming.ingest import OrderIngest, RawArchive
-from tillstream.streaming.job import EARLIEST
 
 
 def read_order_stream(
@@ -17,7 +16,7 @@ def read_order_stream(
 ) -> DataFrame:
     """Read the topic as a stream into the raw archive, and return the archived messages."""
     job = RawArchive(spark, job_folder(spark, output_dir))
-    job.catch_up(stream_table(spark, data_dir, job.source), start_at=EARLIEST)
+    job.drain(data_dir)
     return job.archive.rows()
 
 

@@ -11,8 +11,10 @@ from tillstream.plans.inputs import (
     requests_to,
     topic_orders,
 )
+from tillstream.sources.scratch import job_folder
 from tillstream.sources.tables import read_table
 from tillstream.streaming.requests import RequestReplies
+from tillstream.streaming.service import OrderService
 from tillstream.streaming.totals import DailyTotals
 
 _ORDERS_AND_KEYS_CTE = f"""{TOPIC_ORDERS_CTE}, {REQUEST_KEYS_CTE},
@@ -55,11 +57,16 @@ FROM request_keys JOIN daily ON request_key = day_key WHERE service = 'day_order
 
 
 def order_service_replies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
 ) -> DataFrame:
-    """Run the whole service: stream orders into stored daily totals, then reply from those."""
-    daily = DailyTotals.over_table(spark, data_dir, output_dir)
-    return lookups.daily_replies(read_table(spark, data_dir, "lookup_requests"), daily)
+    """Stream orders into stored daily totals, then give every daily request its reply from those.
+
+    ``tillstream run`` is the entry point, alike on one machine and on a cluster. It passes on the
+    run's ``name`` and the two locations.
+    """
+    job = DailyTotals(spark, job_folder(spark, output_dir))
+    job.drain(data_dir, name)
+    return lookups.daily_replies(read_table(spark, data_dir, "lookup_requests"), job.result())
 
 
 ORDER_SERVICE_REPLIES_SQL = f"""
@@ -97,8 +104,10 @@ DROP_MISSING_SQL = f"SELECT * FROM ({LOOKUP_REGION_HOUR_SALES_SQL}) WHERE sales
 
 def lookup_product_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested product's volume over the last full sliding minute before the request."""
-    windows = volumes.sliding_product_volume(topic_orders(spark, data_dir))
-    return lookups.lookup_volumes(requests_to(spark, data_dir, PRODUCT_VOLUME), windows)
+    requests = requests_to(spark, data_dir, PRODUCT_VOLUME)
+    wanted = lookups.requested_windows(requests)
+    counted = volumes.volume_in_windows(topic_orders(spark, data_dir), wanted)
+    return lookups.lookup_volumes(requests, counted)
 
 
 LOOKUP_PRODUCT_VOLUME_SQL = f"""
@@ -113,6 +122,26 @@ FROM asked LEFT JOIN topic_orders
 GROUP BY request_id, key_pos, request_key, end_ms"""
 
 
+def order_service_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill all three stores from one reading of the topic, and answer every service from them."""
+    service = OrderService(spark, job_folder(spark, output_dir))
+    service.drain(data_dir)
+    return service.answer(read_table(spark, data_dir, "lookup_requests"))
+
+
+ORDER_SERVICE_ANSWERS_SQL = f"""
+SELECT request_id, key_pos, 'day_sales' AS service, day_key AS request_key, sales, NULL AS orders
+FROM ({LOOKUP_DAILY_SALES_SQL})
+UNION ALL SELECT request_id, key_pos, 'day_orders', day_key, NULL, orders
+FROM ({LOOKUP_DAILY_ORDERS_SQL})
+UNION ALL SELECT request_id, key_pos, 'region_hour_sales', region_hour_key, sales, NULL
+FROM ({LOOKUP_REGION_HOUR_SALES_SQL})
+UNION ALL SELECT request_id, key_pos, 'product_volume', product_name, NULL, volume
+FROM ({LOOKUP_PRODUCT_VOLUME_SQL})"""
+
+
 def lookup_daily_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of each requested day as they stood at the moment of the request."""
     requests = requests_to(spark, data_dir, DAY_SALES, DAY_ORDERS)

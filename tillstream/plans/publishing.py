@@ -33,6 +33,23 @@ SELECT checkout_id, product_name, price
 FROM checkouts LEFT JOIN product_catalog USING (product_name)"""
 
 
+def double_submitted_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkouts that repeat an earlier one, with the list price that each would charge again."""
+    repeats = publishing.double_submissions(read_table(spark, data_dir, "checkouts"))
+    priced = publishing.price_from_catalog(repeats, read_table(spark, data_dir, "product_catalog"))
+    return priced.select(
+        "checkout_id", "first_checkout_id", "copies", "consumer", "product_name", "price"
+    )
+
+
+DOUBLE_SUBMITTED_CHECKOUTS_SQL = """
+SELECT checkout_id, min(checkout_id) OVER alike AS first_checkout_id, count(*) OVER alike AS copies,
+  consumer, product_name, price
+FROM checkouts LEFT JOIN product_catalog USING (product_name)
+WINDOW alike AS (PARTITION BY ts_ms, consumer, product_name, address)
+QUALIFY checkout_id > first_checkout_id"""
+
+
 def split_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkout's country, province and city."""
     checkouts = read_table(spark, data_dir, "checkouts")

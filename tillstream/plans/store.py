@@ -115,6 +115,25 @@ SELECT write_id, store_name, total_key, batch_id,
 FROM compared WHERE conflicting OR stale"""
 
 
+def reconcile_sales_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's stored sales against the sum of its stored city-and-hour sales."""
+    return versions.reconcile_sales(read_table(spark, data_dir, "stored_totals"))
+
+
+RECONCILE_SALES_STORES_SQL = f"""
+WITH {CURRENT_WRITES_CTE},
+days AS (
+  SELECT total_key AS day_key, amount, batch_id FROM current_writes WHERE store_name = 'day_sales'),
+regions AS (
+  SELECT regexp_extract(total_key, '_([0-9]{{8}})[0-9][0-9]$', 1) AS day_key,
+    sum(amount) AS amount, max(batch_id) AS batch_id, count(*) AS region_keys
+  FROM current_writes WHERE store_name = 'region_hour_sales' GROUP BY ALL)
+SELECT day_key, coalesce(d.amount, 0) AS day_sales, d.batch_id AS day_batch_id,
+  coalesce(r.amount, 0) AS region_sales, r.batch_id AS region_batch_id,
+  coalesce(region_keys, 0) AS region_keys, day_sales - region_sales AS difference
+FROM days d FULL JOIN regions r USING (day_key)"""
+
+
 def merge_region_hour_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

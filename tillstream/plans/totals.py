@@ -7,8 +7,7 @@ from tillstream.operators.deliveries import ReplaySafeTotals
 from tillstream.operators.parsing import add_day_key, add_region_hour_key
 from tillstream.plans.inputs import TOPIC_ORDERS_CTE, parsed_lines_sql, topic_orders
 from tillstream.sources.scratch import job_folder
-from tillstream.sources.tables import read_table, stream_table
-from tillstream.streaming.job import EARLIEST
+from tillstream.sources.tables import read_table
 from tillstream.streaming.totals import DailyChangelog, DailyTotals, RegionHourTotals
 
 
@@ -58,7 +57,7 @@ def totals_changelog(
 def persist_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the updates of a streaming daily aggregate durably, and return the stored values."""
     job = DailyChangelog(spark, job_folder(spark, output_dir))
-    job.catch_up(stream_table(spark, data_dir, job.source), start_at=EARLIEST)
+    job.drain(data_dir)
     return job.totals.rows()
 
 

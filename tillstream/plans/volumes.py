@@ -6,6 +6,7 @@ from tillstream.operators import volumes
 from tillstream.plans.inputs import TOPIC_ORDERS_CTE, topic_orders
 from tillstream.streaming.volumes import (
     BestSellers,
+    FinalVolumes,
     Leaderboard,
     OnTimeVolumes,
     ProductVolumes,
@@ -53,6 +54,21 @@ SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_
 FROM placed WHERE epoch_us(received_at) < (start_ms + 120000) * 1000 GROUP BY ALL"""
 
 
+def final_product_volume_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append the volumes of punctual orders once per window, when the watermark has passed it."""
+    return FinalVolumes.over_table(spark, data_dir, output_dir)
+
+
+FINAL_PRODUCT_VOLUME_STREAM_SQL = f"""
+WITH {_VOLUMES_CTE},
+punctual AS (SELECT * FROM placed WHERE abs(epoch_us(received_at) // 1000 - ts_ms) <= 60000)
+SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end,
+  product_name, count(*) AS volume
+FROM punctual WHERE start_ms + 60000 <= (SELECT max(ts_ms) - 180000 FROM punctual) GROUP BY ALL"""
+
+
 def top_products_per_window_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

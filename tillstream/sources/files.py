@@ -1,8 +1,15 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path for a reader, with the characters escaped that it would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -20,9 +27,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # The listing leaves the JVM as one string, "{path,path}": each object would cost a round trip.
+    statuses = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    if len(paths) == 0:
+        return []
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

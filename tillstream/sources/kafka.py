@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import MINUTE_MS
+from tillstream.functions.clock import minute_no
 
 # The topic that carries the shop's orders unless another is named.
 DEFAULT_TOPIC = "test"
@@ -55,7 +55,7 @@ def from_records(records: DataFrame) -> DataFrame:
         (partition + F.col("offset")).alias("message_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("line"),
-        F.floor(F.unix_millis("timestamp") / MINUTE_MS).alias("batch_id"),
+        minute_no("timestamp").alias("batch_id"),
         F.col("timestamp").alias("received_at"),
     )
 

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.files import literal
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -31,7 +33,7 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return its rows. An existing table is never replaced."""
     rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Parquet tables that take each numbered batch once, wholly or not at all.
 
 ``foreachBatch`` may deliver a batch twice, and Spark's Parquet sink cannot update rows. These
-tables close both gaps with plain Spark writes: every write goes to a new folder, named for the
-batches it holds, and counts from the moment Spark marks it ``_SUCCESS``. Nothing is overwritten
-or deleted, so a reader keeps a consistent view while a job writes. A table has one writer.
+tables close both gaps with plain Spark writes. Every write goes to a new folder, named for the
+batches that it holds, and counts from the moment that an empty marker appears beside it::
+
+    totals/from_0/batches_17_17_<random>/part-00000.parquet
+    totals/from_0/batches_17_17_<random>.done
+
+Nothing is overwritten or deleted, so a reader keeps a consistent view while a job writes.
+A table has one writer at a time.
 """
 
 import math
@@ -23,10 +28,14 @@ from tillstream.sources import files
 # Streams number their batches from 0; starting state goes before them.
 SEED_BATCH = -1
 
+# Batches are filed in groups of this many, so that listings stay short however long a job runs.
+_GROUP_BATCHES = 1024
+
 # A lookup that spans more periods than this reads all files instead of naming the periods.
 _MAX_PERIODS = 2_000
 
-_FOLDER_NAME = re.compile(r"batches_(-?\d+)_(-?\d+)_[0-9a-f]+")
+_GROUP_NAME = re.compile(r"from_(-?\d+)")
+_MARKER_NAME = re.compile(r"(batches_(-?\d+)_(-?\d+)_[0-9a-f]+)\.done")
 
 
 class _Folder(NamedTuple):
@@ -55,7 +64,7 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, if there is one."""
-        return next((folder.last for folder in self._live()), None)
+        return next((folder.last for folder in self._folders()), None)
 
     def next_batch(self) -> int:
         """The number under which a job that is not a stream writes its next run."""
@@ -75,30 +84,33 @@ class BatchTable:
         return True
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
-        """Store a batch, unless the table holds it."""
+        """Store the declared columns of a batch, unless the table holds it."""
         if not self.holds(batch_no):
             self._save(batch_no, batch_no, rows.withColumn("batch_no", F.lit(batch_no)))
 
     def read(self, since: int = SEED_BATCH, before: int | None = None) -> DataFrame:
         """Every row written by the batches from ``since`` up to, but not including, ``before``."""
-        return self._scan(list(self._live(since, before, merged=False)))
+        return self._scan(list(self._folders(since, before, merged=False)))
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch, for a table in which each batch replaces the last."""
-        return self.read(since=self.next_batch() - 1).drop("batch_no")
+        end = self.next_batch()
+        return self.read(since=end - 1, before=end).drop("batch_no")
 
     def rows(self) -> DataFrame:
         """The table's contents, with the columns that it was declared with."""
         return self.read().drop("batch_no")
 
     def _save(self, first: int, last: int, rows: DataFrame) -> None:
-        typed = rows.selectExpr(*self._typed(self.schema.names))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batches_{first}_{last}_{uuid4().hex}")
+        group = last - last % _GROUP_BATCHES
+        folder = f"{self.path}/from_{group}/batches_{first}_{last}_{uuid4().hex}"
+        rows.selectExpr(*self._typed(self.schema.names)).write.parquet(folder)
+        files.touch(self.spark, f"{folder}.done")
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if folders:
-            return self.spark.read.schema(self.schema).parquet(*(f.path for f in folders))
+            paths = [files.literal(folder.path) for folder in folders]
+            return self.spark.read.schema(self.schema).parquet(*paths)
         # Spark sees that this is empty, and drops the joins and unions that it takes part in.
         return self.spark.sql(f"SELECT {', '.join(self._typed(repeat('NULL')))} LIMIT 0")
 
@@ -108,20 +120,31 @@ class BatchTable:
             for field, value in zip(self.schema, values)
         ]
 
-    def _live(
+    def _folders(
         self, since: int = SEED_BATCH, before: int | None = None, merged: bool = True
     ) -> Iterator[_Folder]:
         """Complete folders, newest first, that together hold each batch in the range once."""
-        names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
-        folders = [_Folder(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
         covered_from = math.inf if before is None else before
-        for folder in sorted(folders, key=lambda f: (-f.last, f.first, f.path)):
-            wanted = since <= folder.first and (merged or folder.first == folder.last)
-            if wanted and folder.last < covered_from:
-                if files.exists(self.spark, f"{folder.path}/_SUCCESS"):
+        groups = [int(name[1]) for name in self._children(self.path, _GROUP_NAME)]
+        for group in sorted(groups, reverse=True):
+            if not since - _GROUP_BATCHES < group < covered_from:
+                continue
+            for folder in self._complete_in(group):
+                wanted = since <= folder.first and (merged or folder.first == folder.last)
+                if wanted and folder.last < covered_from:
                     covered_from = folder.first
                     yield folder
 
+    def _complete_in(self, group: int) -> list[_Folder]:
+        """A group's complete folders: the newest first, and among those the widest."""
+        path = f"{self.path}/from_{group}"
+        markers = self._children(path, _MARKER_NAME)
+        folders = [_Folder(int(name[2]), int(name[3]), f"{path}/{name[1]}") for name in markers]
+        return sorted(folders, key=lambda folder: (-folder.last, folder.first, folder.path))
+
+    def _children(self, path: str, pattern: re.Pattern) -> Iterator[re.Match]:
+        return filter(None, map(pattern.fullmatch, files.child_names(self.spark, path)))
+
 
 class KeyedTable(BatchTable):
     """A table in which a batch upserts rows: it holds at most one row per key, and the newest wins.
@@ -143,6 +166,8 @@ class KeyedTable(BatchTable):
         period: str | None = None,
         merge_every: int = 16,
     ):
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two folders")
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.period = period
@@ -162,7 +187,7 @@ class KeyedTable(BatchTable):
 
     def current(self, before: int | None = None) -> DataFrame:
         """Each key's newest row with its ``batch_no``. Later writes do not change the result."""
-        return self._newest(list(self._live(before=before)))
+        return self._newest(list(self._folders(before=before)))
 
     def rows(self) -> DataFrame:
         """The table's contents, with the columns that it was declared with."""
@@ -170,7 +195,7 @@ class KeyedTable(BatchTable):
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that match ``wanted`` on the key columns that it has."""
-        folders = list(self._live(before=before))
+        folders = list(self._folders(before=before))
         if not folders:
             return self._scan(folders)
         keys = [key for key in self.keys if key in wanted.columns]
@@ -183,7 +208,7 @@ class KeyedTable(BatchTable):
 
     def _in_periods_of(self, wanted: DataFrame) -> Column:
         if self.period:
-            periods = wanted.select(self.period).distinct().limit(_MAX_PERIODS + 1).collect()
+            periods = wanted.select(self.period).distinct().take(_MAX_PERIODS + 1)
             if len(periods) <= _MAX_PERIODS:
                 return F.col(self.period).isin([row[0] for row in periods])
         return F.lit(True)
@@ -201,7 +226,7 @@ class KeyedTable(BatchTable):
         while batch_no % (span * self.merge_every) == 0:
             span *= self.merge_every
         first = batch_no - span
-        self._save(first, batch_no - 1, self._newest(list(self._live(since=first))))
+        self._save(first, batch_no - 1, self._newest(list(self._folders(since=first))))
 
     def _save(self, first: int, last: int, rows: DataFrame) -> None:
         super()._save(first, last, rows.sortWithinPartitions(self.period) if self.period else rows)
@@ -239,8 +264,8 @@ class TotalsTable(KeyedTable):
         if self.holds(batch_no):
             return
         with self._for_lookup(increments):
-            previous = self.lookup(increments).select(
-                *self.keys, *(F.col(name).alias(f"previous_{name}") for name in self.measures)
+            previous = self.lookup(increments).selectExpr(
+                *self.keys, *(f"{name} AS previous_{name}" for name in self.measures)
             )
             combined = {
                 name: combine(F.col(name), F.col(f"previous_{name}"))

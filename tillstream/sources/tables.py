@@ -1,9 +1,9 @@
 """The shop's input tables, read with declared schemas as batches or as streams."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.files import literal
+
 ORDER_SCHEMA = (
     "ts_ms bigint, consumer string, product_name string, price decimal(18,2), "
     "country string, province string, city string"
@@ -35,26 +35,26 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of this many bytes per core, so a failure repeats little.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+# The number of files per batch that takes any backlog in a single micro-batch.
+ALL_FILES = 2**31 - 1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the same table as a stream, which also picks up files that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch))
     # A stream's path must be a folder or a pattern; the pattern matches a single file as well.
-    return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal(data_dir)}/{{{name}.parquet}}")
 
 
-def _literal(path: str) -> str:
-    """Escape the characters that Spark would read as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    """The option that sizes a file stream's micro-batches; by default they suit the cluster."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}

@@ -3,10 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import minute_no
+from tillstream.sources.files import literal
+from tillstream.sources.tables import batch_limit
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of every file in a folder and its subfolders."""
-    return spark.read.text(folder, recursiveFileLookup=True).toDF("line")
+    return spark.read.text(literal(folder), recursiveFileLookup=True).toDF("line")
+
+
+def read_order_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Watch a folder for text files, and present them with the columns of ``order_messages``.
+
+    A line has no id or key. It arrives with its file, and each minute of arrival is a source batch.
+    """
+    reader = spark.readStream.options(**batch_limit(spark, files_per_batch))
+    arrival = "_metadata.file_modification_time"
+    return reader.text(literal(folder), recursiveFileLookup=True).select(
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.lit(None).cast("string").alias("msg_key"),
+        F.col("value").alias("line"),
+        minute_no(arrival).alias("batch_id"),
+        F.col(arrival).alias("received_at"),
+    )
 
 
 def write_daily_lines(lines: DataFrame, folder: str) -> None:
@@ -20,6 +42,6 @@ def write_daily_lines(lines: DataFrame, folder: str) -> None:
 
 def read_daily_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what :func:`write_daily_lines` wrote."""
-    files = spark.read.text(folder)
+    files = spark.read.text(literal(folder))
     day = F.col("day_key") if "day_key" in files.columns else F.lit(None)
     return files.select(day.cast("string").alias("day_key"), F.col("value").alias("line"))

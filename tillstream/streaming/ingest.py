@@ -7,7 +7,7 @@ from tillstream.functions.lines import ORDER_FIELDS
 from tillstream.operators import parsing
 from tillstream.sources.sinks import BatchTable, cached
 from tillstream.sources.tables import MESSAGE_SCHEMA, ORDER_SCHEMA
-from tillstream.streaming.job import AggregateJob, StreamJob
+from tillstream.streaming.job import AggregateJob, TableJob
 
 
 class Quarantine(BatchTable):
@@ -31,7 +31,7 @@ class Quarantine(BatchTable):
         return classified.where(parsing.is_accepted())
 
 
-class RawArchive(StreamJob):
+class RawArchive(TableJob):
     """Copy every message, readable or not, to the table ``archive``."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -60,11 +60,11 @@ class RawArchive(StreamJob):
         )
 
 
-class OrderIngest(StreamJob):
+class OrderIngest(TableJob):
     """Write orders with their time labels to ``orders``, and rejected lines to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, zone)
         self.zone = zone
         self.quarantine = Quarantine(spark, folder)
         self.orders = BatchTable(

@@ -1,12 +1,23 @@
-"""What all streaming jobs share: a folder, a checkpoint, and the choice of where to begin."""
+"""What all streaming jobs share: a folder, a checkpoint, and the choice of where to begin.
 
+There are three kinds of job, told apart by where their state lives:
+
+* :class:`AppendJob` writes final rows through Spark's own Parquet sink. It has no state, or state
+  that a watermark bounds.
+* :class:`AggregateJob` keeps few keys, such as days, in Spark's state store and upserts them.
+* :class:`TableJob` merges each micro-batch into stored tables. It suits keys that multiply and
+  may never expire, such as a product's windows, which would fill the executors' state stores.
+"""
+
+import re
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.sources import files
 from tillstream.sources.scratch import job_folder
@@ -16,9 +27,7 @@ from tillstream.sources.tables import stream_table
 EARLIEST = "earliest"
 LATEST = "latest"
 
-BatchHandler = Callable[[DataFrame, int], None]
-
-_STARTED = "_STARTED"
+_STARTED = "_STARTED."
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -28,91 +37,137 @@ class StreamJob(ABC):
     The checkpoint makes Spark replay an interrupted batch with the same rows, and the tables take
     each batch number once. A job started again on the same folder therefore neither loses nor
     recounts a row.
+
+    ``parameters`` are those that give stored rows their meaning, such as a time zone. A folder
+    refuses a restart by another job or with other parameters.
     """
 
     source = "order_messages"
-    output_mode = "append"
+    files_per_batch: int | None = None
+    spark_settings: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *parameters: object):
         self.spark = spark
         self.folder = folder
+        words = (re.sub(r"[^\w+=-]+", "_", str(value)).strip("_") for value in parameters)
+        self._identity = ".".join([type(self).__name__, *words])
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Only columns that it keeps are read from the source."""
 
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        """Write one micro-batch of the prepared stream. A repeated call must change nothing."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result so far, read from its tables. It never shows part of a batch."""
 
-    def has_started(self) -> bool:
-        """Whether the job's first start has fixed its starting point in the stream."""
-        return files.exists(self.spark, f"{self.folder}/{_STARTED}")
+    @abstractmethod
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The sink for the prepared stream."""
+
+    def _backlog_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The sink for a skipped backlog, whose batches are recorded and hold no rows."""
+        return self._writer(rows)
 
     def start(
-        self, stream: DataFrame, every: str | None = None, start_at: str = LATEST
+        self,
+        stream: DataFrame,
+        every: str | None = None,
+        start_at: str = LATEST,
+        name: str | None = None,
     ) -> StreamingQuery:
         """Start the job, with a batch ``every`` interval or else until the stream is drained.
 
         On the job's first start, ``start_at`` chooses between the beginning of the stream and its
-        end. Every later start continues from the recorded progress.
+        end. Every later start continues from the recorded progress. ``name`` labels the query in
+        Spark's logs and metrics.
         """
         if start_at not in (EARLIEST, LATEST):
             raise ValueError(f"start_at is {EARLIEST!r} or {LATEST!r}, not {start_at!r}")
-        if not self.has_started():
+        started_as = _started_as(self.spark, self.folder)
+        if started_as is None:
             if start_at == LATEST:
                 nothing = self.prepare(stream.where(F.lit(False)))
-                self._launch(nothing, self._skip, every=None).awaitTermination()
-            files.touch(self.spark, f"{self.folder}/{_STARTED}")
-        return self._launch(self.prepare(stream), self.store, every)
+                self._launch(self._backlog_writer(nothing), None, name).awaitTermination()
+            files.touch(self.spark, f"{self.folder}/{_STARTED}{self._identity}")
+        elif started_as != self._identity:
+            raise ValueError(f"{self.folder} belongs to {started_as}, not to {self._identity}")
+        return self._launch(self._writer(self.prepare(stream)), every, name)
 
     def catch_up(self, stream: DataFrame, start_at: str = LATEST) -> DataFrame:
         """Process what the stream holds now, stop, and return the result."""
         self.start(stream, start_at=start_at).awaitTermination()
         return self.result()
 
+    def drain(self, data_dir: str, name: str | None = None) -> None:
+        """Process all of the job's source table in ``data_dir`` that it has not seen yet."""
+        stream = stream_table(self.spark, data_dir, self.source, self.files_per_batch)
+        self.start(stream, start_at=EARLIEST, name=name).awaitTermination()
+
     @classmethod
     def over_table(
         cls, spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
     ) -> DataFrame:
-        """Catch up with the job's whole source table in ``data_dir``."""
+        """Drain the job's source table in ``data_dir`` and return the result."""
         job = cls(spark, job_folder(spark, output_dir), **options)
-        return job.catch_up(stream_table(spark, data_dir, cls.source), start_at=EARLIEST)
-
-    def _skip(self, batch: DataFrame, batch_no: int) -> None:
-        """Pass over a batch of the backlog. The checkpoint records it, and nothing reads it."""
+        job.drain(data_dir)
+        return job.result()
 
-    def _launch(self, rows: DataFrame, handler: BatchHandler, every: str | None) -> StreamingQuery:
+    def _launch(
+        self, writer: DataStreamWriter, every: str | None, name: str | None
+    ) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(handler)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
+        if name:
+            writer = writer.queryName(name)
+        with _while_starting(self.spark, self.spark_settings):
+            return writer.start()
+
+
+class AppendJob(StreamJob):
+    """A job that appends rows of ``schema`` to ``table``, which any Spark job can read as Parquet."""
 
+    table: str
+    schema: str
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{self.table}")
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{self.table}")
+
+
+class TableJob(StreamJob):
+    """A job that hands each micro-batch to :meth:`store`."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        """Write one micro-batch of the prepared stream. A repeated call must change nothing."""
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode("update").foreachBatch(self.store)
+
+    def _backlog_writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode("update").foreachBatch(self._skip)
 
-class AggregateJob(StreamJob):
+    def _skip(self, batch: DataFrame, batch_no: int) -> None:
+        """Pass over a batch without reading it."""
+
+
+class AggregateJob(TableJob):
     """A job whose ``prepare`` is a streaming aggregate over few keys, such as days or hours.
 
     Spark holds the state and hands over the rows that a batch changed, which are upserted.
     """
 
-    output_mode = "update"
     schema: str
     keys: list[str]
 
     # Every state partition costs a task and files in each batch. The input is still read and
     # pre-aggregated by the whole cluster.
-    state_partitions = 4
+    spark_settings = {"spark.sql.shuffle.partitions": "4"}
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, *parameters: object):
+        super().__init__(spark, folder, *parameters)
         self.totals = KeyedTable(spark, f"{folder}/totals", self.schema, self.keys)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -128,13 +183,30 @@ class AggregateJob(StreamJob):
         """Spark advances its state only when a batch is computed, also one that is not stored."""
         batch.write.format("noop").mode("append").save()
 
-    def _launch(self, rows: DataFrame, handler: BatchHandler, every: str | None) -> StreamingQuery:
-        # A query copies the session's settings as it starts.
-        setting = "spark.sql.shuffle.partitions"
-        with _SETTINGS_LOCK:
-            session_partitions = self.spark.conf.get(setting)
-            self.spark.conf.set(setting, self.state_partitions)
-            try:
-                return super()._launch(rows, handler, every)
-            finally:
-                self.spark.conf.set(setting, session_partitions)
+
+def job_in(spark: SparkSession, folder: str) -> str | None:
+    """The class name of the job that a folder belongs to, if one has started there."""
+    identity = _started_as(spark, folder)
+    return identity and identity.partition(".")[0]
+
+
+def _started_as(spark: SparkSession, folder: str) -> str | None:
+    markers = (name for name in files.child_names(spark, folder) if name.startswith(_STARTED))
+    return next((name.removeprefix(_STARTED) for name in markers), None)
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to one query, which copies those of the session as it starts."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

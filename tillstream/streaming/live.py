@@ -10,10 +10,10 @@ from tillstream.functions.clock import SECOND_MS, floor_to
 from tillstream.operators import parsing
 from tillstream.operators.volumes import LAST_MINUTE, SlidingWindows
 from tillstream.sources.sinks import BatchTable
-from tillstream.streaming.job import LATEST, StreamJob
+from tillstream.streaming.job import LATEST, TableJob
 
 
-class LiveVolumes(StreamJob):
+class LiveVolumes(TableJob):
     """Replace ``live`` with each product's volume over the orders received in the last minute.
 
     Spark runs no batch while a source is idle, so a ticking source is added to the orders. The

@@ -9,39 +9,33 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators import lookups, versions
 from tillstream.sources.scratch import materialize
 from tillstream.sources.sinks import BatchTable
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import AppendJob
 from tillstream.streaming.totals import DailyTotals
 
 POLL_SECONDS = 10
 
 
-class RequestReplies(StreamJob):
+class RequestReplies(AppendJob):
     """Answer each streamed request once, in ``replies``, from the versioned store ``writes``.
 
-    The store's current values are worked out when the job is created, not for every batch.
+    The store's current values are worked out when the job starts, not for every batch, and the
+    stream is joined to them.
     """
 
     source = "lookup_requests"
+    table = "replies"
+    schema = (
+        "request_id bigint, key_pos int, service string, request_key string, "
+        "amount decimal(18,2), batch_id bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, writes: DataFrame):
         super().__init__(spark, folder)
-        served = F.col("store_name").isin(lookups.DAY_SALES, lookups.REGION_HOUR_SALES)
-        self.current = materialize(versions.current_totals(writes.where(served)))
-        self.replies = BatchTable(
-            spark,
-            f"{folder}/replies",
-            "request_id bigint, key_pos int, service string, request_key string, "
-            "amount decimal(18,2), batch_id bigint",
-        )
+        self.writes = writes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "service", "args")
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.replies.write(batch_no, lookups.lookup_stored(batch, self.current))
-
-    def result(self) -> DataFrame:
-        return self.replies.rows()
+        current = materialize(versions.current_totals(versions.sales_writes(self.writes)))
+        return lookups.lookup_stored(stream, current)
 
 
 def poll_daily_totals(

@@ -7,10 +7,10 @@ from tillstream.functions.money import total_if
 from tillstream.operators import sellers
 from tillstream.operators.versions import starting_state
 from tillstream.sources.sinks import SEED_BATCH, KeyedTable, TotalsTable, plus
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import TableJob
 
 
-class _SalesJob(StreamJob):
+class _SalesJob(TableJob):
     """A job that tells new sales from copies by a ``ledger`` of those it has counted.
 
     A copy has its original's ``batch_id``, so a micro-batch reads only those source batches of

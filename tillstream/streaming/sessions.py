@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import parsing, sessions
 from tillstream.sources.sinks import TotalsTable, plus
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import TableJob
 
 
-class ConsumerSessions(StreamJob):
+class ConsumerSessions(TableJob):
     """Keep each consumer's ``activity`` in slots, from which sessions are joined when read.
 
     Spark's session windows need a watermark and drop what comes after it. Slots take an order of
@@ -16,7 +16,7 @@ class ConsumerSessions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = sessions.SESSION_GAP_MS):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, gap_ms)
         self.gap_ms = gap_ms
         self.activity = TotalsTable(
             spark,

@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.keys import PLACE
+from tillstream.functions.keys import PLACE, hour_of_region_key
 from tillstream.functions.money import sales_and_orders
-from tillstream.operators import parsing, totals
+from tillstream.operators import lookups, parsing, totals
 from tillstream.sources.sinks import TotalsTable, cached, plus
 from tillstream.streaming.ingest import Quarantine
-from tillstream.streaming.job import AggregateJob, StreamJob
+from tillstream.streaming.job import AggregateJob, TableJob
 
 
-class DailyTotals(StreamJob):
-    """Keep each day's sales and order count in ``totals``, and rejected lines in ``quarantine``.
+class DailyTotals(TableJob):
+    """Keep each day's sales and order count in ``daily_totals``, and bad lines in ``quarantine``.
 
     Both measures share a row, so a reader never sees one ahead of the other.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, zone)
         self.zone = zone
         self.quarantine = Quarantine(spark, folder)
         self.totals = TotalsTable(
             spark,
-            f"{folder}/totals",
+            f"{folder}/daily_totals",
             "day_key string, sales decimal(28,2), orders bigint, first_received_at timestamp",
             keys=["day_key"],
             measures={"sales": plus, "orders": plus, "first_received_at": F.least},
@@ -34,39 +34,48 @@ class DailyTotals(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            orders = parsing.add_day_key(self.quarantine.take_rejects(batch_no, batch), self.zone)
-            subtotals = orders.groupBy("day_key").agg(
-                *sales_and_orders(), F.min("received_at").alias("first_received_at")
-            )
-            self.totals.add(batch_no, subtotals)
+            self.add_orders(self.quarantine.take_rejects(batch_no, batch), batch_no)
+
+    def add_orders(self, orders: DataFrame, batch_no: int) -> None:
+        """Add the orders of a micro-batch to the totals of their days."""
+        subtotals = (
+            parsing.add_day_key(orders, self.zone)
+            .groupBy("day_key")
+            .agg(*sales_and_orders(), F.min("received_at").alias("first_received_at"))
+        )
+        self.totals.add(batch_no, subtotals)
 
     def result(self) -> DataFrame:
         return self.totals.rows()
 
 
 class DailyChangelog(AggregateJob):
-    """Emit the new totals of every UTC day that a micro-batch touched, for copies downstream."""
+    """Emit the new totals of every day that a micro-batch touched, for copies downstream."""
 
     schema = "day_key string, sales decimal(28,2), orders bigint"
     keys = ["day_key"]
 
+    def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC"):
+        super().__init__(spark, folder, zone)
+        self.zone = zone
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return totals.daily_totals(parsing.parse_orders(stream))
+        return totals.daily_totals(parsing.parse_orders(stream), self.zone)
 
     def result(self) -> DataFrame:
         """Every change so far, each with the ``batch_no`` that made it."""
         return self.totals.read()
 
 
-class RegionHourTotals(StreamJob):
+class RegionHourTotals(TableJob):
     """Keep sales and order counts for each city and hour, with the values they replaced."""
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, zone)
         self.zone = zone
         self.totals = TotalsTable(
             spark,
-            f"{folder}/totals",
+            f"{folder}/region_hour_totals",
             "region_hour_key string, hour_key string, sales decimal(28,2), orders bigint, "
             "previous_sales decimal(28,2), previous_orders bigint",
             keys=["region_hour_key", "hour_key"],
@@ -82,3 +91,12 @@ class RegionHourTotals(StreamJob):
 
     def result(self) -> DataFrame:
         return self.totals.rows().select("region_hour_key", "sales", "orders")
+
+    def answer(self, requests: DataFrame, before: int | None = None) -> DataFrame:
+        """Look up the requested keys, reading only the hours that they name."""
+        wanted = (
+            lookups.explode_request_keys(requests, "region_hour_key")
+            .select("region_hour_key", hour_of_region_key("region_hour_key").alias("hour_key"))
+            .distinct()
+        )
+        return lookups.lookup_region_hours(requests, self.totals.lookup(wanted, before))

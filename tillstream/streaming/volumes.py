@@ -1,7 +1,7 @@
 """Sliding product volumes, and the leaderboard and alerts that follow from them.
 
-A window must stay open for orders of any age, so volumes live in a table and not in executor
-state. Each micro-batch reads and rewrites only the windows that it touches.
+Where a window must stay open for orders of any age, volumes live in a table and not in executor
+state. Each micro-batch then reads the hours and rewrites the windows that it touches.
 """
 
 import math
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tillstream.distributed.ranking import leaders
 from tillstream.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from tillstream.functions.lines import ORDER_FIELDS
-from tillstream.operators import parsing, volumes
+from tillstream.operators import lookups, parsing, volumes
 from tillstream.operators.volumes import LAST_MINUTE, SlidingWindows
 from tillstream.sources.sinks import BatchTable, KeyedTable, TotalsTable, cached, plus
-from tillstream.sources.tables import ORDER_SCHEMA
-from tillstream.streaming.job import AggregateJob, StreamJob
+from tillstream.sources.tables import ALL_FILES, ORDER_SCHEMA
+from tillstream.streaming.job import AggregateJob, AppendJob, TableJob
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:
@@ -24,11 +24,17 @@ def _with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour_ms", floor_to("unix_millis(window_start)", HOUR_MS))
 
 
-class ProductVolumes(StreamJob):
+class ProductVolumes(TableJob):
     """Keep each product's volume per sliding window in ``volumes``."""
 
-    def __init__(self, spark: SparkSession, folder: str, windows: SlidingWindows = LAST_MINUTE):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        windows: SlidingWindows = LAST_MINUTE,
+        *parameters: object,
+    ):
+        super().__init__(spark, folder, windows.length_ms, windows.slide_ms, *parameters)
         self.windows = windows
         self.volumes = TotalsTable(
             spark,
@@ -47,8 +53,21 @@ class ProductVolumes(StreamJob):
         self.volumes.add(batch_no, _with_hour(volumes.sliding_product_volume(batch, self.windows)))
 
     def result(self) -> DataFrame:
+        return self._with_end(self.volumes.rows())
+
+    def answer(self, requests: DataFrame, before: int | None = None) -> DataFrame:
+        """Look up the requested products, reading only the hours in which they were asked for."""
+        wanted = (
+            lookups.requested_windows(requests, self.windows)
+            .select("product_name", self.windows.shifted("window_end", -1).alias("window_start"))
+            .distinct()
+        )
+        stored = self._with_end(self.volumes.lookup(_with_hour(wanted), before))
+        return lookups.lookup_volumes(requests, stored, self.windows)
+
+    def _with_end(self, stored: DataFrame) -> DataFrame:
         window_end = self.windows.shifted("window_start", 1).alias("window_end")
-        return self.volumes.rows().select("window_start", window_end, "product_name", "volume")
+        return stored.select("window_start", window_end, "product_name", "volume")
 
 
 class OnTimeVolumes(ProductVolumes):
@@ -61,7 +80,7 @@ class OnTimeVolumes(ProductVolumes):
         windows: SlidingWindows = LAST_MINUTE,
         grace_ms: int = MINUTE_MS,
     ):
-        super().__init__(spark, folder, windows)
+        super().__init__(spark, folder, windows, grace_ms)
         self.grace_ms = grace_ms
         self.late = BatchTable(
             spark,
@@ -79,6 +98,44 @@ class OnTimeVolumes(ProductVolumes):
             self.volumes.add(batch_no, _with_hour(on_time))
 
 
+class FinalVolumes(AppendJob):
+    """Append each window's volumes to ``final_volumes`` once, as soon as they cannot change.
+
+    Open windows live in Spark's state store and leave it with the watermark, so a batch costs the
+    same however long the job has run. Only orders received within ``tolerance_ms`` of their own
+    time count: a single one dated years ahead would otherwise close every window. The watermark
+    trails far enough to take all of those from a topic that is up to ``disorder_ms`` out of order.
+    """
+
+    table = "final_volumes"
+    schema = "window_start timestamp, window_end timestamp, product_name string, volume bigint"
+    # The files of a backlog are in no order of time, so the watermark must not move between them.
+    files_per_batch = ALL_FILES
+    spark_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        windows: SlidingWindows = LAST_MINUTE,
+        tolerance_ms: int = MINUTE_MS,
+        disorder_ms: int = MINUTE_MS,
+    ):
+        super().__init__(spark, folder, windows.length_ms, windows.slide_ms, tolerance_ms)
+        self.windows = windows
+        self.tolerance_ms = tolerance_ms
+        self.watermark = f"{2 * tolerance_ms + disorder_ms} milliseconds"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        orders = volumes.punctual_orders(parsing.parse_orders(stream), self.tolerance_ms)
+        return volumes.sliding_product_volume(orders, self.windows, self.watermark)
+
+
 class Leaderboard(ProductVolumes):
     """Keep the best-selling products of every window in ``leaderboard``.
 
@@ -93,7 +150,7 @@ class Leaderboard(ProductVolumes):
         windows: SlidingWindows = LAST_MINUTE,
         places: int = 3,
     ):
-        super().__init__(spark, folder, windows)
+        super().__init__(spark, folder, windows, places)
         self.places = places
         self.board = KeyedTable(
             spark,
@@ -146,7 +203,7 @@ class SurgeAlerts(ProductVolumes):
         min_volume: int = 5,
         factor: int = 3,
     ):
-        super().__init__(spark, folder, windows)
+        super().__init__(spark, folder, windows, min_volume)
         self.min_volume = min_volume
         self.factor = factor
         self.watchlist = KeyedTable(
@@ -205,7 +262,7 @@ class BestSellers(AggregateJob):
     keys = ["day_key"]
 
     def __init__(self, spark: SparkSession, folder: str, share: float = 0.01):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, share)
         self.share = share
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -57,22 +57,30 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def in_baskets(items):
+    return items.select(F.struct("owner", "day").alias("basket"), "item")
+
+
 @pytest.mark.parametrize("tile_items", [4, 1000])
 def test_recurring_pairs_are_exact_for_narrow_and_wide_baskets(spark, tile_items):
     rng = random.Random(5)
     sizes = [1, 2, 2, 3, 3, 4, 4, 4] * 4 + [5, 9, 9, 20, 20, 35]
-    baskets = [sorted(rng.sample(range(60), size)) for size in sizes]
-    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    items = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    pairs = recurring_pairs(frame(spark, items, "basket int, item int"), tile_items)
+    baskets = {(f"o{n % 5}", n): rng.sample(range(60), size) for n, size in enumerate(sizes)}
+    # One owner buys from the same few items for months, in narrow and in wide baskets.
+    for day in range(-2, 130):
+        baskets["daily", day] = rng.sample(range(52, 66), rng.randint(3, 12))
+    counts = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    rows = [(*basket, item) for basket, items in baskets.items() for item in items]
+    items = in_baskets(frame(spark, rows, "owner string, day int, item int"))
+    pairs = recurring_pairs(items, tile_items)
     assert rows_of(pairs) == sorted((*pair, n) for pair, n in counts.items() if n >= 2)
 
 
 def test_one_huge_basket_is_not_expanded(spark):
     # Expanding it would give five billion pairs.
-    huge = spark.range(100_000).selectExpr("0 AS basket", "int(id) AS item")
-    small = frame(spark, [(1, 5), (1, 6), (1, -1)], "basket int, item int")
-    assert rows_of(recurring_pairs(huge.unionByName(small))) == [(5, 6, 2)]
+    huge = spark.range(100_000).selectExpr("0 AS owner", "0 AS day", "int(id) AS item")
+    small = frame(spark, [(0, 1, 5), (0, 1, 6), (0, 1, -1)], "owner int, day int, item int")
+    assert rows_of(recurring_pairs(in_baskets(huge.unionByName(small)))) == [(5, 6, 2)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):

@@ -16,7 +16,7 @@ from tillstream.streaming.requests import RequestReplies, poll_daily_totals
 from tillstream.streaming.service import OrderService
 from tillstream.streaming.sessions import ConsumerSessions
 from tillstream.streaming.totals import DailyChangelog, DailyTotals, RegionHourTotals
-from tillstream.streaming.volumes import FinalVolumes, OnTimeVolumes, SurgeAlerts
+from tillstream.streaming.volumes import FinalVolumes, OnTimeVolumes, ProductVolumes, SurgeAlerts
 
 TOPIC = "order_messages"
 
@@ -68,6 +68,16 @@ def test_a_job_leaves_the_settings_of_the_session_alone(spark, tmp_path, job_cla
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("job_class", [ProductVolumes, OrderService])
+def test_a_batch_is_read_from_the_source_once(spark, tmp_path, job_class):
+    for part in (EIGHT_LINES[:4], EIGHT_LINES[4:]):
+        add_file(tmp_path, TOPIC, messages(part))
+    stream = stream_table(spark, str(tmp_path), TOPIC, files_per_batch=1)
+    query = job_class(spark, f"{tmp_path}/out").start(stream, start_at=EARLIEST)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [4, 4]
+
+
 def test_the_service_answers_from_batches_that_all_its_tables_hold(spark, tmp_path):
     service = OrderService(spark, str(tmp_path))
     keys = {
@@ -159,7 +169,7 @@ def test_a_watermark_drops_orders_whose_windows_have_closed(spark, tmp_path):
     for part in (EIGHT_LINES[:7], EIGHT_LINES[7:]):
         add_file(tmp_path, TOPIC, messages(part))
         orders = parsing.parse_orders(stream_table(spark, str(tmp_path), TOPIC))
-        writer = volumes.sliding_product_volume(orders, watermark="1 minute").writeStream
+        writer = volumes.watermarked_product_volume(orders, "1 minute").writeStream
         writer.outputMode("update").foreachBatch(lambda rows, _: updates.extend(rows_of(rows)))
         writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
         writer.start().awaitTermination()

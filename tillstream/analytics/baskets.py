@@ -7,7 +7,7 @@ from tillstream.analytics.products import purchases
 from tillstream.distributed.graph import connected_components
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.pairs import recurring_pairs
-from tillstream.functions.clock import DAY_MS, floor_to
+from tillstream.functions.clock import DAY_MS
 from tillstream.sources.scratch import materialize
 
 
@@ -57,9 +57,9 @@ def affinity_groups(orders: DataFrame, one_in: int = 20) -> DataFrame:
 
 
 def _basket_items(orders: DataFrame) -> DataFrame:
-    day = floor_to("ts_ms", DAY_MS).alias("day_ms")
+    day = F.floor(F.col("ts_ms") / DAY_MS).alias("day")
     items = purchases(orders).select("consumer", day, "product_name").distinct()
-    basket = F.struct("consumer", "day_ms").alias("basket")
+    basket = F.struct(F.col("consumer").alias("owner"), "day").alias("basket")
     return materialize(items.select(basket, F.col("product_name").alias("item")))
 
 

@@ -1,14 +1,16 @@
 """Exact counts of the item pairs that recur across baskets, for baskets of any size.
 
 Pairing the items of a basket takes quadratic time, which is harmless only while baskets are
-narrow. Two measures handle wide ones without dropping anything:
+narrow. Three measures handle wide ones without dropping anything:
 
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). A pair that shares two baskets
   shares one that is not the widest of either item. So each item is held back from its widest
   basket, and that basket is only probed for pairs found elsewhere. A single huge basket is never
   expanded at all.
-* Tiling. What remains of a wide basket is cut into tiles by hash, and each pair of tiles is a
-  join key of its own, so no task is left with a whole basket.
+* Stacking. An owner who buys much the same range every day has up to 64 baskets laid over each
+  other, with a bit per day for each item. A pair is then met once, and its shared bits are counted.
+* Tiling. What remains is cut into tiles by hash, and each pair of tiles is a join key of its own,
+  so no task is left with a whole basket.
 """
 
 from pyspark.sql import DataFrame
@@ -19,27 +21,51 @@ from tillstream.sources.scratch import materialize
 
 TILE_ITEMS = 128
 
+# The bits of a bigint.
+_STACK_DAYS = 64
+
 
 def recurring_pairs(items: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """For distinct ``(basket, item)`` rows, the pairs ``a < b`` in two or more ``baskets``.
 
-    ``items`` is read several times and should be a stored table.
+    A basket is a struct of its ``owner`` and the number of its ``day``. ``items`` is read several
+    times and should be a stored table.
     """
+    single_tile = {"days": F.lit(1).cast("bigint"), "tiles": F.lit(1)}
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     wide = materialize(sizes.where(F.col("size") > tile_items))
     if wide.isEmpty():
-        pairs = _count_pairs(items.withColumn("tiles", F.lit(1)))
-    else:
-        wide_items = items.join(wide, "basket")
-        widest = materialize(
-            wide_items.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("widest"))
-        )
-        kept = wide_items.join(widest, "item").where(F.col("basket") != F.col("widest.basket"))
-        tiles = kept.groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
-        tiled = lookup_join(kept.select("basket", "item"), tiles, ["basket"])
-        narrow = items.join(wide, "basket", "left_anti").withColumn("tiles", F.lit(1))
-        pairs = _add_held_back(_count_pairs(narrow.unionByName(tiled)), widest, wide_items)
-    return pairs.where(F.col("baskets") >= 2)
+        return _count_pairs(items.withColumns(single_tile)).where(F.col("baskets") >= 2)
+
+    narrow = items.join(wide, "basket", "left_anti").withColumns(single_tile)
+    wide_items = materialize(items.join(wide, "basket"))
+    widest = materialize(
+        wide_items.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("widest"))
+    )
+    kept = wide_items.join(widest, "item").where(F.col("basket") != F.col("widest.basket"))
+    stacked = materialize(_stack(kept))
+    tiles = stacked.groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
+    pairs = _count_pairs(narrow.unionByName(lookup_join(stacked, tiles, ["basket"])))
+    return _add_held_back(pairs, widest, wide_items).where(F.col("baskets") >= 2)
+
+
+def _stack(items: DataFrame) -> DataFrame:
+    """Merge an owner's baskets where that leaves fewer pairs to try; ``days`` has a bit for each."""
+    stack = F.struct("basket.owner", F.floor(F.col("basket.day") / _STACK_DAYS))
+    placed = items.withColumn("stack", stack)
+    # Estimates will do: they choose between two ways to the same exact counts.
+    pairs_together = F.approx_count_distinct("item") ** 2
+    pairs_apart = F.count("*") ** 2 / F.approx_count_distinct("basket.day")
+    worthwhile = (
+        placed.groupBy("stack")
+        .agg(F.min("basket").alias("merged"), (pairs_together < pairs_apart).alias("pays"))
+        .where("pays")
+    )
+    return (
+        lookup_join(placed, worthwhile, ["stack"], "left")
+        .groupBy(F.coalesce("merged", "basket").alias("basket"), "item")
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(basket.day, {_STACK_DAYS})))) AS days"))
+    )
 
 
 def _count_pairs(items: DataFrame) -> DataFrame:
@@ -48,16 +74,17 @@ def _count_pairs(items: DataFrame) -> DataFrame:
     placed = (
         items.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("basket", F.least(tile, other), F.greatest(tile, other), "item", "tile")
+        .select("basket", F.least(tile, other), F.greatest(tile, other), "item", "tile", "days")
     )
     cell = ["basket", "low", "high"]
     belongs_here = (F.col("tile_a") != F.col("tile_b")) | (F.col("low") == F.col("high"))
+    shared_days = F.expr("bit_count(days_a & days_b)")
     return (
-        placed.toDF(*cell, "a", "tile_a")
-        .join(placed.toDF(*cell, "b", "tile_b").hint("merge"), cell)
-        .where((F.col("a") < F.col("b")) & belongs_here)
+        placed.toDF(*cell, "a", "tile_a", "days_a")
+        .join(placed.toDF(*cell, "b", "tile_b", "days_b").hint("merge"), cell)
+        .where((F.col("a") < F.col("b")) & belongs_here & (shared_days > 0))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.sum(shared_days).alias("baskets"))
     )
 
 

@@ -23,9 +23,9 @@ def running(
 ) -> DataFrame:
     """Add running aggregates, such as ``{"running_sales": "sales"}``, along ``order``.
 
-    Each group is cut into blocks that are sorted independently. One extra row per block carries
-    in the aggregate of the blocks before it, so the only rows of a group that meet in one task
-    are its block summaries.
+    Each group is cut into blocks that are sorted independently. Every block but the first gets
+    an extra row that carries in the aggregate of the blocks before it, so the only rows of a group
+    that meet in one task are its block summaries.
 
     ``order`` must be unique within a group, ``block`` must never fall as ``order`` rises, and
     ``combine`` must be able to combine its own results, as ``F.sum`` and ``F.max`` can.
@@ -40,6 +40,7 @@ def running(
         blocked.groupBy(*group, _BLOCK)
         .agg(*(combine(name).alias(name) for name in inputs))
         .withColumns({name: combine(name).over(earlier_blocks) for name in inputs})
+        .dropna("all", subset=inputs)
         .withColumn(_IS_CARRY, F.lit(True))
     )
 

@@ -27,10 +27,9 @@ def request_keys(args: str) -> Column:
     return F.expr(f"array_remove(split(coalesce({args}, ''), ' '), '')")
 
 
-def address_parts(address: str) -> dict[str, Column]:
-    """The pieces of ``country,province,city`` by name, untrimmed; a missing piece is null."""
-    pieces = f"split({address}, ',', {len(PLACE) + 1})"
-    return {name: F.expr(f"get({pieces}, {position})") for position, name in enumerate(PLACE)}
+def address_pieces(address: str) -> Column:
+    """The untrimmed pieces of ``country,province,city``, followed by the rest if there is one."""
+    return F.split(address, ",", len(PLACE) + 1)
 
 
 def key_suffix(key: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.distributed.joins import lookup_join
-from tillstream.functions.keys import PLACE, address_parts, key_suffix
+from tillstream.functions.keys import PLACE, address_pieces, key_suffix
 from tillstream.functions.lines import order_line, unwritable_reason
 from tillstream.operators.parsing import add_day_key
 from tillstream.sources import files, text
@@ -46,8 +46,11 @@ def double_submissions(checkouts: DataFrame) -> DataFrame:
 
 
 def split_address(rows: DataFrame) -> DataFrame:
-    """Add the ``country``, ``province`` and ``city`` of each row's ``address``."""
-    return rows.withColumns(address_parts("address"))
+    """Add the ``country``, ``province`` and ``city`` of each ``address``, null where missing."""
+    # A one-row generator keeps Catalyst from repeating the split in every filter on the pieces.
+    split = rows.withColumn("pieces", F.explode(F.array(address_pieces("address"))))
+    place = {name: F.get("pieces", position) for position, name in enumerate(PLACE)}
+    return split.withColumns(place).drop("pieces")
 
 
 def mark_served(places: DataFrame, address_book: DataFrame) -> DataFrame:

@@ -19,9 +19,11 @@ class SlidingWindows:
         if not 0 < self.slide_ms <= self.length_ms or self.length_ms % self.slide_ms:
             raise ValueError("a window's length must be a positive multiple of its slide")
 
-    def holding(self, time: Column | str) -> Column:
-        """Each window that holds a timestamp."""
-        return F.window(time, f"{self.length_ms} milliseconds", f"{self.slide_ms} milliseconds")
+    def starts_holding(self, ms: str) -> Column:
+        """Generator: the start of each window that holds ``ms``, in epoch milliseconds."""
+        latest = floor_to(ms, self.slide_ms)
+        earliest = latest - (self.length_ms - self.slide_ms)
+        return F.explode(F.sequence(earliest, latest, F.lit(self.slide_ms)))
 
     def last_end(self, time: str) -> Column:
         """The end of the newest window that is over at a timestamp."""
@@ -35,18 +37,27 @@ class SlidingWindows:
 LAST_MINUTE = SlidingWindows()
 
 
-def sliding_product_volume(
-    orders: DataFrame, windows: SlidingWindows = LAST_MINUTE, watermark: str | None = None
+def sliding_product_volume(orders: DataFrame, windows: SlidingWindows = LAST_MINUTE) -> DataFrame:
+    """Each product's ``volume`` in every window in which it sold."""
+    return _count(orders.withColumn("start_ms", windows.starts_holding("ts_ms")), windows)
+
+
+def watermarked_product_volume(
+    orders: DataFrame, watermark: str, windows: SlidingWindows = LAST_MINUTE
 ) -> DataFrame:
-    """Each product's ``volume`` in every window in which it sold.
+    """The same for a stream that forgets a window once a ``watermark`` such as "1 minute" is past.
 
-    On a stream, a ``watermark`` such as ``"1 minute"`` lets Spark forget old windows. It then
-    drops later orders, and one order dated far ahead makes all the following ones late.
+    Spark then drops later orders, and one order dated far ahead makes all the following ones late.
     """
-    timed = orders.withColumn("event_time", F.timestamp_millis("ts_ms"))
-    if watermark:
-        timed = timed.withWatermark("event_time", watermark)
-    return _count(timed.withColumn("window", windows.holding("event_time")))
+    lengths = (f"{ms} milliseconds" for ms in (windows.length_ms, windows.slide_ms))
+    return (
+        orders.withColumn("event_time", F.timestamp_millis("ts_ms"))
+        .withWatermark("event_time", watermark)
+        .groupBy(F.window("event_time", *lengths), "product_name")
+        .agg(F.count("*").alias("volume"))
+        .select("window.start", "window.end", "product_name", "volume")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+    )
 
 
 def volume_in_windows(
@@ -85,9 +96,9 @@ def on_time_product_volume(
     Unlike a watermark, this judges each order by its own two times, so the result does not
     depend on other orders or on how a stream is cut.
     """
-    placed = orders.withColumn("window", windows.holding(F.timestamp_millis("ts_ms")))
-    closes_ms = F.unix_millis("window.end") + grace_ms
-    return _count(placed.where(F.unix_millis("received_at") < closes_ms))
+    placed = orders.withColumn("start_ms", windows.starts_holding("ts_ms"))
+    closes_ms = F.col("start_ms") + (windows.length_ms + grace_ms)
+    return _count(placed.where(F.unix_millis("received_at") < closes_ms), windows)
 
 
 def late_orders(
@@ -100,11 +111,12 @@ def late_orders(
     return orders.withColumn("missed_windows", missed).where(F.col("missed_windows") > 0)
 
 
-def _count(placed: DataFrame) -> DataFrame:
-    counted = placed.groupBy("window", "product_name").agg(F.count("*").alias("volume"))
-    return counted.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+def _count(placed: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Count by the start alone, which makes a much cheaper key than Spark's window struct."""
+    counted = placed.groupBy("start_ms", "product_name").agg(F.count("*").alias("volume"))
+    return counted.selectExpr(
+        "timestamp_millis(start_ms) AS window_start",
+        f"timestamp_millis(start_ms + {windows.length_ms}) AS window_end",
         "product_name",
         "volume",
     )

@@ -139,6 +139,15 @@ class AppendJob(StreamJob):
 class TableJob(StreamJob):
     """A job that hands each micro-batch to :meth:`store`."""
 
+    spark_settings = {
+        # A batch is cached for moments, and compressing it costs nearly as much as parsing it.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        # A small batch would otherwise write a file for every shuffle partition.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # The default encoding of timestamps is slow to write and has no statistics.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
         """Write one micro-batch of the prepared stream. A repeated call must change nothing."""
@@ -164,7 +173,7 @@ class AggregateJob(TableJob):
 
     # Every state partition costs a task and files in each batch. The input is still read and
     # pre-aggregated by the whole cluster.
-    spark_settings = {"spark.sql.shuffle.partitions": "4"}
+    spark_settings = {**TableJob.spark_settings, "spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, folder: str, *parameters: object):
         super().__init__(spark, folder, *parameters)

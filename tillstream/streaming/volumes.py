@@ -133,7 +133,7 @@ class FinalVolumes(AppendJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         orders = volumes.punctual_orders(parsing.parse_orders(stream), self.tolerance_ms)
-        return volumes.sliding_product_volume(orders, self.windows, self.watermark)
+        return volumes.watermarked_product_volume(orders, self.watermark, self.windows)
 
 
 class Leaderboard(ProductVolumes):

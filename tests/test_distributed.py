@@ -14,7 +14,7 @@ from tillstream.distributed.graph import connected_components, page_rank
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.pairs import recurring_pairs
 from tillstream.distributed.ranking import first_n
-from tillstream.distributed.running import magnitude_block, running
+from tillstream.distributed.running import running
 
 
 @pytest.mark.parametrize("include_current", [True, False])
@@ -28,9 +28,12 @@ def test_running_sums_cross_blocks(spark, include_current):
         rows += [(group, *pair) for pair in zip(positions, values)]
         expected += sums if include_current else [None, *sums[:-1]]
     rng.shuffle(rows)
-    source = frame(spark, rows, "name string, position int, value bigint")
-    block, columns = magnitude_block("position"), {"sum": "value"}
-    result = running(source, ["name"], ["position"], block, F.sum, columns, include_current)
+    # Without coalescing, groups also cross the partitions of the sort.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    source = frame(session, rows, "name string, position int, value bigint")
+    columns = {"sum": "value"}
+    result = running(source, ["name"], ["position"], F.sum, columns, include_current, block_rows=7)
     assert [row[-1] for row in rows_of(result)] == expected
 
 

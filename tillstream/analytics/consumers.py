@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.distributed.running import magnitude_block, running
-from tillstream.functions.clock import HOUR_MS, WEEK_MS, day_key, floor_to, week_start
-from tillstream.functions.money import sales_and_orders, total
+from tillstream.distributed.running import running
+from tillstream.functions.clock import WEEK_MS, day_key, week_start
+from tillstream.functions.money import TOTAL, sales_and_orders, total
 from tillstream.sources.scratch import materialize
 
 # Names that stand for no one in particular: the blank one and the shop's shared account.
@@ -21,28 +21,32 @@ def value_scores(orders: DataFrame, grades: int = 5) -> DataFrame:
     """Grade each consumer from 1 on how recently, how often and how much they buy.
 
     A grade follows from the exact share of consumers with a strictly smaller measure, so equal
-    measures get equal grades. Ties are counted before they are ranked, and ranks are summed in
-    blocks, so the consumers are never sorted in one task.
+    measures get equal grades. Ties are counted before they are ranked, and the consumers are never
+    sorted in one task.
     """
     consumers = materialize(
         identified(orders)
         .groupBy("consumer")
         .agg(F.max("ts_ms").alias("last_ts_ms"), *sales_and_orders())
     )
-    everyone = consumers.agg(F.count("*")).scalar()
-    measures = {
-        "recency_score": ("last_ts_ms", floor_to("last_ts_ms", HOUR_MS)),
-        "frequency_score": ("orders", magnitude_block("orders")),
-        "spend_score": ("sales", magnitude_block("sales")),
-    }
+    scores = {"last_ts_ms": "recency_score", "orders": "frequency_score", "sales": "spend_score"}
+    ties = (
+        consumers.select(*(F.col(measure).cast(TOTAL) for measure in scores))
+        .unpivot([], list(scores), "measure", "value")
+        .groupBy("measure", "value")
+        .agg(F.count("*").alias("tied"))
+    )
+    ranks = running(ties, ["measure"], ["value"], F.sum, {"position": "tied"})
+    smaller, everyone = F.col("position") - F.col("tied"), consumers.agg(F.count("*")).scalar()
+    grade = F.call_function("div", smaller * grades, everyone).cast("int") + 1
+    graded = materialize(ranks.select("measure", "value", grade.alias("grade")))
+
     scored = consumers
-    for score, (measure, block) in measures.items():
-        ties = consumers.groupBy(measure).agg(F.count("*").alias("tied"))
-        ranks = running(ties, [], [measure], block, F.sum, {"position": "tied"})
-        smaller = F.col("position") - F.col("tied")
-        grade = F.call_function("div", smaller * grades, everyone).cast("int") + 1
-        scored = scored.join(ranks.select(measure, grade.alias(score)), measure)
-    return scored.select("consumer", "last_ts_ms", "orders", "sales", *measures)
+    for measure, score in scores.items():
+        of_measure = graded.where(F.col("measure") == measure).select("value", "grade")
+        matches = F.col(measure).cast(TOTAL) == F.col("value")
+        scored = scored.join(of_measure.toDF("value", score), matches).drop("value")
+    return scored.select("consumer", *scores, *scores.values())
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

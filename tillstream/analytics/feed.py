@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.distributed.joins import lookup_join
-from tillstream.distributed.running import magnitude_block, running
+from tillstream.distributed.running import running
 from tillstream.functions.clock import HOUR_MS, MINUTE_MS, day_key, floor_to, hour_key
 from tillstream.functions.keys import key_suffix
 from tillstream.functions.lines import ORDER_FIELDS
@@ -47,10 +47,8 @@ def arrival_delay_profile(
         floor_to("unix_millis(received_at)", HOUR_MS).alias("hour_ms"),
         F.expr("unix_millis(received_at) - ts_ms").alias("delay_ms"),
     ).agg(F.count("*").alias("tied"))
-    ranked = running(
-        delays, ["hour_ms"], ["delay_ms"], magnitude_block("delay_ms"), F.sum, {"position": "tied"}
-    )
-    hours = delays.groupBy("hour_ms").agg(F.sum(tied).alias("orders"))
+    ranked = running(delays, ["hour_ms"], ["delay_ms"], F.sum, {"position": "tied"})
+    hours = ranked.groupBy("hour_ms").agg(F.sum(tied).alias("orders"))
 
     def percentile(p: int) -> Column:
         reached = F.col("position") * 100 >= F.col("orders") * p

@@ -50,7 +50,7 @@ def recurring_pairs(items: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
 
 
 def _stack(items: DataFrame) -> DataFrame:
-    """Merge an owner's baskets where that leaves fewer pairs to try; ``days`` has a bit for each."""
+    """Merge an owner's baskets where that leaves fewer pairs; ``days`` has a bit for each."""
     stack = F.struct("basket.owner", F.floor(F.col("basket.day") / _STACK_DAYS))
     placed = items.withColumn("stack", stack)
     # Estimates will do: they choose between two ways to the same exact counts.

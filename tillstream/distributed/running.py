@@ -5,34 +5,37 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK = "_block"
-_IS_CARRY = "_is_carry"
+from tillstream.sources.scratch import materialize
+
+BLOCK_ROWS = 50_000
 
-# With this many blocks per doubling, all 28-digit amounts fall into fewer than 50,000 blocks.
-_BLOCKS_PER_DOUBLING = 256
+_POSITION = "_position"
+_BLOCK = "_block"
 
 
 def running(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
-    block: Column,
+    order: Sequence[Column | str],
     combine: Callable[[str], Column],
     columns: Mapping[str, str],
     include_current: bool = True,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add running aggregates, such as ``{"running_sales": "sales"}``, along ``order``.
 
-    Each group is cut into blocks that are sorted independently. Every block but the first gets
-    an extra row that carries in the aggregate of the blocks before it, so the only rows of a group
-    that meet in one task are its block summaries.
+    A distributed sort cuts the rows into blocks of at most ``block_rows``, whatever their keys and
+    values are. Each block is summed on its own, behind an extra row that carries in the blocks
+    before it. The only rows of a large group that meet in one task are its block summaries.
 
-    ``order`` must be unique within a group, ``block`` must never fall as ``order`` rises, and
-    ``combine`` must be able to combine its own results, as ``F.sum`` and ``F.max`` can.
+    ``order`` must be unique within a group, and ``combine`` must be able to combine its own
+    results, as ``F.sum`` and ``F.max`` can. ``rows`` is computed once, when this is called.
     """
-    inputs = list(dict.fromkeys(columns.values()))
-    blocked = rows.withColumns({_BLOCK: block, _IS_CARRY: F.lit(False)})
+    # Another run of the sort might cut elsewhere, so the numbered rows are stored.
+    ordered = rows.orderBy(*group, *order).withColumn(_POSITION, F.monotonically_increasing_id())
+    blocked = materialize(ordered).withColumn(_BLOCK, F.expr(f"{_POSITION} div {block_rows}"))
 
+    inputs = list(dict.fromkeys(columns.values()))
     earlier_blocks = (
         Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -41,22 +44,16 @@ def running(
         .agg(*(combine(name).alias(name) for name in inputs))
         .withColumns({name: combine(name).over(earlier_blocks) for name in inputs})
         .dropna("all", subset=inputs)
-        .withColumn(_IS_CARRY, F.lit(True))
     )
 
     so_far = (
         Window.partitionBy(*group, _BLOCK)
-        .orderBy(F.desc(_IS_CARRY), *order)
+        .orderBy(F.asc_nulls_first(_POSITION))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
     return (
         blocked.unionByName(carries, allowMissingColumns=True)
         .withColumns({output: combine(name).over(so_far) for output, name in columns.items()})
-        .where(~F.col(_IS_CARRY))
-        .drop(_BLOCK, _IS_CARRY)
+        .where(F.isnotnull(_POSITION))
+        .drop(_POSITION, _BLOCK)
     )
-
-
-def magnitude_block(value: str) -> Column:
-    """Blocks for numbers of unknown range: neighbours within about 0.3% share a block."""
-    return F.expr(f"floor(sign({value}) * log2(abs(double({value})) + 1) * {_BLOCKS_PER_DOUBLING})")

@@ -20,8 +20,6 @@ from tillstream.sources.scratch import materialize
 
 # Moves added to every product's count, so that a few chance moves make no strong relation.
 _PRIOR_MOVES = 10
-# Products of equal popularity are ranked in this many separate slices.
-_TIE_SLICES = 16
 
 
 def recommend(
@@ -84,20 +82,11 @@ def related_products(orders: DataFrame, min_strength: float) -> DataFrame:
 
 def _by_popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``popularity``, its share of all purchases, and its ``position`` from 1."""
-    tier = F.struct(
-        (-F.col("buyers")).alias("negated"),
-        F.pmod(F.xxhash64("product_name"), F.lit(_TIE_SLICES)).alias("slice"),
-    )
-    products = (
-        owned.groupBy("product_name")
-        .agg(F.count("*").alias("buyers"))
-        .withColumns({"tier": tier, "one": F.lit(1)})
-    )
+    products = owned.groupBy("product_name").agg(F.count("*").alias("buyers"))
     ranked = running(
-        products,
+        products.withColumn("one", F.lit(1)),
         group=[],
-        order=["tier", "product_name"],
-        block=F.col("tier"),
+        order=[F.desc("buyers"), "product_name"],
         combine=F.sum,
         columns={"position": "one"},
     )

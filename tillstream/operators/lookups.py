@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.running import running
-from tillstream.functions.clock import MINUTE_MS, floor_to
 from tillstream.functions.keys import request_keys
 from tillstream.functions.money import TOTAL, total
 from tillstream.operators.parsing import add_day_key
@@ -125,8 +124,8 @@ def lookup_stored(requests: DataFrame, current: DataFrame) -> DataFrame:
 def lookup_days_as_of(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Each requested day's totals over the orders received by the time of the request.
 
-    Arrivals and requests are laid on one timeline per day and summed along it, a minute at a
-    time, so no request is ever paired with the orders that it sees.
+    Arrivals and requests are laid on one timeline per day and summed along it, so no request is
+    ever paired with the orders that it sees.
     """
     asked = explode_request_keys(requests, "day_key").select(
         "request_id", "key_pos", "day_key", F.col("requested_at").alias("instant")
@@ -145,7 +144,6 @@ def lookup_days_as_of(requests: DataFrame, orders: DataFrame) -> DataFrame:
         timeline,
         group=["day_key"],
         order=["instant", "is_request"],
-        block=floor_to("unix_millis(instant)", MINUTE_MS),
         combine=F.sum,
         columns={"sales": "new_sales", "orders": "new_orders"},
     ).where(F.col("is_request") & (F.col("orders") > 0))

@@ -35,7 +35,7 @@ def products_by_price(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def double_submissions(checkouts: DataFrame) -> DataFrame:
-    """The checkouts that equal one with a lesser id, the ``first_checkout_id`` of its ``copies``."""
+    """The checkouts that equal an earlier one, with the ``first_checkout_id`` of all ``copies``."""
     content = [name for name in checkouts.columns if name != "checkout_id"]
     repeated = (
         checkouts.groupBy(*content)

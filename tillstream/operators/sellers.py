@@ -1,12 +1,13 @@
 """Sales by marketplace sellers. The feed replays batches, so a sale may come more than once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.distributed.joins import lookup_join
-from tillstream.distributed.running import magnitude_block, running
+from tillstream.distributed.running import running
 from tillstream.functions.clock import DAY_MS, day_key, floor_to
 from tillstream.functions.money import TOTAL, total, total_if
+from tillstream.sources.scratch import materialize
 
 SELLER_TOTAL = "seller_total"
 
@@ -29,25 +30,22 @@ def seller_totals(sales: DataFrame) -> DataFrame:
 def rank_sellers(totals: DataFrame) -> DataFrame:
     """Rank sellers by falling total, with their own and their cumulative share of all sales.
 
-    Ties are counted first and ranked as one row, and the ranking is summed in blocks of similar
-    totals, so the sellers are never sorted in one task.
+    Ties are counted first and ranked as one row. The sellers are never sorted in one task.
     """
-    ties = (
-        totals.groupBy("total_price")
-        .agg(F.count("*").alias("sellers"), total("total_price").alias("tied_total"))
-        .withColumn("descending", -F.col("total_price").cast(TOTAL))
+    totals = materialize(totals)
+    ties = totals.groupBy("total_price").agg(
+        F.count("*").alias("sellers"), total("total_price").alias("tied_total")
     )
     ranks = running(
         ties,
         group=[],
-        order=["descending"],
-        block=magnitude_block("descending"),
+        order=[F.desc("total_price")],
         combine=F.sum,
         columns={"sellers_so_far": "sellers", "cumulative_total": "tied_total"},
     )
     grand_total = totals.agg(F.sum("total_price").cast("double")).scalar()
 
-    def share(amount: str):
+    def share(amount: str) -> Column:
         return F.try_divide(F.col(amount).cast("double"), grand_total)
 
     return lookup_join(totals, ranks, ["total_price"]).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.ranking import first_n
 from tillstream.distributed.running import running
-from tillstream.functions.clock import MINUTE_MS, epoch_ms, floor_to
+from tillstream.functions.clock import epoch_ms
 from tillstream.functions.keys import hour_of_region_key
 from tillstream.functions.money import total, total_if
 from tillstream.operators.lookups import DAY_SALES, REGION_HOUR_SALES
@@ -22,9 +22,6 @@ KEY = ["store_name", "total_key"]
 # How many versions of a key the store retains.
 MAX_VERSIONS = 1000
 
-# Writes of one batch are compared in runs of about a million consecutive ids.
-_WRITE_ID_BLOCK_BITS = 20
-
 
 def as_writes(changelog: DataFrame, store_name: str, key: str, amount: str) -> DataFrame:
     """A streaming job's changelog as a journal, with its micro-batches as the batches.
@@ -59,8 +56,9 @@ def starting_state(writes: DataFrame, store_name: str, key: str) -> DataFrame:
 
 def newest_versions(writes: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
     """The last write of each of a key's newest batches, numbered from 1 as ``version_no``."""
-    last_write = F.max(F.struct("write_id", "amount", "written_at")).alias("write")
-    versions = writes.groupBy(*KEY, "batch_id").agg(last_write).select(*KEY, "batch_id", "write.*")
+    versions = writes.groupBy(*KEY, "batch_id").agg(
+        *(F.max_by(name, "write_id").alias(name) for name in ("write_id", "amount", "written_at"))
+    )
     return first_n(versions, KEY, [F.desc("batch_id")], max_versions, "version_no")
 
 
@@ -178,7 +176,6 @@ def _with_replaced_amount(writes: DataFrame) -> DataFrame:
         writes.withColumn("write", F.struct("write_id", "amount")),
         group=[*KEY, "batch_id"],
         order=["write_id"],
-        block=F.shiftright("write_id", _WRITE_ID_BLOCK_BITS),
         combine=F.max,
         columns={"replaced": "write"},
         include_current=False,
@@ -194,7 +191,6 @@ def _overtaken_instants(writes: DataFrame) -> DataFrame:
         instants,
         group=KEY,
         order=["written_at"],
-        block=floor_to("unix_millis(written_at)", 10 * MINUTE_MS),
         combine=F.max,
         columns={"newest_before": "newest"},
         include_current=False,

@@ -14,7 +14,8 @@ from tillstream.sources.tables import SCHEMAS
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task gets a second attempt.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
         # Tests run many tiny queries, for which the optimising compiler costs more than it saves.

@@ -112,6 +112,7 @@ def awkward_shop() -> dict[str, list[tuple]]:
     }
     submitted_again = enumerate(rng.choices(tables["checkouts"], k=60), start=1000)
     tables["checkouts"] += [(checkout_id, *row[1:]) for checkout_id, row in submitted_again]
+    tables["lookup_requests"].append((-(2**63), "product_volume", "lamp", instant(-1)))
     return tables
 
 

@@ -40,7 +40,8 @@ def test_first_start_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_pa
 
 
 def test_requests_from_before_the_first_start_get_no_reply(spark, tmp_path):
-    writes = frame(spark, [(1, "day_sales", "19700101", 0, Decimal(5), instant(0))], "stored_totals")
+    write = (1, "day_sales", "19700101", 0, Decimal(5), instant(0))
+    writes = frame(spark, [write], "stored_totals")
 
     def ask(request_id):
         add_file(tmp_path, "lookup_requests", [(request_id, "day_sales", "19700101", instant(0))])

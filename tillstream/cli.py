@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -32,6 +33,8 @@ _ANSWERED_BY = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command. The master and all resources come from Spark's own settings."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
     if options.command == "list":
         _print_jobs()
     else:

@@ -8,6 +8,7 @@ from tillstream.plans.inputs import (
     KEY_SUFFIXES_CTE,
     REQUEST_KEYS_CTE,
     TOPIC_ORDERS_CTE,
+    floored_ms_sql,
     topic_orders,
 )
 from tillstream.sources.tables import read_table
@@ -59,7 +60,7 @@ ARRIVAL_DELAY_PROFILE_SQL = f"""
 WITH {TOPIC_ORDERS_CTE},
 delays AS (
   SELECT strftime(make_timestamp(epoch_us(received_at)), '%Y%m%d%H') AS arrival_hour,
-    epoch_us(received_at) // 1000 - ts_ms AS delay
+    {floored_ms_sql("received_at")} - ts_ms AS delay
   FROM topic_orders)
 SELECT arrival_hour, count(*) AS orders,
   count(*) FILTER (delay < 0) AS early_orders, count(*) FILTER (delay > 60000) AS late_orders,

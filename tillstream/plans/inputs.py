@@ -33,6 +33,12 @@ _LABELS_SQL = """
     strftime(epoch_ms(ts_ms), '%Y%m%d%H%M') AS minute_key"""
 
 
+def floored_ms_sql(timestamp: str, step_ms: int = 1) -> str:
+    """A timestamp in epoch milliseconds, rounded down to a step, also before 1970."""
+    micros, step = f"epoch_us({timestamp})", step_ms * 1000
+    return f"(({micros} - ({micros} % {step} + {step}) % {step}) // 1000)"
+
+
 def numbers_sql(time_token: str, price_token: str) -> str:
     """The columns ``ts_ms`` and ``price`` for two tokens; null where a token is invalid."""
     return rf"""

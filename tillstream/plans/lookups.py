@@ -8,6 +8,7 @@ from tillstream.plans.inputs import (
     CURRENT_WRITES_CTE,
     REQUEST_KEYS_CTE,
     TOPIC_ORDERS_CTE,
+    floored_ms_sql,
     requests_to,
     topic_orders,
 )
@@ -113,7 +114,7 @@ def lookup_product_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_PRODUCT_VOLUME_SQL = f"""
 WITH {_ORDERS_AND_KEYS_CTE},
 asked AS (
-  SELECT *, epoch_us(requested_at) // 20000000 * 20000 AS end_ms
+  SELECT *, {floored_ms_sql("requested_at", 20_000)} AS end_ms
   FROM request_keys WHERE service = 'product_volume')
 SELECT request_id, key_pos, request_key AS product_name, epoch_ms(end_ms) AS window_end,
   count(ts_ms) AS volume

@@ -34,7 +34,7 @@ FROM checkouts LEFT JOIN product_catalog USING (product_name)"""
 
 
 def double_submitted_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checkouts that repeat an earlier one, with the list price that each would charge again."""
+    """The checkouts that repeat an earlier one, with the price that each would charge again."""
     repeats = publishing.double_submissions(read_table(spark, data_dir, "checkouts"))
     priced = publishing.price_from_catalog(repeats, read_table(spark, data_dir, "product_catalog"))
     return priced.select(

@@ -11,6 +11,7 @@ from tillstream.plans.inputs import (
     HISTORY_ORDERS_CTE,
     MODEL_CUTOFF,
     TOPIC_ORDERS_CTE,
+    floored_ms_sql,
     history_orders,
     topic_orders,
 )
@@ -85,7 +86,8 @@ WITH {TOPIC_ORDERS_CTE},
 provinces AS (
   SELECT DISTINCT split_part(address, ',', 1) AS country, split_part(address, ',', 2) AS province
   FROM address_book WHERE contains(address, ',')),
-arrivals AS (SELECT epoch_us(received_at) // 3600000000 AS hour_no FROM order_messages),
+arrivals AS (
+  SELECT {floored_ms_sql("received_at", 3_600_000)} // 3600000 AS hour_no FROM order_messages),
 grid AS (
   SELECT *, unnest((SELECT range(min(hour_no), max(hour_no) + 1) FROM arrivals)) AS hour_no
   FROM provinces)

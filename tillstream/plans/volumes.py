@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import volumes
-from tillstream.plans.inputs import TOPIC_ORDERS_CTE, topic_orders
+from tillstream.plans.inputs import TOPIC_ORDERS_CTE, floored_ms_sql, topic_orders
 from tillstream.streaming.volumes import (
     BestSellers,
     FinalVolumes,
@@ -63,7 +63,7 @@ def final_product_volume_stream(
 
 FINAL_PRODUCT_VOLUME_STREAM_SQL = f"""
 WITH {_VOLUMES_CTE},
-punctual AS (SELECT * FROM placed WHERE abs(epoch_us(received_at) // 1000 - ts_ms) <= 60000)
+punctual AS (SELECT * FROM placed WHERE abs({floored_ms_sql("received_at")} - ts_ms) <= 60000)
 SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end,
   product_name, count(*) AS volume
 FROM punctual WHERE start_ms + 60000 <= (SELECT max(ts_ms) - 180000 FROM punctual) GROUP BY ALL"""

@@ -27,7 +27,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    # The listing leaves the JVM as one string, "{path,path}": each object would cost a round trip.
+    # The listing leaves the JVM as one string, "{path,path}": each object would cost a call.
     statuses = file_system.listStatus(location)
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     if len(paths) == 0:

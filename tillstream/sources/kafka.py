@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import minute_no
 
+FORMAT = "kafka"
+
 # The topic that carries the shop's orders unless another is named.
 DEFAULT_TOPIC = "test"
 
@@ -25,12 +27,12 @@ def read_order_stream(
     continues from the job's checkpoint.
     """
     options = source_options(servers, topic, start_at, messages_per_batch)
-    return from_records(spark.readStream.format("kafka").options(**options).load())
+    return from_records(spark.readStream.format(FORMAT).options(**options).load())
 
 
 def publish_keyed(messages: DataFrame, servers: str) -> None:
     """Send ``(topic, msg_key, line)`` rows from all executors. Delivery is at least once."""
-    to_records(messages).write.format("kafka").options(**sink_options(servers)).save()
+    to_records(messages).write.format(FORMAT).options(**sink_options(servers)).mode("append").save()
 
 
 def source_options(

@@ -11,6 +11,7 @@ Nothing is overwritten or deleted, so a reader keeps a consistent view while a j
 A table has one writer at a time.
 """
 
+import logging
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from tillstream.sources import files
 
+log = logging.getLogger(__name__)
+
 # Streams number their batches from 0; starting state goes before them.
 SEED_BATCH = -1
 
@@ -81,6 +84,7 @@ class BatchTable:
                 f"{self.path} is at batch {last} and cannot take batch {batch_no}: "
                 "a table must stay with the checkpoint that filled it"
             )
+        log.info("%s holds batch %d already", self.path, batch_no)
         return True
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
@@ -106,6 +110,7 @@ class BatchTable:
         folder = f"{self.path}/from_{group}/batches_{first}_{last}_{uuid4().hex}"
         rows.selectExpr(*self._typed(self.schema.names)).write.parquet(folder)
         files.touch(self.spark, f"{folder}.done")
+        log.info("wrote %s", folder)
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if folders:
@@ -200,7 +205,8 @@ class KeyedTable(BatchTable):
             return self._scan(folders)
         keys = [key for key in self.keys if key in wanted.columns]
         stored = self._scan(folders).where(self._in_periods_of(wanted))
-        return self._newest(folders, stored.join(wanted.select(*keys), keys, "left_semi"))
+        matching = stored.join(wanted.select(*keys).distinct(), keys, "left_semi")
+        return self._newest(folders, matching)
 
     def _for_lookup(self, rows: DataFrame) -> AbstractContextManager:
         """Cache rows that a lookup will read again, which one in an empty table does not."""
@@ -216,9 +222,9 @@ class KeyedTable(BatchTable):
     def _newest(self, folders: Sequence[_Folder], rows: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders) if rows is None else rows
         if len(folders) > 1:
-            values = F.struct(*(name for name in rows.columns if name not in self.keys))
-            newest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch_no").alias("newest"))
-            rows = newest.select(*self.keys, "newest.*")
+            values = (name for name in self.schema.names if name not in self.keys)
+            newest = (F.expr(f"max_by({name}, batch_no) AS {name}") for name in values)
+            rows = rows.groupBy(*self.keys).agg(*newest)
         return rows.select(*self.schema.names)
 
     def _merge_before(self, batch_no: int) -> None:

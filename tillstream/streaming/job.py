@@ -9,6 +9,7 @@ There are three kinds of job, told apart by where their state lives:
   may never expire, such as a product's windows, which would fill the executors' state stores.
 """
 
+import logging
 import re
 import threading
 from abc import ABC, abstractmethod
@@ -24,6 +25,8 @@ from tillstream.sources.scratch import job_folder
 from tillstream.sources.sinks import KeyedTable
 from tillstream.sources.tables import stream_table
 
+log = logging.getLogger(__name__)
+
 EARLIEST = "earliest"
 LATEST = "latest"
 
@@ -85,6 +88,7 @@ class StreamJob(ABC):
             raise ValueError(f"start_at is {EARLIEST!r} or {LATEST!r}, not {start_at!r}")
         started_as = _started_as(self.spark, self.folder)
         if started_as is None:
+            log.info("first start of %s, at the %s row", self._identity, start_at)
             if start_at == LATEST:
                 nothing = self.prepare(stream.where(F.lit(False)))
                 self._launch(self._backlog_writer(nothing), None, name).awaitTermination()
@@ -124,7 +128,7 @@ class StreamJob(ABC):
 
 
 class AppendJob(StreamJob):
-    """A job that appends rows of ``schema`` to ``table``, which any Spark job can read as Parquet."""
+    """A job that appends rows of ``schema`` to ``table``, which Spark reads as plain Parquet."""
 
     table: str
     schema: str

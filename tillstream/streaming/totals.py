@@ -94,9 +94,6 @@ class RegionHourTotals(TableJob):
 
     def answer(self, requests: DataFrame, before: int | None = None) -> DataFrame:
         """Look up the requested keys, reading only the hours that they name."""
-        wanted = (
-            lookups.explode_request_keys(requests, "region_hour_key")
-            .select("region_hour_key", hour_of_region_key("region_hour_key").alias("hour_key"))
-            .distinct()
-        )
+        asked = lookups.explode_request_keys(requests, "region_hour_key")
+        wanted = asked.withColumn("hour_key", hour_of_region_key("region_hour_key"))
         return lookups.lookup_region_hours(requests, self.totals.lookup(wanted, before))

@@ -57,11 +57,8 @@ class ProductVolumes(TableJob):
 
     def answer(self, requests: DataFrame, before: int | None = None) -> DataFrame:
         """Look up the requested products, reading only the hours in which they were asked for."""
-        wanted = (
-            lookups.requested_windows(requests, self.windows)
-            .select("product_name", self.windows.shifted("window_end", -1).alias("window_start"))
-            .distinct()
-        )
+        asked = lookups.requested_windows(requests, self.windows)
+        wanted = asked.withColumn("window_start", self.windows.shifted("window_end", -1))
         stored = self._with_end(self.volumes.lookup(_with_hour(wanted), before))
         return lookups.lookup_volumes(requests, stored, self.windows)
 

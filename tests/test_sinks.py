@@ -78,6 +78,18 @@ def test_merging_folders_keeps_values_history_and_earlier_views(spark, tmp_path)
     assert len({path.rsplit("/", 1)[0] for path in table.rows().inputFiles()}) == 2
 
 
+def test_merged_files_hold_few_periods_each(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), "key int, day int", ["key"], "day", merge_every=2)
+    for batch_no in range(3):
+        keys = session.range(batch_no, 8000, 3)
+        table.write(batch_no, keys.selectExpr("id AS key", "id div 100 AS day"))
+    days = table.current(before=2).select(F.input_file_name().alias("file"), "day").distinct()
+    assert days.select("day").distinct().count() == 80
+    assert max(count for _, count in rows_of(days.groupBy("file").count())) <= 20
+
+
 def test_totals_combine_with_stored_values_across_periods(spark, tmp_path):
     schema = "key int, day int, value bigint, peak bigint"
     table = TotalsTable(

@@ -15,7 +15,7 @@ from tillstream.operators.totals import daily_product_totals
 from tillstream.plans.registry import JOBS
 from tillstream.sources import kafka, text
 from tillstream.sources.scratch import write_table
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import ALL_FILES, read_table, stream_table
 from tillstream.streaming.job import EARLIEST, LATEST, StreamJob, job_in
 from tillstream.streaming.registry import STREAMS
 from tillstream.streaming.requests import poll_daily_totals
@@ -191,7 +191,8 @@ def _source(spark: SparkSession, job: type[StreamJob], options: argparse.Namespa
         raise SystemExit(f"{options.job} reads {job.source}, not the order topic")
     if options.text:
         return text.read_order_stream(spark, options.text, job.files_per_batch)
-    return kafka.read_order_stream(spark, options.kafka, options.topic, options.start_at)
+    whole = job.files_per_batch == ALL_FILES
+    return kafka.read_order_stream(spark, options.kafka, options.topic, options.start_at, whole)
 
 
 def _stores(spark: SparkSession, options: argparse.Namespace) -> OrderService:

@@ -20,11 +20,11 @@ def distinct_sales(feed: DataFrame) -> DataFrame:
     return feed.where(F.isnotnull("seller") & F.isnotnull("total_price")).distinct()
 
 
-def seller_totals(sales: DataFrame) -> DataFrame:
-    """Each seller's exact ``total_price`` and ``sale_count``."""
-    return sales.groupBy("seller").agg(
-        total("total_price").alias("total_price"), F.count("*").alias("sale_count")
-    )
+def seller_totals(
+    sales: DataFrame, seller: str = "seller", amount: str = "total_price"
+) -> DataFrame:
+    """Each ``seller``'s exact sum of ``amount``, and their ``sale_count``."""
+    return sales.groupBy(seller).agg(total(amount).alias(amount), F.count("*").alias("sale_count"))
 
 
 def rank_sellers(totals: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sales volume per product over sliding windows of order time. One order is one unit."""
+"""Sales volume per product over sliding windows of order time."""
 
 from dataclasses import dataclass
 
@@ -37,9 +37,14 @@ class SlidingWindows:
 LAST_MINUTE = SlidingWindows()
 
 
-def sliding_product_volume(orders: DataFrame, windows: SlidingWindows = LAST_MINUTE) -> DataFrame:
-    """Each product's ``volume`` in every window in which it sold."""
-    return _count(orders.withColumn("start_ms", windows.starts_holding("ts_ms")), windows)
+def sliding_product_volume(
+    orders: DataFrame, windows: SlidingWindows = LAST_MINUTE, quantity: str | None = None
+) -> DataFrame:
+    """Each product's ``volume`` in every window in which it sold.
+
+    An order is one unit, unless a column gives its ``quantity``.
+    """
+    return _count(orders.withColumn("start_ms", windows.starts_holding("ts_ms")), windows, quantity)
 
 
 def watermarked_product_volume(
@@ -111,9 +116,10 @@ def late_orders(
     return orders.withColumn("missed_windows", missed).where(F.col("missed_windows") > 0)
 
 
-def _count(placed: DataFrame, windows: SlidingWindows) -> DataFrame:
+def _count(placed: DataFrame, windows: SlidingWindows, quantity: str | None = None) -> DataFrame:
     """Count by the start alone, which makes a much cheaper key than Spark's window struct."""
-    counted = placed.groupBy("start_ms", "product_name").agg(F.count("*").alias("volume"))
+    volume = F.sum(quantity) if quantity else F.count("*")
+    counted = placed.groupBy("start_ms", "product_name").agg(volume.alias("volume"))
     return counted.selectExpr(
         "timestamp_millis(start_ms) AS window_start",
         f"timestamp_millis(start_ms + {windows.length_ms}) AS window_end",

@@ -10,6 +10,9 @@ FORMAT = "kafka"
 # The topic that carries the shop's orders unless another is named.
 DEFAULT_TOPIC = "test"
 
+# A backlog is worked off in micro-batches of this many messages per core.
+_BATCH_MESSAGES_PER_CORE = 5_000_000
+
 # A message id holds the offset in its low bits and the partition above them.
 _OFFSET_BITS = 48
 
@@ -19,14 +22,17 @@ def read_order_stream(
     servers: str,
     topic: str = DEFAULT_TOPIC,
     start_at: str = "latest",
-    messages_per_batch: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """Subscribe to a topic and present it with the columns of ``order_messages``.
 
     ``start_at`` is ``latest`` or ``earliest`` and matters only on a job's first start; a restart
-    continues from the job's checkpoint.
+    continues from the job's checkpoint. ``whole_backlog`` lifts the limit on a micro-batch.
     """
-    options = source_options(servers, topic, start_at, messages_per_batch)
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start_at}
+    if not whole_backlog:
+        cores = spark.sparkContext.defaultParallelism
+        options["maxOffsetsPerTrigger"] = str(cores * _BATCH_MESSAGES_PER_CORE)
     return from_records(spark.readStream.format(FORMAT).options(**options).load())
 
 
@@ -35,16 +41,6 @@ def publish_keyed(messages: DataFrame, servers: str) -> None:
     to_records(messages).write.format(FORMAT).options(**sink_options(servers)).mode("append").save()
 
 
-def source_options(
-    servers: str, topic: str, start_at: str, messages_per_batch: int | None = None
-) -> dict[str, str]:
-    """Options of the Kafka source."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start_at}
-    if messages_per_batch:
-        options["maxOffsetsPerTrigger"] = str(messages_per_batch)
-    return options
-
-
 def sink_options(servers: str) -> dict[str, str]:
     """Options of the Kafka sink: a send counts once the partition's leader has it."""
     return {"kafka.bootstrap.servers": servers, "kafka.acks": "1"}

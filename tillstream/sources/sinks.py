@@ -232,7 +232,11 @@ class KeyedTable(BatchTable):
         while batch_no % (span * self.merge_every) == 0:
             span *= self.merge_every
         first = batch_no - span
-        self._save(first, batch_no - 1, self._newest(list(self._folders(since=first))))
+        rows = self._newest(list(self._folders(since=first)))
+        if self.period:
+            # A late order then opens the few files of its period, and not every merged file.
+            rows = rows.repartitionByRange(self.period, *self.keys)
+        self._save(first, batch_no - 1, rows)
 
     def _save(self, first: int, last: int, rows: DataFrame) -> None:
         super()._save(first, last, rows.sortWithinPartitions(self.period) if self.period else rows)

@@ -15,6 +15,7 @@ from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.pairs import recurring_pairs
 from tillstream.distributed.ranking import first_n
 from tillstream.distributed.running import running
+from tillstream.operators.sellers import totals_after
 
 
 @pytest.mark.parametrize("include_current", [True, False])
@@ -47,19 +48,35 @@ def test_first_n_below_and_above_the_limit_that_spark_pushes_down(spark, n):
     ]
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+@pytest.fixture
+def unbroadcast(spark):
+    """A session in which nothing is small enough to broadcast, and a few kilobytes are skew."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    facts = session.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    lookup = session.range(90_000).groupBy(F.col("id").alias("key")).count()
+    return session
+
+
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(unbroadcast):
+    facts = unbroadcast.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    lookup = unbroadcast.range(90_000).groupBy(F.col("id").alias("key")).count()
     joined = lookup_join(facts, lookup, ["key"], "left").agg(F.sum("count"), F.max("id"))
     assert joined.collect()[0][0] == 90_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_hot_seller_is_split_although_the_join_feeds_a_sum_by_seller(unbroadcast):
+    sales = unbroadcast.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS seller", "id AS batch_id", "1 AS total_price"
+    )
+    held = unbroadcast.range(90_000).selectExpr("id * 2 AS seller", "5 AS last_batch_id")
+    skipped = totals_after(sales, held).agg(F.sum("skipped_sales"))
+    assert skipped.collect()[0][0] == 4
+    assert "skew=true" in skipped._jdf.queryExecution().executedPlan().toString()
+
+
 def in_baskets(items):
     return items.select(F.struct("owner", "day").alias("basket"), "item")
 

@@ -27,6 +27,21 @@ def seller_totals(
     return sales.groupBy(seller).agg(total(amount).alias(amount), F.count("*").alias("sale_count"))
 
 
+def totals_after(sales: DataFrame, held: DataFrame) -> DataFrame:
+    """Each seller's total over the batches after their ``last_batch_id`` in ``held``."""
+    return (
+        lookup_join(sales, held.selectExpr("seller", "last_batch_id AS held"), ["seller"], "left")
+        .withColumn("applies", F.expr("held IS NULL OR batch_id > held"))
+        .groupBy("seller")
+        .agg(
+            total_if("applies", "total_price").alias("total_price"),
+            F.expr("count_if(applies) AS applied_sales"),
+            F.expr("count_if(NOT applies) AS skipped_sales"),
+            F.expr("max(batch_id) FILTER (WHERE applies) AS last_batch_id"),
+        )
+    )
+
+
 def rank_sellers(totals: DataFrame) -> DataFrame:
     """Rank sellers by falling total, with their own and their cumulative share of all sales.
 

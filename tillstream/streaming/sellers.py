@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import total_if
 from tillstream.operators import sellers
 from tillstream.operators.versions import starting_state
 from tillstream.sources.sinks import SEED_BATCH, KeyedTable, TotalsTable, plus
@@ -90,17 +89,5 @@ class ResumedSellerTotals(_SalesJob):
         self.totals.write(SEED_BATCH, stored)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        held = self.totals.read(before=0).select("seller", F.col("last_batch_id").alias("held"))
-        increments = (
-            self._new_sales(batch, batch_no)
-            .join(held, "seller", "left")
-            .withColumn("applies", F.expr("held IS NULL OR batch_id > held"))
-            .groupBy("seller")
-            .agg(
-                total_if("applies", "total_price").alias("total_price"),
-                F.expr("count_if(applies) AS applied_sales"),
-                F.expr("count_if(NOT applies) AS skipped_sales"),
-                F.expr("max(batch_id) FILTER (WHERE applies) AS last_batch_id"),
-            )
-        )
-        self.totals.add(batch_no, increments)
+        sales, started_with = self._new_sales(batch, batch_no), self.totals.read(before=0)
+        self.totals.add(batch_no, sellers.totals_after(sales, started_with))

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.samples import add_file, awkward_shop, frame, instant, line, messages
 from tests.test_distributed import exact_page_rank
 from tillstream.analytics import regions
@@ -48,6 +48,15 @@ def test_rolling_consumers(spark):
             assert value >= 1 and abs(value - truth) <= max(2, 0.05 * truth)
 
 
+def test_rolling_consumers_ignore_repeats_and_the_order_of_rows(spark):
+    # Days are large enough for a full sketch in one country, and only weeks are in the other.
+    orders = spark.range(0, 40_000, 1, 1).selectExpr(
+        f"id % 7 * {DAY_MS} AS ts_ms", "string(id) AS consumer", "string(id < 6000) AS country"
+    )
+    repeated = orders.unionByName(orders).repartition(5).sortWithinPartitions("consumer")
+    assert_same(*(regions.rolling_consumers(rows).drop("orders") for rows in (orders, repeated)))
+
+
 def test_price_quantiles(spark):
     rng = random.Random(1)
     # Neighbours among these prices are the same number once they are turned into doubles.

@@ -216,3 +216,10 @@ def test_live_volumes_age_out_when_nothing_arrives(spark, tmp_path):
     assert refresh(0) == {"old": 1, "new": 2}
     assert refresh(20) == {"new": 2}
     assert refresh(60) == {}
+
+
+def test_a_skipped_backlog_does_not_count_as_a_refresh(spark, tmp_path):
+    add_file(tmp_path, TOPIC, messages([line(0)]))
+    job = LiveVolumes(spark, f"{tmp_path}/out", SlidingWindows(slide_ms=2_000))
+    job.refresh(stream_table(spark, str(tmp_path), TOPIC), times=2)
+    assert job.live.last_batch() >= 2

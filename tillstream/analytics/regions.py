@@ -136,12 +136,12 @@ def rolling_consumers(orders: DataFrame, days: int = 7) -> DataFrame:
         .agg(F.count("*").alias("orders"), sketch.alias("sketch"))
     )
     trailing = Window.partitionBy("country").orderBy("day_ms").rangeBetween((1 - days) * DAY_MS, 0)
-    return daily.select(
+    return daily.withColumn("week_sketch", F.hll_union_agg("sketch").over(trailing)).select(
         "country",
         day_key("day_ms").alias("day_key"),
         "orders",
-        F.hll_sketch_estimate("sketch").alias("day_consumers"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("week_consumers"),
+        _distinct_estimate("sketch").alias("day_consumers"),
+        _distinct_estimate("week_sketch").alias("week_consumers"),
     )
 
 
@@ -171,6 +171,14 @@ def price_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_estimate(sketch: str) -> Column:
+    """An estimate that depends only on the set of values.
+
+    A sketch's own estimate also depends on their order, which a union with itself forgets.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _province_hours(orders: DataFrame) -> DataFrame:
     hour = floor_to("ts_ms", HOUR_MS).alias("hour_ms")
     return orders.groupBy(*PROVINCE, hour).agg(*sales_and_orders())

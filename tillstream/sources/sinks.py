@@ -188,7 +188,8 @@ class KeyedTable(BatchTable):
         """Store those of a batch's rows whose keys the table has never seen."""
         if not self.holds(batch_no):
             with self._for_lookup(rows):
-                self.write(batch_no, rows.join(self.lookup(rows), self.keys, "left_anti"))
+                known = self.lookup(rows, before=batch_no)
+                self.write(batch_no, rows.join(known, self.keys, "left_anti"))
 
     def current(self, before: int | None = None) -> DataFrame:
         """Each key's newest row with its ``batch_no``. Later writes do not change the result."""
@@ -274,7 +275,7 @@ class TotalsTable(KeyedTable):
         if self.holds(batch_no):
             return
         with self._for_lookup(increments):
-            previous = self.lookup(increments).selectExpr(
+            previous = self.lookup(increments, before=batch_no).selectExpr(
                 *self.keys, *(f"{name} AS previous_{name}" for name in self.measures)
             )
             combined = {

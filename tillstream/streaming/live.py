@@ -75,11 +75,12 @@ class LiveVolumes(TableJob):
 
     def refresh(self, stream: DataFrame, times: int, start_at: str = LATEST) -> DataFrame:
         """Refresh the table at every slide of real time, stop after ``times``, and return it."""
-        target = self.live.next_batch() + times
+        first_new, refreshed = self.live.next_batch(), set()
         query = self.start(stream, f"{self.windows.slide_ms} milliseconds", start_at)
         try:
-            while query.isActive and (query.lastProgress or {}).get("batchId", -1) + 1 < target:
-                query.awaitTermination(0.2)
+            while len(refreshed) < times and not query.awaitTermination(0.2):
+                batches = (progress.batchId for progress in query.recentProgress)
+                refreshed.update(batch_no for batch_no in batches if batch_no >= first_new)
         finally:
             query.stop()
         query.awaitTermination()

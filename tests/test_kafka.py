@@ -79,12 +79,17 @@ def broker(spark, tmp_path, monkeypatch):
     return tmp_path
 
 
-def test_published_checkouts_reach_the_daily_totals_once(spark, awkward_dir, broker):
-    topic = f"--kafka {broker} --topic orders"
+@pytest.mark.parametrize(
+    "publish", ["publish --kafka", "stream publisher --start-at earliest --catch-up --send"]
+)
+def test_published_checkouts_reach_the_daily_totals_once(spark, awkward_dir, broker, publish):
+    def run(command):
+        main([*command.split(), "--topic", "orders"], spark)
+
     for _ in range(2):
-        main(f"publish --input {awkward_dir} --output {broker}/outbox {topic}".split(), spark)
-    stream = f"stream daily_totals {topic} --output {broker}/out --start-at earliest --catch-up"
-    main(stream.split(), spark)
+        run(f"{publish} {broker} --input {awkward_dir} --output {broker}/outbox")
+    from_the_start = "--start-at earliest --catch-up"
+    run(f"stream daily_totals --kafka {broker} --output {broker}/out {from_the_start}")
 
     expected = f"""
         WITH published AS ({PUBLISH_CHECKOUTS_SQL}), {parsed_lines_sql("published")}

@@ -13,6 +13,7 @@ from tillstream.sources.sinks import BatchTable
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming.ingest import FeedQuality, OrderIngest, RawArchive
 from tillstream.streaming.job import EARLIEST, AppendJob
+from tillstream.streaming.publishing import CheckoutPublisher
 from tillstream.streaming.requests import RequestReplies
 from tillstream.streaming.sellers import ResumedSellerTotals, SellerTotals
 from tillstream.streaming.service import OrderService
@@ -35,12 +36,13 @@ STREAMS = {
     "feed_quality_stream": FeedQuality,
     "request_stream_lookup": RequestReplies,
     "read_order_stream": RawArchive,
+    "publish_checkouts_stream": CheckoutPublisher,
 }
 
 
 def crash_after_next_write(job):
     """Make the job fail as soon as any one of its tables has taken a batch."""
-    for part in vars(job).values():
+    for part in vars(getattr(job, "outbox", job)).values():
         if isinstance(part, BatchTable):
             part.write = then_crash(part.write)
 
@@ -74,6 +76,8 @@ def finished_jobs(spark, side_by_side, awkward_dir, tmp_path_factory):
         options = {}
         if "writes" in inspect.signature(job_class).parameters:
             options["writes"] = read_table(spark, awkward_dir, "stored_totals")
+        if job_class is CheckoutPublisher:
+            options["catalog"] = read_table(spark, awkward_dir, "product_catalog")
 
         def new_job(third=None):
             if third is not None:

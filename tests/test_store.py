@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, rows_of, run_sql
 from tests.samples import frame, line
-from tillstream.operators.deliveries import ReplaySafeTotals
+from tillstream.operators.deliveries import ReplaySafeTotals, delivery_corrections
 from tillstream.operators.merging import DailyStore, RegionHourStore
 from tillstream.plans import store
 
@@ -59,3 +59,15 @@ def test_a_retry_replaces_what_its_batch_added_before(spark, tmp_path):
     after_retry = {"a": (Decimal(20), 2, 2, Decimal(16)), "c": (Decimal(8), 1, 3, None)}
     assert apply((1, 2, "a", "16")) == after_retry
     assert apply((1, 1, "a", "1"), (1, 1, "b", "2"), (3, 1, "c", "8")) == after_retry
+
+
+def test_corrections_add_a_lost_order_and_take_back_a_doubled_one(spark):
+    def delivery(message_id, batch_id, attempt, city):
+        return message_id, batch_id, attempt, line(0, price="2.50", place=("X", "P", city))
+
+    journal = [delivery(1, 1, 1, "lost"), delivery(2, 1, 1, "fine"), delivery(2, 1, 2, "fine")]
+    journal += [delivery(3, 1, 2, "doubled"), delivery(3, 2, 1, "doubled")] * 2
+    assert rows_of(delivery_corrections(frame(spark, journal, "batch_deliveries"))) == [
+        ("doubled_P_X_1970010100", Decimal("-2.50"), -1),
+        ("lost_P_X_1970010100", Decimal("2.50"), 1),
+    ]

@@ -21,6 +21,9 @@ from tillstream.streaming.registry import STREAMS
 from tillstream.streaming.requests import poll_daily_totals
 from tillstream.streaming.service import OrderService
 
+# The tables that some streams read beside their source, by the parameter that takes them.
+_SIDE_TABLES = {"writes": "stored_totals", "catalog": "product_catalog"}
+
 # The streams whose tables can answer a lookup, besides the whole service.
 _ANSWERED_BY = {
     DAY_SALES: ("daily_totals",),
@@ -61,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS, metavar="STREAM")
+    stream.add_argument("--send", type=_sender, metavar="SERVERS", help="publish to Kafka")
     _add_stream_options(stream)
 
     serve = command("serve", _serve)
@@ -125,10 +129,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a streaming job, or restart it where it stopped."""
     job_class = STREAMS[options.job]
-    arguments = _chosen(job_class, options, "zone")
+    arguments = _chosen(job_class, options, "zone") | _chosen(job_class, options, "send")
     rows = _source(spark, job_class, options)
-    if _takes(job_class, "writes"):
-        arguments["writes"] = read_table(spark, options.input, "stored_totals")
+    for parameter, table in _SIDE_TABLES.items():
+        if _takes(job_class, parameter):
+            arguments[parameter] = read_table(spark, options.input, table)
+    if _takes(job_class, "topic"):
+        arguments["topic"] = options.topic
     job = job_class(spark, options.output, **arguments)
     job.start(rows, options.every, options.start_at, options.name).awaitTermination()
 
@@ -181,7 +188,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
         read_table(spark, options.input, "checkouts"),
         read_table(spark, options.input, "product_catalog"),
     )
-    outbox.relay(lambda messages: kafka.publish_keyed(messages, options.kafka))
+    outbox.relay(_sender(options.kafka))
 
 
 def _source(spark: SparkSession, job: type[StreamJob], options: argparse.Namespace) -> DataFrame:
@@ -195,6 +202,10 @@ def _source(spark: SparkSession, job: type[StreamJob], options: argparse.Namespa
     return kafka.read_order_stream(spark, options.kafka, options.topic, options.start_at, whole)
 
 
+def _sender(servers: str) -> Callable[[DataFrame], None]:
+    return lambda messages: kafka.publish_keyed(messages, servers)
+
+
 def _stores(spark: SparkSession, options: argparse.Namespace) -> OrderService:
     """The tables in ``--store``. The wrong folder is an error, as it would answer with zeros."""
     jobs = [STREAMS[name].__name__ for name in (*_ANSWERED_BY[options.service], "service")]

@@ -36,7 +36,8 @@ def predict_repeat_purchase(
     examples, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returned < examples:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        returns = vector_to_array("probability")[1]
+        # Further digits would only show the order in which the training rows were summed.
+        returns = F.round(vector_to_array("probability")[1], 6)
         scored = model.transform(current).withColumn("probability", returns)
     else:
         # With a single outcome there is nothing to tell apart; Laplace's rule gives the rate.

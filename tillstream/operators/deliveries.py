@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.distributed.joins import lookup_join
 from tillstream.functions.money import total, total_if
 from tillstream.operators import parsing
+from tillstream.sources.scratch import materialize
 from tillstream.sources.sinks import BatchTable, KeyedTable
 
 
@@ -40,6 +41,29 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def delivery_corrections(deliveries: DataFrame) -> DataFrame:
+    """What to add to each city-and-hour total so that every lost or doubled message counts once.
+
+    Such a message is taken out wherever it was committed, and put back as it was last delivered.
+    """
+    faulty = audit_deliveries(deliveries).select("message_id")
+    affected = materialize(
+        lookup_join(mark_committed(deliveries), faulty, ["message_id"], "left_semi").distinct()
+    )
+    taken_out = affected.where("committed").select("line", F.lit(-1).alias("change"))
+    put_back = (
+        affected.groupBy("message_id")
+        .agg(F.max_by("line", F.struct("batch_id", "attempt")).alias("line"))
+        .select("line", F.lit(1).alias("change"))
+    )
+    return (
+        parsing.add_region_hour_key(parsing.parse_orders(taken_out.unionByName(put_back)))
+        .groupBy("region_hour_key")
+        .agg(total("price * change").alias("sales"), F.sum("change").alias("orders"))
+        .where("sales <> 0 OR orders <> 0")
+    )
+
+
 class ReplaySafeTotals:
     """City-and-hour totals in which applying a batch again replaces its earlier effect.
 

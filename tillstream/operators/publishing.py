@@ -60,6 +60,16 @@ def mark_served(places: DataFrame, address_book: DataFrame) -> DataFrame:
     return marked.fillna({"served": False})
 
 
+def prepare_checkouts(checkouts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Turn checkouts into orders, with a ``reason`` on those that cannot be published."""
+    reason = (
+        F.when(F.isnull("price"), "unknown_product")
+        .when(F.isnull("city"), "incomplete_address")
+        .otherwise(unwritable_reason())
+    )
+    return split_address(price_from_catalog(checkouts, catalog)).withColumn("reason", reason)
+
+
 def writable_orders(orders: DataFrame) -> DataFrame:
     """The orders that a line can carry."""
     return orders.where(unwritable_reason().isNull())
@@ -136,15 +146,18 @@ class Outbox:
         their product.
         """
         waiting = checkouts.join(self.messages.rows(), "checkout_id", "left_anti")
-        reason = (
-            F.when(F.isnull("price"), "unknown_product")
-            .when(F.isnull("city"), "incomplete_address")
-            .otherwise(unwritable_reason())
-        )
-        checked = split_address(price_from_catalog(waiting, catalog)).withColumn("reason", reason)
-        self.quarantine.write(self.quarantine.next_batch(), checked.where(F.isnotnull("reason")))
-        messages = keyed_messages(checked.where("reason IS NULL"), "checkout_id", topic=self.topic)
-        self.messages.write(self.messages.next_batch(), messages)
+        prepared = prepare_checkouts(waiting, catalog)
+        self.hold_back(self.quarantine.next_batch(), prepared)
+        self.add(self.messages.next_batch(), prepared)
+
+    def add(self, batch_no: int, prepared: DataFrame) -> None:
+        """Store the messages for the publishable ones among prepared checkouts."""
+        orders = prepared.where(F.isnull("reason"))
+        self.messages.write(batch_no, keyed_messages(orders, "checkout_id", topic=self.topic))
+
+    def hold_back(self, batch_no: int, prepared: DataFrame) -> None:
+        """Quarantine the other ones."""
+        self.quarantine.write(batch_no, prepared.where(F.isnotnull("reason")))
 
     def relay(self, send: Callable[[DataFrame], None]) -> None:
         """Hand the messages that were never sent to ``send``. If it fails, they are sent again."""

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import feed
-from tillstream.operators.deliveries import audit_deliveries
+from tillstream.operators import deliveries
 from tillstream.plans.inputs import (
     KEY_SUFFIXES_CTE,
     REQUEST_KEYS_CTE,
     TOPIC_ORDERS_CTE,
     floored_ms_sql,
+    parsed_lines_sql,
     topic_orders,
 )
 from tillstream.sources.tables import read_table
@@ -108,7 +109,7 @@ FROM by_key GROUP BY partition_count, partition_no"""
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that retried batches lost or committed more than once."""
-    return audit_deliveries(read_table(spark, data_dir, "batch_deliveries"))
+    return deliveries.audit_deliveries(read_table(spark, data_dir, "batch_deliveries"))
 
 
 DELIVERY_AUDIT_SQL = """
@@ -122,6 +123,23 @@ SELECT message_id, if(bool_or(is_final), 'doubled', 'lost') AS finding,
 FROM judged GROUP BY message_id HAVING committed_batches <> 1"""
 
 
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and orders to add to city-and-hour totals that lost or doubled a message."""
+    return deliveries.delivery_corrections(read_table(spark, data_dir, "batch_deliveries"))
+
+
+DELIVERY_CORRECTIONS_SQL = f"""
+WITH weighted AS (
+  SELECT *,
+    (row_number() OVER (PARTITION BY message_id ORDER BY batch_id DESC, attempt DESC) = 1)::INT
+      - (attempt = max(attempt) OVER (PARTITION BY batch_id))::INT AS change
+  FROM (SELECT DISTINCT * FROM batch_deliveries)),
+faulty AS (SELECT * FROM weighted SEMI JOIN ({DELIVERY_AUDIT_SQL}) USING (message_id)),
+{parsed_lines_sql("faulty")}
+SELECT region_hour_key, sum(price::DECIMAL(28, 2) * change) AS sales, sum(change)::BIGINT AS orders
+FROM topic_orders GROUP BY region_hour_key HAVING sales <> 0 OR orders <> 0"""
+
+
 def lookup_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """By service and day, how often lookups find their key, come too early or ask in vain."""
     requests = read_table(spark, data_dir, "lookup_requests")

@@ -8,6 +8,7 @@ from tillstream.plans.inputs import HISTORY_ORDERS_CTE, KEY_SUFFIXES_CTE
 from tillstream.sources import kafka
 from tillstream.sources.scratch import job_folder
 from tillstream.sources.tables import read_table
+from tillstream.streaming.publishing import CheckoutPublisher
 
 _LINE_SQL = """
   '"' || ts_ms || '" "' || consumer || '" "' || product_name || '" "' || price || '" "'
@@ -89,6 +90,17 @@ FROM (SELECT *, {_PLACE_SQL} FROM checkouts JOIN product_catalog USING (product_
 WHERE {_WRITABLE_SQL}"""
 
 
+def publish_checkouts_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish checkouts as a stream that a restart continues; return all that its outbox holds."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return CheckoutPublisher.over_table(spark, data_dir, output_dir, catalog=catalog)
+
+
+PUBLISH_CHECKOUTS_STREAM_SQL = PUBLISH_CHECKOUTS_SQL
+
+
 def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kafka records that replay the order history onto the topic, ready to be sent."""
     orders = publishing.writable_orders(read_table(spark, data_dir, "order_history"))

@@ -18,6 +18,13 @@ from tillstream.sources.sinks import BatchTable, KeyedTable, TotalsTable, cached
 from tillstream.sources.tables import ALL_FILES, ORDER_SCHEMA
 from tillstream.streaming.job import AggregateJob, AppendJob, TableJob
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _with_hour(rows: DataFrame) -> DataFrame:
     """Add the period by which tables of windows are looked up."""
@@ -108,12 +115,6 @@ class FinalVolumes(AppendJob):
     schema = "window_start timestamp, window_end timestamp, product_name string, volume bigint"
     # The files of a backlog are in no order of time, so the watermark must not move between them.
     files_per_batch = ALL_FILES
-    spark_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
 
     def __init__(
         self,
@@ -122,11 +123,15 @@ class FinalVolumes(AppendJob):
         windows: SlidingWindows = LAST_MINUTE,
         tolerance_ms: int = MINUTE_MS,
         disorder_ms: int = MINUTE_MS,
+        state_partitions: int | None = None,
     ):
         super().__init__(spark, folder, windows.length_ms, windows.slide_ms, tolerance_ms)
         self.windows = windows
         self.tolerance_ms = tolerance_ms
         self.watermark = f"{2 * tolerance_ms + disorder_ms} milliseconds"
+        # The first start fixes the partitions of the state for good; by default, one for each core.
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.spark_settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         orders = volumes.punctual_orders(parsing.parse_orders(stream), self.tolerance_ms)

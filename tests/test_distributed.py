@@ -135,3 +135,10 @@ def test_page_rank_meets_its_tolerance(spark, edges):
     rows = [(*edge, weight) for edge, weight in edges.items()]
     scores = page_rank(nodes, frame(spark, rows, "source int, target int, weight bigint"))
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(range(8), edges), rel=1e-4)
+
+
+def test_page_rank_fails_rather_than_return_rough_scores(spark):
+    nodes = frame(spark, [(0,), (1,), (2,)], "node int")
+    edges = frame(spark, [(0, 1, 1), (1, 0, 1), (2, 0, 1)], "source int, target int, weight int")
+    with pytest.raises(RuntimeError, match="tolerance"):
+        page_rank(nodes, edges, max_steps=6)

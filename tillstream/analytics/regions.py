@@ -16,6 +16,8 @@ PROVINCE = ["country", "province"]
 _DISTINCT_SKETCH_BITS = 14
 # At this size, a quantile sketch is off by about 0.03% of the ranks.
 _QUANTILE_SKETCH_SIZE = 8192
+# Every task makes such a sketch per province. This many tasks share the work of merging them.
+_QUANTILE_MERGERS = 256
 
 
 def sales_rollup(orders: DataFrame) -> DataFrame:
@@ -151,9 +153,10 @@ def price_quantiles(orders: DataFrame) -> DataFrame:
     The KLL sketch holds whole cents, so every estimate is a price that occurs, at any magnitude.
     """
     cents = (F.col("price") * 100).cast("bigint")
-    provinces = (
+    slices = (
         orders.dropna(subset=PROVINCE)
-        .groupBy(*PROVINCE)
+        .withColumn("slice", F.spark_partition_id() % _QUANTILE_MERGERS)
+        .groupBy(*PROVINCE, "slice")
         .agg(
             F.count("*").alias("orders"),
             F.min("price").alias("min_price"),
@@ -161,6 +164,12 @@ def price_quantiles(orders: DataFrame) -> DataFrame:
             F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
+    provinces = slices.groupBy(*PROVINCE).agg(
+        F.sum("orders").alias("orders"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
 
     def percentile(p: int) -> Column:
         estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100))

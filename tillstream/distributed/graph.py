@@ -11,7 +11,11 @@ _STEPS_PER_CHECK = 6
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-4,
+    max_steps: int = 600,
 ) -> DataFrame:
     """The ``score`` of each ``node``, for edges ``(source, target, weight)``. Scores sum to 1.
 
@@ -28,7 +32,7 @@ def page_rank(
     scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - damping
     if flows.isEmpty():
         return scores
-    while True:
+    for _ in range(0, max_steps, _STEPS_PER_CHECK):
         for _ in range(_STEPS_PER_CHECK):
             scores = _step(flows, scores, jump)
         scores = materialize(scores)
@@ -39,6 +43,7 @@ def page_rank(
             return scores.select("node", (F.col("score") / mass).alias("score"))
         # Handing back just what the edges do not carry keeps the sum steady, which saves steps.
         jump = not_passed_on
+    raise RuntimeError(f"the scores did not reach their tolerance in {max_steps} steps")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def running(
     before it. The only rows of a large group that meet in one task are its block summaries.
 
     ``order`` must be unique within a group, and ``combine`` must be able to combine its own
-    results, as ``F.sum`` and ``F.max`` can. ``rows`` is computed once, when this is called.
+    results, as ``F.sum`` and ``F.max`` can. The sort runs when this is called.
     """
     # Another run of the sort might cut elsewhere, so the numbered rows are stored.
     ordered = rows.orderBy(*group, *order).withColumn(_POSITION, F.monotonically_increasing_id())

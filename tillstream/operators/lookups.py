@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.running import running
 from tillstream.functions.keys import request_keys
-from tillstream.functions.money import TOTAL, total
+from tillstream.functions.money import TOTAL
 from tillstream.operators.parsing import add_day_key
 from tillstream.operators.volumes import LAST_MINUTE, SlidingWindows
+from tillstream.sources.scratch import materialize
 
 DAY_SALES = "day_sales"
 DAY_ORDERS = "day_orders"
@@ -127,28 +128,24 @@ def lookup_days_as_of(requests: DataFrame, orders: DataFrame) -> DataFrame:
     Arrivals and requests are laid on one timeline per day and summed along it, so no request is
     ever paired with the orders that it sees.
     """
-    asked = explode_request_keys(requests, "day_key").select(
-        "request_id", "key_pos", "day_key", F.col("requested_at").alias("instant")
+    asked = explode_request_keys(requests, "day_key").selectExpr(
+        "day_key", "unix_micros(requested_at) AS instant", "request_id AS id", "key_pos"
     )
-    arrivals = add_day_key(orders).select("day_key", F.col("received_at").alias("instant"), "price")
-    timeline = (
-        arrivals.withColumn("is_request", F.lit(False))
-        .unionByName(
-            asked.select("day_key", "instant", F.lit(True).alias("is_request")),
-            allowMissingColumns=True,
-        )
-        .groupBy("day_key", "instant", "is_request")
-        .agg(total("price").alias("new_sales"), F.count("price").alias("new_orders"))
+    arrivals = add_day_key(orders).selectExpr(
+        "day_key", "unix_micros(received_at) AS instant", "message_id AS id", "price", "1 AS one"
     )
+    # A sort reads its input twice, and the lines should be parsed only once.
+    timeline = materialize(arrivals.unionByName(asked, allowMissingColumns=True))
     seen = running(
         timeline,
         group=["day_key"],
-        order=["instant", "is_request"],
+        # An arrival has no key_pos, so it comes before the requests of the same instant.
+        order=["instant", F.asc_nulls_first("key_pos"), "id"],
         combine=F.sum,
-        columns={"sales": "new_sales", "orders": "new_orders"},
-    ).where(F.col("is_request") & (F.col("orders") > 0))
-    return lookup_join(asked, seen, ["day_key", "instant"]).select(
-        "request_id", "key_pos", "day_key", F.col("sales").cast(TOTAL), "orders"
+        columns={"sales": "price", "orders": "one"},
+    )
+    return seen.where("key_pos IS NOT NULL AND orders > 0").select(
+        F.col("id").alias("request_id"), "key_pos", "day_key", F.col("sales").cast(TOTAL), "orders"
     )
 
 

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.ranking import first_n
 from tillstream.distributed.running import running
 from tillstream.functions.clock import epoch_ms
@@ -126,9 +125,7 @@ def restore_changes(writes: DataFrame, restored: DataFrame) -> DataFrame:
 
 def audit_writes(writes: DataFrame) -> DataFrame:
     """The writes that changed a batch's amount (``conflicting``) or landed after a newer batch."""
-    checked = lookup_join(
-        _with_replaced_amount(writes), _overtaken_instants(writes), [*KEY, "written_at"], "left"
-    )
+    checked = _with_replaced_amount(_with_newest_before(writes))
     conflicting = F.coalesce(F.col("replaced_amount") != F.col("amount"), F.lit(False))
     stale = F.coalesce(F.col("newest_before") > F.col("batch_id"), F.lit(False))
     return checked.where(conflicting | stale).select(
@@ -182,18 +179,16 @@ def _with_replaced_amount(writes: DataFrame) -> DataFrame:
     ).select(*writes.columns, F.col("replaced.amount").alias("replaced_amount"))
 
 
-def _overtaken_instants(writes: DataFrame) -> DataFrame:
-    """The instants at which a key took a stale write, with the newest batch it held before."""
-    instants = writes.groupBy(*KEY, "written_at").agg(
-        F.min("batch_id").alias("oldest"), F.max("batch_id").alias("newest")
-    )
-    history = running(
-        instants,
+def _with_newest_before(writes: DataFrame) -> DataFrame:
+    """Add the newest batch that a key held when a write landed.
+
+    Writes of the same instant go in the order of their batches, so none makes another look stale.
+    """
+    return running(
+        writes,
         group=KEY,
-        order=["written_at"],
+        order=["written_at", "batch_id", "write_id"],
         combine=F.max,
-        columns={"newest_before": "newest"},
+        columns={"newest_before": "batch_id"},
         include_current=False,
     )
-    overtaken = history.where(F.col("newest_before") > F.col("oldest"))
-    return overtaken.select(*KEY, "written_at", "newest_before")

@@ -1,10 +1,17 @@
-"""Every job returns what its defining SQL returns, on realistic, awkward and empty tables."""
+"""Every job returns its documented columns and its SQL's rows, also on awkward and empty tables."""
+
+import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.compare import assert_same, run_sql
 from tillstream.plans.registry import JOBS, defining_sql
 
+CATALOGUE = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text("utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"### (\w+).*?Returns: `(.*?)`", CATALOGUE, re.DOTALL))
+
 CASES = [
     (name, tables)
     for tables in ("awkward", "shop", "empty")
@@ -26,8 +33,15 @@ def results(spark, side_by_side, folders):
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_job(results, folders, name, tables):
     result = results[name, tables].result()
+    fields = from_arrow_schema(result.schema)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
+    assert columns == DOCUMENTED_COLUMNS[name]
     if tables == "empty":
         assert result.num_rows == 0
     else:
         assert result.num_rows > 0
         assert_same(result, run_sql(defining_sql(name), folders[tables]))
+
+
+def test_the_catalogue_lists_every_job():
+    assert list(DOCUMENTED_COLUMNS) == list(JOBS)

@@ -18,7 +18,10 @@ from tillstream.streaming.sessions import ConsumerSessions
 def consumer_sessions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each consumer's streamed orders into sessions that end after 30 idle minutes."""
+    """Group each consumer's streamed orders into sessions that end after 30 idle minutes.
+
+    Sessions that are still open are listed too, and a late order may join two of them.
+    """
     return ConsumerSessions.over_table(spark, data_dir, output_dir)
 
 
@@ -37,7 +40,10 @@ FROM numbered GROUP BY consumer, visit"""
 
 
 def consumer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every consumer scored from 1 to 5 on how recently, how often and how much they buy."""
+    """Every consumer scored from 1 to 5 on how recently, how often and how much they buy.
+
+    A score is the consumer's fifth among all consumers. The shared account ``guest`` is left out.
+    """
     return consumers.value_scores(history_orders(spark, data_dir))
 
 

@@ -19,7 +19,10 @@ from tillstream.streaming.ingest import FeedQuality
 def feed_quality_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of accepted, skipped and rejected lines, and return them."""
+    """Keep hourly counts of accepted, skipped and rejected lines, and return them.
+
+    Hours are those of arrival, so a jump in one column shows when a sender broke, and how.
+    """
     return FeedQuality.over_table(spark, data_dir, output_dir)
 
 
@@ -73,7 +76,10 @@ FROM delays GROUP BY arrival_hour"""
 
 
 def late_order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city-and-hour totals that changed after their hour had ended, and by how much."""
+    """The city-and-hour totals that changed after their hour had ended, and by how much.
+
+    Whoever reported an hour as it closed needs these corrections.
+    """
     return feed.late_order_restatements(topic_orders(spark, data_dir))
 
 
@@ -88,7 +94,10 @@ FROM judged GROUP BY region_hour_key HAVING bool_or(late)"""
 
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly key-suffix routing would load a topic of 4, 12 or 48 partitions."""
+    """How unevenly key-suffix routing would load a topic of 4, 12 or 48 partitions.
+
+    Keys without a suffix all go to partition 0. Messages that cannot be routed are listed under -1.
+    """
     return feed.partition_load(read_table(spark, data_dir, "order_messages"))
 
 
@@ -108,7 +117,10 @@ FROM by_key GROUP BY partition_count, partition_no"""
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that retried batches lost or committed more than once."""
+    """The messages that retried batches lost or committed more than once.
+
+    A batch's greatest attempt is the committed one. Exactly-once processing gives no rows.
+    """
     return deliveries.audit_deliveries(read_table(spark, data_dir, "batch_deliveries"))
 
 

@@ -78,7 +78,11 @@ SELECT message_id, region_hour_key, price FROM topic_orders"""
 def ingest_order_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the topic as a typed order table, quarantine bad lines, and return the table."""
+    """Land the topic as a typed order table, quarantine bad lines, and return the table.
+
+    Later jobs can then read typed columns instead of parsing again. An order is taken however late
+    it is, and labelled with the UTC day, hour and minute of its own time.
+    """
     return OrderIngest.over_table(spark, data_dir, output_dir)
 
 
@@ -92,7 +96,11 @@ FROM topic_orders"""
 def quarantine_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every unreadable line to a quarantine table with the reason, and return the table."""
+    """Write every unreadable line to a quarantine table with the reason, and return the table.
+
+    The line is kept as it came, so that its sender can be fixed and the order sent again. Blank
+    lines hold nothing to recover and are not listed.
+    """
     classified = parsing.classify_lines(read_table(spark, data_dir, "order_messages"))
     rejected = parsing.rejected_lines(classified, "message_id", "batch_id")
     return write_table(rejected, f"{job_folder(spark, output_dir)}/quarantine")
@@ -108,7 +116,11 @@ FROM classified WHERE status NOT IN ('accepted', 'skipped')"""
 def strict_batch_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load only source batches without a bad line, and return the verdict on every batch."""
+    """Load only source batches without a bad line, and return the verdict on every batch.
+
+    For consumers who would rather wait than book part of a batch. All messages of a failed batch go
+    to the table ``retry``, and the other batches are not held up.
+    """
     messages = read_table(spark, data_dir, "order_messages")
     return loading.load_strictly(messages, job_folder(spark, output_dir))
 
@@ -129,7 +141,11 @@ FROM judged GROUP BY batch_id"""
 
 
 def recover_glued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders from the faulty feeder's lines, with the product where its price gives it away."""
+    """Orders from the faulty feeder's lines, with the product where its price gives it away.
+
+    That feeder leaves out the product and the first space. ``candidates`` is the number of listed
+    products with the order's price, and the product is named only if there is one.
+    """
     glued = parsing.parse_glued_lines(read_table(spark, data_dir, "order_messages"))
     fields = glued.select("message_id", "ts_ms", "consumer", "price", *PLACE)
     return publishing.products_by_price(fields, read_table(spark, data_dir, "product_catalog"))

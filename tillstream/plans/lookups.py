@@ -104,7 +104,10 @@ DROP_MISSING_SQL = f"SELECT * FROM ({LOOKUP_REGION_HOUR_SALES_SQL}) WHERE sales
 
 
 def lookup_product_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested product's volume over the last full sliding minute before the request."""
+    """Each requested product's volume over the last full sliding minute before the request.
+
+    Windows end every 20 seconds. A product that sold nothing, or does not exist, has volume 0.
+    """
     requests = requests_to(spark, data_dir, PRODUCT_VOLUME)
     wanted = lookups.requested_windows(requests)
     counted = volumes.volume_in_windows(topic_orders(spark, data_dir), wanted)
@@ -144,7 +147,10 @@ FROM ({LOOKUP_PRODUCT_VOLUME_SQL})"""
 
 
 def lookup_daily_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of each requested day as they stood at the moment of the request."""
+    """The totals of each requested day as they stood at the moment of the request.
+
+    This replays what a polling client was told: only orders received by then count.
+    """
     requests = requests_to(spark, data_dir, DAY_SALES, DAY_ORDERS)
     return lookups.lookup_days_as_of(requests, topic_orders(spark, data_dir))
 

@@ -94,7 +94,11 @@ FROM reached GROUP BY product_name"""
 
 
 def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by where consumers' successive purchases lead."""
+    """Products ranked by where consumers' successive purchases lead.
+
+    The score is PageRank over consumers' moves from one product to another, so it is high for
+    products that follow products which themselves often follow others.
+    """
     return products.flow_rank(history_orders(spark, data_dir))
 
 

@@ -76,7 +76,11 @@ FROM ({SPLIT_ADDRESS_SQL}) c"""
 def publish_checkouts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Price checkouts and publish each once to an outbox; return all that the outbox holds."""
+    """Price checkouts and publish each once to an outbox; return all that the outbox holds.
+
+    A checkout with an unknown product, an incomplete address or a field that a line cannot carry is
+    quarantined, and tried again by the next run on the same ``output_dir``.
+    """
     outbox = publishing.Outbox(spark, job_folder(spark, output_dir))
     outbox.publish(
         read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "product_catalog")
@@ -116,7 +120,11 @@ FROM history_orders WHERE {_WRITABLE_SQL}"""
 def export_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the order history as daily text files, and return the lines as read back."""
+    """Export the order history as daily text files, and return the lines as read back.
+
+    Every exported line reads back to the same order. Orders for which that would not hold are
+    quarantined with the reason.
+    """
     history = read_table(spark, data_dir, "order_history")
     return publishing.export_order_lines(history, job_folder(spark, output_dir))
 

@@ -75,7 +75,11 @@ FROM levels GROUP BY 1, 2, 3, 4, 5"""
 
 
 def region_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken hourly series for every served province, with a trailing 24-hour total."""
+    """An unbroken hourly series for every served province, with a trailing 24-hour total.
+
+    Idle hours are there as zeros, so that charts and averages do not skip them. The hours run from
+    the topic's first arrival to its last.
+    """
     provinces = regions.served_provinces(read_table(spark, data_dir, "address_book"))
     span = regions.arrival_span(read_table(spark, data_dir, "order_messages"))
     return regions.hourly_series(topic_orders(spark, data_dir), provinces, span)
@@ -133,7 +137,10 @@ QUALIFY orders >= 3 * usual_orders"""
 
 
 def approx_rolling_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers for each country, per day and over the trailing week."""
+    """Estimated distinct buyers for each country, per day and over the trailing week.
+
+    The standard error is below 1%, and neither repeats nor the order of rows change an estimate.
+    """
     return regions.rolling_consumers(history_orders(spark, data_dir))
 
 
@@ -145,7 +152,11 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_province_orders(
     spark: SparkSession, data_dir: str, as_of: datetime = MODEL_CUTOFF
 ) -> DataFrame:
-    """Each province's daily orders forecast for two weeks from ``as_of``, next to the outcome."""
+    """Each province's daily orders forecast for two weeks from ``as_of``, next to the outcome.
+
+    The forecast sees only earlier orders. ``baseline_orders`` repeats the last week before, and is
+    the figure to beat.
+    """
     return forecast_orders(history_orders(spark, data_dir), as_of)
 
 

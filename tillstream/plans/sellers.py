@@ -30,7 +30,11 @@ SELECT seller, sum(total_price) AS total_price, count(*) AS sale_count FROM sale
 def seller_totals_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each seller's total in a stored table, and return its current values."""
+    """Keep each seller's total in a stored table, and return its current values.
+
+    A sale that the feed replays counts once, however much later its copy comes. Sales without a
+    seller or a price are left out.
+    """
     return SellerTotals.over_table(spark, data_dir, output_dir)
 
 
@@ -40,7 +44,11 @@ SELLER_TOTALS_STREAM_SQL = SELLER_TOTALS_SQL
 def resume_seller_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Carry on from the stored seller totals, skipping the sales that each already includes."""
+    """Carry on from the stored seller totals, skipping the sales that each already includes.
+
+    For a job that has lost its place in the feed and must read it again. Each stored total names
+    the last batch that it includes.
+    """
     writes = read_table(spark, data_dir, "stored_totals")
     return ResumedSellerTotals.over_table(spark, data_dir, output_dir, writes=writes)
 
@@ -60,7 +68,11 @@ FROM judged GROUP BY seller, amount, held_batch_id"""
 
 
 def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sellers ranked by their total, with their own and their cumulative share of sales."""
+    """All sellers ranked by their total, with their own and their cumulative share of sales.
+
+    Sellers with equal totals share a rank and a cumulative total. The shares are null if all totals
+    add up to zero.
+    """
     return sellers.rank_sellers(seller_totals(spark, data_dir))
 
 
@@ -72,7 +84,10 @@ FROM ({SELLER_TOTALS_SQL}) WINDOW w AS (ORDER BY total_price DESC)"""
 
 
 def seller_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's takings, refunds and running balance, day by day."""
+    """Each seller's takings, refunds and running balance, day by day.
+
+    A sale belongs to the UTC day on which it was sold, whenever the feed delivered it.
+    """
     return sellers.daily_statements(_sales(spark, data_dir, "sold_at"))
 
 

@@ -30,7 +30,10 @@ versions AS (
 
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest value of every key."""
+    """The latest value of every key.
+
+    The newest batch wins, and within a batch the last write. An old batch that lands late does not.
+    """
     return versions.current_totals(read_table(spark, data_dir, "stored_totals")).drop("write_id")
 
 
@@ -54,7 +57,11 @@ FROM versions WHERE version_no <= 1000"""
 def compact_totals_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of the store with only the retained versions, and report what it dropped."""
+    """Write a copy of the store with only the retained versions, and report what it dropped.
+
+    A key keeps the last write of each of its newest 1,000 batches, so no current value changes. The
+    copy is a table of the same name in ``output_dir``.
+    """
     writes = read_table(spark, data_dir, "stored_totals")
     path = f"{job_folder(spark, output_dir)}/stored_totals.parquet"
     return versions.compaction_report(writes, write_table(versions.compact(writes), path))
@@ -77,7 +84,11 @@ def restore_totals_to_time(
     output_dir: str | None = None,
     as_of: datetime = RESTORE_POINT,
 ) -> DataFrame:
-    """Write the totals as they stood at ``as_of``, and list the keys that this rolls back."""
+    """Write the totals as they stood at ``as_of``, and list the keys that this rolls back.
+
+    For undoing a bad run. A key that did not exist then is a ``delete``, any other change is a
+    ``revert``. The store and its history are left as they are.
+    """
     writes = read_table(spark, data_dir, "stored_totals")
     path = f"{job_folder(spark, output_dir)}/stored_totals.parquet"
     return versions.restore_changes(writes, write_table(versions.totals_at(writes, as_of), path))
@@ -96,7 +107,10 @@ WHERE c.write_id IS DISTINCT FROM r.write_id"""
 
 
 def store_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The writes that changed an already written batch or landed after a newer one."""
+    """The writes that changed an already written batch or landed after a newer one.
+
+    The first means that a replay gave another amount, the second that two writers overlapped.
+    """
     return versions.audit_writes(read_table(spark, data_dir, "stored_totals"))
 
 
@@ -137,7 +151,11 @@ FROM days d FULL JOIN regions r USING (day_key)"""
 def merge_region_hour_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the topic's orders to the stored city-and-hour sales, skipping batches that they hold."""
+    """Add the topic's orders to the stored city-and-hour sales, skipping batches that they hold.
+
+    Each key remembers the last source batch that it includes, so running this again on the same
+    ``output_dir`` adds nothing.
+    """
     store = RegionHourStore(spark, job_folder(spark, output_dir))
     store.seed(read_table(spark, data_dir, "stored_totals"))
     store.merge(topic_orders(spark, data_dir))
@@ -161,7 +179,10 @@ FROM held FULL JOIN fresh USING (region_hour_key) GROUP BY region_hour_key, amou
 def backfill_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild daily sales from the history and the topic, overwriting those days' stored values."""
+    """Rebuild daily sales from the history and the topic, overwriting those days' stored values.
+
+    For repairing totals from their sources. A stored day without orders keeps its value.
+    """
     store = DailyStore(spark, job_folder(spark, output_dir))
     store.seed(read_table(spark, data_dir, "stored_totals"))
     store.backfill(history_orders(spark, data_dir), topic_orders(spark, data_dir))

@@ -40,7 +40,11 @@ DAILY_ORDERS_SQL = f"SELECT day_key, orders FROM ({DAILY_TOTALS_SQL})"
 def daily_totals_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily sales and order counts in a stored table, and return its current values."""
+    """Keep daily sales and order counts in a stored table, and return its current values.
+
+    No day is ever closed: a late order raises the day on which it was placed. Unreadable lines go
+    to a quarantine table.
+    """
     return DailyTotals.over_table(spark, data_dir, output_dir).select("day_key", "sales", "orders")
 
 
@@ -75,7 +79,11 @@ SELECT batch_id, day_key, sum(price) AS sales, count(*) AS orders FROM topic_ord
 
 
 def daily_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals of each day after every source batch that touched it."""
+    """The running totals of each day after every source batch that touched it.
+
+    A copy that applies the rows in batch order ends with the final totals, and can check each step
+    against ``previous_sales``.
+    """
     changes = totals.changelog(batch_daily_subtotals(spark, data_dir), "day_key")
     return changes.drop("previous_batch_id")
 
@@ -90,7 +98,11 @@ SELECT *, lag(sales) OVER (PARTITION BY day_key ORDER BY batch_id) AS previous_s
 def region_hour_totals_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep sales and order counts per city and hour in a stored table, and return its values."""
+    """Keep sales and order counts per city and hour in a stored table, and return its values.
+
+    Every stored row also has its batch number and the values that it replaced. No hour is ever
+    closed.
+    """
     return RegionHourTotals.over_table(spark, data_dir, output_dir)
 
 
@@ -137,7 +149,11 @@ FROM changes WINDOW w AS (PARTITION BY region_hour_key ORDER BY batch_id)"""
 def replay_safe_region_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """City-and-hour totals from a journal of retried batches; only last attempts count."""
+    """City-and-hour totals from a journal of retried batches; only last attempts count.
+
+    A retry may hold other messages than the attempt before it, so it replaces that attempt instead
+    of being skipped. ``previous_sales`` is the total before the key's last batch.
+    """
     store = ReplaySafeTotals(spark, job_folder(spark, output_dir))
     store.apply(read_table(spark, data_dir, "batch_deliveries"))
     return store.result()

@@ -43,7 +43,11 @@ SLIDING_PRODUCT_VOLUME_STREAM_SQL = SLIDING_PRODUCT_VOLUME_SQL
 def on_time_product_volume_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep volumes that are final a minute after their window ends, setting later orders aside."""
+    """Keep volumes that are final a minute after their window ends, setting later orders aside.
+
+    An order counts in those of its three windows that were still open when it was received. If it
+    missed any, it is also written to the table ``late``.
+    """
     return OnTimeVolumes.over_table(spark, data_dir, output_dir)
 
 
@@ -87,7 +91,10 @@ FROM volumes QUALIFY rank_no <= 3"""
 def product_surge_alerts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Alert where a volume is at least 5 and three times that of the minute before."""
+    """Alert where a volume is at least 5 and three times that of the minute before.
+
+    This catches flash sales. An alert is withdrawn if late orders raise the minute before.
+    """
     return SurgeAlerts.over_table(spark, data_dir, output_dir)
 
 
@@ -103,5 +110,8 @@ WHERE v.volume >= 5 AND v.volume >= 3 * coalesce(p.volume, 0)"""
 def approx_best_sellers_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track the products with at least 1% of a day's orders, with their estimated volumes."""
+    """Track the products with at least 1% of a day's orders, with their estimated volumes.
+
+    The state per day has a fixed size. No product below half of that share is listed.
+    """
     return BestSellers.over_table(spark, data_dir, output_dir)

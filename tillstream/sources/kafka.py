@@ -29,10 +29,16 @@ def read_order_stream(
     ``start_at`` is ``latest`` or ``earliest`` and matters only on a job's first start; a restart
     continues from the job's checkpoint. ``whole_backlog`` lifts the limit on a micro-batch.
     """
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start_at}
+    cores = spark.sparkContext.defaultParallelism
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": start_at,
+        # Senders may crowd into one partition, which is then read by many tasks.
+        "minPartitions": cores,
+    }
     if not whole_backlog:
-        cores = spark.sparkContext.defaultParallelism
-        options["maxOffsetsPerTrigger"] = str(cores * _BATCH_MESSAGES_PER_CORE)
+        options["maxOffsetsPerTrigger"] = cores * _BATCH_MESSAGES_PER_CORE
     return from_records(spark.readStream.format(FORMAT).options(**options).load())
 
 

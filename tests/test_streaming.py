@@ -10,7 +10,8 @@ from tillstream.functions.clock import DAY_MS, MINUTE_MS
 from tillstream.operators import parsing, volumes
 from tillstream.operators.volumes import SlidingWindows
 from tillstream.sources.tables import stream_table
-from tillstream.streaming.job import EARLIEST
+from tillstream.streaming.ingest import RawArchive
+from tillstream.streaming.job import EARLIEST, LATEST
 from tillstream.streaming.live import LiveVolumes
 from tillstream.streaming.requests import RequestReplies, poll_daily_totals
 from tillstream.streaming.service import OrderService
@@ -39,6 +40,19 @@ def test_first_start_skips_the_backlog_and_a_restart_skips_nothing(spark, tmp_pa
     assert catch_up() == [(Decimal("2.00"),)]
 
 
+def test_a_backlog_of_many_batches_is_taken_or_skipped_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    for _ in range(3):
+        add_file(tmp_path, TOPIC, messages([line(0)]))
+    jobs = {start: RawArchive(spark, f"{tmp_path}/{start}") for start in (EARLIEST, LATEST)}
+    for start, job in jobs.items():
+        job.catch_up(stream_table(spark, str(tmp_path), TOPIC), start)
+    add_file(tmp_path, TOPIC, messages([line(0)]))
+    jobs[LATEST].drain(str(tmp_path))
+    batches = {start: rows_of(job.archive.read().select("batch_no")) for start, job in jobs.items()}
+    assert batches == {EARLIEST: [(0,), (1,), (2,)], LATEST: [(3,)]}
+
+
 def test_requests_from_before_the_first_start_get_no_reply(spark, tmp_path):
     write = (1, "day_sales", "19700101", 0, Decimal(5), instant(0))
     writes = frame(spark, [write], "stored_totals")
@@ -105,10 +119,9 @@ def test_final_volumes_come_once_and_leave_the_state(spark, tmp_path):
 
     def arrive(minute, lines):
         add_file(tmp_path, TOPIC, messages(lines, received_ms=START_MS + minute * MINUTE_MS))
-        query = job.start(stream_table(spark, str(tmp_path), TOPIC), start_at=EARLIEST)
-        query.awaitTermination()
-        final = rows_of(job.result().select("product_name", "volume"))
-        return final, query.lastProgress.stateOperators[0].numRowsTotal
+        final = job.catch_up(stream_table(spark, str(tmp_path), TOPIC), start_at=EARLIEST)
+        state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+        return rows_of(final.select("product_name", "volume")), state.count()
 
     assert arrive(0, [line(START_MS), line(START_MS + 999 * DAY_MS, product="future")]) == ([], 3)
     assert arrive(1, [line(START_MS), line(START_MS - 1, product="late")]) == ([], 3)

@@ -71,6 +71,9 @@ class StreamJob(ABC):
         """The sink for a skipped backlog, whose batches are recorded and hold no rows."""
         return self._writer(rows)
 
+    def _seed(self) -> None:
+        """Write the starting state, if the job has one. An interrupted first start repeats this."""
+
     def start(
         self,
         stream: DataFrame,
@@ -87,14 +90,15 @@ class StreamJob(ABC):
         if start_at not in (EARLIEST, LATEST):
             raise ValueError(f"start_at is {EARLIEST!r} or {LATEST!r}, not {start_at!r}")
         started_as = _started_as(self.spark, self.folder)
+        if started_as not in (None, self._identity):
+            raise ValueError(f"{self.folder} belongs to {started_as}, not to {self._identity}")
         if started_as is None:
             log.info("first start of %s, at the %s row", self._identity, start_at)
+            self._seed()
             if start_at == LATEST:
                 nothing = self.prepare(stream.where(F.lit(False)))
                 self._launch(self._backlog_writer(nothing), None, name).awaitTermination()
             files.touch(self.spark, f"{self.folder}/{_STARTED}{self._identity}")
-        elif started_as != self._identity:
-            raise ValueError(f"{self.folder} belongs to {started_as}, not to {self._identity}")
         return self._launch(self._writer(self.prepare(stream)), every, name)
 
     def catch_up(self, stream: DataFrame, start_at: str = LATEST) -> DataFrame:

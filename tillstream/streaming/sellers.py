@@ -79,7 +79,10 @@ class ResumedSellerTotals(_SalesJob):
                 "last_batch_id": F.greatest,
             },
         )
-        stored = starting_state(writes, sellers.SELLER_TOTAL, "seller").select(
+        self.writes = writes
+
+    def _seed(self) -> None:
+        stored = starting_state(self.writes, sellers.SELLER_TOTAL, "seller").select(
             "seller",
             F.col("amount").alias("total_price"),
             F.lit(0).alias("applied_sales"),

@@ -47,6 +47,7 @@ def test_odd_texts_round_trip_in_shards_of_any_size(spark, ranks, shard_bytes):
     docs = spark.createDataFrame(rows, "text string, token_ids string, decoded int").coalesce(2)
     result = bpe.decode(bpe.encode(docs, ranks, shard_bytes=shard_bytes), ranks).collect()
     encode = encoder(ranks)
+    assert bpe.encode_and_decode(docs, ranks).collect() == result
     assert [row.text for row in result] == ODD_TEXTS
     for row in result:
         assert row.token_ids == encode(row.text or "")

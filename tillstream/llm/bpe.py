@@ -8,15 +8,16 @@ documents are put together from the words' tokens, so no word is ever shuffled.
 
 import base64
 import heapq
-from array import array
 from collections import defaultdict
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Vocabularies are broadcast. The largest public ones have about a quarter of a million tokens.
 MAX_TOKENS = 2_000_000
 
-# One replay holds about a hundred bytes of index for each of this many bytes of distinct words.
-_REPLAY_BYTES = 1 << 20
+SHARD_BYTES = 8 << 20
 
-_NO_MERGE = -1
+# One replay holds about thirty bytes of index for each of this many bytes of distinct words.
+_REPLAY_BYTES = 2 << 20
+_PAIRS_AT_ONCE = 1 << 17
+
+# Stands between words and where a token was merged away. It is part of no pair.
+_NO_TOKEN = MAX_TOKENS
+
+
+class _Vocabulary(NamedTuple):
+    ranks: dict[bytes, int]
+    tokens: pa.Array  # by id, with nulls for unused ids and one at the end
+    pairs: np.ndarray  # the sorted keys of all pairs that spell a token
+    merged: np.ndarray  # the id of that token, which is also the rank of the merge
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -45,17 +57,17 @@ def encode(
     docs: DataFrame,
     ranks: dict[bytes, int],
     pattern: str = SPLIT_PATTERN,
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Add, or replace, ``token_ids``: the tokens of each row's whole ``text``.
 
     There are no special tokens. A null or empty text has no tokens, repeated rows are encoded
     alike, and of equal pairs the leftmost merges first. ``shard_bytes`` changes no result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_checked(ranks))
+    shared = _share(docs, ranks)
 
     def encode_shard(texts: list[bytes]) -> pa.Array:
-        return _encode(texts, shared.value, pattern)
+        return _encode(texts, _Vocabulary(*shared.value), pattern)
 
     ids = map_texts("text", encode_shard, pa.list_(pa.int32()), shard_bytes)
     return docs.withColumn("token_ids", ids)
@@ -66,97 +78,159 @@ def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     No ids give no bytes. The result is null if the list is null or holds a null or unknown id.
     """
-    token_of = {rank: token for token, rank in _checked(ranks).items()}
-    unknown = max(token_of) + 1
-    tokens = pa.array(map(token_of.get, range(unknown + 1)), pa.binary())
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    shared = _share(docs, ranks)
 
     def decode_batch(lists: pa.Array) -> pa.Array:
-        def decode_one(ids: pa.Array) -> bytes | None:
-            ids = ids.fill_null(unknown).to_numpy()
-            pieces = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            return pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], pieces), b"")[0].as_py()
-
-        texts = [decode_one(ids.values) if ids.is_valid else None for ids in lists]
-        return pa.array(texts, pa.binary())
+        return _decode(lists, _Vocabulary(*shared.value))
 
     return docs.withColumn("decoded", F.arrow_udf(decode_batch, "binary")("token_ids"))
 
 
-def _checked(ranks: dict[bytes, int]) -> dict[bytes, int]:
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """The same as :func:`encode` followed by :func:`decode`, with one Python worker and not two."""
+    shared = _share(docs, ranks)
+    result = pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.binary()})
+
+    def there_and_back(texts: list[bytes]) -> pa.Array:
+        vocabulary = _Vocabulary(*shared.value)
+        ids = _encode(texts, vocabulary, pattern)
+        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], type=result)
+
+    both = docs.withColumn("token_ids", map_texts("text", there_and_back, result, SHARD_BYTES))
+    return both.withColumns({field.name: F.col("token_ids")[field.name] for field in result})
+
+
+def _share(docs: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(tuple(_vocabulary(ranks)))
+
+
+def _vocabulary(ranks: dict[bytes, int]) -> _Vocabulary:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    if not 0 <= min(ranks.values()) <= max(ranks.values()) < MAX_TOKENS:
+    token_of = {rank: token for token, rank in ranks.items()}
+    if not 0 <= min(token_of) <= max(token_of) < MAX_TOKENS:
         raise ValueError(f"ranks must lie in 0..{MAX_TOKENS - 1}")
-    return ranks
+    merges = [
+        (ranks[token[:cut]], ranks[token[cut:]], rank)
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    ]
+    # The last entry has the greatest key there is, so that every search ends on an entry.
+    left, right, merged = np.int32([*merges, (_NO_TOKEN,) * 3]).T
+    pairs, by_key = np.unique(_pair_keys(left, right), return_index=True)
+    tokens = pa.array(map(token_of.get, range(max(token_of) + 2)), pa.binary())
+    return _Vocabulary(ranks, tokens, pairs, merged[by_key])
+
+
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.int64(left) * (_NO_TOKEN + 1) + right
 
 
-def _encode(texts: list[bytes], ranks: dict[bytes, int], pattern: str) -> pa.Array:
-    splitter = regex.compile(pattern)
-    number_of = defaultdict(count().__next__)
+def _encode(texts: list[bytes], vocabulary: _Vocabulary, pattern: str) -> pa.Array:
+    splitter, number_of = regex.compile(pattern), defaultdict(count().__next__)
     documents = [
-        np.fromiter(map(number_of.__getitem__, splitter.findall(text)), np.int32)
+        np.fromiter(map(number_of.__getitem__, splitter.findall(text, concurrent=False)), np.int32)
         for text in (text.decode(errors="replace") for text in texts)
     ]
     groups = by_size(map(str.encode, number_of), _REPLAY_BYTES)
     no_words = pa.array([], pa.list_(pa.int32()))
-    tokens = pa.concat_arrays([no_words, *(_replay(words, ranks) for words in groups)])
+    tokens = pa.concat_arrays([no_words, *(_Replay(words, vocabulary).run() for words in groups)])
     ids = [tokens.take(numbers).flatten() for numbers in documents]
     return pa.ListArray.from_arrays(offsets([len(row) for row in ids]), pa.concat_arrays(ids))
 
 
-def _replay(words: list[bytes], ranks: dict[bytes, int]) -> pa.Array:
-    """Each word's token ids. A token is known by the position of its first byte."""
-    joined = b"".join(words)
-    bounds = offsets([len(word) for word in words]).tolist()
-    begins_word = bytearray(len(joined) + 1)
-    for bound in bounds:
-        begins_word[bound] = True
-    following = array("i", range(1, len(joined) + 2))
-    previous = array("i", range(-1, len(joined)))
-
-    # A pair is filed under the rank of the token that it merges into. Entries are not removed
-    # when a neighbour changes; ``pair_at`` tells which of them still hold.
-    positions_of: dict[int, list[int]] = {}
-    pending_ranks: list[int] = []
-    pair_at = array("i", [_NO_MERGE]) * len(joined)
-
-    def index_pair(left: int) -> None:
-        right = following[left]
-        merged = None if begins_word[right] else joined[left : following[right]]
-        pair_at[left] = rank = ranks.get(merged, _NO_MERGE)
-        if rank in positions_of:
-            heapq.heappush(positions_of[rank], left)
-        elif rank != _NO_MERGE:
-            positions_of[rank] = [left]
-            heapq.heappush(pending_ranks, rank)
-
-    for word, start, end in zip(words, bounds, bounds[1:]):
-        if word in ranks:
-            following[start] = end
-        else:
-            for position in range(start, end - 1):
-                index_pair(position)
-
-    while pending_ranks:
-        # Looked up anew each time, since a merge may make a pair of lower rank than its own.
-        rank = pending_ranks[0]
-        left = heapq.heappop(positions_of[rank])
-        if not positions_of[rank]:
-            del positions_of[heapq.heappop(pending_ranks)]
-        if pair_at[left] == rank:
-            right = following[left]
-            pair_at[right] = _NO_MERGE
-            following[left] = following[right]
-            previous[following[left]] = left
-            index_pair(left)
-            if not begins_word[left]:
-                index_pair(previous[left])
-
-    ids, first_ids, position = array("i"), [], 0
-    while position < len(joined):
-        if begins_word[position]:
-            first_ids.append(len(ids))
-        ids.append(ranks[joined[position : following[position]]])
-        position = following[position]
-    return pa.ListArray.from_arrays([*first_ids, len(ids)], np.frombuffer(ids, np.int32))
+def _decode(lists: pa.Array, vocabulary: _Vocabulary) -> pa.Array:
+    unknown = len(vocabulary.tokens) - 1
+
+    def decode_one(ids: pa.Array) -> bytes | None:
+        ids = ids.fill_null(unknown).to_numpy()
+        pieces = vocabulary.tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], pieces), b"")[0].as_py()
+
+    texts = [decode_one(ids.values) if ids.is_valid else None for ids in lists]
+    return pa.array(texts, pa.binary())
+
+
+class _Replay:
+    """Words as one linked list of tokens, each at the position of its first byte."""
+
+    def __init__(self, words: list[bytes], vocabulary: _Vocabulary):
+        self.vocabulary = vocabulary
+        byte_ids = np.int32([vocabulary.ranks[bytes([byte])] for byte in range(256)])
+        self.token = byte_ids[np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)]
+        self.gaps = offsets([len(word) + 1 for word in words])
+
+        # A word that is a token stays whole, even if no merges lead to it.
+        whole = np.int32([vocabulary.ranks.get(word, _NO_TOKEN) for word in words])
+        is_token = whole != _NO_TOKEN
+        self.token[1:][np.repeat(is_token, np.diff(self.gaps))] = _NO_TOKEN
+        self.token[self.gaps[:-1][is_token] + 1] = whole[is_token]
+        self.token[self.gaps] = _NO_TOKEN
+
+        positions = np.arange(len(self.token), dtype=np.int32)
+        self.previous, self.following = positions - 1, positions + 1
+        # The index files a pair under the rank of its merge. Entries are not removed when a
+        # neighbour changes; ``rank_at`` tells which of them still hold.
+        self.index: dict[int, list[np.ndarray]] = {}
+        self.pending_ranks: list[int] = []
+        self.rank_at = np.full_like(self.token, _NO_TOKEN)
+        for first in range(0, len(positions), _PAIRS_AT_ONCE):
+            self._index_pairs(positions[:-1][first : first + _PAIRS_AT_ONCE])
+
+    def run(self) -> pa.Array:
+        """Apply all merges, lowest rank first, and return each word's ids."""
+        while self.pending_ranks:
+            rank = heapq.heappop(self.pending_ranks)
+            filed = np.concatenate(self.index.pop(rank))
+            if len(left := np.sort(filed[self.rank_at[filed] == rank])):
+                self._merge(rank, left)
+        present = self.token != _NO_TOKEN
+        first_ids = present.cumsum(dtype=np.int32)[self.gaps]
+        return pa.ListArray.from_arrays(first_ids, self.token[present])
+
+    def _merge(self, rank: int, standing: np.ndarray) -> None:
+        # In a run of overlapping pairs, as in "aaa", every second one merges.
+        left, overlaps = standing, _continues(self.following[standing], standing)
+        if overlaps.any():
+            order = np.arange(len(standing))
+            left = standing[(order - np.maximum.accumulate(order * ~overlaps)) % 2 == 0]
+        right = self.following[left]
+        after = self.following[right]
+        adjoins = _continues(after, left)
+        before = np.where(adjoins, rank, self.token[self.previous[left]])
+
+        # Should a merge make a pair of lower rank, those to its right must wait for that one.
+        urgent = np.minimum(self._ranks(before, rank), self._ranks(rank, self.token[after])) < rank
+        taken = slice(urgent.argmax() + 1 if urgent.any() else None)
+        left, right, after, adjoins = left[taken], right[taken], after[taken], adjoins[taken]
+
+        self.token[left] = rank
+        self.token[right] = self.rank_at[right] = _NO_TOKEN
+        self.following[left], self.previous[after] = after, left
+        waiting = standing[standing > right[-1]]
+        self._index_pairs(np.concatenate([left, self.previous[left[~adjoins]], waiting]))
+
+    def _index_pairs(self, left: np.ndarray) -> None:
+        self.rank_at[left] = ranks = self._ranks(self.token[left], self.token[self.following[left]])
+        by_rank = ranks.argsort()[: np.count_nonzero(ranks != _NO_TOKEN)]
+        left, ranks = left[by_rank], ranks[by_rank]
+        firsts = (~_continues(ranks, ranks)).nonzero()[0]
+        for rank, (first, end) in zip(ranks[firsts].tolist(), pairwise([*firsts.tolist(), None])):
+            if rank not in self.index:
+                heapq.heappush(self.pending_ranks, rank)
+            self.index.setdefault(rank, []).append(left[first:end])
+
+    def _ranks(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        keys = _pair_keys(left, right)
+        at = self.vocabulary.pairs.searchsorted(keys)
+        return np.where(self.vocabulary.pairs[at] == keys, self.vocabulary.merged[at], _NO_TOKEN)
+
+
+def _continues(ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each entry starts where the one before it ends."""
+    continues = np.zeros(len(starts), np.bool_)
+    continues[1:] = ends[:-1] == starts[1:]
+    return continues

@@ -88,7 +88,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The vocabulary lies in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
     """
     ranks = bpe.read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return bpe.decode(bpe.encode(docs, ranks).select("doc_id", "token_ids"), ranks).select(
+    return bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _digest(F.col("token_ids")).alias("ids_sha256"),

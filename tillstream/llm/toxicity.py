@@ -24,6 +24,7 @@ from tillstream.sources.scratch import materialize
 THRESHOLD = 0.7
 
 _FEATURE_BITS = 22
+_WORDS_AT_ONCE = 1 << 14
 _GRAM_LENGTHS = range(5, 9)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -116,9 +117,7 @@ class _Bags:
 
     def __init__(self, texts: list[bytes]):
         words = split_words(texts)
-        kind = np.frombuffer(words.joined.translate(_CLASSES), np.uint8)
-        ends_sentence = (kind == 3) | ((kind == 2) & (np.roll(kind, 1) == 1))
-        cuts = np.concatenate([[0], np.flatnonzero(ends_sentence) + 1])
+        cuts = _sentence_cuts(words.joined)
         first_words = np.searchsorted(words.starts, cuts)
         worded = np.flatnonzero(np.diff(first_words))
 
@@ -129,7 +128,9 @@ class _Bags:
         self.starts = cuts[worded] - words.text_starts[self.text_of]
         self.ends = cuts[worded + 1] - 1 - words.text_starts[self.text_of]
         self.vocabulary_size = len(words.vocabulary)
-        self.word_of, self.features = _word_features(words.vocabulary.to_pylist())
+        firsts = range(0, self.vocabulary_size + 1, _WORDS_AT_ONCE)
+        pairs = [_word_features(words.vocabulary, first) for first in firsts]
+        self.word_of, self.features = map(np.concatenate, zip(*pairs))
 
     def evidence(self, weights: np.ndarray) -> np.ndarray:
         """The summed weights of each sentence's features."""
@@ -153,12 +154,21 @@ class _Bags:
         return by_sentence, leak + np.bincount(self.text_of, by_sentence, self.size)
 
 
-def _word_features(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of word and feature: one for the whole word and one for each of its n-grams."""
-    padded = [b"<%b>" % word.decode(errors="replace").lower().encode() for word in vocabulary]
+def _sentence_cuts(joined: bytes) -> np.ndarray:
+    """Where sentences begin: after a line feed, and after a space that follows a closing mark."""
+    kind = np.frombuffer(joined.translate(_CLASSES), np.uint8)
+    marks = np.flatnonzero(kind == 1)
+    cuts = [0], np.flatnonzero(kind == 3) + 1, marks[kind[marks + 1] == 2] + 2
+    return np.sort(np.concatenate(cuts))
+
+
+def _word_features(vocabulary: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """For a slice of the words, pairs of word and feature: the whole word and its n-grams."""
+    spellings = vocabulary.slice(first, _WORDS_AT_ONCE).to_pylist()
+    padded = [b"<%b>" % word.decode(errors="replace").lower().encode() for word in spellings]
     letters = np.frombuffer(b"".join(padded), np.uint8)
-    words = [np.arange(len(padded), dtype=np.int32)]
-    hashes = [np.fromiter(map(xxhash.xxh64_intdigest, padded), np.uint64)]
+    words = [np.arange(first, first + len(padded), dtype=np.int32)]
+    features = [_top_bits(np.fromiter(map(xxhash.xxh64_intdigest, padded), np.uint64))]
     owner = np.repeat(words[0], [len(word) for word in padded])
     rolling = letters * _MULTIPLIER
     for length in range(2, max(_GRAM_LENGTHS) + 1):
@@ -166,11 +176,14 @@ def _word_features(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if length in _GRAM_LENGTHS:
             inside = owner[: len(rolling)] == owner[length - 1 :]
             words.append(owner[: len(rolling)][inside])
-            hashes.append(rolling[inside])
-    features = [(values >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32) for values in hashes]
+            features.append(_top_bits(rolling[inside]))
     return np.concatenate(words), np.concatenate(features)
 
 
+def _top_bits(hashes: np.ndarray) -> np.ndarray:
+    return np.int32(hashes >> (64 - _FEATURE_BITS))
+
+
 def _fit(
     bags: _Bags, toxic: np.ndarray, importance: np.ndarray, sparsity: float, steps: int
 ) -> ToxicityModel:

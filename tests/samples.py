@@ -18,14 +18,14 @@ START_MS = 1_703_462_400_000
 
 # Lines 2 and 3 straddle midnight in Shanghai, 5 and 6 are identical, and 8 arrives 16 hours late.
 EIGHT_LINES = [
-    '"1472313590000" "Ada" "Slate" "3567.78" "中国" "上海" "浦东"',
-    '"1472313599999" "Ben" "Slate" "3567.78" "中国" "上海" "浦东"',
-    '"1472313600000" "林川" "Slate" "3567.78" "中国" "上海" "浦东"',
-    '"1472367600000" "Cleo" "Phone" "6732.81" "中国" "江苏" "苏州"',
-    '"1472367625000" "白露" "台灯2" "2390.81" "中国" "江苏" "苏州"',
-    '"1472367625000" "白露" "台灯2" "2390.81" "中国" "江苏" "苏州"',
-    '"1472371200000" "Dov" "雨伞" "3456.72" "中国" "江苏" "苏州"',
-    '"1472313595000" "Ada" "电视TV" "1234.76" "中国" "北京" "海淀"',
+    '"1647273590000" "Ada" "Kite" "12.50" "岚国" "东屿" "云港"',
+    '"1647273599999" "Ben" "Kite" "12.50" "岚国" "东屿" "云港"',
+    '"1647273600000" "林川" "Kite" "12.50" "岚国" "东屿" "云港"',
+    '"1647327600000" "Cleo" "Drum" "80.00" "岚国" "南岭" "石桥"',
+    '"1647327625000" "白露" "风筝线" "7.25" "岚国" "南岭" "石桥"',
+    '"1647327625000" "白露" "风筝线" "7.25" "岚国" "南岭" "石桥"',
+    '"1647331200000" "Dov" "雨伞" "3.10" "岚国" "南岭" "石桥"',
+    '"1647273595000" "Ada" "杯垫" "0.99" "岚国" "北原" "柳湾"',
 ]
 
 _ARROW_TYPES = {

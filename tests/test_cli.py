@@ -13,7 +13,7 @@ from tillstream.streaming.registry import STREAMS
 def run(spark, tmp_path, capsys):
     """Run a command, in which IN, TEXT and OUT stand for folders, and return the printed lines."""
     add_file(tmp_path / "in", "order_messages", messages(EIGHT_LINES))
-    request = (1, "day_sales", "20160828 19990101 20160827", instant(0))
+    request = (1, "day_sales", "20220315 19990101 20220314", instant(0))
     add_file(tmp_path / "in", "lookup_requests", [request])
     (tmp_path / "text").mkdir()
     (tmp_path / "text" / "orders.txt").write_text("\n".join([*EIGHT_LINES, "", "?"]), "utf-8")
@@ -34,14 +34,14 @@ def test_list_describes_every_job_and_stream(run):
 def test_the_service_writes_replies_and_can_then_be_asked(spark, run):
     result = run("run order_service_replies --name shop --input IN --output OUT")[-1]
     assert rows_of(spark.read.parquet(result)) == [
-        (1, "day_sales", 3, 2, '[["20160828",14971.15],["20160827",11938.10]]')
+        (1, "day_sales", 3, 2, '[["20220315",97.60],["20220314",38.49]]')
     ]
-    assert run("ask day_orders 20160828 19990101 20160828 --store OUT") == ["20160828\t4"] * 2
+    assert run("ask day_orders 20220315 19990101 20220315 --store OUT") == ["20220315\t4"] * 2
 
 
 def test_a_stream_starts_at_the_end_by_default(run):
     run("stream daily_totals --input IN --output OUT --catch-up")
-    assert run("ask day_sales 20160828 --store OUT") == []
+    assert run("ask day_sales 20220315 --store OUT") == []
 
 
 def test_region_hours_in_a_local_zone(run):
@@ -49,44 +49,44 @@ def test_region_hours_in_a_local_zone(run):
         "stream region_hour_totals --input IN --output OUT --catch-up --start-at earliest "
         "--zone Asia/Shanghai"
     )
-    assert run("ask region_hour_sales 苏州_江苏_中国_2016082815 nowhere --store OUT") == [
-        "苏州_江苏_中国_2016082815\t11514.43",
+    assert run("ask region_hour_sales 石桥_南岭_岚国_2022031515 nowhere --store OUT") == [
+        "石桥_南岭_岚国_2022031515\t94.50",
         "nowhere\tnull",
     ]
 
 
 def test_volumes_as_of_an_instant(run):
     run("stream product_volumes --input IN --output OUT --catch-up --start-at earliest")
-    answers = run("ask product_volume Phone 台灯2 Slate --store OUT --as-of 2016-08-28T07:00:45")
-    assert answers == ["Phone\t1", "台灯2\t2", "Slate\t0"]
+    answers = run("ask product_volume Drum 风筝线 Kite --store OUT --as-of 2022-03-15T07:00:45")
+    assert answers == ["Drum\t1", "风筝线\t2", "Kite\t0"]
 
 
 def test_serving_text_files_answers_every_lookup(spark, run, tmp_path):
     run("serve --text TEXT --requests IN --output OUT --catch-up --start-at earliest")
     polls = spark.read.parquet(f"{tmp_path}/out/polls/*/*/*.parquet")
     assert rows_of(polls.select("poll_no", "keys_found"))[-1][1] == 2
-    assert run("ask region_hour_sales 海淀_北京_中国_2016082715 --store OUT") == [
-        "海淀_北京_中国_2016082715\t1234.76"
+    assert run("ask region_hour_sales 柳湾_北原_岚国_2022031415 --store OUT") == [
+        "柳湾_北原_岚国_2022031415\t0.99"
     ]
-    assert run("ask product_volume Phone --store OUT --as-of 2016-08-28T07:00:45") == ["Phone\t1"]
+    assert run("ask product_volume Drum --store OUT --as-of 2022-03-15T07:00:45") == ["Drum\t1"]
 
 
 def test_history_lists_the_versions_that_a_stream_wrote(run, tmp_path):
     run("stream daily_totals --input IN --output OUT --catch-up --start-at earliest")
     add_file(tmp_path / "in", "order_messages", messages(EIGHT_LINES[-1:]))
     run("stream daily_totals --input IN --output OUT --catch-up")
-    versions = ["1\t13172.86\t11938.10", "0\t11938.10\tnull"]
-    assert run("history day_sales 20160827 --store OUT") == versions
-    assert run("history day_sales 20160827 --store OUT --versions 1") == versions[:1]
+    versions = ["1\t39.48\t38.49", "0\t38.49\tnull"]
+    assert run("history day_sales 20220314 --store OUT") == versions
+    assert run("history day_sales 20220314 --store OUT --versions 1") == versions[:1]
     with pytest.raises(SystemExit, match="no ProductVolumes stream"):
-        run("ask product_volume Phone --store OUT")
+        run("ask product_volume Drum --store OUT")
 
 
 def test_loading_text_files(spark, run, tmp_path):
     totals = spark.read.parquet(run("load --text TEXT --output OUT")[-1])
     assert rows_of(totals.where("orders > 1").select("product_name", "orders")) == [
-        ("Slate", 3),
-        ("台灯2", 2),
+        ("Kite", 3),
+        ("风筝线", 2),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [("?", 1, "too_few_fields")]
 
@@ -94,7 +94,7 @@ def test_loading_text_files(spark, run, tmp_path):
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
-        ("ask day_sales 20160828 --store OUT", "no DailyTotals stream"),
+        ("ask day_sales 20220315 --store OUT", "no DailyTotals stream"),
         ("run daily_sales --input IN --output OUT --as-of 2024-01-01", "takes no --as-of"),
         ("stream seller_totals --kafka broker:9092 --output OUT", "not the order topic"),
     ],

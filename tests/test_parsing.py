@@ -135,17 +135,17 @@ def test_a_zone_name_cannot_carry_sql():
 def test_totals_of_eight_known_orders(spark):
     orders = parsing.parse_orders(frame(spark, messages(EIGHT_LINES), "order_messages"))
     assert rows_of(totals.daily_totals(orders)) == [
-        ("20160827", Decimal("11938.10"), 4),
-        ("20160828", Decimal("14971.15"), 4),
+        ("20220314", Decimal("38.49"), 4),
+        ("20220315", Decimal("97.60"), 4),
     ]
     assert rows_of(totals.daily_totals(orders, "Asia/Shanghai")) == [
-        ("20160827", Decimal("8370.32"), 3),
-        ("20160828", Decimal("18538.93"), 5),
+        ("20220314", Decimal("25.99"), 3),
+        ("20220315", Decimal("110.10"), 5),
     ]
     assert rows_of(totals.region_hour_totals(orders, "Asia/Shanghai").drop("hour_key")) == [
-        ("浦东_上海_中国_2016082723", Decimal("7135.56"), 2),
-        ("浦东_上海_中国_2016082800", Decimal("3567.78"), 1),
-        ("海淀_北京_中国_2016082723", Decimal("1234.76"), 1),
-        ("苏州_江苏_中国_2016082815", Decimal("11514.43"), 3),
-        ("苏州_江苏_中国_2016082816", Decimal("3456.72"), 1),
+        ("云港_东屿_岚国_2022031423", Decimal("25.00"), 2),
+        ("云港_东屿_岚国_2022031500", Decimal("12.50"), 1),
+        ("柳湾_北原_岚国_2022031423", Decimal("0.99"), 1),
+        ("石桥_南岭_岚国_2022031515", Decimal("94.50"), 3),
+        ("石桥_南岭_岚国_2022031516", Decimal("3.10"), 1),
     ]

@@ -15,7 +15,7 @@ from tillstream.sources.text import read_lines
 
 
 def test_text_keys_route_by_their_suffix(spark):
-    expected = {"1472367600000": 0, "": 0, "10.0.0.7": 3, "a.8": 0, ".7": 0, "..7": 3, "a.-7": 1}
+    expected = {"1647327600000": 0, "": 0, "10.0.0.7": 3, "a.8": 0, ".7": 0, "..7": 3, "a.-7": 1}
     expected |= {"a.+06": 2, "a.-2147483648": 0}
     expected |= dict.fromkeys(["a.b", "a.", "a.2147483648", "a. 1", "a.1\n", "a.٣", None])
     keys = frame(spark, [(key,) for key in expected], "msg_key string")

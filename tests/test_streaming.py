@@ -144,10 +144,10 @@ def test_changelog_emits_only_the_days_that_a_batch_touched(spark, tmp_path):
         add_file(tmp_path, TOPIC, messages(part))
         changes = job.catch_up(stream_table(spark, str(tmp_path), TOPIC), start_at=EARLIEST)
     assert rows_of(changes.select("batch_no", "day_key", "sales", "orders")) == [
-        (0, "20160827", Decimal("10703.34"), 3),
-        (0, "20160828", Decimal("6732.81"), 1),
-        (1, "20160828", Decimal("14971.15"), 4),
-        (2, "20160827", Decimal("11938.10"), 4),
+        (0, "20220314", Decimal("37.50"), 3),
+        (0, "20220315", Decimal("80.00"), 1),
+        (1, "20220315", Decimal("97.60"), 4),
+        (2, "20220314", Decimal("38.49"), 4),
     ]
 
 

@@ -23,12 +23,12 @@ def request_for(spark, args, requested_ms=0):
 def test_an_order_counts_in_three_windows(orders):
     counted = volumes.sliding_product_volume(orders)
     assert tuple(counted.agg(F.count("*"), F.sum("volume")).first()) == (16, 24)
-    slate = counted.where("product_name = 'Slate'").select(F.unix_millis("window_start"), "volume")
+    slate = counted.where("product_name = 'Kite'").select(F.unix_millis("window_start"), "volume")
     assert rows_of(slate) == [
-        (1472313540000, 2),
-        (1472313560000, 3),
-        (1472313580000, 3),
-        (1472313600000, 1),
+        (1647273540000, 2),
+        (1647273560000, 3),
+        (1647273580000, 3),
+        (1647273600000, 1),
     ]
 
 
@@ -40,16 +40,16 @@ def test_volumes_of_quantities_in_other_windows(spark):
 
 
 def test_a_volume_request_sees_the_last_window_that_has_ended(spark, orders):
-    request = request_for(spark, "Phone 台灯2 Slate", requested_ms=1472367645000)
+    request = request_for(spark, "Drum 风筝线 Kite", requested_ms=1647327645000)
     counted = volumes.volume_in_windows(orders, lookups.requested_windows(request))
     answers = lookups.lookup_volumes(request, counted).select("key_pos", "volume")
     assert rows_of(answers) == [(0, 1), (1, 2), (2, 0)]
 
 
 def test_an_unknown_day_leaves_a_gap_and_a_repeated_one_repeats(spark, orders):
-    request = request_for(spark, " 20160828  19990101 20160828")
+    request = request_for(spark, " 20220315  19990101 20220315")
     answers = lookups.lookup_days(request, totals.daily_totals(orders, "Asia/Shanghai"), "orders")
-    assert rows_of(answers) == [(1, 0, "20160828", 5), (1, 2, "20160828", 5)]
+    assert rows_of(answers) == [(1, 0, "20220315", 5), (1, 2, "20220315", 5)]
 
 
 def test_a_seller_whose_sales_cancel_out_stays(spark):
@@ -63,9 +63,9 @@ def test_a_seller_whose_sales_cancel_out_stays(spark):
 
 def test_a_missing_piece_of_an_address_is_null_and_an_empty_one_is_not(spark):
     expected = {
-        "中国,江苏,苏州,x": ("中国", "江苏", "苏州"),
-        "中国,江苏": ("中国", "江苏", None),
-        "中国,江苏,": ("中国", "江苏", ""),
+        "岚国,南岭,石桥,x": ("岚国", "南岭", "石桥"),
+        "岚国,南岭": ("岚国", "南岭", None),
+        "岚国,南岭,": ("岚国", "南岭", ""),
         "": ("", None, None),
         None: (None, None, None),
     }

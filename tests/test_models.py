@@ -1,5 +1,6 @@
 """Models beat simple baselines on held-out orders, and never learn from those."""
 
+import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -8,10 +9,11 @@ import pytest
 
 from tests.compare import assert_same, rows_of
 from tests.samples import frame
+from tillstream.analytics.products import purchases
 from tillstream.functions.clock import DAY_MS, HOUR_MS, epoch_ms
 from tillstream.models import forecast
 from tillstream.models.city_profiles import cluster_cities
-from tillstream.models.recommend import recommend
+from tillstream.models.recommend import UNITS, recommend, related_products
 from tillstream.models.repeat_purchase import predict_repeat_purchase
 from tillstream.plans.inputs import MODEL_CUTOFF, history_orders
 
@@ -50,12 +52,22 @@ def test_forecast(orders, tables):
         assert ((predicted - actual) ** 2).sum() <= 0.9 * ((baseline - actual) ** 2).sum()
 
 
-def test_a_festival_does_not_lift_the_forecast():
+def test_neither_a_festival_nor_a_stray_date_moves_the_forecast(spark):
     counts = {day: 200 if day % 7 == 5 else 100 for day in range(-28, 0)} | {-9: 5000}
-    projected = forecast.project(forecast.ordinary_days(counts), 7)
+    shop = frame(spark, [*counts.items(), (-19_700, 1)], "day bigint, orders bigint")
+    projected = forecast.project(forecast.ordinary_days(shop), 7)
     assert projected == pytest.approx([100] * 5 + [200, 100])
 
 
+def test_old_orders_count_by_their_age(spark):
+    ages = {"new": 1, "old": 1 + 2 * forecast.HALF_LIFE_DAYS}
+    rows = [(CUTOFF_MS - days * DAY_MS, "X", province) for province, days in ages.items()]
+    orders = frame(spark, rows, "ts_ms bigint, country string, province string")
+    sums = forecast.forecast_orders(orders, MODEL_CUTOFF).groupBy("province").sum("forecast_orders")
+    (_, new), (_, old) = rows_of(sums)
+    assert old == pytest.approx(new / 4) and old > 0
+
+
 def test_city_clusters(orders, tables):
     hours = defaultdict(lambda: np.zeros(24))
     for ts_ms, _, _, _, *place in rows_of(orders):
@@ -108,6 +120,27 @@ def test_recommendations(orders, tables):
         assert hits > baseline_hits >= 50
 
 
+def test_recommendations_equal_a_scoring_over_all_relations(orders):
+    training = purchases(orders).where(orders.ts_ms < CUTOFF_MS)
+    bought = rows_of(training.select("consumer", "product_name").distinct())
+    owned, related = defaultdict(set), defaultdict(dict)
+    for consumer, product in bought:
+        owned[consumer].add(product)
+    for source, product, weight in rows_of(related_products(training)):
+        related[source][product] = weight
+    buyers = Counter(product for _, product in bought)
+    popularity = {product: math.ceil(n / len(bought) * UNITS) for product, n in buyers.items()}
+
+    expected = []
+    for consumer, products in owned.items():
+        scores = Counter(popularity)
+        for source in products:
+            scores.update(related[source])
+        best = sorted((-score, name) for name, score in scores.items() if name not in products)[:10]
+        expected += [(consumer, n, name, -score / UNITS) for n, (score, name) in enumerate(best, 1)]
+    assert rows_of(recommend(orders, MODEL_CUTOFF)) == expected
+
+
 def test_recommendations_run_out_with_the_range(spark):
     bought = [("ada", "lamp"), ("ada", "mat"), ("ben", "lamp"), ("guest", "fan")]
     orders = frame(spark, [(0, *p, Decimal(1), "X", "P", "c") for p in bought], "order_history")

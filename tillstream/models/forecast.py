@@ -1,26 +1,36 @@
 """Daily order counts per province, forecast from the top down.
 
 Most provinces take too few orders to show a weekly pattern or a trend of their own. Both are
-therefore fitted to the shop as a whole, and each province gets its share of that forecast.
+therefore fitted to the shop as a whole, and each province gets its share of that forecast. All
+earlier days count, with a weight that halves every ``half_life_days``.
 """
 
-import math
-import statistics
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.analytics.regions import PROVINCE
 from tillstream.functions.clock import DAY_MS, day_key, epoch_ms
 from tillstream.sources.scratch import materialize
 
+HALF_LIFE_DAYS = 56
+
 _WEEK = 7
-_MIN_DAYS_FOR_TREND = 3 * _WEEK
+
+# A day without orders counts as zero for so long after one with orders. After that the shop is
+# taken to be closed, so a stray date in 1970 does not fill the decades since with zeros.
+_OPEN_DAYS = 2 * _WEEK
+
+# A trend is fitted once the days are spread at least as widely as those of three whole weeks.
+_MIN_VARIANCE = (3 * _WEEK) ** 2 / 12
 
 
 def forecast_orders(
-    orders: DataFrame, cutoff: datetime, horizon_days: int = 14, history_days: int = 70
+    orders: DataFrame,
+    cutoff: datetime,
+    horizon_days: int = 14,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast each day from ``cutoff`` for every province that ordered before it.
 
@@ -34,63 +44,72 @@ def forecast_orders(
         .groupBy(*PROVINCE, F.floor((F.col("ts_ms") - cutoff_ms) / DAY_MS).alias("day"))
         .agg(F.count("*").alias("orders"))
     )
-    # One number for each of the history's days.
-    shop = dict(daily.where(day.between(-history_days, -1)).groupBy("day").sum("orders").collect())
-    ordinary = ordinary_days(shop)
-    shop_forecast = F.lit(project(ordinary, horizon_days))
+    shop = daily.where(day < 0).groupBy("day").agg(F.sum("orders").alias("orders"))
+    shop_forecast = F.lit(project(ordinary_days(shop, half_life_days), horizon_days))
 
-    def orders_on(*days: int) -> Column:
-        return F.expr(f"sum(if(day IN ({', '.join(map(str, days)) or 'NULL'}), orders, 0))")
+    def orders_on(number: int) -> Column:
+        return F.expr(f"sum(if(day = {number}, orders, 0))")
 
+    weighted = F.sum(F.when(day < 0, _weight(half_life_days) * F.col("orders")))
     provinces = (
         daily.groupBy(*PROVINCE)
         .agg(
-            F.min("day").alias("first_day"),
-            (orders_on(*ordinary) / max(sum(ordinary.values()), 1)).alias("share"),
+            weighted.alias("weighted"),
             F.array(*map(orders_on, range(-_WEEK, 0))).alias("last_week"),
             F.array(*map(orders_on, range(horizon_days))).alias("actual"),
         )
-        .where(F.col("first_day") < 0)
+        .dropna(subset="weighted")
     )
+    share = F.col("weighted") / (shop.agg(weighted).first()[0] or 1)
     return provinces.select("*", F.posexplode("actual").alias("day", "actual_orders")).select(
         *PROVINCE,
         day_key(f"{cutoff_ms} + day * {DAY_MS}L").alias("day_key"),
-        (F.col("share") * F.get(shop_forecast, day)).alias("forecast_orders"),
+        (share * F.get(shop_forecast, day)).alias("forecast_orders"),
         F.get("last_week", day % _WEEK).alias("baseline_orders"),
         "actual_orders",
     )
 
 
-def ordinary_days(counts: dict[int, int]) -> dict[int, int]:
-    """The counts of all days from the first to day -1, without festivals and outages.
+def ordinary_days(shop: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """The shop's ``orders`` on each open ``day`` before day 0, without festivals and outages.
 
-    Such a day is off its weekday's median by more than half, beyond what chance explains.
+    Such a day is off its weekday's weighted median by more than half, beyond what chance explains.
+    Each day gets its ``weight`` and its ``weekday``.
     """
-    days = {day: counts.get(day, 0) for day in range(min(counts, default=0), 0)}
-    usual = {weekday: statistics.median_low(seen) for weekday, seen in _by_weekday(days).items()}
+    open_days = F.explode(F.sequence("day", F.least(F.col("day") + _OPEN_DAYS, F.lit(-1))))
+    votes = F.ceil(F.col("weight") * 1_000_000)
+    median = F.percentile("orders", 0.5, votes).over(Window.partitionBy("weekday"))
+    return (
+        shop.select("day", "orders")
+        .union(shop.select(open_days, F.lit(0)))
+        .groupBy("day")
+        .agg(F.sum("orders").alias("orders"))
+        .withColumns({"weight": _weight(half_life_days), "weekday": F.pmod("day", F.lit(_WEEK))})
+        .withColumn("median", median)
+        .where("abs(orders - median) <= median / 2 + 3 * sqrt(median + 1)")
+        .drop("median")
+    )
 
-    def is_ordinary(day: int) -> bool:
-        median = usual[day % _WEEK]
-        return abs(days[day] - median) <= median / 2 + 3 * math.sqrt(median + 1)
 
-    return {day: count for day, count in days.items() if is_ordinary(day)}
+def project(days: DataFrame, horizon_days: int) -> list[float]:
+    """Continue ordinary days from day 0 on, as each weekday's mean times a linear trend."""
+    terms = {"n": "1", "x": "day", "xx": "day * day", "y": "orders", "xy": "day * orders"}
+    sums = (F.expr(f"sum(weight * {term}) AS {name}") for name, term in terms.items())
+    weekdays = sorted(days.where("weight > 0").groupBy("weekday").agg(*sums).collect())
+    selling = [row for row in weekdays if row.y]
+    if not selling:
+        return [0.0] * horizon_days
+    overall = sum(row.y for row in weekdays) / sum(row.n for row in weekdays)
+    level = dict.fromkeys(range(_WEEK), overall) | {row.weekday: row.y / row.n for row in weekdays}
 
+    # Weighted least squares on each day's ratio to its weekday's level. The ratios average 1.
+    weight = sum(row.n for row in selling)
+    centre = sum(row.x for row in selling) / weight
+    variance = sum(row.xx for row in selling) / weight - centre**2
+    covariance = sum(row.xy / level[row.weekday] for row in selling) / weight - centre
+    slope = covariance / variance if variance >= _MIN_VARIANCE else 0.0
+    return [level[day % _WEEK] * max(1 + slope * (day - centre), 0) for day in range(horizon_days)]
 
-def project(days: dict[int, int], horizon_days: int) -> list[float]:
-    """Continue daily counts from day 0 on, as each weekday's mean times a linear trend."""
-    if not days:
-        return [0.0] * horizon_days
-    level = dict.fromkeys(range(_WEEK), statistics.fmean(days.values()))
-    level |= {weekday: statistics.fmean(values) for weekday, values in _by_weekday(days).items()}
-    ratios = {day: count / level[day % _WEEK] for day, count in days.items() if level[day % _WEEK]}
-    slope, intercept = 0.0, 1.0
-    if len(ratios) >= _MIN_DAYS_FOR_TREND:
-        slope, intercept = statistics.linear_regression(list(ratios), list(ratios.values()))
-    return [level[day % _WEEK] * max(intercept + slope * day, 0.0) for day in range(horizon_days)]
-
-
-def _by_weekday(days: dict[int, int]) -> dict[int, list[int]]:
-    weekdays: dict[int, list[int]] = {}
-    for day, count in days.items():
-        weekdays.setdefault(day % _WEEK, []).append(count)
-    return weekdays
+
+def _weight(half_life_days: float) -> Column:
+    return F.pow(2.0, F.col("day") / half_life_days)

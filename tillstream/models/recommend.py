@@ -1,66 +1,80 @@
 """Product recommendations from what other consumers bought just before or after.
 
 A product's score for a consumer is its share of all purchases, plus the strength of its relation
-to each product that the consumer has. Relations are sparse. Any unrelated product scores by
-popularity alone, so the exact best ones are among the related and the most popular, and no
-consumer has to be scored against the whole range.
+to each product that the consumer has. That is a sum over a few sorted lists, and its greatest
+values are found exactly by the three-phase uniform threshold algorithm (Cao and Wang, 2004):
+
+1. The heads of a consumer's ``m`` lists give a score that their last place must reach.
+2. Each list is read down to an ``m``-th of that score. A product not met by then cannot reach it.
+3. The few products that can still take a place are looked up in the rest of the lists.
+
+Every relation counts, and yet a consumer is not scored against the whole range.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.products import product_moves, purchases
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.ranking import first_n
-from tillstream.distributed.running import running
 from tillstream.functions.clock import epoch_ms
 from tillstream.sources.scratch import materialize
 
+# Shares are counted in whole units of one over this, so that no sum depends on the order of rows.
+UNITS = 1 << 40
+
 # Moves added to every product's count, so that a few chance moves make no strong relation.
 _PRIOR_MOVES = 10
 
 
-def recommend(
-    orders: DataFrame, cutoff: datetime, places: int = 10, min_strength: float = 0.01
-) -> DataFrame:
+def recommend(orders: DataFrame, cutoff: datetime, places: int = 10) -> DataFrame:
     """The ``places`` best products that each consumer had not bought before ``cutoff``."""
     training = purchases(orders).where(F.col("ts_ms") < epoch_ms(cutoff))
     owned = materialize(training.select("consumer", "product_name").distinct())
-    popular = materialize(_by_popularity(owned))
-    related = materialize(
-        related_products(training, min_strength).join(popular.drop("position"), "product_name")
+    # A list belongs to a source product. The one without a source is popularity, which all have.
+    its_list = F.struct("source").alias("list")
+    entries = materialize(
+        related_products(training)
+        .unionByName(_popularity(owned), allowMissingColumns=True)
+        .select(its_list, "product_name", "weight", _shelf(F.col("weight")).alias("shelf"))
     )
-
-    by_relation = owned.toDF("consumer", "source").join(related, "source").drop("source")
-    by_popularity = (
-        owned.groupBy("consumer")
-        .agg(F.sequence(F.lit(1), F.count("*") + places).alias("positions"))
-        .select("consumer", F.explode("positions").alias("position"))
-        .join(popular, "position")
-        .drop("position")
+    lists = (
+        owned.toDF("consumer", "source")
+        .unionByName(owned.select("consumer").distinct(), allowMissingColumns=True)
+        .select("consumer", its_list)
     )
-    scored = (
-        by_relation.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(owned.withColumn("owns", F.lit(True)), allowMissingColumns=True)
-        .groupBy("consumer", "product_name")
-        .agg(
-            (F.coalesce(F.sum("strength"), F.lit(0)) + F.max("popularity")).alias("score"),
-            F.count("owns").alias("owns"),
-        )
-        .where(F.col("owns") == 0)
+
+    shelves = entries.groupBy("list", "shelf").agg(F.max("weight").alias("greatest"))
+    depths = materialize(_depths(lists, entries, owned, places))
+    offered = lookup_join(lists.join(depths, "consumer"), shelves, ["list"])
+    read = offered.where("shelf >= depth").join(entries, ["list", "shelf"])
+    partial = materialize(_scores(read, owned))
+    unread = materialize(
+        offered.where("shelf < depth")
+        .groupBy("consumer", "list")
+        .agg(F.max("greatest").alias("greatest"))
     )
-    best = first_n(scored, ["consumer"], [F.desc("score"), "product_name"], places, "rank_no")
-    return best.select("consumer", "rank_no", "product_name", "score")
 
+    slack = unread.groupBy("consumer").agg(F.sum("greatest").alias("slack"))
+    bounds = _last_place(partial, places).join(slack, "consumer", "left").fillna({"slack": 0})
+    contenders = lookup_join(partial, bounds, ["consumer"]).where("weight + slack >= to_reach")
+    contenders = materialize(contenders.select("consumer", "product_name", "weight"))
+    rest = (
+        contenders.drop("weight")
+        .join(unread, "consumer")
+        .join(entries, ["list", "product_name"])
+        .where("weight <= greatest")
+    )
+    scores = contenders.unionByName(rest.select(*contenders.columns))
+    scores = scores.groupBy("consumer", "product_name").agg(F.sum("weight").alias("weight"))
+    score = (F.col("weight") / UNITS).alias("score")
+    return _best(scores, "consumer", places).select("consumer", "rank_no", "product_name", score)
 
-def related_products(orders: DataFrame, min_strength: float) -> DataFrame:
-    """The ``strength`` of relations: the share of a ``source``'s moves, either way, per product.
 
-    Shares below ``min_strength`` are taken for chance. Strengths are decimals, so that their sums,
-    and with them the rankings, do not depend on the order of rows.
-    """
+def related_products(orders: DataFrame) -> DataFrame:
+    """The ``weight`` of all relations: a product's share of a ``source``'s moves, either way."""
     both_ways = F.array(
         F.struct("source", F.col("target").alias("product_name")),
         F.struct(F.col("target").alias("source"), F.col("source").alias("product_name")),
@@ -72,23 +86,51 @@ def related_products(orders: DataFrame, min_strength: float) -> DataFrame:
         .agg(F.sum("weight").alias("moves"))
     )
     totals = moves.groupBy("source").agg(F.sum("moves").alias("all_moves"))
-    strength = F.col("moves") / (F.col("all_moves") + _PRIOR_MOVES)
+    weight = _in_units(F.col("moves") / (F.col("all_moves") + _PRIOR_MOVES))
+    return lookup_join(moves, totals, ["source"]).select("source", "product_name", weight)
+
+
+def _popularity(owned: DataFrame) -> DataFrame:
+    share = F.col("count") / owned.agg(F.count("*")).scalar()
+    return owned.groupBy("product_name").count().select("product_name", _in_units(share))
+
+
+def _depths(lists: DataFrame, entries: DataFrame, owned: DataFrame, places: int) -> DataFrame:
+    """For each consumer, the lowest shelf of their lists that has to be read."""
+    heads = _best(entries, "list", 2 * places)
+    first_guess = _last_place(_scores(lookup_join(lists, heads, ["list"]), owned), places)
+    counts = lists.groupBy("consumer").count()
+    threshold = F.expr("coalesce(to_reach, 0) div count")
+    known = counts.join(first_guess, "consumer", "left")
+    return known.select("consumer", _shelf(threshold).alias("depth"))
+
+
+def _scores(entries: DataFrame, owned: DataFrame) -> DataFrame:
+    """The summed ``weight`` of each consumer's entries, for the products that they do not have."""
     return (
-        lookup_join(moves, totals, ["source"])
-        .where(strength >= min_strength)
-        .select("source", "product_name", strength.cast("decimal(8,7)").alias("strength"))
+        entries.select("consumer", "product_name", "weight")
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy("consumer", "product_name")
+        .agg(F.sum("weight").alias("weight"), F.count_if(F.isnull("weight")).alias("owns"))
+        .where(F.col("owns") == 0)
+        .drop("owns")
     )
 
 
-def _by_popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``popularity``, its share of all purchases, and its ``position`` from 1."""
-    products = owned.groupBy("product_name").agg(F.count("*").alias("buyers"))
-    ranked = running(
-        products.withColumn("one", F.lit(1)),
-        group=[],
-        order=[F.desc("buyers"), "product_name"],
-        combine=F.sum,
-        columns={"position": "one"},
-    )
-    popularity = F.col("buyers") / owned.agg(F.count("*")).scalar()
-    return ranked.select("product_name", "position", popularity.alias("popularity"))
+def _last_place(scores: DataFrame, places: int) -> DataFrame:
+    """The score ``to_reach`` for each consumer's last place, or 0 while places are free."""
+    last = F.when(F.col("rank_no") == places, F.col("weight")).otherwise(0)
+    return _best(scores, "consumer", places).groupBy("consumer").agg(F.max(last).alias("to_reach"))
+
+
+def _best(weighted: DataFrame, group: str, places: int) -> DataFrame:
+    return first_n(weighted, [group], [F.desc("weight"), "product_name"], places, "rank_no")
+
+
+def _in_units(share: Column) -> Column:
+    return F.ceil(share * UNITS).alias("weight")
+
+
+def _shelf(weight: Column) -> Column:
+    """The number of a weight's binary digits, by which a part of a list can be joined."""
+    return F.length(F.bin(weight))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.samples import frame
 from tillstream.sources import files, scratch
-from tillstream.sources.sinks import BatchTable, KeyedTable, TotalsTable, plus
+from tillstream.sources.sinks import BatchTable, FoldedTable, KeyedTable, TotalsTable, plus
 
 PAIRS = "key int, value bigint"
 
@@ -64,6 +64,35 @@ def test_an_old_table_lists_only_the_batches_that_it_needs(spark, tmp_path, monk
     assert rows_of(between) == [(1025,), (2049,), (3073,)]
 
 
+def test_full_groups_are_read_as_one_path_each(spark, tmp_path, monkeypatch):
+    def watched(path):
+        named.append(path)
+        return literal(path)
+
+    monkeypatch.setattr("tillstream.sources.sinks._GROUP_BATCHES", 4)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"], merge_every=4)
+    for batch_no in range(9):
+        if batch_no == 2:
+            with monkeypatch.context() as unfinished:
+                unfinished.setattr(files, "touch", lambda *_: None)
+                table.write(batch_no, frame(spark, [(0, -1)], PAIRS))
+        table.write(batch_no, frame(spark, [(0, batch_no)], PAIRS))
+    named, literal = [], files.literal
+    monkeypatch.setattr(files, "literal", watched)
+    assert rows_of(table.read()) == [(0, n, n) for n in range(9)]
+    assert len(named) == 3
+    assert rows_of(table.read(since=3, before=7)) == [(0, n, n) for n in range(3, 7)]
+
+
+def test_increments_fold_once_across_merges_and_replays(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), PAIRS, ["key"], {"value": F.sum}, period="key")
+    table.merge_every = 2
+    for batch_no in (0, 1, 2, 2, 3, 4, 4):
+        table.write(batch_no, frame(spark, [(-1, 10**batch_no), (batch_no, 1)], PAIRS))
+    assert rows_of(table.rows()) == [(-1, 11111), *((n, 1) for n in range(5))]
+    assert rows_of(table.lookup(frame(spark, [(-1,)], "key int"), before=3)) == [(-1, 111, 2)]
+
+
 def test_merging_folders_keeps_values_history_and_earlier_views(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"], merge_every=2)
     rng, state, views = random.Random(3), {}, []

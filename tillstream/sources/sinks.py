@@ -16,11 +16,13 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from itertools import repeat
+from functools import reduce
+from itertools import groupby, repeat
+from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,11 +36,13 @@ SEED_BATCH = -1
 # Batches are filed in groups of this many, so that listings stay short however long a job runs.
 _GROUP_BATCHES = 1024
 
-# A lookup that spans more periods than this reads all files instead of naming the periods.
-_MAX_PERIODS = 2_000
+# A lookup covers its periods with so many ranges, leaving out the widest gaps between them.
+_PERIOD_RANGES = 96
 
 _GROUP_NAME = re.compile(r"from_(-?\d+)")
 _MARKER_NAME = re.compile(r"(batches_(-?\d+)_(-?\d+)_[0-9a-f]+)\.done")
+_SINGLE_BATCH = re.compile(r"batches_(-?\d+)_\1_[0-9a-f]+")
+_SINGLE_BATCH_IN_JVM = r"batches_(?<batch>-?\d+)_\k<batch>_[0-9a-f]+"
 
 
 class _Folder(NamedTuple):
@@ -47,9 +51,16 @@ class _Folder(NamedTuple):
     path: str
 
 
+def _group_of(folder: _Folder) -> int:
+    return folder.last - folder.last % _GROUP_BATCHES
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Spark recomputes what a lost executor held."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -93,8 +104,26 @@ class BatchTable:
             self._save(batch_no, batch_no, rows.withColumn("batch_no", F.lit(batch_no)))
 
     def read(self, since: int = SEED_BATCH, before: int | None = None) -> DataFrame:
-        """Every row written by the batches from ``since`` up to, but not including, ``before``."""
-        return self._scan(list(self._folders(since, before, merged=False)))
+        """Every row written by the batches from ``since`` up to, but not including, ``before``.
+
+        Only the first and the last group are read batch by batch. Each one between is one path.
+        """
+        loose, groups, abandoned = [], [], []
+        for group, folders in groupby(self._folders(since, before, merged=False), _group_of):
+            if not loose or group < since:
+                loose += folders
+            else:
+                groups.append(f"{self.path}/from_{group}")
+                complete = {folder.path.rpartition("/")[2] for folder in folders}
+                names = (name[0] for name in self._children(groups[-1], _SINGLE_BATCH))
+                abandoned += (name for name in names if name not in complete)
+        if not groups:
+            return self._scan(loose)
+        folder = F.regexp_extract("_metadata.file_path", f"/({_SINGLE_BATCH_IN_JVM})/[^/]+$", 1)
+        whole = self.spark.read.schema(self.schema).parquet(
+            *map(files.literal, groups), recursiveFileLookup=True, pathGlobFilter="*.parquet"
+        )
+        return self._scan(loose).union(whole.where(~folder.isin("", *abandoned)))
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch, for a table in which each batch replaces the last."""
@@ -157,9 +186,9 @@ class KeyedTable(BatchTable):
     :meth:`read` is then the table's changelog, and :meth:`rows` its current contents.
 
     ``period`` names a column that follows from the key and moves on with the feed, such as the
-    hour. Files are sorted by it and lookups filter on it, so that a batch reads the periods it
-    touches and not the whole table. Every ``merge_every`` folders are merged into one, and those
-    again, which keeps the number of folders to read logarithmic in the number of batches.
+    hour, in numbers or digits. Files are sorted by it and by the key, and lookups filter on it, so
+    they read the periods they touch and not the whole table. Every ``merge_every`` folders are
+    merged into one, and those again, which keeps the number of folders to read logarithmic.
     """
 
     def __init__(
@@ -214,19 +243,33 @@ class KeyedTable(BatchTable):
         return nullcontext() if self.last_batch() is None else cached(rows)
 
     def _in_periods_of(self, wanted: DataFrame) -> Column:
-        if self.period:
-            periods = wanted.select(self.period).distinct().take(_MAX_PERIODS + 1)
-            if len(periods) <= _MAX_PERIODS:
-                return F.col(self.period).isin([row[0] for row in periods])
-        return F.lit(True)
+        if not self.period:
+            return F.lit(True)
+        in_order = Window.orderBy("first")
+        gap = F.col("first").try_cast("double") - F.col("before").try_cast("double")
+        starts = sorted(
+            wanted.select(F.col(self.period).alias("first"))
+            .distinct()
+            .dropna()
+            .withColumn("before", F.lag("first").over(in_order))
+            .withColumn("last", F.max("first").over(Window.partitionBy()))
+            .orderBy(F.desc_nulls_first(gap))
+            .take(_PERIOD_RANGES)
+        )
+        ends = [start.before for start in starts[1:]] + [start.last for start in starts[:1]]
+        ranges = [F.col(self.period).between(row.first, end) for row, end in zip(starts, ends)]
+        return reduce(or_, ranges, F.lit(False))
 
     def _newest(self, folders: Sequence[_Folder], rows: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders) if rows is None else rows
         if len(folders) > 1:
             values = (name for name in self.schema.names if name not in self.keys)
-            newest = (F.expr(f"max_by({name}, batch_no) AS {name}") for name in values)
-            rows = rows.groupBy(*self.keys).agg(*newest)
-        return rows.select(*self.schema.names)
+            rows = rows.groupBy(*self.keys).agg(*(self._fold(name).alias(name) for name in values))
+        return rows.selectExpr(*self._typed(self.schema.names))
+
+    def _fold(self, column: str) -> Column:
+        """Aggregate: a column's current value, from all rows of a key."""
+        return F.max_by(column, "batch_no")
 
     def _merge_before(self, batch_no: int) -> None:
         span = self.merge_every
@@ -240,7 +283,33 @@ class KeyedTable(BatchTable):
         self._save(first, batch_no - 1, rows)
 
     def _save(self, first: int, last: int, rows: DataFrame) -> None:
-        super()._save(first, last, rows.sortWithinPartitions(self.period) if self.period else rows)
+        if self.period:
+            rows = rows.sortWithinPartitions(self.period, *self.keys)
+        super()._save(first, last, rows)
+
+
+class FoldedTable(KeyedTable):
+    """Running totals that are merged on read, so that a batch costs only what it holds.
+
+    A batch upserts its increments without looking at what is stored, however old or many its keys
+    are. Reads, lookups and merges fold a key's rows with the aggregates in ``measures``, such as
+    ``F.sum`` and ``F.max``. Merges keep those rows logarithmic in the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        measures: Mapping[str, Callable[[str], Column]],
+        period: str | None = None,
+    ):
+        super().__init__(spark, path, schema, keys, period)
+        self.measures = measures
+
+    def _fold(self, column: str) -> Column:
+        return self.measures.get(column, F.max)(column)
 
 
 Combine = Callable[[Column, Column], Column]
@@ -252,8 +321,9 @@ def plus(increment: Column, previous: Column) -> Column:
 
 
 class TotalsTable(KeyedTable):
-    """Running totals whose only state is the table itself, so that no key ever has to expire.
+    """Running totals that are merged on write, so that every version is a whole total.
 
+    A batch reads the periods that it touches, which suits keys that are few in each period.
     ``measures`` says how each column combines with its stored value: :func:`plus`, ``F.least``
     or ``F.greatest``. Declare a column ``previous_<measure>`` to keep the value it replaced.
     """

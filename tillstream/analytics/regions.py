@@ -7,7 +7,7 @@ from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.ranking import leaders
 from tillstream.functions.clock import DAY_MS, HOUR_MS, day_key, floor_to, hour_key, hour_of_day
 from tillstream.functions.keys import PLACE
-from tillstream.functions.money import PRICE, or_zero, sales_and_orders
+from tillstream.functions.money import PRICE, or_zero, sales_and_orders, total
 from tillstream.operators.publishing import split_address
 
 PROVINCE = ["country", "province"]
@@ -30,11 +30,13 @@ def sales_rollup(orders: DataFrame) -> DataFrame:
     unused_columns = sum(F.grouping(name).cast("int") for name in PLACE)
     rolled_up = (
         orders.fillna("", list(PLACE))
-        .withColumn("day_ms", floor_to("ts_ms", DAY_MS))
+        .groupBy(floor_to("ts_ms", DAY_MS).alias("day_ms"), *PLACE, "consumer")
+        .agg(*sales_and_orders())
         .groupingSets([["day_ms", *place] for place in levels.values()], "day_ms", *PLACE)
         .agg(
             F.get(F.lit(list(levels)), unused_columns).alias("region_level"),
-            *sales_and_orders(),
+            total("sales").alias("sales"),
+            F.sum("orders").alias("orders"),
             F.count_distinct("consumer").alias("consumers"),
         )
     )
@@ -61,11 +63,11 @@ def hourly_series(orders: DataFrame, provinces: DataFrame, span: DataFrame) -> D
 
     Each province unfolds its own idle hours, which join the real ones in a window as zeros.
     """
-    hours = span.select(
-        F.sequence(floor_to("first_ms", HOUR_MS), floor_to("last_ms", HOUR_MS), F.lit(HOUR_MS))
-    ).scalar()
-    grid = provinces.withColumn("hours", hours).select(
-        *PROVINCE, F.explode("hours").alias("hour_ms"), F.lit(True).alias("listed")
+    bounds = span.select(F.struct("first_ms", "last_ms")).scalar()
+    first_ms, last_ms = (floor_to(f"span.{end}_ms", HOUR_MS) for end in ("first", "last"))
+    hours = F.sequence(first_ms, last_ms, F.lit(HOUR_MS))
+    grid = provinces.withColumn("span", bounds).select(
+        *PROVINCE, F.explode(hours).alias("hour_ms"), F.lit(True).alias("listed")
     )
     busy = lookup_join(_province_hours(orders), provinces, PROVINCE, "left_semi")
 

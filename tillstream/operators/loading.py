@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import total_if
 from tillstream.operators import parsing
 from tillstream.sources.scratch import write_table
+from tillstream.sources.sinks import cached
 
 
 def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write orders to ``orders`` and rejected lines to ``quarantine``; return the orders."""
-    write_table(parsing.rejected_lines(parsing.classify_lines(lines)), f"{folder}/quarantine")
-    return write_table(parsing.parse_orders(lines), f"{folder}/orders")
+    only_if_rejected = F.when(parsing.is_rejected(), F.col("line"))
+    with cached(parsing.classify_lines(lines).withColumn("line", only_if_rejected)) as classified:
+        write_table(parsing.rejected_lines(classified), f"{folder}/quarantine")
+        orders = classified.where(parsing.is_accepted()).drop("line", "status")
+        return write_table(orders, f"{folder}/orders")
 
 
 def batch_verdicts(messages: DataFrame) -> DataFrame:

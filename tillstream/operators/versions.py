@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.ranking import first_n
 from tillstream.distributed.running import running
 from tillstream.functions.clock import epoch_ms
@@ -125,7 +126,7 @@ def restore_changes(writes: DataFrame, restored: DataFrame) -> DataFrame:
 
 def audit_writes(writes: DataFrame) -> DataFrame:
     """The writes that changed a batch's amount (``conflicting``) or landed after a newer batch."""
-    checked = _with_replaced_amount(_with_newest_before(writes))
+    checked = _with_newest_before(writes).join(_replaced_amounts(writes), "write_id", "left")
     conflicting = F.coalesce(F.col("replaced_amount") != F.col("amount"), F.lit(False))
     stale = F.coalesce(F.col("newest_before") > F.col("batch_id"), F.lit(False))
     return checked.where(conflicting | stale).select(
@@ -167,16 +168,18 @@ def _write() -> Column:
     return F.struct("batch_id", "write_id", "amount", "written_at")
 
 
-def _with_replaced_amount(writes: DataFrame) -> DataFrame:
-    """Add the amount of the preceding write for the same key and batch."""
+def _replaced_amounts(writes: DataFrame) -> DataFrame:
+    """For the few batches that a key took more than once, the amount that each write replaced."""
+    repeated = writes.groupBy(*KEY, "batch_id").count().where(F.col("count") > 1)
+    rewrites = lookup_join(writes, repeated, [*KEY, "batch_id"], "left_semi")
     return running(
-        writes.withColumn("write", F.struct("write_id", "amount")),
+        rewrites.withColumn("write", F.struct("write_id", "amount")),
         group=[*KEY, "batch_id"],
         order=["write_id"],
         combine=F.max,
         columns={"replaced": "write"},
         include_current=False,
-    ).select(*writes.columns, F.col("replaced.amount").alias("replaced_amount"))
+    ).select("write_id", F.col("replaced.amount").alias("replaced_amount"))
 
 
 def _with_newest_before(writes: DataFrame) -> DataFrame:

@@ -63,8 +63,11 @@ def test_volumes_as_of_an_instant(run):
 
 def test_serving_text_files_answers_every_lookup(spark, run, tmp_path):
     run("serve --text TEXT --requests IN --output OUT --catch-up --start-at earliest")
-    polls = spark.read.parquet(f"{tmp_path}/out/polls/*/*/*.parquet")
-    assert rows_of(polls.select("poll_no", "keys_found"))[-1][1] == 2
+    request = (2, "day_orders", "20220315", instant(0))
+    add_file(tmp_path / "in", "lookup_requests", [request])
+    run("serve --text TEXT --requests IN --output OUT --catch-up")
+    replies = spark.read.parquet(f"{tmp_path}/out/replies/*/*/*.parquet")
+    assert rows_of(replies.select("request_id", "orders")) == [(2, 4)]
     assert run("ask region_hour_sales 柳湾_北原_岚国_2022031415 --store OUT") == [
         "柳湾_北原_岚国_2022031415\t0.99"
     ]

@@ -14,10 +14,10 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, rows_of, run_sql
 from tillstream.cli import main
 from tillstream.plans.inputs import parsed_lines_sql
-from tillstream.plans.publishing import PUBLISH_CHECKOUTS_SQL
+from tillstream.plans.publishing import PUBLISH_CHECKOUTS_SQL, PUBLISH_ROUTED_MESSAGES_SQL
 from tillstream.sources import kafka
 from tillstream.streaming.totals import DailyTotals
 
@@ -47,12 +47,12 @@ class Producer(DataSourceWriter):
         self.folder = folder
 
     def write(self, iterator):
-        return Sent([(row.topic, row.key, row.value) for row in iterator])
+        return Sent([row.asDict() for row in iterator])
 
     def commit(self, messages):
-        for topic, key, value in (record for sent in messages for record in sent.records):
-            with (self.folder / topic).open("a") as log:
-                print(json.dumps([key, value]), file=log)
+        for record in (record for sent in messages for record in sent.records):
+            with (self.folder / record["topic"]).open("a") as log:
+                print(json.dumps(record), file=log)
 
 
 class Consumer(SimpleDataSourceStreamReader):
@@ -64,12 +64,16 @@ class Consumer(SimpleDataSourceStreamReader):
 
     def read(self, start):
         records = [
-            (*(text.encode() for text in json.loads(entry)), 0, offset, datetime.now(UTC))
-            for offset, entry in enumerate(self.log.read_text().splitlines())
+            (record["key"].encode(), record["value"].encode(), 0, offset, datetime.now(UTC))
+            for offset, record in enumerate(records_in(self.log))
         ]
         return iter(records[start["offset"] :]), {"offset": len(records)}
 
 
+def records_in(log):
+    return [json.loads(entry) for entry in log.read_text().splitlines()]
+
+
 @pytest.fixture
 def broker(spark, tmp_path, monkeypatch):
     # Spark's workers cannot import this module, so its classes are sent to them whole.
@@ -87,7 +91,8 @@ def test_published_checkouts_reach_the_daily_totals_once(spark, awkward_dir, bro
         main([*command.split(), "--topic", "orders"], spark)
 
     for _ in range(2):
-        run(f"{publish} {broker} --input {awkward_dir} --output {broker}/outbox")
+        run(f"{publish} {broker} --input {awkward_dir} --output {broker}/outbox --partitions 3")
+    assert {record["partition"] for record in records_in(broker / "orders")} == {0}
     from_the_start = "--start-at earliest --catch-up"
     run(f"stream daily_totals --kafka {broker} --output {broker}/out {from_the_start}")
 
@@ -96,3 +101,12 @@ def test_published_checkouts_reach_the_daily_totals_once(spark, awkward_dir, bro
         SELECT day_key, sum(price) AS sales, count(*) AS orders FROM topic_orders GROUP BY ALL"""
     totals = DailyTotals(spark, f"{broker}/out").result().drop("first_received_at")
     assert_same(totals, run_sql(expected, awkward_dir))
+
+
+def test_routed_messages_reach_their_partitions_in_order(spark, awkward_dir, broker):
+    folders = f"--kafka {broker} --input {awkward_dir} --output {broker}/outbox"
+    main(f"publish --table order_messages --partitions 4 {folders}".split(), spark)
+    sent = [(row["partition"], row["key"], row["value"]) for row in records_in(broker / "test")]
+    in_order = f"SELECT partition_no, send_no, msg_key, line FROM ({PUBLISH_ROUTED_MESSAGES_SQL})"
+    expected = [(row[0], *row[2:]) for row in rows_of(run_sql(in_order, awkward_dir))]
+    assert sorted(sent, key=lambda record: record[0]) == expected

@@ -73,6 +73,19 @@ def test_outbox_publishes_each_checkout_once_and_retries_the_rest(spark, tmp_pat
     assert outbox.held_back().count() == 3
 
 
+def test_routed_messages_are_numbered_on_from_run_to_run(spark, tmp_path):
+    arrivals = [("a.1", 5), ("b.3", 4), ("c", 9), (None, 0), ("d.x", 0), ("e.1", 0)]
+    rows = [(n, key, None, 0, instant(ms)) for n, (key, ms) in enumerate(arrivals, 1)]
+    outbox, sent = publishing.RoutedOutbox(spark, str(tmp_path), partitions=2), []
+    for offered in (rows[:5], rows):
+        outbox.publish(frame(spark, offered, "order_messages"))
+    outbox.relay(lambda rows: sent.extend(rows.drop("topic", "msg_key", "line").collect()))
+    assert [tuple(row) for row in sent if row.partition_no] == [(2, 1, 0), (1, 1, 1), (6, 1, 2)]
+    assert len(sent) == 4
+    held_back = outbox.held_back().select("message_id", "reason")
+    assert rows_of(held_back) == [(4, "no_key"), (5, "bad_suffix")]
+
+
 def test_exported_lines_load_back_to_the_same_orders(spark, awkward_dir, tmp_path):
     history = read_table(spark, awkward_dir, "order_history")
     publishing.export_order_lines(history, f"{tmp_path}/export")

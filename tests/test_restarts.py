@@ -19,7 +19,13 @@ from tillstream.streaming.sellers import ResumedSellerTotals, SellerTotals
 from tillstream.streaming.service import OrderService
 from tillstream.streaming.sessions import ConsumerSessions
 from tillstream.streaming.totals import DailyTotals, RegionHourTotals
-from tillstream.streaming.volumes import Leaderboard, OnTimeVolumes, ProductVolumes, SurgeAlerts
+from tillstream.streaming.volumes import (
+    FinalVolumes,
+    Leaderboard,
+    OnTimeVolumes,
+    ProductVolumes,
+    SurgeAlerts,
+)
 
 STREAMS = {
     "order_service_answers": OrderService,
@@ -28,6 +34,7 @@ STREAMS = {
     "resume_seller_totals": ResumedSellerTotals,
     "seller_totals_stream": SellerTotals,
     "on_time_product_volume_stream": OnTimeVolumes,
+    "final_product_volume_stream": FinalVolumes,
     "daily_totals_stream": DailyTotals,
     "region_hour_totals_stream": RegionHourTotals,
     "sliding_product_volume_stream": ProductVolumes,

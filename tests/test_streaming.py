@@ -1,20 +1,25 @@
 """How streaming jobs begin, and what their tables show between batches."""
 
+import itertools
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import rows_of
 from tests.samples import EIGHT_LINES, START_MS, add_file, frame, instant, line, messages
 from tillstream.functions.clock import DAY_MS, MINUTE_MS
-from tillstream.operators import parsing, volumes
+from tillstream.operators import lookups, parsing, volumes
 from tillstream.operators.volumes import SlidingWindows
 from tillstream.sources.tables import stream_table
 from tillstream.streaming.ingest import RawArchive
 from tillstream.streaming.job import EARLIEST, LATEST
 from tillstream.streaming.live import LiveVolumes
+from tillstream.streaming.publishing import CheckoutFeeder
 from tillstream.streaming.requests import RequestReplies, poll_daily_totals
-from tillstream.streaming.service import OrderService
+from tillstream.streaming.service import LiveService, OrderService
 from tillstream.streaming.sessions import ConsumerSessions
 from tillstream.streaming.totals import DailyChangelog, DailyTotals, RegionHourTotals
 from tillstream.streaming.volumes import FinalVolumes, OnTimeVolumes, ProductVolumes, SurgeAlerts
@@ -50,7 +55,7 @@ def test_a_backlog_of_many_batches_is_taken_or_skipped_whole(spark, tmp_path, mo
     add_file(tmp_path, TOPIC, messages([line(0)]))
     jobs[LATEST].drain(str(tmp_path))
     batches = {start: rows_of(job.archive.read().select("batch_no")) for start, job in jobs.items()}
-    assert batches == {EARLIEST: [(0,), (1,), (2,)], LATEST: [(3,)]}
+    assert batches == {EARLIEST: [(0,), (1,), (2,)], LATEST: [(1,)]}
 
 
 def test_requests_from_before_the_first_start_get_no_reply(spark, tmp_path):
@@ -75,12 +80,25 @@ def test_a_folder_refuses_another_job_or_zone(spark, tmp_path):
             other.drain(str(tmp_path))
 
 
-@pytest.mark.parametrize("job_class", [DailyChangelog, FinalVolumes])
-def test_a_job_leaves_the_settings_of_the_session_alone(spark, tmp_path, job_class):
+def test_a_job_has_settings_of_its_own_at_every_moment(spark, tmp_path, monkeypatch):
+    def start_and_look(writer):
+        seen.append(spark.conf.getAll)
+        return start(writer)
+
+    def store(batch, batch_no):
+        seen.append(batch.sparkSession.conf.getAll)
+        job._skip(batch, batch_no)
+
     add_file(tmp_path, TOPIC, [])
-    settings = spark.conf.getAll
-    job_class(spark, f"{tmp_path}/out").drain(str(tmp_path))
-    assert spark.conf.getAll == settings
+    settings, seen, start = spark.conf.getAll, [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_look)
+    job = DailyChangelog(spark, f"{tmp_path}/out")
+    job.store = store
+    job.drain(str(tmp_path))
+    while_starting, of_the_job = seen
+    assert while_starting == spark.conf.getAll == settings
+    assert of_the_job["spark.sql.shuffle.partitions"] == "4"
+    assert of_the_job["spark.sql.session.timeZone"] == settings["spark.sql.session.timeZone"]
 
 
 @pytest.mark.parametrize("job_class", [ProductVolumes, OrderService])
@@ -114,18 +132,72 @@ def test_the_service_answers_from_batches_that_all_its_tables_hold(spark, tmp_pa
     assert answers() == [2, 2, 2]
 
 
-def test_final_volumes_come_once_and_leave_the_state(spark, tmp_path):
-    job = FinalVolumes(spark, f"{tmp_path}/out")
-
-    def arrive(minute, lines):
-        add_file(tmp_path, TOPIC, messages(lines, received_ms=START_MS + minute * MINUTE_MS))
-        final = job.catch_up(stream_table(spark, str(tmp_path), TOPIC), start_at=EARLIEST)
-        state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
-        return rows_of(final.select("product_name", "volume")), state.count()
-
-    assert arrive(0, [line(START_MS), line(START_MS + 999 * DAY_MS, product="future")]) == ([], 3)
-    assert arrive(1, [line(START_MS), line(START_MS - 1, product="late")]) == ([], 3)
-    assert arrive(4, [line(START_MS + 4 * MINUTE_MS, product="mat")]) == ([("lamp", 2)] * 3, 3)
+def test_requests_see_the_totals_of_their_moment_once_across_a_crash(spark, tmp_path):
+    def deliver(request_id, second):
+        received_ms = START_MS + 1000 * second
+        instants = enumerate([instant(received_ms), instant(received_ms - 1)], request_id)
+        asked = [(number, "day_orders", "19700101", moment) for number, moment in instants]
+        add_file(tmp_path, TOPIC, messages([line(0)], received_ms=received_ms))
+        add_file(tmp_path, "lookup_requests", asked)
+
+    def start(job, every=None):
+        tables = (stream_table(spark, str(tmp_path), name) for name in (TOPIC, "lookup_requests"))
+        return job.start(job.together(*tables), every, EARLIEST)
+
+    def crash(*_):
+        raise RuntimeError("simulated crash")
+
+    deliver(10, second=1)
+    crashing, job = (LiveService(spark, f"{tmp_path}/out") for _ in range(2))
+    crashing.days.add_orders = crash
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        start(crashing).awaitTermination()
+    deliver(20, second=2)
+    query = start(job, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path, TOPIC, messages([line(0)], received_ms=START_MS + 3000))
+        query.processAllAvailable()
+        mid_run = (30, "day_orders", "19700101", instant(START_MS + 3000))
+        add_file(tmp_path, "lookup_requests", [mid_run])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    job.drain(str(tmp_path))
+    replies = rows_of(job.result().select("request_id", "orders"))
+    assert replies == [(10, 1), (20, 2), (21, 1), (30, 3)]
+
+
+def test_feeder_and_consumer_each_continue_alone(spark, tmp_path):
+    catalog = frame(spark, [("lamp", Decimal(2))], "product_catalog")
+    feeder = CheckoutFeeder(spark, f"{tmp_path}/feeder", catalog)
+    consumer = DailyTotals(spark, f"{tmp_path}/consumer")
+
+    def publish(first_id):
+        products = enumerate(["lamp", "unlisted"], first_id)
+        add_file(tmp_path, "checkouts", [(n, 0, "ada", name, "X,P,hub") for n, name in products])
+        feeder.drain(str(tmp_path))
+
+    publish(0)
+    consumer.catch_up(feeder.messages(), EARLIEST)
+    publish(2)
+    assert rows_of(feeder.account(consumer.result())) == [("19700101", 4, 2, 1, 2)]
+    caught_up = consumer.catch_up(feeder.messages())
+    assert rows_of(feeder.account(caught_up)) == [("19700101", 4, 2, 2, 4)]
+
+
+def test_final_volumes_account_for_every_order_in_any_order_of_delivery(spark, tmp_path):
+    job = FinalVolumes(spark, str(tmp_path))
+
+    def windows():
+        return rows_of(job.result().select("product_name", "volume", "is_final"))
+
+    feed(job, 0, [line(START_MS), line(START_MS + 999 * DAY_MS, product="future")])
+    assert windows() == [("future", 1, False)] * 3 + [("lamp", 1, False)] * 3
+    feed(job, 1, [line(0, product="late")], received_ms=START_MS + 100_000)
+    feed(job, 2, [line(START_MS)])
+    assert windows()[3:] == [("lamp", 2, False), ("lamp", 2, True), ("lamp", 2, True)]
+    assert rows_of(job.late.rows().select("product_name", "missed_windows")) == [("late", 3)]
 
 
 def test_stored_totals_keep_batch_number_and_previous_value(spark, tmp_path):
@@ -164,8 +236,10 @@ def test_late_orders_withdraw_an_alert(spark, tmp_path):
     job = SurgeAlerts(spark, str(tmp_path))
     feed(job, 0, [line(START_MS)] * 5)
     assert job.result().count() == 3
+    assert job.result(since=instant(START_MS)).count() == 1
     feed(job, 1, [line(START_MS - MINUTE_MS)] * 2)
     assert job.result().isEmpty()
+    assert job.result(since=instant(START_MS)).isEmpty()
 
 
 def test_orders_that_miss_windows_go_to_the_late_table(spark, tmp_path):
@@ -202,18 +276,32 @@ def test_polls_see_whole_batches_only(spark, tmp_path):
     for _ in range(3):
         add_file(tmp_path, TOPIC, messages([line(day * DAY_MS) for day in days]))
     keys = [f"197001{day + 1:02}" for day in days]
-    requests = frame(spark, [(1, "day_orders", " ".join(keys), instant(0))], "lookup_requests")
+    asked = [(request_id, "day_orders", " ".join(keys), instant(0)) for request_id in range(5)]
+    requests = frame(spark, asked, "lookup_requests")
     job = DailyTotals(spark, f"{tmp_path}/out")
     query = job.start(stream_table(spark, str(tmp_path), TOPIC, 1), start_at=EARLIEST)
 
     polls = poll_daily_totals(job, query, requests, every_seconds=0.1)
 
-    seen = rows_of(polls.select("poll_no", "batches_seen", "reply"))
-    for _, batches, reply in seen:
-        assert reply == "[" + ",".join(f'["{key}",{batches}]' for key in keys if batches) + "]"
-    progress = [batches for _, batches, _ in seen]
+    seen = rows_of(polls.groupBy("poll_no", "batches_seen", "orders").count())
+    assert all(orders == batches and count == len(days) for _, batches, orders, count in seen)
+    progress = [batches for _, batches, *_ in seen]
     assert progress == sorted(progress)
     assert progress[0] < progress[-1] == 3
+    replies = lookups.daily_replies(requests, polls.where(polls.poll_no == seen[-1][0]))
+    reply = "[" + ",".join(f'["{key}",3]' for key in keys) + "]"
+    assert rows_of(replies.select("reply")) == [(reply,)] * len(asked)
+
+
+def test_every_order_shows_in_a_refresh_when_batches_take_minutes(spark, tmp_path):
+    for minute in (0, 2):
+        arrived = messages([line(0, product=f"p{minute}")], received_ms=minute * MINUTE_MS)
+        add_file(tmp_path, TOPIC, arrived)
+        os.utime(max((tmp_path / f"{TOPIC}.parquet").iterdir()), (minute, minute))
+    slow_clock = itertools.count(step=120).__next__
+    job = LiveVolumes(spark, f"{tmp_path}/out", SlidingWindows(slide_ms=1_000), slow_clock)
+    refreshes = job.refresh_until_idle(stream_table(spark, str(tmp_path), TOPIC, 1), EARLIEST)
+    assert rows_of(refreshes.select("refresh_no", "product_name")) == [(0, "p0"), (1, "p2")]
 
 
 def test_live_volumes_age_out_when_nothing_arrives(spark, tmp_path):

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.samples import EIGHT_LINES, frame, instant, messages
+from tests.samples import EIGHT_LINES, frame, instant, line, messages
+from tillstream.analytics import consumers, feed, regions
+from tillstream.functions.clock import HOUR_MS
 from tillstream.operators import lookups, parsing, publishing, sellers, totals, versions, volumes
 from tillstream.operators.volumes import SlidingWindows
 
@@ -85,3 +87,72 @@ def test_stores_that_agree_show_no_difference(spark):
     writes = [(n, *row[:3], Decimal(row[3]), instant(0)) for n, row in enumerate(stored)]
     days = versions.reconcile_sales(frame(spark, writes, "stored_totals"))
     assert dict(rows_of(days.select("day_key", "difference"))) == {"20240101": 0, "20240102": -1}
+
+
+def arrived(spark, *orders):
+    """Orders from ``(ts_ms, received_ms, price)``."""
+    rows = [messages([line(ts_ms, price=price)], 0, at_ms)[0] for ts_ms, at_ms, price in orders]
+    return parsing.parse_orders(frame(spark, rows, "order_messages"))
+
+
+def test_a_request_sees_the_arrivals_up_to_its_own_instant(spark):
+    prices = {1: 1, 60_000: 2, 70_000: 4, 75_000: 8, 80_000: 16, 80_001: 32, 119_999: 64}
+    orders = arrived(spark, *((0, at_ms, price) for at_ms, price in prices.items()))
+    expected = {0: None, 59_999: 1, 70_000: 7, 74_999: 7, 75_000: 15, 80_000: 31, 120_000: 127}
+    requests = [(at_ms, "day_sales", "19700101", instant(at_ms)) for at_ms in expected]
+    seen = lookups.lookup_days_as_of(frame(spark, requests, "lookup_requests"), orders)
+    assert rows_of(seen.select("request_id", "sales")) == list(expected.items())[1:]
+
+
+def test_writes_of_one_instant_do_not_make_each_other_stale(spark):
+    journal = [(5, 1, 10), (4, 2, 10), (5, 1, 20), (5, 3, 20), (3, 4, 20), (4, 5, 30)]
+    writes = [
+        (write_id, "day_sales", "k", batch_id, Decimal(amount), instant(at_ms))
+        for write_id, (batch_id, amount, at_ms) in enumerate(journal)
+    ]
+    audit = versions.audit_writes(frame(spark, writes, "stored_totals")).drop(*versions.KEY)
+    assert rows_of(audit) == [
+        (3, 5, True, 1, False, None),
+        (4, 3, False, None, True, 5),
+        (5, 4, True, 2, True, 5),
+    ]
+
+
+def test_delay_percentiles_are_delays_that_occurred(spark):
+    delays = [-1, 5, 5, 60_000, 60_001, 90_000]
+    profile = feed.arrival_delay_profile(arrived(spark, *((10, 10 + ms, 1) for ms in delays)))
+    assert rows_of(profile) == [("1970010100", 6, 1, 2, 5, 90_000, 90_000, 90_000)]
+
+
+def test_equal_measures_get_equal_value_scores(spark):
+    bought = [(1, "a", 9), (2, "b", 9), (2, "c", 1), (3, "d", 1), (4, "d", -5), (9, "guest", 99)]
+    schema = "ts_ms bigint, consumer string, price decimal(18,2)"
+    scores = consumers.value_scores(frame(spark, bought, schema))
+    assert rows_of(scores.drop("last_ts_ms", "orders", "sales")) == [
+        ("a", 1, 1, 3),
+        ("b", 2, 1, 3),
+        ("c", 2, 1, 2),
+        ("d", 4, 4, 1),
+    ]
+
+
+def test_tied_sellers_share_a_rank_and_leave_a_gap(spark):
+    sold = [("a", 6), ("b", 2), ("c", 2), ("d", -2)]
+    ranked = sellers.rank_sellers(frame(spark, sold, "seller string, total_price decimal(18,2)"))
+    assert rows_of(ranked) == [
+        ("a", 6, 1, 6, 0.75, 0.75),
+        ("b", 2, 2, 10, 0.25, 1.25),
+        ("c", 2, 2, 10, 0.25, 1.25),
+        ("d", -2, 4, 8, -0.25, 1.0),
+    ]
+
+
+def test_idle_hours_are_zeros_and_the_trailing_day_reaches_before_the_span(spark):
+    orders = arrived(spark, (HOUR_MS - 1, 0, 1), (HOUR_MS, 0, 2), (25 * HOUR_MS, 0, 4))
+    provinces = frame(spark, [("X", "P")], "country string, province string")
+    span = frame(spark, [(24 * HOUR_MS - 1, 25 * HOUR_MS)], "first_ms bigint, last_ms bigint")
+    assert rows_of(regions.hourly_series(orders, provinces, span).drop("country", "province")) == [
+        ("1970010123", 0, 0, 3),
+        ("1970010200", 0, 0, 2),
+        ("1970010201", 4, 1, 4),
+    ]

@@ -15,11 +15,10 @@ from tillstream.operators.totals import daily_product_totals
 from tillstream.plans.registry import JOBS
 from tillstream.sources import kafka, text
 from tillstream.sources.scratch import write_table
-from tillstream.sources.tables import ALL_FILES, read_table, stream_table
+from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming.job import EARLIEST, LATEST, StreamJob, job_in
 from tillstream.streaming.registry import STREAMS
-from tillstream.streaming.requests import poll_daily_totals
-from tillstream.streaming.service import OrderService
+from tillstream.streaming.service import LiveService, OrderService
 
 # The tables that some streams read beside their source, by the parameter that takes them.
 _SIDE_TABLES = {"writes": "stored_totals", "catalog": "product_catalog"}
@@ -92,6 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--output", required=True, help="folder of the outbox")
     publish.add_argument("--kafka", metavar="SERVERS", required=True)
     publish.add_argument("--topic", default=kafka.DEFAULT_TOPIC)
+    publish.add_argument("--table", choices=("checkouts", "order_messages"), default="checkouts")
+
+    for publisher in (run, stream, publish):
+        publisher.add_argument("--partitions", type=int, help="route to so many by key suffix")
     return parser
 
 
@@ -118,7 +121,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job to its end and write its result as Parquet."""
     job = JOBS[options.job]
-    arguments = _chosen(job, options, "as_of")
+    arguments = _chosen(job, options, "as_of", "partitions")
     if _takes(job, "output_dir"):
         arguments["output_dir"] = options.output
     if _takes(job, "name"):
@@ -129,7 +132,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a streaming job, or restart it where it stopped."""
     job_class = STREAMS[options.job]
-    arguments = _chosen(job_class, options, "zone") | _chosen(job_class, options, "send")
+    arguments = _chosen(job_class, options, "zone", "send", "partitions")
     rows = _source(spark, job_class, options)
     for parameter, table in _SIDE_TABLES.items():
         if _takes(job_class, parameter):
@@ -141,27 +144,24 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the order service, and answer the daily requests every ten seconds while it runs."""
-    service = OrderService(spark, options.output, **_chosen(OrderService, options, "zone"))
-    requests = read_table(spark, options.requests, "lookup_requests")
-    rows = _source(spark, OrderService, options)
-    query = service.start(rows, options.every, options.start_at, options.name)
-    try:
-        poll_daily_totals(service.days, query, requests)
-    finally:
-        query.stop()
+    """Run the order service, and reply once to every request that arrives while it runs."""
+    service = LiveService(spark, options.output, **_chosen(LiveService, options, "zone"))
+    requests = stream_table(spark, options.requests, "lookup_requests")
+    rows = service.together(_source(spark, LiveService, options), requests)
+    service.start(rows, options.every, options.start_at, options.name).awaitTermination()
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Look up keys in the tables of a streaming job, which may be running."""
     request = spark.range(1).select(
         F.col("id").alias("request_id"),
+        F.lit(options.service).alias("service"),
         F.lit(" ".join(options.keys)).alias("args"),
         F.lit(options.as_of or datetime.now(UTC)).alias("requested_at"),
     )
-    answers = _stores(spark, options).look_up(options.service, request)
+    answers = _stores(spark, options).look_up(request)
     # There is at most one answer for each key on the command line.
-    _print_rows(answers.orderBy("key_pos").drop("request_id", "key_pos"))
+    _print_rows(answers.orderBy("key_pos").select("request_key", lookups.MEASURES[options.service]))
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -182,24 +182,27 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Put new checkouts in the outbox, and send to Kafka what it has not sent yet."""
-    outbox = publishing.Outbox(spark, options.output, options.topic)
-    outbox.publish(
-        read_table(spark, options.input, "checkouts"),
-        read_table(spark, options.input, "product_catalog"),
-    )
+    """Put new checkouts or messages in the outbox, and send to Kafka what it has not sent yet."""
+    rows = read_table(spark, options.input, options.table)
+    if options.table == "checkouts":
+        outbox = publishing.Outbox(spark, options.output, options.topic, options.partitions)
+        outbox.publish(rows, read_table(spark, options.input, "product_catalog"))
+    elif options.partitions is None:
+        raise SystemExit("order_messages are routed by key suffix, which needs --partitions")
+    else:
+        outbox = publishing.RoutedOutbox(spark, options.output, options.partitions, options.topic)
+        outbox.publish(rows)
     outbox.relay(_sender(options.kafka))
 
 
 def _source(spark: SparkSession, job: type[StreamJob], options: argparse.Namespace) -> DataFrame:
     if options.input:
-        return stream_table(spark, options.input, job.source, job.files_per_batch)
+        return stream_table(spark, options.input, job.source)
     if job.source != "order_messages":
         raise SystemExit(f"{options.job} reads {job.source}, not the order topic")
     if options.text:
-        return text.read_order_stream(spark, options.text, job.files_per_batch)
-    whole = job.files_per_batch == ALL_FILES
-    return kafka.read_order_stream(spark, options.kafka, options.topic, options.start_at, whole)
+        return text.read_order_stream(spark, options.text)
+    return kafka.read_order_stream(spark, options.kafka, options.topic, options.start_at)
 
 
 def _sender(servers: str) -> Callable[[DataFrame], None]:
@@ -209,7 +212,7 @@ def _sender(servers: str) -> Callable[[DataFrame], None]:
 def _stores(spark: SparkSession, options: argparse.Namespace) -> OrderService:
     """The tables in ``--store``. The wrong folder is an error, as it would answer with zeros."""
     jobs = [STREAMS[name].__name__ for name in (*_ANSWERED_BY[options.service], "service")]
-    if job_in(spark, options.store) not in jobs:
+    if job_in(spark, options.store) not in (*jobs, LiveService.__name__):
         raise SystemExit(f"no {jobs[0]} stream has run in {options.store}")
     return OrderService(spark, options.store)
 
@@ -236,14 +239,13 @@ def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
-def _chosen(job: Callable, options: argparse.Namespace, parameter: str) -> dict:
-    """An optional setting as a keyword argument. One that the job would ignore is an error."""
-    value = getattr(options, parameter)
-    if value is None:
-        return {}
-    if not _takes(job, parameter):
-        raise SystemExit(f"{options.job} takes no --{parameter.replace('_', '-')}")
-    return {parameter: value}
+def _chosen(job: Callable, options: argparse.Namespace, *parameters: str) -> dict:
+    """Optional settings as keyword arguments. One that the job would ignore is an error."""
+    given = {name: value for name in parameters if (value := getattr(options, name)) is not None}
+    for name in given:
+        if not _takes(job, name):
+            raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}")
+    return given
 
 
 def _instant(iso_text: str) -> datetime:

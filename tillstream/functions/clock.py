@@ -62,6 +62,11 @@ def day_key(ms: str, zone: str = "UTC") -> Column:
     return _digits(_date(_wall_clock(ms, zone)), 8)
 
 
+def day_key_or_unknown(ms: str) -> Column:
+    """The UTC label ``yyyyMMdd``, or ``unknown`` for a time that no order may carry."""
+    return F.when(is_valid_time(ms), day_key(ms)).otherwise("unknown")
+
+
 def hour_key(ms: str, zone: str = "UTC") -> Column:
     """The label ``yyyyMMddHH``."""
     ms = _wall_clock(ms, zone)

@@ -1,15 +1,17 @@
 """Answers to lookup requests: many requests at a time, each listing many keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.running import running
+from tillstream.functions.clock import MINUTE_MS, floor_to
 from tillstream.functions.keys import request_keys
 from tillstream.functions.money import TOTAL
-from tillstream.operators.parsing import add_day_key
+from tillstream.operators.parsing import add_day_key, add_region_hour_key
 from tillstream.operators.volumes import LAST_MINUTE, SlidingWindows
-from tillstream.sources.scratch import materialize
 
 DAY_SALES = "day_sales"
 DAY_ORDERS = "day_orders"
@@ -24,6 +26,10 @@ MEASURES = {
     PRODUCT_VOLUME: "orders",
 }
 
+# What identifies a total across the services. Both daily services have the store ``day_sales``,
+# and ``start_ms`` is the start of a volume's window, or else 0.
+SERVICE_KEY = ["store", "request_key", "start_ms"]
+
 
 def for_services(requests: DataFrame, *services: str) -> DataFrame:
     """The requests made to any of the named services."""
@@ -122,33 +128,102 @@ def lookup_stored(requests: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def lookup_days_as_of(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each requested day's totals over the orders received by the time of the request.
+def service_keys(requests: DataFrame, windows: SlidingWindows = LAST_MINUTE) -> DataFrame:
+    """The keys of all requests to the four services, each with its :data:`SERVICE_KEY`."""
+    service = F.col("service")
+    start_ms = floor_to("unix_millis(requested_at)", windows.slide_ms) - windows.length_ms
+    return explode_request_keys(for_services(requests, *MEASURES)).withColumns(
+        {
+            "store": F.when(service == DAY_ORDERS, DAY_SALES).otherwise(service),
+            "start_ms": F.when(service == PRODUCT_VOLUME, start_ms).otherwise(0),
+        }
+    )
+
+
+def under_service_keys(
+    orders: DataFrame, zone: str = "UTC", windows: SlidingWindows = LAST_MINUTE
+) -> DataFrame:
+    """Each order once for every :data:`SERVICE_KEY` that it counts under."""
+
+    def key(store: str, column: str, start_ms: Column) -> Column:
+        parts = F.lit(store), F.col(column), start_ms.cast("bigint")
+        return F.struct(*(part.alias(name) for part, name in zip(parts, SERVICE_KEY)))
+
+    latest_ms = floor_to("ts_ms", windows.slide_ms)
+    earlier = range(0, windows.length_ms, windows.slide_ms)
+    keys = F.array(
+        key(DAY_SALES, "day_key", F.lit(0)),
+        key(REGION_HOUR_SALES, "region_hour_key", F.lit(0)),
+        *(key(PRODUCT_VOLUME, "product_name", latest_ms - ms) for ms in earlier),
+    )
+    labelled = add_region_hour_key(add_day_key(orders, zone), zone)
+    return labelled.select(F.inline(keys), *_arrival())
+
 
-    Arrivals and requests are laid on one timeline per day and summed along it, so no request is
-    ever paired with the orders that it sees.
+def service_replies(answers: DataFrame) -> DataFrame:
+    """Replies from service keys with their totals, each with the one measure of its service.
+
+    An unknown day gives no row, an unknown city and hour null, and an unknown product 0.
     """
-    asked = explode_request_keys(requests, "day_key").selectExpr(
-        "day_key", "unix_micros(requested_at) AS instant", "request_id AS id", "key_pos"
+    wants_sales = F.col("service").isin(DAY_SALES, REGION_HOUR_SALES)
+    return answers.where(F.isnotnull("orders") | (F.col("store") != DAY_SALES)).select(
+        "request_id",
+        "key_pos",
+        "service",
+        "request_key",
+        F.when(wants_sales, F.col("sales")).alias("sales"),
+        F.when(~wants_sales, F.coalesce("orders", F.lit(0))).alias("orders"),
     )
-    arrivals = add_day_key(orders).selectExpr(
-        "day_key", "unix_micros(received_at) AS instant", "message_id AS id", "price", "1 AS one"
+
+
+def lookup_days_as_of(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each requested day's totals over the orders received by the time of the request."""
+    arrivals = add_day_key(orders).select("day_key", *_arrival())
+    seen = totals_as_of(explode_request_keys(requests, "day_key"), arrivals, ["day_key"])
+    found = drop_missing(seen, "orders")
+    return found.select("request_id", "key_pos", "day_key", "sales", "orders")
+
+
+def totals_as_of(asked: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``sales`` and ``orders`` of each row's key that had arrived by its ``requested_at``.
+
+    ``arrivals`` has those measures and an ``instant`` in epoch microseconds, which is null for what
+    every request sees. Both totals are null where nothing had arrived.
+
+    Arrivals are summed by minute first, and keep their own instant only between two requests of
+    the same minute. These sums and the requests' instants form one timeline per key, which is added
+    up in blocks, so no request is ever paired with the orders that it sees.
+    """
+    instant, minute_us = F.col("instant"), MINUTE_MS * 1000
+    minute = (instant - F.pmod(instant, F.lit(minute_us))).alias("minute")
+    asked = asked.withColumn("instant", F.unix_micros("requested_at"))
+    busy = asked.groupBy(*keys, minute).agg(
+        F.min(instant).alias("first"), F.max(instant).alias("last")
     )
-    # A sort reads its input twice, and the lines should be parsed only once.
-    timeline = materialize(arrivals.unionByName(asked, allowMissingColumns=True))
-    seen = running(
-        timeline,
-        group=["day_key"],
-        # An arrival has no key_pos, so it comes before the requests of the same instant.
-        order=["instant", F.asc_nulls_first("key_pos"), "id"],
-        combine=F.sum,
-        columns={"sales": "price", "orders": "one"},
+    coarse = (
+        F.when(instant > F.col("last"), F.col("last") + 1)
+        .when(instant > F.col("first"), instant)
+        .otherwise(F.col("minute"))
     )
-    return seen.where("key_pos IS NOT NULL AND orders > 0").select(
-        F.col("id").alias("request_id"), "key_pos", "day_key", F.col("sales").cast(TOTAL), "orders"
+    sums = (
+        lookup_join(arrivals.select("*", minute), busy, [*keys, "minute"], "left")
+        .select(*keys, coarse.alias("instant"), "sales", "orders")
+        .unionByName(asked.select(*keys, instant, F.lit(True).alias("is_asked")), True)
+        .groupBy(*keys, instant)
+        .agg(*(F.sum(name).alias(name) for name in ("sales", "orders")), F.count("is_asked"))
+        .toDF(*keys, "instant", "new_sales", "new_orders", "requests")
     )
+    timeline = lookup_join(sums, busy.select(*keys).distinct(), keys, "left_semi")
+    seen = running(timeline, keys, [instant], F.sum, {"sales": "new_sales", "orders": "new_orders"})
+    seen = seen.where("requests > 0").select(*keys, instant, F.col("sales").cast(TOTAL), "orders")
+    return asked.join(seen, [*keys, "instant"])
+
+
+def _arrival() -> list[Column]:
+    """An order as a row of the arrivals that :func:`totals_as_of` takes."""
+    instant = F.unix_micros("received_at").alias("instant")
+    return [instant, F.col("price").alias("sales"), F.lit(1).alias("orders")]
 
 
 def _with_daily_totals(asked: DataFrame, daily: DataFrame) -> DataFrame:
-    # The calendar bounds this broadcast: order times span fewer than three million days.
-    return asked.join(F.broadcast(daily), "day_key", "left")
+    return lookup_join(asked, daily, ["day_key"], "left")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.distributed.joins import lookup_join
+from tillstream.distributed.running import running
 from tillstream.functions.keys import PLACE, address_pieces, key_suffix
 from tillstream.functions.lines import order_line, unwritable_reason
 from tillstream.operators.parsing import add_day_key
 from tillstream.sources import files, text
 from tillstream.sources.kafka import DEFAULT_TOPIC
 from tillstream.sources.scratch import write_table
-from tillstream.sources.sinks import BatchTable
-from tillstream.sources.tables import SCHEMAS
+from tillstream.sources.sinks import BatchTable, cached
+from tillstream.sources.tables import MESSAGE_SCHEMA, SCHEMAS
 
 
 def price_from_catalog(checkouts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -124,21 +125,54 @@ def export_order_lines(orders: DataFrame, folder: str) -> DataFrame:
     return text.read_daily_lines(orders.sparkSession, f"{folder}/lines")
 
 
-class Outbox:
-    """The messages published for checkouts, with one batch for each run."""
+class _Outbox:
+    """Published ``messages`` with one batch for each run, and a ``quarantine`` for the rest."""
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC):
-        self.topic = topic
-        self.messages = BatchTable(
-            spark,
-            f"{folder}/outbox",
-            "checkout_id bigint, topic string, msg_key string, line string",
-        )
-        self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", f"{SCHEMAS['checkouts']}, reason string"
-        )
+    def __init__(self, spark: SparkSession, folder: str, messages: str, offered: str):
+        self.messages = BatchTable(spark, f"{folder}/outbox", messages)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", f"{offered}, reason string")
         self.sent = BatchTable(spark, f"{folder}/sent", "messages bigint")
 
+    def hold_back(self, batch_no: int, prepared: DataFrame) -> None:
+        """Quarantine the rows that have a ``reason`` not to be published."""
+        self.quarantine.write(batch_no, prepared.where(F.isnotnull("reason")))
+
+    def held_back(self) -> DataFrame:
+        """The rows that the latest run could not publish, each with its ``reason``."""
+        return self.quarantine.latest()
+
+    def relay(self, send: Callable[[DataFrame], None]) -> None:
+        """Hand the messages that were never sent to ``send``. If it fails, they are sent again."""
+        first, end = self.sent.next_batch(), self.messages.next_batch()
+        if first < end:
+            unsent = self.messages.read(since=first, before=end).drop("batch_no")
+            send(self._for_sending(unsent))
+            self.sent.write(end - 1, unsent.agg(F.count("*").alias("messages")))
+
+    def _for_sending(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+
+class Outbox(_Outbox):
+    """The messages published for checkouts.
+
+    With a number of ``partitions``, each message goes out with the ``partition_no`` of its key's
+    suffix. Without one, the topic routes by its own rule.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: str = DEFAULT_TOPIC,
+        partitions: int | None = None,
+    ):
+        columns = "checkout_id bigint, topic string, msg_key string, line string"
+        routing = ", partition_no int" if partitions is not None else ""
+        super().__init__(spark, folder, columns + routing, SCHEMAS["checkouts"])
+        self.topic = topic
+        self.partitions = partitions
+
     def publish(self, checkouts: DataFrame, catalog: DataFrame) -> None:
         """Add a message for each publishable checkout that the outbox does not hold yet.
 
@@ -146,27 +180,55 @@ class Outbox:
         their product.
         """
         waiting = checkouts.join(self.messages.rows(), "checkout_id", "left_anti")
-        prepared = prepare_checkouts(waiting, catalog)
-        self.hold_back(self.quarantine.next_batch(), prepared)
-        self.add(self.messages.next_batch(), prepared)
+        with cached(prepare_checkouts(waiting, catalog)) as prepared:
+            self.hold_back(self.quarantine.next_batch(), prepared)
+            self.add(self.messages.next_batch(), prepared)
 
     def add(self, batch_no: int, prepared: DataFrame) -> None:
         """Store the messages for the publishable ones among prepared checkouts."""
         orders = prepared.where(F.isnull("reason"))
-        self.messages.write(batch_no, keyed_messages(orders, "checkout_id", topic=self.topic))
+        messages = keyed_messages(orders, "checkout_id", topic=self.topic)
+        if self.partitions is not None:
+            messages = route_by_key_suffix(messages, self.partitions)
+        self.messages.write(batch_no, messages)
 
-    def hold_back(self, batch_no: int, prepared: DataFrame) -> None:
-        """Quarantine the other ones."""
-        self.quarantine.write(batch_no, prepared.where(F.isnotnull("reason")))
 
-    def relay(self, send: Callable[[DataFrame], None]) -> None:
-        """Hand the messages that were never sent to ``send``. If it fails, they are sent again."""
-        first, end = self.sent.next_batch(), self.messages.next_batch()
-        if first < end:
-            unsent = self.messages.read(since=first, before=end).drop("batch_no")
-            send(unsent)
-            self.sent.write(end - 1, unsent.agg(F.count("*").alias("messages")))
+class RoutedOutbox(_Outbox):
+    """Keyed messages, routed by key suffix and numbered in their partition's sending order."""
 
-    def held_back(self) -> DataFrame:
-        """The checkouts that the latest run could not publish, each with its ``reason``."""
-        return self.quarantine.latest()
+    def __init__(
+        self, spark: SparkSession, folder: str, partitions: int, topic: str = DEFAULT_TOPIC
+    ):
+        columns = "message_id bigint, topic string, partition_no int, send_no bigint"
+        super().__init__(spark, folder, f"{columns}, msg_key string, line string", MESSAGE_SCHEMA)
+        self.topic = topic
+        self.partitions = partitions
+
+    def publish(self, messages: DataFrame) -> None:
+        """Add the messages that the outbox does not hold yet, and quarantine unroutable ones.
+
+        ``send_no`` goes by arrival and id, and carries on from the run before. Even a partition
+        that takes most messages is numbered by many tasks.
+        """
+        published = self.messages.rows()
+        waiting = messages.join(published, "message_id", "left_anti")
+        routed = route_by_key_suffix(waiting, self.partitions)
+        reason = F.when(F.isnull("msg_key"), "no_key").when(F.isnull("partition_no"), "bad_suffix")
+        self.hold_back(self.quarantine.next_batch(), routed.withColumn("reason", reason))
+
+        # What a partition has sent already stands, as one row without an id, before its new rows.
+        earlier = published.groupBy("partition_no").count()
+        queued = routed.dropna(subset="partition_no").withColumn("count", F.lit(1))
+        numbered = running(
+            queued.unionByName(earlier, allowMissingColumns=True),
+            group=["partition_no"],
+            order=["received_at", "message_id"],
+            combine=F.sum,
+            columns={"so_far": "count"},
+        ).dropna(subset="message_id")
+        labels = {"topic": F.lit(self.topic), "send_no": F.col("so_far") - 1}
+        self.messages.write(self.messages.next_batch(), numbered.withColumns(labels))
+
+    def _for_sending(self, messages: DataFrame) -> DataFrame:
+        # A topic keeps the order of one sender only, so each of its partitions gets one task.
+        return messages.repartition("partition_no").sortWithinPartitions("partition_no", "send_no")

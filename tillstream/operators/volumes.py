@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.distributed.ranking import leaders
 from tillstream.functions.clock import MINUTE_MS, SECOND_MS, floor_to
 
 
@@ -88,9 +89,26 @@ def volume_in_windows(
     )
 
 
-def punctual_orders(orders: DataFrame, tolerance_ms: int = MINUTE_MS) -> DataFrame:
-    """The orders that were received at most ``tolerance_ms`` before or after their own time."""
-    return orders.where(F.abs(F.unix_millis("received_at") - F.col("ts_ms")) <= tolerance_ms)
+def window_leaders(counted: DataFrame, places: int) -> DataFrame:
+    """The products with the greatest volumes in each window, next to the window's whole volume."""
+    volume = F.sum("volume").alias("volume")
+    totals = {"window_volume": "volume"}
+    board = leaders(counted, ["window_start"], ["product_name"], [volume], "volume", places, totals)
+    return board.select("window_start", "rank_no", "product_name", "volume", "window_volume")
+
+
+def surges(counted: DataFrame, windows: SlidingWindows, min_volume: int, factor: int) -> DataFrame:
+    """The volumes that reach ``min_volume`` and ``factor`` times that of the window before."""
+    volume, lag = F.col("volume"), F.col("lag")
+    return (
+        counted.withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy(windows.shifted("window_start", "lag").alias("window_start"), "product_name")
+        .agg(
+            F.sum(volume * (1 - lag)).alias("volume"),
+            F.sum(volume * lag).alias("previous_volume"),
+        )
+        .where((volume >= min_volume) & (volume >= factor * F.col("previous_volume")))
+    )
 
 
 def on_time_product_volume(
@@ -116,13 +134,18 @@ def late_orders(
     return orders.withColumn("missed_windows", missed).where(F.col("missed_windows") > 0)
 
 
-def _count(placed: DataFrame, windows: SlidingWindows, quantity: str | None = None) -> DataFrame:
-    """Count by the start alone, which makes a much cheaper key than Spark's window struct."""
-    volume = F.sum(quantity) if quantity else F.count("*")
-    counted = placed.groupBy("start_ms", "product_name").agg(volume.alias("volume"))
+def with_window_bounds(counted: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Volumes with the two timestamps of their window in place of its ``start_ms``."""
     return counted.selectExpr(
         "timestamp_millis(start_ms) AS window_start",
         f"timestamp_millis(start_ms + {windows.length_ms}) AS window_end",
         "product_name",
         "volume",
     )
+
+
+def _count(placed: DataFrame, windows: SlidingWindows, quantity: str | None = None) -> DataFrame:
+    """Count by the start alone, which makes a much cheaper key than Spark's window struct."""
+    volume = F.sum(quantity) if quantity else F.count("*")
+    counted = placed.groupBy("start_ms", "product_name").agg(volume.alias("volume"))
+    return with_window_bounds(counted, windows)

@@ -75,6 +75,10 @@ history_orders AS (
   SELECT *, {_LABELS_SQL}, ts_ms // 86400000 AS day_no
   FROM order_history WHERE price IS NOT NULL AND ts_ms BETWEEN 0 AND 253402214399999)"""
 
+DAY_OR_UNKNOWN_SQL = """
+CASE WHEN ts_ms BETWEEN 0 AND 253402214399999 THEN strftime(epoch_ms(ts_ms), '%Y%m%d')
+     ELSE 'unknown' END"""
+
 REQUEST_KEYS_CTE = """
 requests AS (
   SELECT *, list_filter(string_split(coalesce(args, ''), ' '), lambda piece: piece <> '') AS pieces

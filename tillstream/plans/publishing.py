@@ -1,14 +1,18 @@
 """Jobs that turn checkouts and order tables into messages and files."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.keys import PLACE
 from tillstream.operators import publishing
-from tillstream.plans.inputs import HISTORY_ORDERS_CTE, KEY_SUFFIXES_CTE
+from tillstream.plans.inputs import DAY_OR_UNKNOWN_SQL, HISTORY_ORDERS_CTE, KEY_SUFFIXES_CTE
 from tillstream.sources import kafka
 from tillstream.sources.scratch import job_folder
-from tillstream.sources.tables import read_table
-from tillstream.streaming.publishing import CheckoutPublisher
+from tillstream.sources.tables import read_table, stream_table
+from tillstream.streaming.job import EARLIEST
+from tillstream.streaming.publishing import CheckoutFeeder, CheckoutPublisher
+from tillstream.streaming.totals import DailyTotals
 
 _LINE_SQL = """
   '"' || ts_ms || '" "' || consumer || '" "' || product_name || '" "' || price || '" "'
@@ -74,14 +78,14 @@ FROM ({SPLIT_ADDRESS_SQL}) c"""
 
 
 def publish_checkouts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Price checkouts and publish each once to an outbox; return all that the outbox holds.
 
     A checkout with an unknown product, an incomplete address or a field that a line cannot carry is
     quarantined, and tried again by the next run on the same ``output_dir``.
     """
-    outbox = publishing.Outbox(spark, job_folder(spark, output_dir))
+    outbox = publishing.Outbox(spark, job_folder(spark, output_dir), partitions=partitions)
     outbox.publish(
         read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "product_catalog")
     )
@@ -105,6 +109,34 @@ def publish_checkouts_stream(
 PUBLISH_CHECKOUTS_STREAM_SQL = PUBLISH_CHECKOUTS_SQL
 
 
+def checkout_to_totals_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish checkouts and total the published lines side by side, and account for every checkout.
+
+    Feeder and consumer have a checkpoint each, so either can stop and continue alone.
+    """
+    folder, catalog = job_folder(spark, output_dir), read_table(spark, data_dir, "product_catalog")
+    feeder = CheckoutFeeder(spark, f"{folder}/feeder", catalog)
+    consumer = DailyTotals(spark, f"{folder}/consumer")
+    feeding = feeder.start(stream_table(spark, data_dir, feeder.source), start_at=EARLIEST)
+    with ExitStack() as queries:
+        queries.callback(feeding.stop)
+        consuming = consumer.start(feeder.messages(), "200 milliseconds", start_at=EARLIEST)
+        queries.callback(consuming.stop)
+        feeding.awaitTermination()
+        consuming.processAllAvailable()
+    # The consumer may have looked for new lines just before the feeder's last commit.
+    return feeder.account(consumer.catch_up(feeder.messages()))
+
+
+CHECKOUT_TO_TOTALS_STREAM_SQL = f"""
+SELECT {DAY_OR_UNKNOWN_SQL} AS day_key, count(*) AS submitted, count(*) - count(line) AS rejected,
+  count(line) AS orders, coalesce(sum(price) FILTER (line IS NOT NULL), 0) AS sales
+FROM checkouts LEFT JOIN product_catalog USING (product_name)
+LEFT JOIN ({PUBLISH_CHECKOUTS_SQL}) USING (checkout_id) GROUP BY ALL"""
+
+
 def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kafka records that replay the order history onto the topic, ready to be sent."""
     orders = publishing.writable_orders(read_table(spark, data_dir, "order_history"))
@@ -153,3 +185,23 @@ WITH {KEY_SUFFIXES_CTE}
 SELECT message_id, msg_key, (suffix % 4 + 4) % 4 AS partition_no,
   (length(message_id::TEXT) % 4)::INT AS id_partition_no
 FROM key_suffixes"""
+
+
+def publish_routed_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 4
+) -> DataFrame:
+    """Publish each message once to the partition of its key suffix, in order of arrival.
+
+    Messages whose key cannot be routed are quarantined. All that the outbox holds is returned.
+    """
+    outbox = publishing.RoutedOutbox(spark, job_folder(spark, output_dir), partitions)
+    outbox.publish(read_table(spark, data_dir, "order_messages"))
+    return outbox.messages.rows()
+
+
+PUBLISH_ROUTED_MESSAGES_SQL = f"""
+WITH {KEY_SUFFIXES_CTE}
+SELECT message_id, 'test' AS topic, (suffix % 4 + 4) % 4 AS partition_no,
+  row_number() OVER (PARTITION BY partition_no ORDER BY received_at, message_id) - 1 AS send_no,
+  msg_key, line
+FROM key_suffixes WHERE suffix IS NOT NULL"""

@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import versions
+from tillstream.operators.history import OrderHistory
 from tillstream.operators.merging import DailyStore, RegionHourStore
 from tillstream.plans.inputs import (
     CURRENT_WRITES_CTE,
+    DAY_OR_UNKNOWN_SQL,
     HISTORY_ORDERS_CTE,
     TOPIC_ORDERS_CTE,
     history_orders,
@@ -199,3 +201,23 @@ SELECT day_key, coalesce(sum(price), amount) AS sales,
   count(*) FILTER (origin = 'history') AS history_orders,
   count(*) FILTER (origin = 'topic') AS topic_orders, amount AS stored_sales
 FROM held FULL JOIN all_orders USING (day_key) GROUP BY day_key, amount"""
+
+
+def fold_orders_into_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold the topic's orders into a copy of the typed history that is laid out by day.
+
+    A further run on the same ``output_dir`` adds only new messages, and rewrites only their days.
+    """
+    history = OrderHistory(spark, job_folder(spark, output_dir))
+    history.seed(read_table(spark, data_dir, "order_history"))
+    history.fold(read_table(spark, data_dir, "order_messages"))
+    return history.rows()
+
+
+FOLD_ORDERS_INTO_HISTORY_SQL = f"""
+WITH {TOPIC_ORDERS_CTE}
+SELECT {DAY_OR_UNKNOWN_SQL} AS day_key, message_id,
+  ts_ms, consumer, product_name, price, country, province, city
+FROM (FROM topic_orders UNION ALL BY NAME FROM order_history)"""

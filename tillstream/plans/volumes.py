@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import volumes
-from tillstream.plans.inputs import TOPIC_ORDERS_CTE, floored_ms_sql, topic_orders
+from tillstream.plans.inputs import TOPIC_ORDERS_CTE, topic_orders
 from tillstream.streaming.volumes import (
     BestSellers,
     FinalVolumes,
@@ -61,16 +61,14 @@ FROM placed WHERE epoch_us(received_at) < (start_ms + 120000) * 1000 GROUP BY AL
 def final_product_volume_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the volumes of punctual orders once per window, when the watermark has passed it."""
+    """The on-time volumes of all windows, marked as final once the feed has passed their grace."""
     return FinalVolumes.over_table(spark, data_dir, output_dir)
 
 
 FINAL_PRODUCT_VOLUME_STREAM_SQL = f"""
-WITH {_VOLUMES_CTE},
-punctual AS (SELECT * FROM placed WHERE abs({floored_ms_sql("received_at")} - ts_ms) <= 60000)
-SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end,
-  product_name, count(*) AS volume
-FROM punctual WHERE start_ms + 60000 <= (SELECT max(ts_ms) - 180000 FROM punctual) GROUP BY ALL"""
+SELECT *, epoch_us(window_end) + 60000000 <= (
+  WITH {TOPIC_ORDERS_CTE} SELECT max(epoch_us(received_at)) FROM topic_orders) AS is_final
+FROM ({ON_TIME_PRODUCT_VOLUME_STREAM_SQL})"""
 
 
 def top_products_per_window_stream(

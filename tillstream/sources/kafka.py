@@ -18,16 +18,12 @@ _OFFSET_BITS = 48
 
 
 def read_order_stream(
-    spark: SparkSession,
-    servers: str,
-    topic: str = DEFAULT_TOPIC,
-    start_at: str = "latest",
-    whole_backlog: bool = False,
+    spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC, start_at: str = "latest"
 ) -> DataFrame:
     """Subscribe to a topic and present it with the columns of ``order_messages``.
 
     ``start_at`` is ``latest`` or ``earliest`` and matters only on a job's first start; a restart
-    continues from the job's checkpoint. ``whole_backlog`` lifts the limit on a micro-batch.
+    continues from the job's checkpoint.
     """
     cores = spark.sparkContext.defaultParallelism
     options = {
@@ -36,9 +32,8 @@ def read_order_stream(
         "startingOffsets": start_at,
         # Senders may crowd into one partition, which is then read by many tasks.
         "minPartitions": cores,
+        "maxOffsetsPerTrigger": cores * _BATCH_MESSAGES_PER_CORE,
     }
-    if not whole_backlog:
-        options["maxOffsetsPerTrigger"] = cores * _BATCH_MESSAGES_PER_CORE
     return from_records(spark.readStream.format(FORMAT).options(**options).load())
 
 

@@ -1,8 +1,9 @@
 """The shop's input tables, read with declared schemas as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillstream.sources.files import literal
+from tillstream.sources.files import is_folder, literal
 
 ORDER_SCHEMA = (
     "ts_ms bigint, consumer string, product_name string, price decimal(18,2), "
@@ -35,26 +36,40 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of this many bytes per core, so a failure repeats little.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
-# The number of files per batch that takes any backlog in a single micro-batch.
-ALL_FILES = 2**31 - 1
+# By default a file stream silently ignores files that are a week older than its newest one, as
+# copied or restored files may well be.
+_ANY_AGE = "365000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``: a Parquet file, or a folder that may be partitioned."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
+    return _as_declared(rows, name)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the same table as a stream, which also picks up files that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch))
-    # A stream's path must be a folder or a pattern; the pattern matches a single file as well.
-    return reader.parquet(f"{literal(data_dir)}/{{{name}.parquet}}")
+    """Read the same table as a stream, which also picks up files that are added later.
 
+    A partitioned table needs at least one partition when the stream is declared.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    table = f"{name}.parquet"
+    # A stream's path must be a folder or a pattern, so a single file is given as a pattern.
+    path = table if is_folder(spark, f"{data_dir}/{table}") else f"{{{table}}}"
+    reader = reader.options(**file_stream_options(spark, files_per_batch))
+    return _as_declared(reader.parquet(f"{literal(data_dir)}/{path}"), name)
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """The option that sizes a file stream's micro-batches; by default they suit the cluster."""
+
+def file_stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    """Options that take files of any age, in micro-batches that by default suit the cluster."""
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+        return {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": files_per_batch}
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": batch_bytes}
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns in their order. Spark adds partition columns, and puts them last."""
+    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)

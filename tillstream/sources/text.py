@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import minute_no
 from tillstream.sources.files import literal
-from tillstream.sources.tables import batch_limit
+from tillstream.sources.tables import file_stream_options
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,7 @@ def read_order_stream(
 
     A line has no id or key. It arrives with its file, and each minute of arrival is a source batch.
     """
-    reader = spark.readStream.options(**batch_limit(spark, files_per_batch))
+    reader = spark.readStream.options(**file_stream_options(spark, files_per_batch))
     arrival = "_metadata.file_modification_time"
     return reader.text(literal(folder), recursiveFileLookup=True).select(
         F.lit(None).cast("bigint").alias("message_id"),

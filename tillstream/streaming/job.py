@@ -2,8 +2,7 @@
 
 There are three kinds of job, told apart by where their state lives:
 
-* :class:`AppendJob` writes final rows through Spark's own Parquet sink. It has no state, or state
-  that a watermark bounds.
+* :class:`AppendJob` writes final rows through Spark's own Parquet sink, and has no state.
 * :class:`AggregateJob` keeps few keys, such as days, in Spark's state store and upserts them.
 * :class:`TableJob` merges each micro-batch into stored tables. It suits keys that multiply and
   may never expire, such as a product's windows, which would fill the executors' state stores.
@@ -11,10 +10,9 @@ There are three kinds of job, told apart by where their state lives:
 
 import logging
 import re
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +29,6 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 _STARTED = "_STARTED."
-_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -46,14 +43,16 @@ class StreamJob(ABC):
     """
 
     source = "order_messages"
-    files_per_batch: int | None = None
+    # Raised whenever stored rows change their meaning, so that older folders are refused.
+    layout = 1
     spark_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str, *parameters: object):
         self.spark = spark
         self.folder = folder
         words = (re.sub(r"[^\w+=-]+", "_", str(value)).strip("_") for value in parameters)
-        self._identity = ".".join([type(self).__name__, *words])
+        layout = [f"layout{self.layout}"] if self.layout > 1 else []
+        self._identity = ".".join([type(self).__name__, *words, *layout])
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ class StreamJob(ABC):
 
         On the job's first start, ``start_at`` chooses between the beginning of the stream and its
         end. Every later start continues from the recorded progress. ``name`` labels the query in
-        Spark's logs and metrics.
+        Spark's logs and metrics. The query runs in a copy of the session.
         """
         if start_at not in (EARLIEST, LATEST):
             raise ValueError(f"start_at is {EARLIEST!r} or {LATEST!r}, not {start_at!r}")
@@ -95,11 +94,12 @@ class StreamJob(ABC):
         if started_as is None:
             log.info("first start of %s, at the %s row", self._identity, start_at)
             self._seed()
-            if start_at == LATEST:
-                nothing = self.prepare(stream.where(F.lit(False)))
-                self._launch(self._backlog_writer(nothing), None, name).awaitTermination()
+            if start_at == LATEST or self._logs_first_batch("offsets"):
+                self._skip_backlog(stream, name)
             files.touch(self.spark, f"{self.folder}/{_STARTED}{self._identity}")
-        return self._launch(self._writer(self.prepare(stream)), every, name)
+        writer = self._writer(_in_own_session(self.prepare(stream), self.spark_settings))
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return self._launch(writer.trigger(**trigger), name)
 
     def catch_up(self, stream: DataFrame, start_at: str = LATEST) -> DataFrame:
         """Process what the stream holds now, stop, and return the result."""
@@ -108,7 +108,7 @@ class StreamJob(ABC):
 
     def drain(self, data_dir: str, name: str | None = None) -> None:
         """Process all of the job's source table in ``data_dir`` that it has not seen yet."""
-        stream = stream_table(self.spark, data_dir, self.source, self.files_per_batch)
+        stream = stream_table(self.spark, data_dir, self.source)
         self.start(stream, start_at=EARLIEST, name=name).awaitTermination()
 
     @classmethod
@@ -120,15 +120,22 @@ class StreamJob(ABC):
         job.drain(data_dir)
         return job.result()
 
-    def _launch(
-        self, writer: DataStreamWriter, every: str | None, name: str | None
-    ) -> StreamingQuery:
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        if name:
-            writer = writer.queryName(name)
-        with _while_starting(self.spark, self.spark_settings):
-            return writer.start()
+    def _skip_backlog(self, stream: DataFrame, name: str | None) -> None:
+        """Pass over all that the stream holds as batch 0, without reading it.
+
+        Spark logs where a batch ends before it runs the batch. However often this is interrupted,
+        the backlog therefore ends where it did at the first attempt.
+        """
+        if not self._logs_first_batch("commits"):
+            nothing = _in_own_session(self.prepare(stream.where(F.lit(False))), self.spark_settings)
+            self._launch(self._backlog_writer(nothing).trigger(once=True), name).awaitTermination()
+
+    def _logs_first_batch(self, log_name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/checkpoint/{log_name}/0")
+
+    def _launch(self, writer: DataStreamWriter, name: str | None) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return (writer.queryName(name) if name else writer).start()
 
 
 class AppendJob(StreamJob):
@@ -212,18 +219,15 @@ def _started_as(spark: SparkSession, folder: str) -> str | None:
     return next((name.removeprefix(_STARTED) for name in markers), None)
 
 
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to one query, which copies those of the session as it starts."""
-    with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a copy of its session with further settings, which no other query sees."""
+    shared = stream.sparkSession
+    own = shared.newSession()
+    for name, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    view = f"stream_{uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

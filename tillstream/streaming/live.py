@@ -75,13 +75,22 @@ class LiveVolumes(TableJob):
 
     def refresh(self, stream: DataFrame, times: int, start_at: str = LATEST) -> DataFrame:
         """Refresh the table at every slide of real time, stop after ``times``, and return it."""
-        first_new, refreshed = self.live.next_batch(), set()
+        self._run(stream, start_at, lambda batch_rows: len(batch_rows) >= times)
+        return self.result()
+
+    def refresh_until_idle(self, stream: DataFrame, start_at: str = LATEST) -> DataFrame:
+        """Refresh until no message is new, and return every refresh with its window."""
+        self._run(stream, start_at, lambda batch_rows: any(rows <= 1 for rows in batch_rows))
+        return self.live.read().withColumnRenamed("batch_no", "refresh_no")
+
+    def _run(self, stream: DataFrame, start_at: str, enough: Callable[[list[int]], bool]) -> None:
+        """Run until the numbers of rows in this run's batches, ticks included, are ``enough``."""
+        first_new, rows_in = self.live.next_batch(), {}
         query = self.start(stream, f"{self.windows.slide_ms} milliseconds", start_at)
         try:
-            while len(refreshed) < times and not query.awaitTermination(0.2):
-                batches = (progress.batchId for progress in query.recentProgress)
-                refreshed.update(batch_no for batch_no in batches if batch_no >= first_new)
+            while not enough(list(rows_in.values())) and not query.awaitTermination(0.2):
+                new = (batch for batch in query.recentProgress if batch.batchId >= first_new)
+                rows_in.update((batch.batchId, batch.numInputRows) for batch in new)
         finally:
             query.stop()
         query.awaitTermination()
-        return self.result()

@@ -3,11 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tillstream.functions.clock import day_key_or_unknown, minute_no
+from tillstream.functions.lines import order_line
+from tillstream.functions.money import or_zero
 from tillstream.operators.publishing import Outbox, prepare_checkouts
 from tillstream.sources.kafka import DEFAULT_TOPIC
 from tillstream.sources.sinks import cached
-from tillstream.streaming.job import TableJob
+from tillstream.sources.tables import SCHEMAS, file_stream_options
+from tillstream.streaming.job import AppendJob, TableJob
 
 
 class CheckoutPublisher(TableJob):
@@ -15,6 +21,7 @@ class CheckoutPublisher(TableJob):
 
     The checkpoint tells new checkouts from old ones, so no batch is compared with the whole outbox.
     ``send``, if given, takes the new messages after every batch, and after a crash perhaps again.
+    With a number of ``partitions``, they are routed by the suffix of their key.
     """
 
     source = "checkouts"
@@ -26,12 +33,13 @@ class CheckoutPublisher(TableJob):
         catalog: DataFrame,
         topic: str = DEFAULT_TOPIC,
         send: Callable[[DataFrame], None] | None = None,
+        partitions: int | None = None,
     ):
         super().__init__(spark, folder, topic)
         self.catalog = catalog
         self.send = send
         # Runs of the batch publisher number their writes differently and must not share the tables.
-        self.outbox = Outbox(spark, f"{folder}/streamed", topic)
+        self.outbox = Outbox(spark, f"{folder}/streamed", topic, partitions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return prepare_checkouts(stream, self.catalog)
@@ -45,3 +53,64 @@ class CheckoutPublisher(TableJob):
 
     def result(self) -> DataFrame:
         return self.outbox.messages.rows()
+
+
+class CheckoutFeeder(AppendJob):
+    """Publish streamed checkouts to a table that other streams can follow like a topic.
+
+    Keyed order lines go to ``feed/outcome=published``, and the other checkouts, with their
+    ``reason``, to ``feed/outcome=quarantined``. One commit covers both.
+    """
+
+    source = "checkouts"
+    table = "feed"
+    schema = (
+        f"{SCHEMAS['checkouts']}, reason string, msg_key string, line string, "
+        "received_at timestamp, outcome string"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+        super().__init__(spark, folder)
+        self.catalog = catalog
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        published = F.isnull("reason")
+        return prepare_checkouts(stream, self.catalog).select(
+            *stream.columns,
+            "reason",
+            F.when(published, F.col("ts_ms").cast("string")).alias("msg_key"),
+            F.when(published, order_line()).alias("line"),
+            F.current_timestamp().alias("received_at"),
+            F.when(published, "published").otherwise("quarantined").alias("outcome"),
+        )
+
+    def messages(self) -> DataFrame:
+        """The published lines as a stream of ``order_messages``, once the job has been started."""
+        options = file_stream_options(self.spark, files_per_batch=None)
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        published = reader.parquet(f"{self.folder}/{self.table}").where("outcome = 'published'")
+        return published.select(
+            F.col("checkout_id").alias("message_id"),
+            "msg_key",
+            "line",
+            minute_no("received_at").alias("batch_id"),
+            "received_at",
+        )
+
+    def account(self, daily: DataFrame) -> DataFrame:
+        """Each UTC day's submitted and rejected checkouts, next to a consumer's ``daily`` totals.
+
+        Once the consumer has caught up, its orders and the rejected add up to the submitted.
+        """
+        orders = F.coalesce("orders", F.lit(0)).alias("orders")
+        sales = or_zero(F.col("sales")).alias("sales")
+        return (
+            self.result()
+            .groupBy(day_key_or_unknown("ts_ms").alias("day_key"))
+            .agg(F.count("*").alias("submitted"), F.count("reason").alias("rejected"))
+            .join(daily, "day_key", "left")
+            .select("day_key", "submitted", "rejected", orders, sales)
+        )
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return super()._writer(rows).partitionBy("outcome")

@@ -3,7 +3,7 @@
 from tillstream.streaming.ingest import FeedQuality, OrderIngest, RawArchive
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.live import LiveVolumes
-from tillstream.streaming.publishing import CheckoutPublisher
+from tillstream.streaming.publishing import CheckoutFeeder, CheckoutPublisher
 from tillstream.streaming.requests import RequestReplies
 from tillstream.streaming.sellers import ResumedSellerTotals, SellerTotals
 from tillstream.streaming.service import OrderService
@@ -38,4 +38,5 @@ STREAMS: dict[str, type[StreamJob]] = {
     "sessions": ConsumerSessions,
     "replies": RequestReplies,
     "publisher": CheckoutPublisher,
+    "feeder": CheckoutFeeder,
 }

@@ -1,13 +1,14 @@
 """Lookups that keep running: a stream of requests, or the same requests polled again and again."""
 
 import time
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators import lookups, versions
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import write_table
 from tillstream.sources.sinks import BatchTable
 from tillstream.streaming.job import AppendJob
 from tillstream.streaming.totals import DailyTotals
@@ -18,8 +19,8 @@ POLL_SECONDS = 10
 class RequestReplies(AppendJob):
     """Answer each streamed request once, in ``replies``, from the versioned store ``writes``.
 
-    The store's current values are worked out when the job starts, not for every batch, and the
-    stream is joined to them.
+    The store's current values are worked out when the job starts, not for every batch. They are
+    kept in the job's folder, and the stream is joined to them.
     """
 
     source = "lookup_requests"
@@ -34,8 +35,8 @@ class RequestReplies(AppendJob):
         self.writes = writes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        current = materialize(versions.current_totals(versions.sales_writes(self.writes)))
-        return lookups.lookup_stored(stream, current)
+        current = versions.current_totals(versions.sales_writes(self.writes))
+        return lookups.lookup_stored(stream, _snapshot(current, f"{self.folder}/values"))
 
 
 def poll_daily_totals(
@@ -44,24 +45,26 @@ def poll_daily_totals(
     requests: DataFrame,
     every_seconds: float = POLL_SECONDS,
 ) -> DataFrame:
-    """Answer the daily requests at every interval while ``query`` runs, and once after it ends.
+    """Read the requested days at every interval while ``query`` runs, and once after it ends.
 
-    A poll first fixes how many batches are complete, ``batches_seen``, and reads exactly those.
-    All its replies therefore agree with each other, whatever the job writes meanwhile. They are
-    kept in the job's table ``polls`` and returned.
+    A poll first fixes how many batches are complete, ``batches_seen``, and reads exactly those, so
+    its totals agree with each other whatever the job writes meanwhile. It stores each day that it
+    finds once, however many requests name it, in the job's table ``polls``, which is returned.
+    :func:`~tillstream.operators.lookups.daily_replies` turns the rows of a poll into replies.
     """
     polls = BatchTable(
         job.spark,
         f"{job.folder}/polls",
-        "poll_no bigint, batches_seen bigint, request_id bigint, service string, "
-        "keys_asked int, keys_found int, reply string",
+        "poll_no bigint, batches_seen bigint, day_key string, sales decimal(28,2), orders bigint",
     )
+    daily_requests = lookups.for_services(requests, lookups.DAY_SALES, lookups.DAY_ORDERS)
+    asked = lookups.explode_request_keys(daily_requests, "day_key").select("day_key").distinct()
+    asked = _snapshot(asked, f"{job.folder}/polled_days")
 
     def poll() -> None:
         poll_no, batches_seen = polls.next_batch(), job.totals.next_batch()
-        replies = lookups.daily_replies(requests, job.totals.current(before=batches_seen))
         stamps = {"poll_no": F.lit(poll_no), "batches_seen": F.lit(batches_seen)}
-        polls.write(poll_no, replies.withColumns(stamps))
+        polls.write(poll_no, job.totals.lookup(asked, before=batches_seen).withColumns(stamps))
 
     ended = False
     while not ended:
@@ -70,3 +73,8 @@ def poll_daily_totals(
         ended = query.awaitTermination(max(due - time.monotonic(), 0.01))
     poll()
     return polls.rows()
+
+
+def _snapshot(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows beside their job: unlike scratch tables, they must last as long as it runs."""
+    return write_table(rows, f"{folder}/{uuid4().hex}")

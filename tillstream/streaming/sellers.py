@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import sellers
 from tillstream.operators.versions import starting_state
-from tillstream.sources.sinks import SEED_BATCH, KeyedTable, TotalsTable, plus
+from tillstream.sources.sinks import SEED_BATCH, FoldedTable, KeyedTable
 from tillstream.streaming.job import TableJob
 
 
@@ -14,10 +14,12 @@ class _SalesJob(TableJob):
 
     A copy has its original's ``batch_id``, so a micro-batch reads only those source batches of
     the ledger. Streaming deduplication would hold every sale id in executor state for ever.
+    The totals are merged on read, so no batch scans the sellers.
     """
 
     source = "seller_sales"
-    totals: TotalsTable
+    layout = 2
+    totals: FoldedTable
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -45,16 +47,16 @@ class SellerTotals(_SalesJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = TotalsTable(
+        self.totals = FoldedTable(
             spark,
             f"{folder}/totals",
             "seller string, total_price decimal(28,2), sale_count bigint",
             keys=["seller"],
-            measures={"total_price": plus, "sale_count": plus},
+            measures={"total_price": F.sum, "sale_count": F.sum},
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.totals.add(batch_no, sellers.seller_totals(self._new_sales(batch, batch_no)))
+        self.totals.write(batch_no, sellers.seller_totals(self._new_sales(batch, batch_no)))
 
 
 class ResumedSellerTotals(_SalesJob):
@@ -66,17 +68,17 @@ class ResumedSellerTotals(_SalesJob):
 
     def __init__(self, spark: SparkSession, folder: str, writes: DataFrame):
         super().__init__(spark, folder)
-        self.totals = TotalsTable(
+        self.totals = FoldedTable(
             spark,
             f"{folder}/totals",
             "seller string, total_price decimal(28,2), applied_sales bigint, "
             "skipped_sales bigint, last_batch_id bigint",
             keys=["seller"],
             measures={
-                "total_price": plus,
-                "applied_sales": plus,
-                "skipped_sales": plus,
-                "last_batch_id": F.greatest,
+                "total_price": F.sum,
+                "applied_sales": F.sum,
+                "skipped_sales": F.sum,
+                "last_batch_id": F.max,
             },
         )
         self.writes = writes
@@ -89,8 +91,11 @@ class ResumedSellerTotals(_SalesJob):
             F.lit(0).alias("skipped_sales"),
             F.col("batch_id").alias("last_batch_id"),
         )
-        self.totals.write(SEED_BATCH, stored)
+        self.totals.write(SEED_BATCH, stored.sortWithinPartitions("last_batch_id"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        sales, started_with = self._new_sales(batch, batch_no), self.totals.read(before=0)
-        self.totals.add(batch_no, sellers.totals_after(sales, started_with))
+        sales = self._new_sales(batch, batch_no)
+        # Only starting totals that reach into this batch can skip a sale; later on there are none.
+        oldest = F.lit(sales.agg(F.min("batch_id")).first()[0])
+        started_with = self.totals.read(before=0).where(F.col("last_batch_id") >= oldest)
+        self.totals.write(batch_no, sellers.totals_after(sales, started_with))

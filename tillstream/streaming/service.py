@@ -1,18 +1,21 @@
 """The whole order service: one reading of the topic behind all four lookups."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.keys import PLACE
+from tillstream.distributed.joins import lookup_join
+from tillstream.functions.keys import PLACE, hour_of_region_key
 from tillstream.operators import lookups
-from tillstream.operators.lookups import PRODUCT_VOLUME, REGION_HOUR_SALES
-from tillstream.sources.sinks import cached
-from tillstream.streaming.job import TableJob
+from tillstream.operators.lookups import DAY_SALES, PRODUCT_VOLUME, REGION_HOUR_SALES, SERVICE_KEY
+from tillstream.sources.scratch import materialize
+from tillstream.sources.sinks import BatchTable, cached
+from tillstream.sources.tables import stream_table
+from tillstream.streaming.job import EARLIEST, TableJob
 from tillstream.streaming.totals import DailyTotals, RegionHourTotals
 from tillstream.streaming.volumes import ProductVolumes
 
+_ORDER_COLUMNS = ("ts_ms", "product_name", "price", *PLACE, "received_at")
+
 
 class OrderService(TableJob):
     """Keep daily totals, city-and-hour totals and product volumes, parsing each line once.
@@ -21,6 +24,8 @@ class OrderService(TableJob):
     serves a folder that one of them fills.
     """
 
+    layout = 2
+
     def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC"):
         super().__init__(spark, folder, zone)
         self.days = DailyTotals(spark, folder, zone)
@@ -29,45 +34,98 @@ class OrderService(TableJob):
         self.quarantine = self.days.quarantine
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        fields = ("ts_ms", "product_name", "price", *PLACE)
-        return self.quarantine.classify(stream, *fields, "received_at")
+        return self.quarantine.classify(stream, *_ORDER_COLUMNS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            orders = self.quarantine.take_rejects(batch_no, batch)
-            self.products.store(orders, batch_no)
-            self.regions.store(orders, batch_no)
-            # Days go last: a batch that they hold is in every table.
-            self.days.add_orders(orders, batch_no)
+            self._add_orders(self.quarantine.take_rejects(batch_no, batch), batch_no)
 
     def result(self) -> DataFrame:
         """The daily totals."""
         return self.days.result()
 
-    def look_up(self, service: str, requests: DataFrame, before: int | None = None) -> DataFrame:
-        """One service's ``(request_id, key_pos, request_key)`` with ``sales`` or with ``orders``.
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Answer the requests to all services from the same batches, also while the job runs."""
+        return self.look_up(requests, before=self.days.totals.next_batch())
+
+    def look_up(self, requests: DataFrame, before: int | None = None) -> DataFrame:
+        """Answer from what each table holds: a row for each key, with ``sales`` or ``orders``.
 
         An unknown day gives no row, an unknown city and hour null, and an unknown product 0.
         """
-        measure = lookups.MEASURES[service]
-        if service == PRODUCT_VOLUME:
-            answers = self.products.answer(requests, before).drop("window_end")
-        elif service == REGION_HOUR_SALES:
-            answers = self.regions.answer(requests, before)
-        else:
-            answers = lookups.lookup_days(requests, self.days.totals.current(before), measure)
-        return answers.toDF("request_id", "key_pos", "request_key", measure)
+        asked = materialize(lookups.service_keys(requests))
+        stored = self._stored(asked, before)
+        return lookups.service_replies(lookup_join(asked, stored, SERVICE_KEY, "left"))
+
+    def _add_orders(self, orders: DataFrame, batch_no: int) -> None:
+        self.products.store(orders, batch_no)
+        self.regions.store(orders, batch_no)
+        # Days go last: a batch that they hold is in every table.
+        self.days.add_orders(orders, batch_no)
+
+    def _stored(self, asked: DataFrame, before: int | None) -> DataFrame:
+        """The stored ``sales`` and ``orders`` of the asked keys, read from their periods only."""
+
+        def of_store(store: str, key: str) -> DataFrame:
+            return asked.where(F.col("store") == store).withColumnRenamed("request_key", key)
+
+        hourly = of_store(REGION_HOUR_SALES, "region_hour_key")
+        hourly = hourly.withColumn("hour_key", hour_of_region_key("region_hour_key"))
+        days = self.days.totals.lookup(of_store(DAY_SALES, "day_key"), before)
+        regions = self.regions.totals.lookup(hourly, before)
+        products = self.products.volumes.lookup(of_store(PRODUCT_VOLUME, "product_name"), before)
+        totals, volumes = [F.lit(0), "sales", "orders"], ["start_ms", F.lit(None), "volume"]
+        return (
+            days.select(F.lit(DAY_SALES), "day_key", *totals)
+            .union(regions.select(F.lit(REGION_HOUR_SALES), "region_hour_key", *totals))
+            .union(products.select(F.lit(PRODUCT_VOLUME), "product_name", *volumes))
+            .toDF(*SERVICE_KEY, "sales", "orders")
+        )
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Answer the requests to all services from the same batches, also while the job runs."""
-        complete = self.days.totals.next_batch()
 
-        def answers_of(service: str) -> DataFrame:
-            answers = self.look_up(service, lookups.for_services(requests, service), complete)
-            return answers.withColumn("service", F.lit(service))
+class LiveService(OrderService):
+    """Keep the service's totals, and append a reply to every streamed request to ``replies``.
 
-        answers = reduce(
-            lambda so_far, more: so_far.unionByName(more, allowMissingColumns=True),
-            map(answers_of, lookups.MEASURES),
+    Messages and requests share one query, and so one checkpoint. A request sees all earlier
+    micro-batches, and those orders of its own that were received by the time of the request. If the
+    two streams come in time order, that is exactly what had been received by then.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC"):
+        super().__init__(spark, folder, zone)
+        self.replies = BatchTable(
+            spark,
+            f"{folder}/replies",
+            "request_id bigint, key_pos int, service string, request_key string, "
+            "sales decimal(28,2), orders bigint",
         )
-        return answers.select("request_id", "key_pos", "service", "request_key", "sales", "orders")
+
+    @staticmethod
+    def together(messages: DataFrame, requests: DataFrame) -> DataFrame:
+        """The one stream that the job takes, in which each row is a message or a ``request``."""
+        packed = requests.select(F.struct("*").alias("request"))
+        return messages.unionByName(packed, allowMissingColumns=True)
+
+    def drain(self, data_dir: str, name: str | None = None) -> None:
+        tables = (self.source, "lookup_requests")
+        stream = self.together(*(stream_table(self.spark, data_dir, table) for table in tables))
+        self.start(stream, start_at=EARLIEST, name=name).awaitTermination()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.quarantine.classify(stream, *_ORDER_COLUMNS, "request")
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            orders = self.quarantine.take_rejects(batch_no, batch)
+            asked = lookups.service_keys(batch.select("request.*"))
+            if not self.replies.holds(batch_no) and not asked.isEmpty():
+                arrivals = lookups.under_service_keys(orders, self.days.zone).unionByName(
+                    self._stored(asked, before=batch_no), allowMissingColumns=True
+                )
+                seen = lookups.totals_as_of(asked, arrivals, SERVICE_KEY)
+                self.replies.write(batch_no, lookups.service_replies(seen))
+            self._add_orders(orders, batch_no)
+
+    def result(self) -> DataFrame:
+        """All replies so far."""
+        return self.replies.rows()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import parsing, sessions
-from tillstream.sources.sinks import TotalsTable, plus
+from tillstream.sources.sinks import FoldedTable
 from tillstream.streaming.job import TableJob
 
 
@@ -15,21 +15,18 @@ class ConsumerSessions(TableJob):
     any age, also one that joins two sessions.
     """
 
+    layout = 2
+
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = sessions.SESSION_GAP_MS):
         super().__init__(spark, folder, gap_ms)
         self.gap_ms = gap_ms
-        self.activity = TotalsTable(
+        self.activity = FoldedTable(
             spark,
             f"{folder}/activity",
             "consumer string, slot_ms bigint, first_ts_ms bigint, last_ts_ms bigint, "
             "orders bigint, sales decimal(28,2)",
             keys=["consumer", "slot_ms"],
-            measures={
-                "first_ts_ms": F.least,
-                "last_ts_ms": F.greatest,
-                "orders": plus,
-                "sales": plus,
-            },
+            measures={"first_ts_ms": F.min, "last_ts_ms": F.max, "orders": F.sum, "sales": F.sum},
             period="slot_ms",
         )
 
@@ -37,7 +34,7 @@ class ConsumerSessions(TableJob):
         return parsing.parse_orders(stream).select("consumer", "ts_ms", "price")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.activity.add(batch_no, sessions.activity_slots(batch, self.gap_ms))
+        self.activity.write(batch_no, sessions.activity_slots(batch, self.gap_ms))
 
     def result(self) -> DataFrame:
         return sessions.sessions_from_slots(self.activity.rows(), self.gap_ms)

@@ -1,41 +1,30 @@
 """Sliding product volumes, and the leaderboard and alerts that follow from them.
 
-Where a window must stay open for orders of any age, volumes live in a table and not in executor
-state. Each micro-batch then reads the hours and rewrites the windows that it touches.
+A window stays open for orders of any age, so volumes live in a table and not in executor state.
+A micro-batch upserts its own counts and reads nothing, however late its orders are. A reader names
+the windows that it wants, and only the files that hold those are opened.
 """
 
 import math
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.distributed.ranking import leaders
-from tillstream.functions.clock import HOUR_MS, MINUTE_MS, floor_to
+from tillstream.functions.clock import MINUTE_MS, epoch_ms
 from tillstream.functions.lines import ORDER_FIELDS
-from tillstream.operators import lookups, parsing, volumes
+from tillstream.operators import parsing, volumes
 from tillstream.operators.volumes import LAST_MINUTE, SlidingWindows
-from tillstream.sources.sinks import BatchTable, KeyedTable, TotalsTable, cached, plus
-from tillstream.sources.tables import ALL_FILES, ORDER_SCHEMA
-from tillstream.streaming.job import AggregateJob, AppendJob, TableJob
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for the progress report would cost a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _with_hour(rows: DataFrame) -> DataFrame:
-    """Add the period by which tables of windows are looked up."""
-    return rows.withColumn("hour_ms", floor_to("unix_millis(window_start)", HOUR_MS))
+from tillstream.sources.sinks import BatchTable, FoldedTable, cached
+from tillstream.sources.tables import ORDER_SCHEMA
+from tillstream.streaming.job import AggregateJob, TableJob
 
 
 class ProductVolumes(TableJob):
     """Keep each product's volume per sliding window in ``volumes``."""
 
+    layout = 2
+
     def __init__(
         self,
         spark: SparkSession,
@@ -45,35 +34,33 @@ class ProductVolumes(TableJob):
     ):
         super().__init__(spark, folder, windows.length_ms, windows.slide_ms, *parameters)
         self.windows = windows
-        self.volumes = TotalsTable(
+        self.volumes = FoldedTable(
             spark,
             f"{folder}/volumes",
-            "window_start timestamp, product_name string, hour_ms bigint, volume bigint, "
-            "previous_volume bigint",
-            keys=["window_start", "product_name"],
-            measures={"volume": plus},
-            period="hour_ms",
+            "start_ms bigint, product_name string, volume bigint",
+            keys=["start_ms", "product_name"],
+            measures={"volume": F.sum},
+            period="start_ms",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parsing.parse_orders(stream).select("ts_ms", "product_name")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.volumes.add(batch_no, _with_hour(volumes.sliding_product_volume(batch, self.windows)))
+        self._add(batch_no, volumes.sliding_product_volume(batch, self.windows))
 
-    def result(self) -> DataFrame:
-        return self._with_end(self.volumes.rows())
+    def result(self, since: datetime | None = None) -> DataFrame:
+        """The volumes of all windows, or of those that start from ``since`` on."""
+        return self._stored(since)
 
-    def answer(self, requests: DataFrame, before: int | None = None) -> DataFrame:
-        """Look up the requested products, reading only the hours in which they were asked for."""
-        asked = lookups.requested_windows(requests, self.windows)
-        wanted = asked.withColumn("window_start", self.windows.shifted("window_end", -1))
-        stored = self._with_end(self.volumes.lookup(_with_hour(wanted), before))
-        return lookups.lookup_volumes(requests, stored, self.windows)
+    def _add(self, batch_no: int, counted: DataFrame) -> None:
+        self.volumes.write(batch_no, counted.withColumn("start_ms", F.unix_millis("window_start")))
 
-    def _with_end(self, stored: DataFrame) -> DataFrame:
-        window_end = self.windows.shifted("window_start", 1).alias("window_end")
-        return stored.select("window_start", window_end, "product_name", "volume")
+    def _stored(self, since: datetime | None, earlier_ms: int = 0) -> DataFrame:
+        rows = self.volumes.rows()
+        if since:
+            rows = rows.where(F.col("start_ms") >= epoch_ms(since) - earlier_ms)
+        return volumes.with_window_bounds(rows, self.windows)
 
 
 class OnTimeVolumes(ProductVolumes):
@@ -100,51 +87,44 @@ class OnTimeVolumes(ProductVolumes):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             self.late.write(batch_no, volumes.late_orders(batch, self.windows, self.grace_ms))
-            on_time = volumes.on_time_product_volume(batch, self.windows, self.grace_ms)
-            self.volumes.add(batch_no, _with_hour(on_time))
+            self._add(batch_no, volumes.on_time_product_volume(batch, self.windows, self.grace_ms))
 
 
-class FinalVolumes(AppendJob):
-    """Append each window's volumes to ``final_volumes`` once, as soon as they cannot change.
+class FinalVolumes(OnTimeVolumes):
+    """On-time volumes, each marked ``is_final`` once the feed has passed its window's grace.
 
-    Open windows live in Spark's state store and leave it with the watermark, so a batch costs the
-    same however long the job has run. Only orders received within ``tolerance_ms`` of their own
-    time count: a single one dated years ahead would otherwise close every window. The watermark
-    trails far enough to take all of those from a topic that is up to ``disorder_ms`` out of order.
+    Arrivals close windows, not order times, so an order dated years ahead closes none. Every order
+    is in the volumes or in ``late``, in whatever order the feed is delivered.
     """
 
-    table = "final_volumes"
-    schema = "window_start timestamp, window_end timestamp, product_name string, volume bigint"
-    # The files of a backlog are in no order of time, so the watermark must not move between them.
-    files_per_batch = ALL_FILES
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         windows: SlidingWindows = LAST_MINUTE,
-        tolerance_ms: int = MINUTE_MS,
-        disorder_ms: int = MINUTE_MS,
-        state_partitions: int | None = None,
+        grace_ms: int = MINUTE_MS,
     ):
-        super().__init__(spark, folder, windows.length_ms, windows.slide_ms, tolerance_ms)
-        self.windows = windows
-        self.tolerance_ms = tolerance_ms
-        self.watermark = f"{2 * tolerance_ms + disorder_ms} milliseconds"
-        # The first start fixes the partitions of the state for good; by default, one for each core.
-        partitions = state_partitions or spark.sparkContext.defaultParallelism
-        self.spark_settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+        super().__init__(spark, folder, windows, grace_ms)
+        self.progress = BatchTable(spark, f"{folder}/progress", "received_at timestamp")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        orders = volumes.punctual_orders(parsing.parse_orders(stream), self.tolerance_ms)
-        return volumes.watermarked_product_volume(orders, self.watermark, self.windows)
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            super().store(batch, batch_no)
+            arrivals = batch.select("received_at").union(self.progress.latest())
+            self.progress.write(batch_no, arrivals.agg(F.max("received_at").alias("received_at")))
+
+    def result(self, since: datetime | None = None) -> DataFrame:
+        """The final and the open windows, or those that start from ``since`` on."""
+        reached_ms = self.progress.latest().agg(F.unix_millis(F.max("received_at"))).first()[0]
+        is_final = F.unix_millis("window_end") + self.grace_ms <= F.lit(reached_ms)
+        return self._stored(since).withColumn("is_final", F.coalesce(is_final, F.lit(False)))
 
 
 class Leaderboard(ProductVolumes):
-    """Keep the best-selling products of every window in ``leaderboard``.
+    """Keep the best-selling products of every window readable.
 
-    Volumes only grow, so a window's new leaders are among its old leaders and the products that
-    the batch changed. Rows are keyed by rank, and an overtaken product is simply replaced.
+    Windows are ranked when they are read, so a late order costs no ranking, and an overtaken
+    product leaves nothing behind.
     """
 
     def __init__(
@@ -154,49 +134,18 @@ class Leaderboard(ProductVolumes):
         windows: SlidingWindows = LAST_MINUTE,
         places: int = 3,
     ):
-        super().__init__(spark, folder, windows, places)
+        super().__init__(spark, folder, windows)
         self.places = places
-        self.board = KeyedTable(
-            spark,
-            f"{folder}/leaderboard",
-            "window_start timestamp, rank_no int, product_name string, volume bigint, "
-            "window_volume bigint, hour_ms bigint",
-            keys=["window_start", "rank_no"],
-            period="hour_ms",
-        )
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        super().store(batch, batch_no)
-        changed = self.volumes.read(since=batch_no)
-        incumbents = self.board.lookup(changed, before=batch_no)
-
-        # A window's total is its old total, carried by its old winner, plus what the batch added.
-        added = F.col("volume") - F.coalesce("previous_volume", F.lit(0))
-        old_total = F.when(F.col("rank_no") == 1, F.col("window_volume"))
-        columns = ["window_start", "product_name", "volume"]
-        candidates = changed.select(*columns, added.alias("part")).unionByName(
-            incumbents.select(*columns, old_total.alias("part"))
-        )
-        board = leaders(
-            candidates,
-            group=["window_start"],
-            member=["product_name"],
-            aggregates=[F.max("volume").alias("volume"), F.sum("part").alias("parts")],
-            by="volume",
-            n=self.places,
-            totals={"window_volume": "parts"},
-        )
-        self.board.write(batch_no, _with_hour(board))
-
-    def result(self) -> DataFrame:
-        return self.board.rows().drop("hour_ms")
+    def result(self, since: datetime | None = None) -> DataFrame:
+        """The leaders of all windows, or of those that start from ``since`` on."""
+        return volumes.window_leaders(self._stored(since), self.places)
 
 
 class SurgeAlerts(ProductVolumes):
     """Alert when a volume is at least ``min_volume`` and ``factor`` times the one before it.
 
-    ``watchlist`` holds every window that has reached ``min_volume``. A late order in the window
-    before updates the row, which withdraws an alert that is no longer true.
+    Alerts follow from the volumes when they are read, so late orders raise and withdraw them.
     """
 
     def __init__(
@@ -207,51 +156,15 @@ class SurgeAlerts(ProductVolumes):
         min_volume: int = 5,
         factor: int = 3,
     ):
-        super().__init__(spark, folder, windows, min_volume)
+        super().__init__(spark, folder, windows)
         self.min_volume = min_volume
         self.factor = factor
-        self.watchlist = KeyedTable(
-            spark,
-            f"{folder}/watchlist",
-            "window_start timestamp, product_name string, volume bigint, previous_volume bigint, "
-            "hour_ms bigint",
-            keys=["window_start", "product_name"],
-            period="hour_ms",
-        )
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        super().store(batch, batch_no)
-        changed = self.volumes.read(since=batch_no)
-        either_side = F.array(*(self.windows.shifted("window_start", side) for side in (-1, 1)))
-        neighbours = changed.select("product_name", F.explode(either_side).alias("window_start"))
-        known = changed.unionByName(self.volumes.lookup(_with_hour(neighbours), before=batch_no))
-        watched = self._next_to_previous(known).where(
-            (F.col("batch_no") == batch_no) & (F.col("volume") >= self.min_volume)
-        )
-        self.watchlist.write(batch_no, _with_hour(watched))
-
-    def result(self) -> DataFrame:
-        surged = F.col("volume") >= self.factor * F.col("previous_volume")
-        return self.watchlist.rows().where(surged).drop("hour_ms")
-
-    def _next_to_previous(self, known: DataFrame) -> DataFrame:
-        """Pair each window with the one before. Of two versions of a volume, the greater is new."""
-
-        def volume_at(lag: int) -> Column:
-            return F.max(F.when(F.col("lag") == lag, F.col("volume")).otherwise(0))
-
-        return (
-            known.withColumn("lag", F.explode(F.array(F.lit(0), F.lit(1))))
-            .groupBy(
-                self.windows.shifted("window_start", "lag").alias("window_start"),
-                "product_name",
-            )
-            .agg(
-                volume_at(0).alias("volume"),
-                volume_at(1).alias("previous_volume"),
-                F.max("batch_no").alias("batch_no"),
-            )
-        )
+    def result(self, since: datetime | None = None) -> DataFrame:
+        """The alerts of all windows, or of those that start from ``since`` on."""
+        stored = self._stored(since, earlier_ms=self.windows.length_ms)
+        alerts = volumes.surges(stored, self.windows, self.min_volume, self.factor)
+        return alerts.where(F.unix_millis("window_start") >= epoch_ms(since)) if since else alerts
 
 
 class BestSellers(AggregateJob):

@@ -9,15 +9,16 @@ without evidence scores exactly 0, so length alone never makes a document toxic.
 no sentence explains are put down to a ``leak`` that all documents share.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.blocks import map_texts
+from tillstream.llm.blocks import BLOCK_BYTES, by_size, map_texts
 from tillstream.llm.text import offsets, or_empty, split_words
 from tillstream.sources.scratch import materialize
 
@@ -74,7 +75,7 @@ def train(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), leak=0.0)
     labelled = dict(known.groupBy("y").count().collect())
     importance = np.where(toxic, labelled[1] / toxic.sum(), labelled[0] / (~toxic).sum())
-    bags = _Bags(sample["text"].to_pylist())
+    bags = _Bags(text.as_py() for text in sample["text"])
     return _fit(bags, toxic, importance / importance.mean(), sparsity, steps)
 
 
@@ -100,48 +101,53 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(docs: DataFrame, known: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (known.where(F.col("y") == y).orderBy(*order).limit(max_docs) for y in (0, 1))
+    """For each label, the first documents in the order of a hash that fit both bounds."""
+    lots = known.withColumn("lot", F.xxhash64("doc_id"))
+    clean, toxic = (lots.where(F.col("y") == y).orderBy("lot").limit(max_docs) for y in (0, 1))
     texts = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-    drawn = materialize(drawn.groupBy("doc_id", "y").agg(F.max("text").alias("text")))
-    filled = F.sum("size").over(Window.partitionBy("y").orderBy(*order))
-    sizes = drawn.select("doc_id", "y", F.length("text").alias("size"))
-    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("filled", filled)
-    chosen = fitting.where(F.col("filled") <= max_bytes).select("doc_id")
-    return drawn.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+    drawn = materialize(
+        texts.where(F.length("text") <= max_bytes)
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("lot", "y")
+        .agg(F.max("text").alias("text"))
+    )
+    lot, y, size = drawn.select("lot", "y", F.length("text")).toArrow().sort_by("lot").columns
+    chosen = F.lit(False)
+    for label in (0, 1):
+        its = y.to_numpy() == label
+        fitting = lot.to_numpy()[its][size.to_numpy()[its].cumsum() <= max_bytes]
+        if len(fitting):
+            chosen |= (F.col("y") == label) & (F.col("lot") <= int(fitting[-1]))
+    return drawn.where(chosen).orderBy("lot").toArrow()
 
 
 class _Bags:
     """Texts as bags of sentences, sentences as runs of words, and words as hashed features."""
 
-    def __init__(self, texts: list[bytes]):
-        words = split_words(texts)
-        cuts = _sentence_cuts(words.joined)
-        first_words = np.searchsorted(words.starts, cuts)
-        worded = np.flatnonzero(np.diff(first_words))
-
-        self.size = len(texts)
-        self.codes = words.codes
-        self.first_words = first_words[worded]
-        self.text_of = np.searchsorted(words.text_starts, cuts[worded], "right") - 1
-        self.starts = cuts[worded] - words.text_starts[self.text_of]
-        self.ends = cuts[worded + 1] - 1 - words.text_starts[self.text_of]
-        self.vocabulary_size = len(words.vocabulary)
+    def __init__(self, texts: Iterable[bytes]):
+        spellings, *columns = zip(*map(_sentences, by_size(texts, BLOCK_BYTES)))
+        in_text, self.lengths, self.starts, self.ends = map(np.concatenate, columns)
+        self.size = len(in_text)
+        self.text_of = np.repeat(np.arange(self.size), in_text)
+        self.first_words = offsets(self.lengths)[:-1]
+
+        words = pa.chunked_array(spellings).unify_dictionaries().combine_chunks()
+        self.codes, self.vocabulary_size = words.indices.to_numpy(), len(words.dictionary)
         firsts = range(0, self.vocabulary_size + 1, _WORDS_AT_ONCE)
-        pairs = [_word_features(words.vocabulary, first) for first in firsts]
+        pairs = [_word_features(words.dictionary, first) for first in firsts]
         self.word_of, self.features = map(np.concatenate, zip(*pairs))
 
     def evidence(self, weights: np.ndarray) -> np.ndarray:
         """The summed weights of each sentence's features."""
-        by_word = np.bincount(self.word_of, weights[self.features], self.vocabulary_size)
-        return np.add.reduceat(by_word[self.codes], self.first_words)
+        by_feature = weights.astype(np.float32, copy=False)[self.features]
+        by_word = _sums(self.word_of, by_feature, self.vocabulary_size)
+        return np.add.reduceat(by_word[self.codes], self.first_words).astype(np.float64)
 
     def spread(self, by_sentence: np.ndarray, size: int) -> np.ndarray:
         """For each feature, the sum of a value over the sentences that it occurs in."""
-        lengths = np.diff(self.first_words, append=len(self.codes))
-        by_word = np.bincount(self.codes, np.repeat(by_sentence, lengths), self.vocabulary_size)
-        return np.bincount(self.features, by_word[self.word_of], size)
+        by_token = np.repeat(by_sentence.astype(np.float32), self.lengths)
+        by_word = _sums(self.codes, by_token, self.vocabulary_size)
+        return _sums(self.features, by_word[self.word_of], size)
 
     def keep_features(self, kept: np.ndarray) -> None:
         """Forget the features that a mask rejects, so that later passes are shorter."""
@@ -154,6 +160,25 @@ class _Bags:
         return by_sentence, leak + np.bincount(self.text_of, by_sentence, self.size)
 
 
+def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    # ``bincount`` would first copy both arrays to 64 bits.
+    sums = np.zeros(size, values.dtype)
+    np.add.at(sums, groups, values)
+    return sums
+
+
+def _sentences(texts: list[bytes]) -> tuple:
+    """The words, each text's number of sentences, and each sentence's words, start and end."""
+    words = split_words(texts)
+    cuts = _sentence_cuts(words.joined)
+    lengths = np.diff(np.searchsorted(words.starts, cuts))
+    worded = np.flatnonzero(lengths)
+    in_text = np.diff(np.searchsorted(cuts[worded], words.text_starts))
+    origin = np.repeat(words.text_starts[:-1], in_text)
+    spellings = pa.DictionaryArray.from_arrays(words.codes, words.vocabulary)
+    return spellings, in_text, lengths[worded], cuts[worded] - origin, cuts[worded + 1] - 1 - origin
+
+
 def _sentence_cuts(joined: bytes) -> np.ndarray:
     """Where sentences begin: after a line feed, and after a space that follows a closing mark."""
     kind = np.frombuffer(joined.translate(_CLASSES), np.uint8)

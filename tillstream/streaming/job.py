@@ -221,13 +221,13 @@ def _started_as(spark: SparkSession, folder: str) -> str | None:
 
 def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The stream in a copy of its session with further settings, which no other query sees."""
-    shared = stream.sparkSession
-    own = shared.newSession()
-    for name, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    view = f"stream_{uuid4().hex}"
-    stream.createGlobalTempView(view)
+    shared, view = stream.sparkSession, f"stream_{uuid4().hex}"
+    stream.createTempView(view)
     try:
-        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        # Unlike a new session, a clone keeps the caller's settings, views and data sources.
+        own = SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession())
+        for name, value in settings.items():
+            own.conf.set(name, value)
+        return own.table(view)
     finally:
-        shared.catalog.dropGlobalTempView(view)
+        shared.catalog.dropTempView(view)

@@ -37,7 +37,7 @@ SEED_BATCH = -1
 _GROUP_BATCHES = 1024
 
 # A lookup covers its periods with so many ranges, leaving out the widest gaps between them.
-_PERIOD_RANGES = 96
+_PERIOD_RANGES = 24
 
 _GROUP_NAME = re.compile(r"from_(-?\d+)")
 _MARKER_NAME = re.compile(r"(batches_(-?\d+)_(-?\d+)_[0-9a-f]+)\.done")

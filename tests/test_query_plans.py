@@ -42,6 +42,13 @@ def test_shuffles_and_columns(plan_of, name):
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
 
+def test_daily_totals_are_broadcast_only_if_their_size_allows(spark, shop_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    JOBS["lookup_daily_sales"](session, shop_dir).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_line_is_split_only_once(plan_of):
     assert plan_of("daily_totals").count("split(") == 1
 

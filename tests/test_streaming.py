@@ -71,6 +71,14 @@ def test_requests_from_before_the_first_start_get_no_reply(spark, tmp_path):
     assert rows_of(ask(2)) == [(2,)]
 
 
+def test_the_values_behind_replies_lie_in_the_jobs_own_folder(spark, tmp_path):
+    write = (1, "day_sales", "19700101", 0, Decimal(5), instant(0))
+    writes = frame(spark, [write], "stored_totals")
+    requests = frame(spark, [(1, "day_sales", "19700101", instant(0))], "lookup_requests")
+    read = RequestReplies(spark, str(tmp_path), writes).prepare(requests).inputFiles()
+    assert read and all(f"{tmp_path}/values/" in path for path in read)
+
+
 def test_a_folder_refuses_another_job_or_zone(spark, tmp_path):
     add_file(tmp_path, TOPIC, [])
     folder = f"{tmp_path}/out"
@@ -80,6 +88,13 @@ def test_a_folder_refuses_another_job_or_zone(spark, tmp_path):
             other.drain(str(tmp_path))
 
 
+def test_a_folder_of_an_older_layout_is_refused(spark, tmp_path):
+    add_file(tmp_path, TOPIC, [])
+    (tmp_path / "_STARTED.ProductVolumes.60000.20000").touch()
+    with pytest.raises(ValueError, match="layout2"):
+        ProductVolumes(spark, str(tmp_path)).drain(str(tmp_path))
+
+
 def test_a_job_has_settings_of_its_own_at_every_moment(spark, tmp_path, monkeypatch):
     def start_and_look(writer):
         seen.append(spark.conf.getAll)

@@ -34,6 +34,9 @@ _BIAS = -2.0
 _MIN_LEAK = 1e-4
 _MIN_WEIGHT = 1e-6
 
+# Weights that end below this decide no sentence, and would only add up over a long clean text.
+_FAINT_WEIGHT = 0.01
+
 # A feature that is rarer than this in toxic documents could only memorise them.
 _MIN_OCCURRENCES = 3
 
@@ -57,15 +60,20 @@ def train(
     labels: DataFrame,
     docs_per_label: int = 8_000,
     bytes_per_label: int = 16 << 20,
-    sparsity: float = 0.2,
-    steps: int = 40,
+    miss_cost: float = 3.0,
+    sparsity: float = 0.6,
+    steps: int = 20,
 ) -> ToxicityModel:
     """Fit a model to ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``, with labels 0 and 1.
 
     The fit uses a repeatable sample of whole documents, bounded for each label by
     ``docs_per_label`` and ``bytes_per_label``, and weighted back to the labels' true shares.
-    ``sparsity`` is the L1 penalty. Null ids and null labels teach nothing, and of conflicting
-    labels 1 wins. Without examples of both labels the model scores every text 0.
+    The evidence of a toxic document counts ``miss_cost`` times, so that an offence that was seldom
+    seen can still reach the threshold. ``sparsity`` is the L1 penalty. Many more ``steps`` would
+    put all weight on the few features that happen to explain the sample best.
+
+    Null ids and null labels teach nothing, and of conflicting labels 1 wins. Without examples of
+    both labels the model scores every text 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("y"))
     known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -76,7 +84,7 @@ def train(
     labelled = dict(known.groupBy("y").count().collect())
     importance = np.where(toxic, labelled[1] / toxic.sum(), labelled[0] / (~toxic).sum())
     bags = _Bags(text.as_py() for text in sample["text"])
-    return _fit(bags, toxic, importance / importance.mean(), sparsity, steps)
+    return _fit(bags, toxic, importance / importance.mean(), miss_cost, sparsity, steps)
 
 
 def score(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.25) -> DataFrame:
@@ -210,12 +218,18 @@ def _top_bits(hashes: np.ndarray) -> np.ndarray:
 
 
 def _fit(
-    bags: _Bags, toxic: np.ndarray, importance: np.ndarray, sparsity: float, steps: int
+    bags: _Bags,
+    toxic: np.ndarray,
+    importance: np.ndarray,
+    miss_cost: float,
+    sparsity: float,
+    steps: int,
 ) -> ToxicityModel:
     """Maximise the penalised likelihood of the labels by multiplicative updates.
 
     Toxic documents that are not yet explained pull a weight up, and clean ones and the penalty
     pull it down. Each step scales the weight by a damped ratio of the two, so it stays positive.
+    The leak is a base rate, and is fitted without ``miss_cost``.
     """
     frequent = bags.spread(toxic[bags.text_of], 1 << _FEATURE_BITS) >= _MIN_OCCURRENCES
     bags.keep_features(frequent)
@@ -230,11 +244,12 @@ def _fit(
         up, down = (
             bags.spread(pull[bags.text_of] * slope, len(features)) for pull in (unexplained, clean)
         )
-        weights *= np.clip(up / (down + sparsity), 1 / 8, 8) ** 0.3
+        weights *= np.clip(miss_cost * up / (down + sparsity), 1 / 8, 8) ** 0.3
         weights[(up == 0) | (weights < _MIN_WEIGHT)] = 0
         leak = max(_MIN_LEAK, leak * (unexplained.sum() / clean.sum()) ** 0.3)
         bags.keep_features(weights > 0)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], float(leak))
+    telling = weights > _FAINT_WEIGHT
+    return ToxicityModel(features[telling], weights[telling], float(leak))
 
 
 def _score(texts: list[bytes], model: ToxicityModel, sentence_threshold: float) -> list[dict]:

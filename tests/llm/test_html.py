@@ -34,6 +34,7 @@ LONE_PAGES = [
         "which is by far the longer one</section></div><div class=z>small print</div>",
         "Title\nFirst part\nThe second part, which is by far the longer one",
     ),
+    ("<form>Search<article><p>Story</p><form>Vote</form></article>Send</form>", "Story"),
     ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ("<article>" + "<p>again</p>" * 30_000, "\n".join(["again"] * 30_000)),
     (f"<p>&#{'9' * 5000};<a href='x", "\ufffd"),

@@ -127,7 +127,9 @@ class Page:
             self.sequence.append(element.role)
         furniture |= marks | {tag} if tag in _FURNITURE_TAGS else marks
         in_content = self._open_tags["article"] or self._open_tags["main"]
-        if tag == "main" or (tag in ("h1", "h2") and furniture == {"header"} and in_content):
+        is_headline = tag in ("h1", "h2") and furniture == {"header"} and in_content
+        # Some frameworks wrap the whole page in one form.
+        if tag == "main" or is_headline or (tag == "article" and furniture == {"form"}):
             furniture = frozenset()
         self._stack.append(_Open(tag, element, furniture, in_link or tag == "a"))
         self._open_tags[tag] += 1

@@ -39,6 +39,8 @@ def map_texts(
         for batch in batches:
             for block in by_size((value.as_py() or b"" for value in batch), block_bytes):
                 yield pa.array(function(block), result)
+                # Arrow would keep its freed pages, which numpy cannot use for the next block.
+                pa.default_memory_pool().release_unused()
 
     # Spark would run a deterministic function again for every filter on its result.
     once = F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()

@@ -33,7 +33,7 @@ def test_each_reply_is_trained_once_behind_all_earlier_turns(spark):
     first = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhéllo<|im_end|>\n"
     second = first + "<|im_start|>assistant\n<\\|im_end|><|im_end|>\n"
     assert [row[:4] for row in examples] == [(1, 0, False, first), (1, 1, True, second)]
-    assert [text[start:end] for *_, text, start, end in examples] == ["héllo", "<\\|im_end|>"]
+    assert [text[start:end] for *_, text, start, end, _ in examples] == ["héllo", "<\\|im_end|>"]
 
 
 def test_the_table_is_read_back_without_python(spark, corpus_dir):
@@ -62,6 +62,12 @@ def test_hostile_odd_and_long_conversations_are_read_back(spark):
 def test_a_long_conversation_is_expanded_in_shares(spark):
     turns = spark.createDataFrame([(1, n, "assistant", str(n)) for n in range(50)], SCHEMA)
     whole, shared = (chat.expand_examples(turns, examples_per_task=size) for size in (50, 7))
-    assert rows_of(shared) == rows_of(whole)
+    assert rows_of(shared) == rows_of(whole.withColumn("is_spread", ~F.col("is_spread")))
     sizes = shared.select("example_no", F.size(chat.parse_turns("text")))
     assert rows_of(sizes) == [(number, number + 1) for number in range(50)]
+
+
+def test_short_conversations_are_regrouped_without_a_second_shuffle(spark, corpus_dir):
+    examples = chat.expand_examples(read_corpus_table(spark, corpus_dir, "conversations"))
+    regrouped = examples.where("NOT is_spread").groupBy("conv_id").agg(F.max("text"))
+    assert regrouped._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -34,29 +34,36 @@ def expand_examples(
     own, null roles and texts are empty, and rows without ``conv_id`` form one conversation.
 
     An example is one value, so a conversation must fit in one, as a document must. Its examples
-    together are quadratic in its length, so they are made ``examples_per_task`` at a time.
+    together are quadratic in its length, so they are made ``examples_per_task`` at a time. The
+    further column ``is_spread`` marks those of a conversation that took several tasks. The other
+    examples are still partitioned by ``conv_id``, and can be grouped by it without a shuffle.
     """
     conversations = _rendered(turns).withColumn("ends", _example_ends(keep_unanswered))
     conversations = conversations.withColumn("last", F.size("ends") - 1).where(F.col("last") >= 0)
     is_short = F.col("last") < examples_per_task
     firsts = F.sequence(F.lit(0), "last", F.lit(examples_per_task))
-    spread = conversations.where(~is_short).withColumn("first", F.explode(firsts))
-    shares = conversations.where(is_short).withColumn("first", F.lit(0))
-    shares = shares.union(spread.repartition("conv_id", "first"))
-
-    numbers = F.sequence("first", F.least(F.col("first") + examples_per_task - 1, "last"))
-    prefix = F.slice("turns", 1, F.col("ends")[F.col("example_no")])
-    examples = shares.withColumn("example_no", F.explode(numbers)).select(
-        "conv_id",
-        "example_no",
-        (F.col("example_no") == F.col("last")).alias("is_last"),
-        F.array_join(prefix, "").alias("text"),
-        F.element_at(prefix, -1).alias("target"),
+    last_of_share = F.least(F.col("first") + examples_per_task - 1, "last")
+    spread = (
+        conversations.where(~is_short)
+        .withColumn("first", F.explode(firsts))
+        .withColumns({"turns": _turns_of(last_of_share), "is_spread": F.lit(True)})
+        .repartition("conv_id", "first")
+    )
+    whole = conversations.where(is_short).selectExpr("*", "0 AS first", "false AS is_spread")
+
+    number = F.col("example_no")
+    examples = (
+        whole.unionByName(spread)
+        .withColumn("example_no", F.explode(F.sequence("first", last_of_share)))
+        .withColumn("is_last", number == F.col("last"))
+        .withColumn("text", F.array_join(_turns_of(number), ""))
+        .withColumn("target", F.element_at("turns", F.col("ends")[number]))
     )
     end = F.length("text") - len(TURN_END)
     reply_start = F.length("text") - F.length("target") + len(_REPLY_START)
     start = F.when(F.col("target").startswith(_REPLY_START), reply_start).otherwise(end)
-    return examples.withColumns({"loss_start": start, "loss_end": end}).drop("target")
+    mask = start.alias("loss_start"), end.alias("loss_end")
+    return examples.select("conv_id", "example_no", "is_last", "text", *mask, "is_spread")
 
 
 def parse_turns(formatted: Column | str) -> Column:
@@ -98,6 +105,10 @@ def _example_ends(keep_unanswered: bool) -> Column:
     return F.array_compact(F.transform("turns", end))
 
 
+def _turns_of(example_no: Column) -> Column:
+    return F.slice("turns", 1, F.col("ends")[example_no])
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*\|)", r"<\\$1")
 

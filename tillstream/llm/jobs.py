@@ -55,31 +55,9 @@ def chat_example_digests(turns: DataFrame) -> DataFrame:
     The turns come from the last example, and the trained text from all loss masks in order.
     """
     examples = chat.expand_examples(turns, keep_unanswered=True)
-    read_back = F.when(F.col("is_last"), chat.parse_turns("text"))
-    trained = chat.trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end"))
-    facts = examples.select(
-        "conv_id",
-        read_back.alias("turns"),
-        F.struct("example_no", trained.alias("text")).alias("reply"),
-        F.length("text").alias("chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    conversations = facts.groupBy("conv_id").agg(
-        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-        F.max(_digest(lines, "")).alias("turns_sha256"),
-        F.array_join(F.sort_array(F.collect_list("reply")).text, "").alias("loss"),
-        F.sum("chars").alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
-    )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
-    )
+    # Taken apart, only the few conversations that were spread over tasks are shuffled again.
+    whole, spread = examples.where("NOT is_spread"), examples.where("is_spread")
+    return _read_back(whole).union(_read_back(spread))
 
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -252,6 +230,34 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def _read_back(examples: DataFrame) -> DataFrame:
+    read_back = F.when(F.col("is_last"), chat.parse_turns("text"))
+    trained = chat.trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end"))
+    facts = examples.select(
+        "conv_id",
+        read_back.alias("turns"),
+        F.struct("example_no", trained.alias("text")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    conversations = facts.groupBy("conv_id").agg(
+        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+        F.max(_digest(lines, "")).alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("reply")).text, "").alias("loss"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        "turns_sha256",
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_examples",
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 

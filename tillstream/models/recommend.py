@@ -28,6 +28,8 @@ UNITS = 1 << 40
 # Moves added to every product's count, so that a few chance moves make no strong relation.
 _PRIOR_MOVES = 10
 
+_TOP_SHELF = 64
+
 
 def recommend(orders: DataFrame, cutoff: datetime, places: int = 10) -> DataFrame:
     """The ``places`` best products that each consumer had not bought before ``cutoff``."""
@@ -35,22 +37,28 @@ def recommend(orders: DataFrame, cutoff: datetime, places: int = 10) -> DataFram
     owned = materialize(training.select("consumer", "product_name").distinct())
     # A list belongs to a source product. The one without a source is popularity, which all have.
     its_list = F.struct("source").alias("list")
+    # The source heads its own list without a weight, which marks it as owned for all who read it.
+    marks = owned.selectExpr("product_name AS source", "product_name").distinct()
     entries = materialize(
         related_products(training)
         .unionByName(_popularity(owned), allowMissingColumns=True)
+        .unionByName(marks, allowMissingColumns=True)
         .select(its_list, "product_name", "weight", _shelf(F.col("weight")).alias("shelf"))
     )
+    # If the entries are few enough to be broadcast, scores are summed and ranked where they arise.
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = (
         owned.toDF("consumer", "source")
         .unionByName(owned.select("consumer").distinct(), allowMissingColumns=True)
         .select("consumer", its_list)
+        .repartition(tasks, "consumer")
     )
 
     shelves = entries.groupBy("list", "shelf").agg(F.max("weight").alias("greatest"))
-    depths = materialize(_depths(lists, entries, owned, places))
+    depths = materialize(_depths(lists, entries, places))
     offered = lookup_join(lists.join(depths, "consumer"), shelves, ["list"])
     read = offered.where("shelf >= depth").join(entries, ["list", "shelf"])
-    partial = materialize(_scores(read, owned))
+    partial = materialize(_scores(read))
     unread = materialize(
         offered.where("shelf < depth")
         .groupBy("consumer", "list")
@@ -95,22 +103,20 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return owned.groupBy("product_name").count().select("product_name", _in_units(share))
 
 
-def _depths(lists: DataFrame, entries: DataFrame, owned: DataFrame, places: int) -> DataFrame:
+def _depths(lists: DataFrame, entries: DataFrame, places: int) -> DataFrame:
     """For each consumer, the lowest shelf of their lists that has to be read."""
-    heads = _best(entries, "list", 2 * places)
-    first_guess = _last_place(_scores(lookup_join(lists, heads, ["list"]), owned), places)
+    heads = _best(entries, "list", 1 + 2 * places)
+    first_guess = _last_place(_scores(lookup_join(lists, heads, ["list"])), places)
     counts = lists.groupBy("consumer").count()
     threshold = F.expr("coalesce(to_reach, 0) div count")
     known = counts.join(first_guess, "consumer", "left")
     return known.select("consumer", _shelf(threshold).alias("depth"))
 
 
-def _scores(entries: DataFrame, owned: DataFrame) -> DataFrame:
+def _scores(entries: DataFrame) -> DataFrame:
     """The summed ``weight`` of each consumer's entries, for the products that they do not have."""
     return (
-        entries.select("consumer", "product_name", "weight")
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("consumer", "product_name")
+        entries.groupBy("consumer", "product_name")
         .agg(F.sum("weight").alias("weight"), F.count_if(F.isnull("weight")).alias("owns"))
         .where(F.col("owns") == 0)
         .drop("owns")
@@ -124,7 +130,8 @@ def _last_place(scores: DataFrame, places: int) -> DataFrame:
 
 
 def _best(weighted: DataFrame, group: str, places: int) -> DataFrame:
-    return first_n(weighted, [group], [F.desc("weight"), "product_name"], places, "rank_no")
+    order = [F.desc_nulls_first("weight"), "product_name"]
+    return first_n(weighted, [group], order, places, "rank_no")
 
 
 def _in_units(share: Column) -> Column:
@@ -132,5 +139,8 @@ def _in_units(share: Column) -> Column:
 
 
 def _shelf(weight: Column) -> Column:
-    """The number of a weight's binary digits, by which a part of a list can be joined."""
-    return F.length(F.bin(weight))
+    """The number of a weight's binary digits, by which a part of a list can be joined.
+
+    A mark lies on the top shelf, which every consumer reads.
+    """
+    return F.coalesce(F.length(F.bin(weight)), F.lit(_TOP_SHELF))

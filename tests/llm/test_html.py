@@ -40,6 +40,85 @@ LONE_PAGES = [
     (f"<p>&#{'9' * 5000};<a href='x", "\ufffd"),
 ]
 
+# Page bodies. ``title`` and the paragraphs make the article: ``first`` is one of them, ``rest`` are
+# the others in the form given second, and ``body`` is both. Any further form is a repeated record.
+LAYOUTS = {
+    "long comment threads": (
+        "<div class=a>{menu}</div><div class=b><h1>{title}</h1>{body}</div><div class=c>{records}",
+        "<p>{}</p>",
+        "<div class=d><p>{}</p></div>",
+    ),
+    "comments in a list": (
+        "<div class=b><h1>{title}</h1>{body}</div><div class=c><ol>{records}</ol></div>",
+        "<p>{}</p>",
+        "<li><p>{}</p></li>",
+    ),
+    "comments within the article": (
+        "<article><h1>{title}</h1>{body}<div class=c><h3>Voices</h3>{records}</div></article>",
+        "<p>{}</p>",
+        "<p>{}</p>",
+    ),
+    "no class names": (
+        "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{records}</div><div><p>{other}",
+        "<p>{}</p>",
+        "<div><p>{}</p></div>",
+    ),
+    "teasers marked as articles": (
+        "<div class=b><h1>{title}</h1>{body}</div><div class=c>{records}</div>",
+        "<p>{}</p>",
+        "<article><p>{}</p></article>",
+    ),
+    "adverts between paragraphs": (
+        "<div class=b><h1>{title}</h1>{first}<div class=c><h4>Paid</h4><p>{other}</p></div>"
+        "<div class=d>From one of our partners: <a href=#>{other}</a></div>{rest}</div>",
+        "<p>{}</p>",
+    ),
+    "a wrapper named for its sidebar": (
+        "<div class=sidebar-right><div class=b><h1>{title}</h1>{body}</div><div id=sidebar>{other}",
+        "<p>{}</p>",
+    ),
+    "a form around the page": ("<form>{menu}<div><h1>{title}</h1>{body}</div></form>", "<p>{}</p>"),
+    "the headline in a header": (
+        "<header><h1>Site</h1></header><div class=entry-header><h1>{title}</h1></div><div>{body}",
+        "<p>{}</p>",
+    ),
+    "a lesser headline": (
+        "<h1>Site</h1><div class=b><h2>{title}</h2><div class=c>{body}</div></div><div>{other}",
+        "<p>{}</p>",
+    ),
+    "a lead apart from the body": (
+        "<div class=b><div class=c><h1>{title}</h1>{first}</div><div>{rest}</div></div>{other}",
+        "<div class=d><p>{}</p></div>",
+    ),
+    "sections": (
+        "<div class=b><h1>{title}</h1>{first}<p></p>{rest}</div><div class=c><p>{other}</p></div>",
+        "<section><div class=d><p>{}</p></div></section>",
+    ),
+    "a list within the article": (
+        "<div class=b><h1>{title}</h1>{first}<p></p><ul>{rest}</ul></div><div class=c>{other}",
+        "<li><p>{}</p></li>",
+    ),
+    "a table": ("<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{other}", "<p>{}</p>"),
+}
+
+
+def pages_of_layout(form, paragraph, record=""):
+    """Thirty made-up pages, each with its article."""
+    chance = random.Random(12)
+
+    def prose(words):
+        return " ".join(f"w{chance.randrange(999)}" for _ in range(words))
+
+    for _ in range(30):
+        title = prose(6)
+        texts = [prose(chance.randrange(20, 120)) for _ in range(chance.randrange(1, 7))]
+        first, rest = f"<p>{texts[0]}</p>", "".join(map(paragraph.format, texts[1:]))
+        parts = {"title": title, "first": first, "rest": rest, "body": first + rest}
+        parts["menu"] = f"<ul><li><a href=#>{prose(2)}</a><li><a href=#>{prose(2)}</a></ul>"
+        parts["records"] = "".join(record.format(prose(80)) for _ in range(chance.randrange(14)))
+        page = f"<title>{title} | Site</title>{form.format(other=prose(20), **parts)}"
+        yield page, "\n".join([title, *texts])
+
 
 def unlabelled_site(size):
     """Made-up pages whose markup does not say which part is what, with their articles."""
@@ -93,6 +172,17 @@ def test_only_the_template_separates_unlabelled_parts(spark):
     assert not set(extracted(spark, None, pages)) & set(texts)
 
 
+def test_each_host_has_a_layout_of_its_own(spark):
+    rows = [
+        (name, f"http://site{number}.example/", *page)
+        for number, (name, forms) in enumerate(LAYOUTS.items())
+        for page in pages_of_layout(*forms)
+    ]
+    pages = spark.createDataFrame(rows, "layout string, url string, html string, article string")
+    wrong = extract_main_text(pages).where("text != article")
+    assert rows_of(wrong.groupBy("layout").count()) == []
+
+
 @pytest.mark.parametrize("others", [0, 4])
 def test_copies_of_an_article_are_not_taken_for_template(spark, others):
     texts = ["same"] * 8 + [f"other {number}" for number in range(others)]

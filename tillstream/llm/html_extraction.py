@@ -1,8 +1,10 @@
 """The main text of web pages: what fills the article's slots in the template of their host.
 
 The template's own texts are removed first, and so are slots that hold links on most pages or
-belong to a repeated record with fixed labels, as comments and teasers do. The article is the
-element whose remaining slots hold the most prose, on this page and on the host's others.
+belong to a repeated record with fixed labels. The first running text after the headline then shows
+what else is an addition: boxes under a fixed label, and the records that follow it, as comments and
+teasers do. The article is the element whose remaining slots hold the most prose, on this page and
+on the host's others.
 """
 
 from collections import Counter, defaultdict
@@ -16,14 +18,19 @@ from tillstream.llm.html_tokens import FLOW_TAGS, Block, Element, Page
 from tillstream.sources.scratch import materialize
 
 # A slot is a menu if links make up this share of its text, unless it is a paragraph or heading.
-_MENU_LINK_SHARE = 0.8
+# Lists and tables may hold more links than text that stands in a bare box.
+_MENU_LINK_SHARE, _BOX_LINK_SHARE = 0.8, 0.5
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_BOX_TAGS = frozenset(["div", "article", "li"])
 
 # A repeated element passes this share of its prose on to its parent, for at most so many levels.
 _PARENT_SHARE, _PARENT_LEVELS = 0.75, 3
 
-# Added to a page's own prose, so that the host's habits decide where an article is very short.
-_PRIOR_CHARS = 50
+# A page's own prose is padded and damped, so that the host's habits decide for a short article.
+_PRIOR_CHARS, _OWN_POWER = 50, 0.25
+
+# Running text is a repeated paragraph that usually holds this much. The first counts double.
+_RUNNING_CHARS, _FIRST_RUN_WEIGHT = 200, 2
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -79,62 +86,143 @@ def _article(page: Page, template: _Template) -> list[Block]:
     in_record = _with_descendants(page, set(records))
 
     def fills_slot(block: Block) -> bool:
-        chars, link_chars = usual[block.element.role]
-        is_menu = link_chars > _MENU_LINK_SHARE * chars and block.element.tag not in _PROSE_TAGS
+        tag, (chars, link_chars) = block.element.tag, usual[block.element.role]
+        share = _MENU_LINK_SHARE if tag in FLOW_TAGS or tag == "td" else _BOX_LINK_SHARE
+        is_menu = link_chars > share * chars and tag not in _PROSE_TAGS
         return not (block.token in template.texts or is_menu or block.element in in_record)
 
+    layout = _Layout(page, template, usual)
     slots = list(filter(fills_slot, page.blocks))
+    headline = _headline(page, slots)
+    run = layout.first_run(slots[slots.index(headline) + 1 :]) if headline else []
+    added = _with_descendants(page, layout.additions(headline, run)) if run else set()
+    slots = [block for block in slots if block.element not in added]
+
     declared = _with_descendants(page, {e for e in page.elements if e.tag in ("article", "main")})
+    declared -= added
     if not any(block.element in declared for block in page.blocks):
         declared = set(page.elements)
     if not (candidates := [block for block in slots if block.element in declared]):
         # Pages that are all copies of one article look like a template without slots.
         return _article(page, _Template([])) if template.texts else []
 
-    inside = _with_descendants(page, {_container(page, candidates, usual, template)})
+    container = layout.container(candidates, run)
+    inside = _with_descendants(page, {container}) - added
     article = [
         block
         for block in page.blocks
         if block.element in inside and (block.element.tag == "h1" or fills_slot(block))
     ]
     if all(block.element.tag != "h1" for block in article):
-        before = slots[: slots.index(article[0])]
-        article[:0] = [block for block in before if block.element.tag == "h1"][-1:]
+        article[:0] = _opening(slots[: slots.index(article[0])], headline, container)
     return article
 
 
-def _container(page: Page, slots: list[Block], usual: dict, template: _Template) -> Element:
-    """The element that holds the article."""
-    siblings = Counter((element.parent, element.role) for element in page.elements)
-    parents = {element.parent for element in page.elements}
-
-    def repeats(element: Element) -> bool:
-        return element.role in template.repeated or siblings[element.parent, element.role] > 1
-
-    holder_of = {}
-    for element in page.elements:
-        in_flow = element.tag in FLOW_TAGS or (element not in parents and repeats(element))
-        holder_of[element] = holder_of[element.parent] if in_flow else element
-
-    prose, usual_prose = Counter(), defaultdict(dict)
-    for block in slots:
-        holder, (chars, link_chars) = holder_of[block.element], usual[block.element.role]
-        for level in range(_PARENT_LEVELS + 1):
-            prose[holder] += _PARENT_SHARE**level * (len(block.text) - block.link_chars)
-            usual_prose[holder][block.element.role] = _PARENT_SHARE**level * (chars - link_chars)
-            if not repeats(holder):
-                break
-            holder = holder.parent
-    best = max(prose, key=lambda e: (prose[e] + _PRIOR_CHARS) * sum(usual_prose[e].values()))
-
-    around = best
-    while around.parent and around.tag != "article":
-        around = around.parent
-    if around.tag == "article":
-        return around
-    while repeats(best) and (best.is_named or best.tag == "section"):
-        best = best.parent
-    return best
+def _headline(page: Page, slots: list[Block]) -> Block | None:
+    """The first slot that repeats the page's title or is a main heading, and best both."""
+
+    def claim(block: Block) -> tuple[bool, bool]:
+        return page.is_titled(block.text), block.element.tag == "h1"
+
+    return max((block for block in slots if any(claim(block))), key=claim, default=None)
+
+
+def _opening(before: list[Block], headline: Block | None, container: Element) -> list[Block]:
+    """A headline ahead of the container, with the lead paragraphs if the two share an element."""
+    if headline not in before:
+        return []
+    shared = _ancestry(headline.element) & _ancestry(container)
+    between = before[before.index(headline) + 1 :] if len(shared) > 1 else []
+    return [headline, *(block for block in between if block.element.tag == "p")]
+
+
+class _Layout:
+    """How a page's elements repeat and hold text. ``usual`` has each role's characters."""
+
+    def __init__(self, page: Page, template: _Template, usual: dict[int, tuple[float, float]]):
+        self.page, self.template, self.usual = page, template, usual
+        self.siblings = Counter((element.parent, element.role) for element in page.elements)
+        parents = {element.parent for element in page.elements}
+        self.holder_of = {}
+        for element in page.elements:
+            in_flow = element.tag in FLOW_TAGS or (element not in parents and self.repeats(element))
+            self.holder_of[element] = self.holder_of[element.parent] if in_flow else element
+
+    def repeats(self, element: Element) -> bool:
+        """Whether the element has equal siblings, here or elsewhere on the host."""
+        on_host = element.role in self.template.repeated
+        return on_host or self.siblings[element.parent, element.role] > 1
+
+    def first_run(self, slots: list[Block]) -> list[Block]:
+        """The paragraphs of the first running text among the slots, if there is any."""
+        for first in (block.element for block in slots):
+            is_long = self.usual[first.role][0] >= _RUNNING_CHARS
+            if is_long and first.tag in ("p", "div") and self.repeats(first):
+                alike = (block for block in slots if block.element.role == first.role)
+                return [block for block in alike if block.element.parent is first.parent]
+        return []
+
+    def additions(self, headline: Block, run: list[Block]) -> set[Element]:
+        """The boxes that a template text opens, and the repeated records that follow the run.
+
+        Sections, records under a subheading and siblings of the run's holder continue the article.
+        """
+        own = _ancestry(run[0].element)
+        own_roles, seen = {element.role for element in own}, own | _ancestry(headline.element)
+
+        def recurs(element: Element) -> bool:
+            return self.repeats(element) and element.role not in own_roles
+
+        found, follows = set(), False
+        for block in self.page.blocks:
+            element = block.element
+            labelled = self.holder_of[element] if block.token in self.template.texts else None
+            may_open_record = follows and (element.tag != "h2" or block.link_chars)
+            while element not in seen:
+                seen.add(element)
+                is_box = element.tag in _BOX_TAGS and self.holder_of[element] not in own
+                is_record = may_open_record and recurs(element) and not recurs(element.parent)
+                if is_box and (element is labelled or is_record):
+                    found.add(element)
+                element = element.parent
+            follows |= block is run[-1]
+        return found
+
+    def container(self, slots: list[Block], run: list[Block]) -> Element:
+        """The element that holds the article."""
+        prose, usual_prose = Counter(), defaultdict(dict)
+        for block in slots:
+            holder, role = self.holder_of[block.element], block.element.role
+            chars, link_chars = self.usual[role]
+            for level in range(_PARENT_LEVELS + 1):
+                prose[holder] += _PARENT_SHARE**level * (len(block.text) - block.link_chars)
+                usual_prose[holder][role] = _PARENT_SHARE**level * (chars - link_chars)
+                if not self.repeats(holder):
+                    break
+                holder = holder.parent
+        favour = {self.holder_of[block.element]: _FIRST_RUN_WEIGHT for block in run}
+
+        def weight(element: Element) -> float:
+            own = (prose[element] + _PRIOR_CHARS) ** _OWN_POWER
+            return favour.get(element, 1) * own * sum(usual_prose[element].values())
+
+        best = around = max(prose, key=weight)
+        while around.parent and around.tag != "article":
+            around = around.parent
+        if around.tag == "article":
+            return around
+        while self.repeats(best) and (best.is_named or best.tag == "section"):
+            best = best.parent
+        return best
+
+
+def _ancestry(element: Element | None) -> set[Element]:
+    """The element and all that enclose it."""
+    found = set()
+    while element:
+        found.add(element)
+        element = element.parent
+    return found
 
 
 def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:

@@ -43,6 +43,9 @@ _FURNITURE_WORDS = frozenset(
     "promo sponsor sponsored comment comments reply replies discussion".split()
 )
 
+# Around the headline, these marks name the layout of the whole page and not a part of it.
+_LAYOUT_MARKS = frozenset(["form", "sidebar", "side"])
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?"
@@ -51,6 +54,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TITLE = re.compile(r"<title[^<>]*+>([^<]*)", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 # A name such as "has-sidebar" or "tag-cookies" does not say what the element itself is.
@@ -96,6 +100,7 @@ class Page:
         self._stack = [_Open("html", self.elements[0], frozenset(), False)]
         self._open_tags = Counter()
         self._pieces, self._link_chars = [], 0
+        self._title = _plain(title[1]) if (title := _TITLE.search(html)) else ""
 
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._text(parts[0])
@@ -104,13 +109,17 @@ class Page:
                 if slash:
                     self._end(tag)
                 else:
-                    self._start(tag, attributes)
+                    self._start(tag, attributes, text)
             if text:
                 self._text(text)
         while self._stack:
             self._pop()
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def is_titled(self, text: str) -> bool:
+        """Whether a text is a good part of the page's title, which often also names the site."""
+        return 3 * len(text) > len(self._title) and text in self._title
+
+    def _start(self, tag: str, attributes: str, next_text: str) -> None:
         if tag in _VOID_TAGS or (tag not in _BLOCK_TAGS and tag != "a" and attributes[-1:] == "/"):
             if tag in ("br", "hr"):
                 self._flush()
@@ -120,20 +129,32 @@ class Page:
             self._flush()
             while (ended := self._stack[-1].element.tag) == "p" or ended in _ENDS.get(tag, ()):
                 self._end(ended)
+        if tag == "h1" and self._stack[-1].furniture <= _LAYOUT_MARKS:
+            self._unmark_open_elements()
         _, element, furniture, in_link = self._stack[-1]
         if tag in _BLOCK_TAGS:
             element = Element(tag, _token(f"<{tag} {name}", element.role), element, bool(name))
             self.elements.append(element)
             self.sequence.append(element.role)
         furniture |= marks | {tag} if tag in _FURNITURE_TAGS else marks
-        in_content = self._open_tags["article"] or self._open_tags["main"]
-        is_headline = tag in ("h1", "h2") and furniture == {"header"} and in_content
+        is_headline = tag in ("h1", "h2") and furniture == {"header"} and self._heads(next_text)
         # Some frameworks wrap the whole page in one form.
         if tag == "main" or is_headline or (tag == "article" and furniture == {"form"}):
             furniture = frozenset()
         self._stack.append(_Open(tag, element, furniture, in_link or tag == "a"))
         self._open_tags[tag] += 1
 
+    def _heads(self, heading: str) -> bool:
+        """Whether a heading within a header belongs to the content, and not to the site."""
+        in_content = self._open_tags["article"] or self._open_tags["main"]
+        return bool(in_content) or self.is_titled(_plain(heading))
+
+    def _unmark_open_elements(self) -> None:
+        depth = -1
+        while self._stack[depth].furniture:
+            self._stack[depth] = self._stack[depth]._replace(furniture=frozenset())
+            depth -= 1
+
     def _end(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
@@ -175,6 +196,10 @@ def _describe(attributes: str) -> tuple[str, frozenset[str]]:
     return name, marks
 
 
+def _plain(text: str) -> str:
+    return " ".join(_decode(text).split())
+
+
 def _decode(text: str) -> str:
     # ``unescape`` refuses numbers of thousands of digits, and eight are beyond Unicode already.
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)

@@ -8,7 +8,7 @@ columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import decontamination, jobs, line_dedup, simhash, toxicity
+from tillstream.llm import cli, decontamination, jobs, line_dedup, simhash, toxicity
 from tillstream.llm.tables import read_corpus_table
 from tillstream.sources.scratch import materialize
 
@@ -54,3 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(offered=[run])

@@ -49,6 +49,11 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example for every reply, with the span of its text that is trained on."""
+    return chat.expand_examples(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def chat_example_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read each conversation back from its examples.
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tests.compare import assert_same, rows_of
 from tests.llm.corpus import run_sql, write_tables
 from tillstream.llm import jobs
-from tillstream.llm.decontamination import decontaminate, find_overlaps, suffix_array
+from tillstream.llm.decontamination import decontaminate, find_overlaps
+from tillstream.llm.suffixes import suffix_array
 
 TWELVE = "one two three four five six seven eight nine ten eleven twelve"
 
@@ -64,6 +65,22 @@ def test_matches_and_spans_equal_brute_force(spark, sizes):
         assert all(a.end < b.start for a, b in zip(overlap.spans, overlap.spans[1:]))
 
 
+def test_very_long_and_repetitive_items(spark):
+    book = [f"w{number}" for number in range(300_000)]
+    items = [(1, " ".join(book)), (2, "la " * 40_000 + "end"), (3, TWELVE)]
+    texts = ["see " + " ".join(book), " ".join(book[70:9_070]), "la " * 90_000 + "end"]
+    texts += ["oh " + "la " * 777, TWELVE]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = find_overlaps(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert rows_of(found.selectExpr("doc_id", "overlap.n_hit", "inline(overlap.matches)")) == [
+        (0, 300_000, 1, 1, 300_000),
+        (1, 9_000, 1, 0, 9_000),
+        (2, 90_001, 2, 50_000, 40_001),
+        (3, 777, 2, 1, 777),
+        (4, 12, 3, 0, 12),
+    ]
+
+
 def test_job_matches_its_sql(spark, corpus_dir):
     result = jobs.benchmark_overlap(spark, corpus_dir).toArrow()
     assert any(result["contaminated"].to_pylist())

@@ -8,6 +8,7 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 """
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.blocks import BLOCK_BYTES, collect_in_blocks, map_texts
+from tillstream.llm.suffixes import SuffixIndex
 from tillstream.llm.text import offsets, split_words
 from tillstream.sources.scratch import materialize
 
@@ -124,14 +126,12 @@ def _overlaps(texts: list[bytes], items: _Items) -> list[dict]:
     counts = words.counts()
     symbols = np.insert(words.codes, counts.cumsum(), len(words.vocabulary) + np.arange(len(texts)))
     doc_starts = offsets(counts + 1)
-    suffixes = suffix_array(symbols)
     in_shard = pc.index_in(items.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
+    wanted = in_shard[items.codes]
 
     results = [{"n_words": count, "spans": [], "matches": []} for count in counts.tolist()]
     covering = np.zeros(len(symbols), np.int64)
-    for item, ranges in _ranges_by_item(symbols, suffixes, in_shard[items.codes], items):
-        slots, lengths = _longest_at_each_slot(ranges)
-        starts = suffixes[slots]
+    for item, starts, lengths in _matches_by_item(SuffixIndex(symbols), wanted, items):
         covering[starts] += 1
         np.subtract.at(covering, starts + lengths, 1)
         best_first = np.lexsort((starts, -lengths))
@@ -147,74 +147,35 @@ def _overlaps(texts: list[bytes], items: _Items) -> list[dict]:
     return results
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The suffixes' positions in sorted order, for symbols from 0 up whose last one is unique.
+def _matches_by_item(
+    index: SuffixIndex, wanted: np.ndarray, items: _Items
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each item that matches: every position at which it does, and the longest length there."""
+    cuts = np.unique(np.searchsorted(items.item, items.item[::_SUFFIXES_PER_SEARCH]))
+    for part in starmap(slice, pairwise([*cuts, None])):
+        found = index.search(wanted[part], items.window[part], items.words_left[part])
+        shared = index.common_prefixes(found[:, 1:3])
+        matched, firsts = np.unique(items.item[part][found[:, 0]], return_index=True)
+        for item, rows in zip(matched, np.split(found[:, 1:], firsts[1:])):
+            slots, lengths = _longest_at_each_slot(rows, shared)
+            yield item, index.suffixes[slots], lengths
 
-    Prefix doubling (Larsson and Sadakane, 2007): each pass sorts only the suffixes that still tie.
+
+def _longest_at_each_slot(found: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of one item's windows, whose ranges are equal or apart, with their longest matches.
+
+    A slot holds as much of a suffix's longest match as it shares with the slot of that match.
     """
-    size = len(symbols)
-    order, tied = np.arange(size), np.arange(size)
-    rank = np.append(offsets(np.bincount(symbols))[symbols], 0)
-    step = 1
-    while len(tied):
-        positions = order[tied]
-        keys = rank[positions] * size + rank[positions + step]
-        by_key = np.argsort(keys)
-        order[tied] = positions = positions[by_key]
-        opens_group = np.diff(keys[by_key], prepend=-1, append=-1) != 0
-        rank[positions] = np.maximum.accumulate(tied * opens_group[:-1])
-        tied = tied[~(opens_group[:-1] & opens_group[1:])]
-        step *= 2
-    return order
-
-
-def _ranges_by_item(
-    symbols: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, items: _Items
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each item that matches, rows ``(low, high, length)``: slots that share so many words."""
-    searched = np.flatnonzero(items.words_left >= items.window)
-    found = [np.empty((0, 4), np.int64)]
-    for first in range(0, len(searched), _SUFFIXES_PER_SEARCH):
-        active = searched[first : first + _SUFFIXES_PER_SEARCH]
-        low, high = np.zeros_like(active), np.full_like(active, len(suffixes))
-        depth = 0
-        while len(active):
-            # The slots low..high agree with their test suffix so far; one more word narrows them.
-            word = wanted.take(active + depth, mode="clip")
-            word[items.words_left[active] == depth] = -1
-            new_low = _first_at_least(symbols[depth:], suffixes, word, low, high)
-            new_high = _first_at_least(symbols[depth:], suffixes, word + 1, new_low, high)
-            ended = (new_high - new_low < high - low) & (depth >= items.window[active])
-            columns = items.item[active[ended]], low[ended], high[ended], depth
-            found.append(np.column_stack(np.broadcast_arrays(*columns)))
-            alive = new_low < new_high
-            active, low, high, depth = active[alive], new_low[alive], new_high[alive], depth + 1
-    ranges = np.unique(np.concatenate(found), axis=0)
-    matched, firsts = np.unique(ranges[:, 0], return_index=True)
-    return zip(matched, np.split(ranges[:, 1:], firsts[1:]))
-
-
-def _first_at_least(
-    symbols: np.ndarray, suffixes: np.ndarray, word: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> np.ndarray:
-    """Many binary searches in step, each for the first slot whose symbol is not below its word."""
-    low, high = low.copy(), high.copy()
-    running = np.flatnonzero(low < high)
-    while len(running):
-        middle = (low[running] + high[running]) // 2
-        below = symbols[suffixes[middle]] < word[running]
-        low[running[below]] = middle[below] + 1
-        high[running[~below]] = middle[~below]
-        running = running[low[running] < high[running]]
-    return low
-
-
-def _longest_at_each_slot(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each slot that the ranges cover, once however they nest, with its greatest length."""
-    cuts = np.unique(ranges[:, :2])
-    longest = np.zeros(len(cuts) - 1, np.int64)
-    for (first, last), length in zip(np.searchsorted(cuts, ranges[:, :2]), ranges[:, 2]):
-        np.maximum(longest[first:last], length, out=longest[first:last])
-    widths = np.diff(cuts) * (longest > 0)
-    slots = np.arange(widths.sum()) + np.repeat(cuts[:-1] - offsets(widths)[:-1], widths)
-    return slots, np.repeat(longest, widths)
+    low, high, best_slot, best_length = found.T
+    low, firsts = np.unique(low, return_index=True)
+    widths = high[firsts] - low
+    slots = np.arange(widths.sum()) + np.repeat(low - offsets(widths)[:-1], widths)
+    lengths = np.zeros_like(slots)
+    np.maximum.at(lengths, np.searchsorted(slots, best_slot), best_length)
+    step, shared = 1, shared[slots[1:]]
+    while step < widths.max():
+        earlier, later = lengths[:-step], lengths[step:]
+        np.maximum(later, np.minimum(earlier, shared), out=later)
+        np.maximum(earlier, np.minimum(later, shared), out=earlier)
+        step, shared = 2 * step, np.minimum(shared[:-step], shared[step:])
+    return slots, lengths

@@ -18,6 +18,7 @@ ODD_URLS = [
     "x://y://z",
     *("http://x.org/?u=http://example.com/en/", "http://exampleXcom/en/", "http://net/es"),
     "http://" + "a." * 20_000 + "net/es/" + "b/" * 20_000,
+    "http://www.example.com/" + "en/com/www/example/" * 50_000,
 ]
 
 
@@ -82,6 +83,14 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert rows_of(index) == [("loose", ""), ("unseen/com/part", "com"), ("||com/rare/", "rare")]
 
 
+def test_columns_of_any_name_are_carried(spark):
+    rules = url_filter.site_rules(spark.createDataFrame([("org", "/", "block")], SITES))
+    pages = spark.createDataFrame([("http://a.org/", 1, 2, 3)], ["url", "a.b", "a`b", "row"])
+    judged = url_filter.judge_urls(pages, rules)
+    assert judged.columns[:4] == pages.columns
+    assert rows_of(judged) == [("http://a.org/", 1, 2, 3, "a.org", "/", "org/", 1, "block")]
+
+
 def test_null_tied_and_repeated_rules_and_clashing_columns(spark):
     sites = [("a.org", None, "allow"), *[("A.org", "", "block")] * 2, (None, "/", "block")]
     rules = url_filter.site_rules(spark.createDataFrame(sites, SITES))

@@ -71,13 +71,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     host, path, query = (or_empty(F.regexp_extract("url", _URL, n)) for n in (1, 2, 3))
     parts = {"host": lower_ascii(host), "path": path}
-    added = [*parts, "rule", "priority", "verdict"]
-    carried = (F.col(f"`{name}`") for name in pages.columns if name.lower() not in added)
-    parsed = pages.select(F.struct(*carried).alias("row"), "url").withColumns(parts)
+    carried = pages.drop(*parts, "rule", "priority", "verdict")
+    parsed = carried.select(F.struct("*").alias("row"), "url").withColumns(parts)
     parsed = parsed.withColumn("address", F.concat("host", "path", query))
 
     words = F.split(F.concat("address", F.lit(f"/{_ANY_URL}")), "[^A-Za-z0-9]+")
-    tokens = parsed.select("address", F.explode(words).alias("word"))
+    tokens = parsed.select("address", F.explode(F.array_distinct(words)).alias("word"))
     tokens = tokens.select("address", F.lower("word").alias("token"))
     precedence = F.struct("priority", F.length("rule"), "verdict", "rule")
     winners = (

@@ -1,5 +1,6 @@
 """Searching only near keywords finds what searching whole texts finds."""
 
+import base64
 import hashlib
 import random
 import re
@@ -9,7 +10,7 @@ import zlib
 from tests.compare import rows_of
 from tests.llm.corpus import read_rows, sha256, write_tables
 from tillstream.llm import jobs
-from tillstream.llm.secret_scan import find_secrets
+from tillstream.llm.secret_scan import KINDS, Kind, find_secrets
 
 # All credentials in this file are made up for the tests.
 NAMES = "password|passwd|secret|token|api_?key"
@@ -74,3 +75,32 @@ def test_spans_locate_values_and_key_blocks(spark):
     text = f'password: "made-up" {block}'
     [row] = find_secrets(spark.createDataFrame([(text,)], "text string")).collect()
     assert [text[span.value_start : span.end] for span in row.secrets] == ["made-up", block]
+
+
+def values_in(spark, text, kinds=KINDS):
+    [row] = find_secrets(spark.createDataFrame([(text,)], "text string"), kinds).collect()
+    return [(span.kind, text[span.value_start : span.end]) for span in row.secrets]
+
+
+def test_keys_without_a_checksum_are_told_from_placeholders(spark):
+    def keys(body, header):
+        header = base64.urlsafe_b64encode(header).decode().rstrip("=")
+        prefixes = {"gitlab": "glpat-", "google": "AIza", "slack": "xoxb-", "stripe": "sk_live_"}
+        prefixes["jwt"] = f"{header}.e30."
+        return [(kind, prefix + body) for kind, prefix in prefixes.items()]
+
+    real = keys("MadeUpForTheTest".rjust(35, "7"), b'{"alg":"HS256"}')
+    text = " ".join(key for _, key in real + keys("x" * 35, b'{"not":"a header"}'))
+    text += " db://me:made-up@host db://me:<password>@host http://host:808080/a@b"
+    assert values_in(spark, text) == [*real, ("url_password", "made-up")]
+
+
+def test_long_runs_of_keywords_hold_no_secret(spark):
+    assert values_in(spark, " ".join(part * 200_000 for part in ("eyJ", "://a:", "AIza"))) == []
+
+
+def test_own_kinds_may_share_a_keyword_or_have_none(spark):
+    text = f"TOKEN=till-0042 {'ab' * 16}"
+    till = Kind("till", ("TOKEN",), r"TOKEN=till-(?P<value>\d+)", lambda n: int(n) % 7 == 0)
+    assert values_in(spark, text, [till, KINDS[0]]) == [("till", "0042"), ("assign", "till-0042")]
+    assert values_in(spark, text, [Kind("md5", (), "[0-9a-f]{32}")]) == [("md5", "ab" * 16)]

@@ -5,11 +5,13 @@ expression is tried only where one of its keywords begins. Formats that embed a
 reported only if it holds, which tells real keys from placeholders.
 """
 
+import base64
 import hashlib
 import re
 import string
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import ahocorasick
@@ -31,12 +33,17 @@ _SPAN = pa.struct(
 
 
 class Kind(NamedTuple):
-    """A kind of secret. Every match of ``pattern`` begins with one of the lower-case keywords."""
+    """A kind of secret.
+
+    Every match of ``pattern`` begins with one of the ASCII ``keywords``, in either case. A kind
+    without keywords is tried at every long run of hex digits. A group named ``value`` marks the
+    secret within a longer match, and ``is_valid`` sees only that part.
+    """
 
     name: str
     keywords: tuple[str, ...]
     pattern: str
-    is_valid: Callable[[str], bool]
+    is_valid: Callable[[str], bool] = bool
 
 
 def _has_crc32(token: str) -> bool:
@@ -52,11 +59,22 @@ def _has_double_sha256(key: str) -> bool:
     return hashlib.sha256(hashlib.sha256(raw[:-4]).digest()).digest()[:4] == raw[-4:]
 
 
+def _names_an_algorithm(token: str) -> bool:
+    """Whether a web token's first part decodes to a header that says how it is signed."""
+    header = token.partition(".")[0]
+    return len(header) % 4 != 1 and b'"alg"' in base64.urlsafe_b64decode(header + "==")
+
+
+def _looks_random(key: str) -> bool:
+    """Whether a key without a checksum ends in varied characters, unlike ``xxxx`` or ``0000``."""
+    return len(set(key[-20:])) >= 8
+
+
 def _number(digits: str, alphabet: str) -> int:
     return sum(alphabet.index(digit) * len(alphabet) ** n for n, digit in enumerate(digits[::-1]))
 
 
-# A group named ``value`` marks the secret within a longer match; ``is_valid`` sees only that part.
+# Three generic shapes, then the published formats of widespread keys.
 KINDS = (
     Kind(
         "assign",
@@ -79,51 +97,67 @@ KINDS = (
         "private_key",
         ("-----begin ",),
         r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY)-----[A-Za-z0-9+/=\s]{64,}+-----END \1-----",
-        bool,
     ),
+    Kind("gitlab", ("glpat-",), r"glpat-[\w-]{20,}", _looks_random),
+    Kind("google", ("aiza",), r"AIza[\w-]{35}", _looks_random),
+    Kind("slack", ("xox",), r"xox[abprs]-[A-Za-z0-9-]{20,}", _looks_random),
+    Kind("stripe", ("sk_live_", "rk_live_"), r"[sr]k_live_[A-Za-z0-9]{24,}", _looks_random),
+    Kind("jwt", ("eyj",), r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]{16,}", _names_an_algorithm),
+    Kind("url_password", ("://",), r"://[^\s:/?#@]*+:(?P<value>[^\s/?#@<>{}*]{6,}+)(?=@)"),
 )
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Add, or replace, ``secrets``: the spans ``(kind, start, end, value_start)`` in each ``text``.
 
     Positions are code points from 0, with the end excluded. A span covers a whole match, such as
     an assignment; the secret itself runs from ``value_start``. Within a kind, matches are leftmost
     and do not overlap, and one that fails its check still uses up its text. Spans of different
-    kinds may overlap. They are sorted by start, then in the order of :data:`KINDS`.
+    kinds may overlap. They are sorted by start, then in the order of ``kinds``.
 
     Null and empty texts have no spans. Rows are scanned whole and one by one.
     """
-    return docs.withColumn("secrets", map_texts("text", _scan_block, pa.list_(_SPAN)))
-
-
-def _scan_block(texts: list[bytes]) -> list[list[tuple]]:
-    keywords = ahocorasick.Automaton()
-    for number, kind in enumerate(KINDS):
-        for keyword in kind.keywords:
-            keywords.add_word(keyword, (len(keyword), number))
-    keywords.make_automaton()
-    patterns = [re.compile(kind.pattern, re.ASCII) for kind in KINDS]
-    return [list(_scan(text.decode(errors="replace"), keywords, patterns)) for text in texts]
-
-
-def _scan(
-    text: str, keywords: ahocorasick.Automaton, patterns: list[re.Pattern]
-) -> Iterator[tuple]:
-    # One byte for each code point, so that positions hold for the text itself.
-    narrow = text.encode("ascii", "replace")
-    found = keywords.iter(narrow.lower().decode())
-    hits = [(last + 1 - length, number) for last, (length, number) in found]
-    for start in _long_hex_runs(narrow):
-        hits += [(start, number) for number, kind in enumerate(KINDS) if not kind.keywords]
-
-    used_until = [0] * len(KINDS)
-    for start, number in sorted(hits):
-        if start >= used_until[number] and (match := patterns[number].match(text, start)):
-            used_until[number] = match.end()
-            value = match.re.groupindex.get("value", 0)
-            if KINDS[number].is_valid(match[value]):
-                yield KINDS[number].name, start, match.end(), match.start(value)
+    spans = map_texts("text", partial(_scan_block, kinds=kinds), pa.list_(_SPAN))
+    return docs.withColumn("secrets", spans)
+
+
+def _scan_block(texts: list[bytes], kinds: Sequence[Kind]) -> list[list[tuple]]:
+    scanner = _Scanner(kinds)
+    return [list(scanner.spans(text.decode(errors="replace"))) for text in texts]
+
+
+class _Scanner:
+    """The compiled patterns of some kinds, behind one automaton of all their keywords."""
+
+    def __init__(self, kinds: Sequence[Kind]):
+        self.kinds = kinds
+        self.patterns = [re.compile(kind.pattern, re.ASCII) for kind in kinds]
+        self.without_keyword = [number for number, kind in enumerate(kinds) if not kind.keywords]
+        self.keywords = ahocorasick.Automaton()
+        for number, kind in enumerate(kinds):
+            for word in map(str.lower, kind.keywords):
+                self.keywords.add_word(word, [*self.keywords.get(word, []), (len(word), number)])
+        self.keywords.make_automaton()
+
+    def spans(self, text: str) -> Iterator[tuple]:
+        """The valid matches in a text, in order."""
+        used_until = [0] * len(self.kinds)
+        for start, number in sorted(self._hits(text)):
+            if start >= used_until[number] and (match := self.patterns[number].match(text, start)):
+                used_until[number] = match.end()
+                kind, value = self.kinds[number], match.re.groupindex.get("value", 0)
+                if kind.is_valid(match[value]):
+                    yield kind.name, start, match.end(), match.start(value)
+
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where a secret may start, with the number of its kind."""
+        # One byte for each code point, so that positions hold for the text itself.
+        narrow = text.encode("ascii", "replace")
+        if len(self.keywords):
+            for last, owners in self.keywords.iter(narrow.lower().decode()):
+                yield from ((last + 1 - length, number) for length, number in owners)
+        for start in _long_hex_runs(narrow):
+            yield from ((start, number) for number in self.without_keyword)
 
 
 def _long_hex_runs(narrow: bytes) -> Iterator[int]:

@@ -74,6 +74,13 @@ def test_offending_sentences_are_located_anywhere_in_a_text(spark, model):
     assert all(other.score < 0.05 and not other.sentences for other in others)
 
 
+def test_sentences_end_at_marks_beyond_ascii(spark, model):
+    text = "河边的小镇。你是“snarglewort”！窗下的信。«flümpet»"
+    [row] = toxicity.score(spark.createDataFrame([(text,)], "text string"), model).collect()
+    found = [text[sentence.start : sentence.end] for sentence in row.toxicity.sentences]
+    assert found == ["你是“snarglewort”！", "«flümpet»"]
+
+
 def test_clean_rows_stay_unchanged(spark, model):
     clean = [(None, None, 1), (1, "the town", 2), (1, "the town", 2)]
     rows = [*clean, (1, "a snarglewort", 3)]

@@ -9,6 +9,7 @@ without evidence scores exactly 0, so length alone never makes a document toxic.
 no sentence explains are put down to a ``leak`` that all documents share.
 """
 
+import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -43,6 +44,17 @@ _MIN_OCCURRENCES = 3
 # Byte classes for cutting sentences: 1 closes a sentence, 2 is a space and 3 a line feed.
 _CLASSES = bytes((b in b".!?") + 2 * (b in b" \t\r") + 3 * (b in b"\n") for b in range(256))
 
+# Punctuation beyond ASCII: the marks that close a sentence in Chinese, Japanese, Arabic and
+# Devanagari script, and quotes, dashes, commas and spaces, which only part words.
+_CLOSING_MARKS = "。！？؟۔।"
+_OTHER_MARKS = "‘’‚“”„«»‹›–—…¡¿，、：；（）「」،\u00a0\u202f\u3000"
+_PLAIN_MARKS = {
+    mark.encode(): last.rjust(len(mark.encode()))
+    for marks, last in ((_CLOSING_MARKS, b"\n"), (_OTHER_MARKS, b" "))
+    for mark in marks
+}
+_WIDE_MARK = re.compile(b"|".join(_PLAIN_MARKS))
+
 _SENTENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _RESULT = pa.struct({"score": pa.float64(), "sentences": pa.list_(_SENTENCE)})
 
@@ -177,7 +189,7 @@ def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 def _sentences(texts: list[bytes]) -> tuple:
     """The words, each text's number of sentences, and each sentence's words, start and end."""
-    words = split_words(texts)
+    words = split_words([_plain_marks(text) for text in texts])
     cuts = _sentence_cuts(words.joined)
     lengths = np.diff(np.searchsorted(words.starts, cuts))
     worded = np.flatnonzero(lengths)
@@ -187,6 +199,11 @@ def _sentences(texts: list[bytes]) -> tuple:
     return spellings, in_text, lengths[worded], cuts[worded] - origin, cuts[worded + 1] - 1 - origin
 
 
+def _plain_marks(text: bytes) -> bytes:
+    """The text with punctuation beyond ASCII as white space of equal size, so positions hold."""
+    return text if text.isascii() else _WIDE_MARK.sub(lambda mark: _PLAIN_MARKS[mark[0]], text)
+
+
 def _sentence_cuts(joined: bytes) -> np.ndarray:
     """Where sentences begin: after a line feed, and after a space that follows a closing mark."""
     kind = np.frombuffer(joined.translate(_CLASSES), np.uint8)

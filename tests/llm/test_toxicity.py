@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -81,6 +82,19 @@ def test_sentences_end_at_marks_beyond_ascii(spark, model):
     assert found == ["你是“snarglewort”！", "«flümpet»"]
 
 
+def test_a_text_without_spaces_is_scored_whole_in_little_memory(model):
+    def score(text):
+        return toxicity._score([text], model, 0.25)[0]["score"]
+
+    # The insult lies across two of the pieces in which the word is hashed.
+    text = b"x" * (64 * toxicity._LETTERS_AT_ONCE - 5) + b"snarglewort" + b"x" * 9
+    tracemalloc.start()
+    long, peak = score(text), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert long == pytest.approx(score(text[-30:])) and long > 10 * score(b"")
+    assert peak < 20 * len(text)
+
+
 def test_clean_rows_stay_unchanged(spark, model):
     clean = [(None, None, 1), (1, "the town", 2), (1, "the town", 2)]
     rows = [*clean, (1, "a snarglewort", 3)]

@@ -10,7 +10,7 @@ no sentence explains are put down to a ``leak`` that all documents share.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ from tillstream.sources.scratch import materialize
 THRESHOLD = 0.7
 
 _FEATURE_BITS = 22
-_WORDS_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE, _LETTERS_AT_ONCE = 1 << 14, 1 << 17
 _GRAM_LENGTHS = range(5, 9)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,22 +152,35 @@ class _Bags:
         self.first_words = offsets(self.lengths)[:-1]
 
         words = pa.chunked_array(spellings).unify_dictionaries().combine_chunks()
-        self.codes, self.vocabulary_size = words.indices.to_numpy(), len(words.dictionary)
-        firsts = range(0, self.vocabulary_size + 1, _WORDS_AT_ONCE)
-        pairs = [_word_features(words.dictionary, first) for first in firsts]
+        self.codes, self.vocabulary = words.indices.to_numpy(), words.dictionary
+        self.word_of = self.features = np.empty(0, np.int32)
+
+    def occurrences(self, sentences: np.ndarray) -> np.ndarray:
+        """How often every hashed feature occurs in the sentences that a mask chooses."""
+        by_word, counts = self._by_word(sentences), np.zeros(1 << _FEATURE_BITS, np.float32)
+        for words, features in _word_features(self.vocabulary):
+            np.add.at(counts, features, by_word[words])
+        return counts
+
+    def use_features(self, chosen: np.ndarray) -> None:
+        """Describe the words by these hashed features, numbered from 0. No others are stored."""
+        number = np.full(1 << _FEATURE_BITS, -1, np.int32)
+        number[chosen] = np.arange(len(chosen))
+        pairs = [np.empty((2, 0), np.int32)]
+        for words, features in _word_features(self.vocabulary):
+            numbers = number[features]
+            pairs.append([words[numbers >= 0], numbers[numbers >= 0]])
         self.word_of, self.features = map(np.concatenate, zip(*pairs))
 
     def evidence(self, weights: np.ndarray) -> np.ndarray:
         """The summed weights of each sentence's features."""
-        by_feature = weights.astype(np.float32, copy=False)[self.features]
-        by_word = _sums(self.word_of, by_feature, self.vocabulary_size)
+        by_feature = weights.astype(np.float32)[self.features]
+        by_word = _sums(self.word_of, by_feature, len(self.vocabulary))
         return np.add.reduceat(by_word[self.codes], self.first_words).astype(np.float64)
 
     def spread(self, by_sentence: np.ndarray, size: int) -> np.ndarray:
-        """For each feature, the sum of a value over the sentences that it occurs in."""
-        by_token = np.repeat(by_sentence.astype(np.float32), self.lengths)
-        by_word = _sums(self.codes, by_token, self.vocabulary_size)
-        return _sums(self.features, by_word[self.word_of], size)
+        """For each feature in use, the sum of a value over the sentences that it occurs in."""
+        return _sums(self.features, self._by_word(by_sentence)[self.word_of], size)
 
     def keep_features(self, kept: np.ndarray) -> None:
         """Forget the features that a mask rejects, so that later passes are shorter."""
@@ -179,6 +192,10 @@ class _Bags:
         by_sentence = np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
         return by_sentence, leak + np.bincount(self.text_of, by_sentence, self.size)
 
+    def _by_word(self, by_sentence: np.ndarray) -> np.ndarray:
+        by_token = np.repeat(by_sentence.astype(np.float32), self.lengths)
+        return _sums(self.codes, by_token, len(self.vocabulary))
+
 
 def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     # ``bincount`` would first copy both arrays to 64 bits.
@@ -212,22 +229,29 @@ def _sentence_cuts(joined: bytes) -> np.ndarray:
     return np.sort(np.concatenate(cuts))
 
 
-def _word_features(vocabulary: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
-    """For a slice of the words, pairs of word and feature: the whole word and its n-grams."""
-    spellings = vocabulary.slice(first, _WORDS_AT_ONCE).to_pylist()
-    padded = [b"<%b>" % word.decode(errors="replace").lower().encode() for word in spellings]
-    letters = np.frombuffer(b"".join(padded), np.uint8)
-    words = [np.arange(first, first + len(padded), dtype=np.int32)]
-    features = [_top_bits(np.fromiter(map(xxhash.xxh64_intdigest, padded), np.uint64))]
-    owner = np.repeat(words[0], [len(word) for word in padded])
+def _word_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of word and feature, the whole word or an n-gram, in pieces of bounded size."""
+    for first in range(0, len(vocabulary), _WORDS_AT_ONCE):
+        spellings = vocabulary.slice(first, _WORDS_AT_ONCE).to_pylist()
+        padded = [b"<%b>" % word.decode(errors="replace").lower().encode() for word in spellings]
+        words = np.arange(first, first + len(padded), dtype=np.int32)
+        yield words, _top_bits(np.fromiter(map(xxhash.xxh64_intdigest, padded), np.uint64))
+        letters = np.frombuffer(b"".join(padded), np.uint8)
+        owner = np.repeat(words, [len(word) for word in padded])
+        for start in range(0, len(letters), _LETTERS_AT_ONCE):
+            piece = slice(start, start + _LETTERS_AT_ONCE + max(_GRAM_LENGTHS))
+            yield from _grams(letters[piece], owner[piece])
+
+
+def _grams(letters: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams that lie within one word and begin before the next piece of letters does."""
     rolling = letters * _MULTIPLIER
     for length in range(2, max(_GRAM_LENGTHS) + 1):
         rolling = (rolling[:-1] + letters[length - 1 :]) * _MULTIPLIER
         if length in _GRAM_LENGTHS:
             inside = owner[: len(rolling)] == owner[length - 1 :]
-            words.append(owner[: len(rolling)][inside])
-            features.append(_top_bits(rolling[inside]))
-    return np.concatenate(words), np.concatenate(features)
+            starts = np.flatnonzero(inside[:_LETTERS_AT_ONCE])
+            yield owner[starts], _top_bits(rolling[starts])
 
 
 def _top_bits(hashes: np.ndarray) -> np.ndarray:
@@ -248,10 +272,8 @@ def _fit(
     pull it down. Each step scales the weight by a damped ratio of the two, so it stays positive.
     The leak is a base rate, and is fitted without ``miss_cost``.
     """
-    frequent = bags.spread(toxic[bags.text_of], 1 << _FEATURE_BITS) >= _MIN_OCCURRENCES
-    bags.keep_features(frequent)
-    features = np.flatnonzero(frequent)
-    bags.features = np.searchsorted(features, bags.features)
+    features = np.flatnonzero(bags.occurrences(toxic[bags.text_of]) >= _MIN_OCCURRENCES)
+    bags.use_features(features)
     weights, leak = np.full(len(features), 1e-3), 0.01
     clean = importance * ~toxic
     for _ in range(steps):
@@ -270,10 +292,9 @@ def _fit(
 
 
 def _score(texts: list[bytes], model: ToxicityModel, sentence_threshold: float) -> list[dict]:
-    weights = np.zeros(1 << _FEATURE_BITS, np.float32)
-    weights[model.features] = model.weights
     bags = _Bags(texts)
-    hazards = bags.hazards(bags.evidence(weights), model.leak)
+    bags.use_features(model.features)
+    hazards = bags.hazards(bags.evidence(model.weights), model.leak)
     by_sentence, by_text = (-np.expm1(-hazard) for hazard in hazards)
     results = [{"score": value, "sentences": []} for value in by_text.tolist()]
     offending = np.flatnonzero(by_sentence >= sentence_threshold)

@@ -60,7 +60,7 @@ def test_job_equals_brute_force(spark, corpus_dir, tmp_path):
 
 
 @pytest.mark.parametrize("max_distance", [1, 3])
-def test_chains_and_a_dense_group_that_is_cut_into_chunks(spark, max_distance):
+def test_chains_and_a_dense_group_that_crowds_its_keys(spark, max_distance):
     chance = random.Random(7)
 
     def flips(count, among=64):
@@ -72,10 +72,25 @@ def test_chains_and_a_dense_group_that_is_cut_into_chunks(spark, max_distance):
     values += [values[0] ^ flips(chance.randrange(6), among=24) for _ in range(400)]
     prints = dict(zip(chance.sample(range(-50, 10_000), len(values)), values))
     table = pa.table({"doc_id": list(prints), "fingerprint": signed(values)})
-    groups = simhash.group_fingerprints(spark.createDataFrame(table), max_distance, chunk_size=40)
+    groups = simhash.group_fingerprints(spark.createDataFrame(table), max_distance, bucket_size=40)
     assert dict(rows_of(groups.drop("fingerprint"))) == brute_force(prints, max_distance)
 
 
+def test_crowded_keys_become_small_buckets_that_keep_every_near_pair(spark):
+    chance = np.random.default_rng(3)
+    wavering = 1 << np.array([*range(0, 64, 5), 63])
+    prints = np.unique(0x1234_5678_9ABC_DEF0 ^ chance.integers(2, size=(3_000, 14)) @ wavering)
+    table = pa.table({"fingerprint": prints, "node": np.arange(len(prints))})
+    met = np.eye(len(prints), dtype=bool)
+    for buckets in simhash._buckets(spark.createDataFrame(table), bucket_size=128):
+        for (nodes,) in buckets.select("members.node").collect():
+            assert len(nodes) <= 128
+            met[np.ix_(nodes, nodes)] = True
+    near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 3
+    assert met[near].all()
+    assert met.mean() < 0.5
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = [(None, "a b c d", 0), *[(1, "A b c d", 0)] * 2, (3, "other", 0), (4, None, 0)]
     copies = [(2, "a  b c\nd", 0), (2, "a  b c\nd", 0), (5, "", 0)]
@@ -86,3 +101,8 @@ def test_one_document_of_each_group_stays(spark):
 def test_a_distance_beyond_the_keys_is_refused(spark):
     with pytest.raises(ValueError, match="up to 3"):
         simhash.group_fingerprints(spark.range(0), max_distance=4)
+
+
+def test_buckets_too_small_to_reach_are_refused(spark):
+    with pytest.raises(ValueError, match="fewer than 8"):
+        simhash.group_fingerprints(spark.range(0), bucket_size=7)

@@ -8,10 +8,14 @@ A fingerprint is filed four times: under each 16-bit quarter, exactly, together
 the 23 bits that follow it. Three errors leave one quarter clean. If the segment after that quarter
 holds all three, another quarter is clean whose segment does not. So no link is missed, while
 unrelated fingerprints share a key less than once in two million pairs.
+
+Near copies, or billions of unrelated texts, can still crowd a key. Its fingerprints are then filed
+again by the same pigeonhole, under ever more equal bits, until every bucket is small.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,12 @@ _SEED = 42
 _GENERATOR = 0b110001110101
 _SEGMENT_BITS, _CHECK_BITS, _INDEX_BITS, _QUARTER_BITS = 23, 11, 12, 16
 
+# Of so many parts of their bits, near fingerprints agree in at least one.
+_PARTS = MAX_DISTANCE + 1
+
+# A bucket is named by the mask of the bits that are equal in it, and by a key.
+_BUCKET = ["equal_bits", "key"]
+
 _SHINGLES_AT_ONCE = 1 << 16
 _LINKS_AT_ONCE = 1 << 20
 _LINKS = "a bigint, b bigint"
@@ -64,7 +74,7 @@ def near_duplicate_groups(
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, chunk_size: int = 512
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = 1024
 ) -> DataFrame:
     """Add ``component_id``, the smallest integer ``doc_id`` reachable over near fingerprints.
 
@@ -72,12 +82,14 @@ def group_fingerprints(
     one document and get one component. A row without an id links nothing, and its component is
     null. ``prints`` is read twice and should be a stored table.
 
-    Equal fingerprints are collapsed first. A key's fingerprints are cut into chunks of about
-    ``chunk_size``, and pairs of chunks are verified in different tasks. These pass on only a
-    spanning forest of what they find, so a large group never yields all of its pairs.
+    Equal fingerprints are collapsed first, and the others are compared in buckets of at most
+    ``bucket_size``, which changes no result. Tasks pass on only a spanning forest of what they
+    find, so a large group is neither compared nor listed pair by pair.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find every link only up to {MAX_DISTANCE} differing bits")
+    if bucket_size < 1 << MAX_DISTANCE:
+        raise ValueError(f"buckets cannot be split to fewer than {1 << MAX_DISTANCE} fingerprints")
     prints = prints.select("doc_id", "fingerprint")
     node = F.min("doc_id").cast("bigint").alias("node")
     distinct = materialize(prints.dropna().groupBy("fingerprint").agg(node))
@@ -88,7 +100,7 @@ def group_fingerprints(
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _forests(np.column_stack(batch.columns) for batch in batches)
 
-    links = _chunk_pairs(distinct, chunk_size).mapInArrow(verify, _LINKS)
+    links = reduce(DataFrame.union, _buckets(distinct, bucket_size)).mapInArrow(verify, _LINKS)
     components = connected_components(materialize(links.distinct().mapInArrow(contract, _LINKS)))
     labels = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component")
@@ -113,7 +125,7 @@ def fuzzy_keys(prints: pa.Array) -> pa.Array:
     bits = prints.to_numpy().view(np.uint64)
     syndromes, errors = _decoding_tables()
     keys = []
-    for table in range(64 // _QUARTER_BITS):
+    for table in range(_PARTS):
         quarter = np.int32(bits % (1 << _QUARTER_BITS))
         bits = bits >> _QUARTER_BITS | bits << (64 - _QUARTER_BITS)
         segment = np.int32(bits % (1 << _SEGMENT_BITS))
@@ -157,34 +169,43 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
     return words
 
 
-def _chunk_pairs(distinct: DataFrame, chunk_size: int) -> DataFrame:
-    """Chunks ``left`` and ``right`` of the same key; ``right`` is null where it is the same one."""
+def _buckets(distinct: DataFrame, bucket_size: int) -> Iterator[DataFrame]:
+    """Lists of at most ``bucket_size`` ``members``, such that every near pair shares a list."""
     keys = F.explode_outer(F.arrow_udf(fuzzy_keys, "array<int>")("fingerprint"))
-    filed = distinct.withColumn("key", keys)
-    shared = filed.groupBy("key").count().where(F.col("count") > 1)
-    chunk = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / chunk_size))
-    chunks = materialize(
-        lookup_join(filed, shared, ["key"])
-        .groupBy("key", chunk.alias("chunk"), (F.col("count") > chunk_size).alias("is_cut"))
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
-    )
-    cut = chunks.where("is_cut").drop("is_cut")
-    left, right = cut.toDF("key", "first", "left"), cut.toDF("key", "second", "right")
-    across = left.join(right, "key").where("first < second").repartition("key", "first", "second")
-    within = chunks.select(F.col("members").alias("left"))
-    return across.select("left", "right").unionByName(within, allowMissingColumns=True)
+    table = f"shiftright(key, {_QUARTER_BITS + _INDEX_BITS})"
+    quarter = F.expr(f"shiftleft({(1 << _QUARTER_BITS) - 1}L, {_QUARTER_BITS} * {table})")
+    wider = F.explode_outer(F.arrow_udf(_wider_masks, "array<bigint>")("equal_bits"))
+    members = F.collect_list(F.struct("fingerprint", "node")).alias("members")
+    is_crowded = F.col("count") > bucket_size
+
+    filed = distinct.withColumn("key", keys).withColumn("equal_bits", quarter)
+    while True:
+        shared = filed.groupBy(*_BUCKET).count().where(F.col("count") > 1)
+        sized = materialize(lookup_join(filed, shared, _BUCKET))
+        yield sized.where(~is_crowded).groupBy(*_BUCKET).agg(members).select("members")
+        crowded = sized.where(is_crowded).drop("key", "count")
+        if crowded.isEmpty():
+            return
+        filed = crowded.distinct().withColumn("equal_bits", wider)
+        filed = filed.withColumn("key", F.expr("fingerprint & equal_bits"))
+
+
+def _wider_masks(masks: pa.Array) -> pa.Array:
+    """For each mask, the four that add one part of its free bits, which are dealt out in turn."""
+    masks, bits = masks.to_numpy(), 1 << np.arange(64, dtype=np.int64)
+    free = ~masks[:, None] & bits
+    part = np.cumsum(free != 0, axis=1) % _PARTS
+    wider = np.column_stack([masks | free.sum(axis=1, where=part == n) for n in range(_PARTS)])
+    return pa.ListArray.from_arrays(offsets([_PARTS] * len(masks)), wider.ravel())
 
 
 def _near_pairs(batch: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
-    """For each pair of chunks, the pairs of nodes whose fingerprints are near."""
-    for left, right in zip(batch["left"], batch["right"]):
-        (prints, nodes), (other_prints, other_nodes) = (
-            [field.to_numpy() for field in side.values.flatten()]
-            for side in (left, right if right.is_valid else left)
-        )
-        near = np.bitwise_count((prints[:, None] ^ other_prints).view(np.uint64)) <= max_distance
-        rows, columns = np.nonzero(near if right.is_valid else np.triu(near, 1))
-        yield np.column_stack([nodes[rows], other_nodes[columns]])
+    """For each bucket, the pairs of nodes whose fingerprints are near."""
+    prints, nodes = (field.to_numpy() for field in batch["members"].flatten().flatten())
+    for start, end in pairwise(offsets(batch["members"].value_lengths().to_numpy())):
+        bits = prints[start:end].view(np.uint64)
+        near = np.bitwise_count(bits[:, None] ^ bits) <= max_distance
+        yield nodes[start + np.argwhere(np.triu(near, 1))]
 
 
 def _forests(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,9 @@ import xxhash
 
 from tests.compare import rows_of
 from tests.llm.corpus import read_rows, write_tables
+from tillstream.distributed import graph
 from tillstream.llm import jobs, simhash
+from tillstream.sources.scratch import materialize
 
 
 def fingerprint(text):
@@ -91,6 +93,22 @@ def test_crowded_keys_become_small_buckets_that_keep_every_near_pair(spark):
     assert met.mean() < 0.5
 
 
+def test_grouping_broadcasts_neither_keys_nor_links(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    for module in (simhash, graph):
+        monkeypatch.setattr(module, "materialize", explained)
+    table = pa.table({"doc_id": [1, 2, 3, 4], "fingerprint": [0, 0b111, 0b111111, -1]})
+    groups = explained(simhash.group_fingerprints(materialize(spark.createDataFrame(table))))
+    chain = graph.connected_components(spark.range(2).selectExpr("id AS a", "id + 1 AS b"))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert rows_of(groups.drop("fingerprint")) == [(1, 1), (2, 1), (3, 1), (4, 4)]
+    assert rows_of(chain) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = [(None, "a b c d", 0), *[(1, "A b c d", 0)] * 2, (3, "other", 0), (4, None, 0)]
     copies = [(2, "a  b c\nd", 0), (2, "a  b c\nd", 0), (5, "", 0)]

@@ -51,6 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star passes (Kiveris et al., SoCC 2014) turn every component into a star.
     Their number grows with the logarithm of a component's size, not with the length of its chains.
+    Edges are never broadcast, because they take many times their stored size in memory.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while not _are_stars(edges):
@@ -95,13 +96,13 @@ def _step(flows: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the high end of each edge on the least neighbour of its low end."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    moved = lookup_join(edges, least, ["low"], "left")
+    moved = lookup_join(edges, least.hint("merge"), ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and all its lesser neighbours, on the least of those."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = edges.groupBy("high").agg(F.min("low").alias("least")).hint("merge")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return lookup_join(edges, least, ["high"]).select(moved, "least").toDF("high", "low").distinct()
 

@@ -84,7 +84,8 @@ def group_fingerprints(
 
     Equal fingerprints are collapsed first, and the others are compared in buckets of at most
     ``bucket_size``, which changes no result. Tasks pass on only a spanning forest of what they
-    find, so a large group is neither compared nor listed pair by pair.
+    find, so a large group is neither compared nor listed pair by pair. Both sides of every join
+    grow with the corpus, so none is broadcast.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find every link only up to {MAX_DISTANCE} differing bits")
@@ -102,11 +103,11 @@ def group_fingerprints(
 
     links = reduce(DataFrame.union, _buckets(distinct, bucket_size)).mapInArrow(verify, _LINKS)
     components = connected_components(materialize(links.distinct().mapInArrow(contract, _LINKS)))
-    labels = distinct.join(components, "node", "left").select(
+    labels = distinct.join(components.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component")
     )
     component_id = F.when(F.isnotnull("doc_id"), F.col("component")).alias("component_id")
-    labelled = lookup_join(prints, labels, ["fingerprint"], "left")
+    labelled = lookup_join(prints, labels.hint("merge"), ["fingerprint"], "left")
     return labelled.select("doc_id", "fingerprint", component_id)
 
 
@@ -181,7 +182,8 @@ def _buckets(distinct: DataFrame, bucket_size: int) -> Iterator[DataFrame]:
     filed = distinct.withColumn("key", keys).withColumn("equal_bits", quarter)
     while True:
         shared = filed.groupBy(*_BUCKET).count().where(F.col("count") > 1)
-        sized = materialize(lookup_join(filed, shared, _BUCKET))
+        # Spark sizes the keys like the few rows that they come from, and would broadcast them.
+        sized = materialize(lookup_join(filed, shared.hint("merge"), _BUCKET))
         yield sized.where(~is_crowded).groupBy(*_BUCKET).agg(members).select("members")
         crowded = sized.where(is_crowded).drop("key", "count")
         if crowded.isEmpty():

@@ -2,9 +2,11 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tests import samples
@@ -59,6 +61,32 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def stages_of(spark, tmp_path):
+    """Run an action and return the metrics of the stages that it ran."""
+    context = spark.sparkContext
+
+    def measure(label, action):
+        group = f"{tmp_path}/{label}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker, scala_context = context.statusTracker(), context._jsc.sc()
+        scala_context.listenerBus().waitUntilEmpty()
+        store, jobs, stages = scala_context.statusStore(), tracker.getJobIdsForGroup(group), []
+        for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+            # A full store forgets skipped stages first. No stage that ran a task may be missing.
+            with suppress(Py4JJavaError):
+                stages.append(store.lastStageAttempt(number))
+        tasks = sum(store.job(job).numCompletedTasks() for job in jobs)
+        assert sum(stage.numCompleteTasks() for stage in stages) == tasks
+        return stages
+
+    return measure
+
+
 @pytest.fixture(scope="module")
 def side_by_side(request):
     """Start a function for every selected case of a parametrised test, a few at a time.

@@ -14,22 +14,11 @@ from tillstream.streaming.volumes import Leaderboard, ProductVolumes, SurgeAlert
 
 
 @pytest.fixture
-def rows_read_by(spark, tmp_path):
+def rows_read_by(stages_of):
     """Run an action and count the rows that its tasks read from files."""
-    context = spark.sparkContext
 
     def measure(label, action):
-        group = f"{tmp_path}/{label}"
-        context.setLocalProperty("spark.jobGroup.id", group)
-        try:
-            action()
-        finally:
-            context.setLocalProperty("spark.jobGroup.id", None)
-        tracker, scala_context = context.statusTracker(), context._jsc.sc()
-        scala_context.listenerBus().waitUntilEmpty()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(scala_context.statusStore().lastStageAttempt(n).inputRecords() for n in stages)
+        return sum(stage.inputRecords() for stage in stages_of(label, action))
 
     return measure
 

@@ -15,6 +15,7 @@ from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.pairs import recurring_pairs
 from tillstream.distributed.ranking import first_n
 from tillstream.distributed.running import running
+from tillstream.distributed.top_sums import COMMON, top_sums
 from tillstream.operators.sellers import totals_after
 
 
@@ -142,3 +143,40 @@ def test_page_rank_fails_rather_than_return_rough_scores(spark):
     edges = frame(spark, [(0, 1, 1), (1, 0, 1), (2, 0, 1)], "source int, target int, weight int")
     with pytest.raises(RuntimeError, match="tolerance"):
         page_rank(nodes, edges, max_steps=6)
+
+
+@pytest.mark.parametrize(("greatest", "shard_entries"), [(1, 20_000), (3, 5_000), (1000, 20_000)])
+def test_top_sums_equal_brute_force_over_long_lists_and_ties(spark, greatest, shard_entries):
+    chance = random.Random(greatest)
+    lengths = {COMMON: 1500, 0: 1400, 1: 1100, 2: 900, 3: 700, 4: 300, 5: 3}
+    lists = {
+        source: {item: chance.randint(1, greatest) for item in chance.sample(range(1500), length)}
+        for source, length in lengths.items()
+    }
+    held = {f"o{n}": set(chance.sample(range(8), chance.randint(1, 6))) for n in range(60)}
+    held |= {"most": set(range(1497)), "all": set(range(1500)), "unlisted": {9000}}
+    expected = []
+    for owner, items in held.items():
+        sums = Counter(lists[COMMON])
+        for source in items:
+            sums.update(lists.get(source, {}))
+        best = sorted((-weight, item) for item, weight in sums.items() if item not in items)[:10]
+        expected += [(owner, item, -weight, n) for n, (weight, item) in enumerate(best, 1)]
+
+    holdings = [(owner, item) for owner, items in held.items() for item in items]
+    entries = [(source, *entry) for source, weights in lists.items() for entry in weights.items()]
+    found = top_sums(
+        frame(spark, holdings, "owner string, item bigint"),
+        frame(spark, entries, "source bigint, item bigint, weight bigint"),
+        places=10,
+        shard_entries=shard_entries,
+    )
+    assert rows_of(found) == sorted(expected)
+
+
+def test_top_sums_over_shards_that_lack_lists(spark):
+    holdings = frame(spark, [("ada", 0), ("ben", 7)], "owner string, item bigint")
+    entries = [(0, 1, 5), (0, 2, 6), (0, 3, 1), (COMMON, 3, 9)]
+    entries = frame(spark, entries, "source bigint, item bigint, weight bigint")
+    found = top_sums(holdings, entries, places=2, shard_entries=1)
+    assert rows_of(found) == [("ada", 2, 6, 2), ("ada", 3, 10, 1), ("ben", 3, 9, 1)]

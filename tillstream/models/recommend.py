@@ -1,14 +1,8 @@
 """Product recommendations from what other consumers bought just before or after.
 
 A product's score for a consumer is its share of all purchases, plus the strength of its relation
-to each product that the consumer has. That is a sum over a few sorted lists, and its greatest
-values are found exactly by the three-phase uniform threshold algorithm (Cao and Wang, 2004):
-
-1. The heads of a consumer's ``m`` lists give a score that their last place must reach.
-2. Each list is read down to an ``m``-th of that score. A product not met by then cannot reach it.
-3. The few products that can still take a place are looked up in the rest of the lists.
-
-Every relation counts, and yet a consumer is not scored against the whole range.
+to each product that the consumer has. That is a sum over a few lists, whose greatest values
+:func:`tillstream.distributed.top_sums.top_sums` finds exactly. Every relation counts.
 """
 
 from datetime import datetime
@@ -18,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.analytics.products import product_moves, purchases
 from tillstream.distributed.joins import lookup_join
-from tillstream.distributed.ranking import first_n
+from tillstream.distributed.top_sums import COMMON, top_sums
 from tillstream.functions.clock import epoch_ms
 from tillstream.sources.scratch import materialize
 
@@ -28,57 +22,28 @@ UNITS = 1 << 40
 # Moves added to every product's count, so that a few chance moves make no strong relation.
 _PRIOR_MOVES = 10
 
-_TOP_SHELF = 64
-
 
 def recommend(orders: DataFrame, cutoff: datetime, places: int = 10) -> DataFrame:
     """The ``places`` best products that each consumer had not bought before ``cutoff``."""
     training = purchases(orders).where(F.col("ts_ms") < epoch_ms(cutoff))
     owned = materialize(training.select("consumer", "product_name").distinct())
-    # A list belongs to a source product. The one without a source is popularity, which all have.
-    its_list = F.struct("source").alias("list")
-    # The source heads its own list without a weight, which marks it as owned for all who read it.
-    marks = owned.selectExpr("product_name AS source", "product_name").distinct()
-    entries = materialize(
-        related_products(training)
-        .unionByName(_popularity(owned), allowMissingColumns=True)
-        .unionByName(marks, allowMissingColumns=True)
-        .select(its_list, "product_name", "weight", _shelf(F.col("weight")).alias("shelf"))
-    )
-    # If the entries are few enough to be broadcast, scores are summed and ranked where they arise.
-    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists = (
-        owned.toDF("consumer", "source")
-        .unionByName(owned.select("consumer").distinct(), allowMissingColumns=True)
-        .select("consumer", its_list)
-        .repartition(tasks, "consumer")
-    )
-
-    shelves = entries.groupBy("list", "shelf").agg(F.max("weight").alias("greatest"))
-    depths = materialize(_depths(lists, entries, places))
-    offered = lookup_join(lists.join(depths, "consumer"), shelves, ["list"])
-    read = offered.where("shelf >= depth").join(entries, ["list", "shelf"])
-    partial = materialize(_scores(read))
-    unread = materialize(
-        offered.where("shelf < depth")
-        .groupBy("consumer", "list")
-        .agg(F.max("greatest").alias("greatest"))
-    )
-
-    slack = unread.groupBy("consumer").agg(F.sum("greatest").alias("slack"))
-    bounds = _last_place(partial, places).join(slack, "consumer", "left").fillna({"slack": 0})
-    contenders = lookup_join(partial, bounds, ["consumer"]).where("weight + slack >= to_reach")
-    contenders = materialize(contenders.select("consumer", "product_name", "weight"))
-    rest = (
-        contenders.drop("weight")
-        .join(unread, "consumer")
-        .join(entries, ["list", "product_name"])
-        .where("weight <= greatest")
-    )
-    scores = contenders.unionByName(rest.select(*contenders.columns))
-    scores = scores.groupBy("consumer", "product_name").agg(F.sum("weight").alias("weight"))
+    # Products are numbered in the order of their names, which settles equal scores.
+    in_order = _popularity(owned).orderBy("product_name")
+    products = materialize(in_order.withColumn("item", F.monotonically_increasing_id()))
+    names = products.select("product_name", "item")
+
+    def numbered(rows: DataFrame, name: str = "product_name", number: str = "item") -> DataFrame:
+        return lookup_join(rows, names.toDF(name, number), [name], "left").drop(name)
+
+    relations = numbered(related_products(training)).withColumnRenamed("source", "source_name")
+    popularity = products.select(F.lit(COMMON).alias("source"), "item", "weight")
+    entries = numbered(relations, "source_name", "source").unionByName(popularity)
+    holdings = numbered(owned).withColumnRenamed("consumer", "owner")
+    best = top_sums(materialize(holdings), materialize(entries), places)
     score = (F.col("weight") / UNITS).alias("score")
-    return _best(scores, "consumer", places).select("consumer", "rank_no", "product_name", score)
+    return lookup_join(best, names, ["item"], "left").select(
+        F.col("owner").alias("consumer"), "rank_no", "product_name", score
+    )
 
 
 def related_products(orders: DataFrame) -> DataFrame:
@@ -103,44 +68,5 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return owned.groupBy("product_name").count().select("product_name", _in_units(share))
 
 
-def _depths(lists: DataFrame, entries: DataFrame, places: int) -> DataFrame:
-    """For each consumer, the lowest shelf of their lists that has to be read."""
-    heads = _best(entries, "list", 1 + 2 * places)
-    first_guess = _last_place(_scores(lookup_join(lists, heads, ["list"])), places)
-    counts = lists.groupBy("consumer").count()
-    threshold = F.expr("coalesce(to_reach, 0) div count")
-    known = counts.join(first_guess, "consumer", "left")
-    return known.select("consumer", _shelf(threshold).alias("depth"))
-
-
-def _scores(entries: DataFrame) -> DataFrame:
-    """The summed ``weight`` of each consumer's entries, for the products that they do not have."""
-    return (
-        entries.groupBy("consumer", "product_name")
-        .agg(F.sum("weight").alias("weight"), F.count_if(F.isnull("weight")).alias("owns"))
-        .where(F.col("owns") == 0)
-        .drop("owns")
-    )
-
-
-def _last_place(scores: DataFrame, places: int) -> DataFrame:
-    """The score ``to_reach`` for each consumer's last place, or 0 while places are free."""
-    last = F.when(F.col("rank_no") == places, F.col("weight")).otherwise(0)
-    return _best(scores, "consumer", places).groupBy("consumer").agg(F.max(last).alias("to_reach"))
-
-
-def _best(weighted: DataFrame, group: str, places: int) -> DataFrame:
-    order = [F.desc_nulls_first("weight"), "product_name"]
-    return first_n(weighted, [group], order, places, "rank_no")
-
-
 def _in_units(share: Column) -> Column:
     return F.ceil(share * UNITS).alias("weight")
-
-
-def _shelf(weight: Column) -> Column:
-    """The number of a weight's binary digits, by which a part of a list can be joined.
-
-    A mark lies on the top shelf, which every consumer reads.
-    """
-    return F.coalesce(F.length(F.bin(weight)), F.lit(_TOP_SHELF))

@@ -3,9 +3,11 @@
 import random
 from decimal import Decimal
 
-from tests.samples import frame
+from tests.compare import rows_of
+from tests.samples import START_MS, frame, instant, line, messages
 from tillstream.models.recommend import recommend
 from tillstream.plans.inputs import MODEL_CUTOFF
+from tillstream.streaming.service import LiveService
 
 
 def rows_moved(stages):
@@ -22,3 +24,25 @@ def test_recommendations_move_no_row_for_each_consumer_and_product(spark, stages
     orders = frame(spark, rows, "order_history")
     stages = stages_of("recommend", lambda: recommend(orders, MODEL_CUTOFF).toArrow())
     assert rows_moved(stages) < 25 * len(rows)
+
+
+def test_live_replies_move_few_rows_for_each_order_without_broadcasts(spark, tmp_path, stages_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    times = range(START_MS, START_MS + 200_000, 10)
+    orders = [messages([line(at_ms)], at_ms, at_ms)[0] for at_ms in times]
+    asked = {"day_orders": "20231225", "product_volume": "lamp"}
+    requests = [
+        (at_ms + n, service, key, instant(at_ms))
+        for at_ms in times[::100]
+        for n, (service, key) in enumerate(asked.items())
+    ]
+    job = LiveService(session, str(tmp_path))
+    batch = job.together(
+        frame(session, orders, "order_messages"), frame(session, requests, "lookup_requests")
+    )
+    stages = stages_of("batch", lambda: job.store(job.prepare(batch), 0))
+    assert rows_moved(stages) < 3 * len(orders)
+    replies = dict(rows_of(job.result().select("request_id", "orders")))
+    assert len(replies) == len(requests)
+    assert (replies[START_MS + 70_000], replies[START_MS + 70_001]) == (7001, 6000)

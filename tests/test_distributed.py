@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.samples import frame
+from tillstream.distributed.as_of import sums_as_of
 from tillstream.distributed.graph import connected_components, page_rank
 from tillstream.distributed.joins import lookup_join
 from tillstream.distributed.pairs import recurring_pairs
@@ -180,3 +181,24 @@ def test_top_sums_over_shards_that_lack_lists(spark):
     entries = frame(spark, entries, "source bigint, item bigint, weight bigint")
     found = top_sums(holdings, entries, places=2, shard_entries=1)
     assert rows_of(found) == [("ada", 2, 6, 2), ("ada", 3, 10, 1), ("ben", 3, 9, 1)]
+
+
+@pytest.mark.parametrize("first", [-20, 2**58])
+def test_sums_as_of_equal_brute_force_around_a_crowded_instant(spark, first):
+    chance = random.Random(3)
+    instants = [None, *range(first, first + 200, 3), *[first + 64] * 40]
+    amounts = [(chance.choice("aaab"), chance.choice(instants[n % 2 :]), n) for n in range(600)]
+    amounts += [("c", first + 64, 5), ("d", None, 7)]
+    asked = [(n, chance.choice("aabcde"), chance.choice(instants)) for n in range(600)]
+    expected = []
+    for n, key, instant in asked:
+        if instant is not None:
+            seen = [v for k, at, v in amounts if k == key and (at is None or at <= instant)]
+            expected.append((n, key, instant, sum(seen) if seen else None))
+    found = sums_as_of(
+        frame(spark, asked, "n int, key string, instant bigint"),
+        frame(spark, amounts, "key string, instant bigint, value int"),
+        keys=["key"],
+        measures=["value"],
+    )
+    assert rows_of(found) == expected

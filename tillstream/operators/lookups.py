@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.distributed.as_of import sums_as_of
 from tillstream.distributed.joins import lookup_join
-from tillstream.distributed.running import running
-from tillstream.functions.clock import MINUTE_MS, floor_to
+from tillstream.functions.clock import floor_to
 from tillstream.functions.keys import request_keys
 from tillstream.functions.money import TOTAL
 from tillstream.operators.parsing import add_day_key, add_region_hour_key
 from tillstream.operators.volumes import LAST_MINUTE, SlidingWindows
+from tillstream.sources.scratch import materialize
 
 DAY_SALES = "day_sales"
 DAY_ORDERS = "day_orders"
@@ -143,7 +144,11 @@ def service_keys(requests: DataFrame, windows: SlidingWindows = LAST_MINUTE) ->
 def under_service_keys(
     orders: DataFrame, zone: str = "UTC", windows: SlidingWindows = LAST_MINUTE
 ) -> DataFrame:
-    """Each order once for every :data:`SERVICE_KEY` that it counts under."""
+    """Each order once for every :data:`SERVICE_KEY` that it counts under.
+
+    A window is only asked for once it has ended. An order that arrived by then is seen by all those
+    requests, so it has no ``instant`` there and can be summed before it is shuffled.
+    """
 
     def key(store: str, column: str, start_ms: Column) -> Column:
         parts = F.lit(store), F.col(column), start_ms.cast("bigint")
@@ -157,7 +162,10 @@ def under_service_keys(
         *(key(PRODUCT_VOLUME, "product_name", latest_ms - ms) for ms in earlier),
     )
     labelled = add_region_hour_key(add_day_key(orders, zone), zone)
-    return labelled.select(F.inline(keys), *_arrival())
+    instant, end_us = F.col("instant"), (F.col("start_ms") + windows.length_ms) * 1000
+    matters = (F.col("store") != PRODUCT_VOLUME) | (instant > end_us)
+    arrivals = labelled.select(F.inline(keys), *_arrival())
+    return arrivals.withColumn("instant", F.when(matters, instant))
 
 
 def service_replies(answers: DataFrame) -> DataFrame:
@@ -178,7 +186,7 @@ def service_replies(answers: DataFrame) -> DataFrame:
 
 def lookup_days_as_of(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Each requested day's totals over the orders received by the time of the request."""
-    arrivals = add_day_key(orders).select("day_key", *_arrival())
+    arrivals = materialize(add_day_key(orders).select("day_key", *_arrival()))
     seen = totals_as_of(explode_request_keys(requests, "day_key"), arrivals, ["day_key"])
     found = drop_missing(seen, "orders")
     return found.select("request_id", "key_pos", "day_key", "sales", "orders")
@@ -190,33 +198,12 @@ def totals_as_of(asked: DataFrame, arrivals: DataFrame, keys: Sequence[str]) ->
     ``arrivals`` has those measures and an ``instant`` in epoch microseconds, which is null for what
     every request sees. Both totals are null where nothing had arrived.
 
-    Arrivals are summed by minute first, and keep their own instant only between two requests of
-    the same minute. These sums and the requests' instants form one timeline per key, which is added
-    up in blocks, so no request is ever paired with the orders that it sees.
+    Arrivals and requests form one timeline per key, which is added up in slices, so no request is
+    ever paired with the orders that it sees. Both are read several times.
     """
-    instant, minute_us = F.col("instant"), MINUTE_MS * 1000
-    minute = (instant - F.pmod(instant, F.lit(minute_us))).alias("minute")
     asked = asked.withColumn("instant", F.unix_micros("requested_at"))
-    busy = asked.groupBy(*keys, minute).agg(
-        F.min(instant).alias("first"), F.max(instant).alias("last")
-    )
-    coarse = (
-        F.when(instant > F.col("last"), F.col("last") + 1)
-        .when(instant > F.col("first"), instant)
-        .otherwise(F.col("minute"))
-    )
-    sums = (
-        lookup_join(arrivals.select("*", minute), busy, [*keys, "minute"], "left")
-        .select(*keys, coarse.alias("instant"), "sales", "orders")
-        .unionByName(asked.select(*keys, instant, F.lit(True).alias("is_asked")), True)
-        .groupBy(*keys, instant)
-        .agg(*(F.sum(name).alias(name) for name in ("sales", "orders")), F.count("is_asked"))
-        .toDF(*keys, "instant", "new_sales", "new_orders", "requests")
-    )
-    timeline = lookup_join(sums, busy.select(*keys).distinct(), keys, "left_semi")
-    seen = running(timeline, keys, [instant], F.sum, {"sales": "new_sales", "orders": "new_orders"})
-    seen = seen.where("requests > 0").select(*keys, instant, F.col("sales").cast(TOTAL), "orders")
-    return asked.join(seen, [*keys, "instant"])
+    seen = sums_as_of(asked, arrivals, keys, ["sales", "orders"])
+    return seen.withColumn("sales", F.col("sales").cast(TOTAL))
 
 
 def _arrival() -> list[Column]:

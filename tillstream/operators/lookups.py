@@ -144,10 +144,11 @@ def service_keys(requests: DataFrame, windows: SlidingWindows = LAST_MINUTE) ->
 def under_service_keys(
     orders: DataFrame, zone: str = "UTC", windows: SlidingWindows = LAST_MINUTE
 ) -> DataFrame:
-    """Each order once for every :data:`SERVICE_KEY` that it counts under.
+    """Each order once for every :data:`SERVICE_KEY` under which a request can see it.
 
-    A window is only asked for once it has ended. An order that arrived by then is seen by all those
-    requests, so it has no ``instant`` there and can be summed before it is shuffled.
+    A window is only asked for during the slide after its end. An order that arrived by its end is
+    seen by all those requests, so it has no ``instant`` there and can be summed before it is
+    shuffled. One that arrived after that slide is seen by none. Windows have no ``sales``.
     """
 
     def key(store: str, column: str, start_ms: Column) -> Column:
@@ -163,9 +164,13 @@ def under_service_keys(
     )
     labelled = add_region_hour_key(add_day_key(orders, zone), zone)
     instant, end_us = F.col("instant"), (F.col("start_ms") + windows.length_ms) * 1000
-    matters = (F.col("store") != PRODUCT_VOLUME) | (instant > end_us)
-    arrivals = labelled.select(F.inline(keys), *_arrival())
-    return arrivals.withColumn("instant", F.when(matters, instant))
+    is_window = F.col("store") == PRODUCT_VOLUME
+    return (
+        labelled.select(F.inline(keys), *_arrival())
+        .where(~is_window | instant.isNull() | (instant < end_us + windows.slide_ms * 1000))
+        .withColumn("instant", F.when(~is_window | (instant > end_us), instant))
+        .withColumn("sales", F.when(~is_window, F.col("sales")))
+    )
 
 
 def service_replies(answers: DataFrame) -> DataFrame:

@@ -64,14 +64,17 @@ class OrderService(TableJob):
         self.days.add_orders(orders, batch_no)
 
     def _stored(self, asked: DataFrame, before: int | None) -> DataFrame:
-        """The stored ``sales`` and ``orders`` of the asked keys, read from their periods only."""
+        """The stored ``sales`` and ``orders`` of the asked keys, read from their periods only.
+
+        Days are so few that all are returned: picking them out would cost more than it saves.
+        """
 
         def of_store(store: str, key: str) -> DataFrame:
             return asked.where(F.col("store") == store).withColumnRenamed("request_key", key)
 
         hourly = of_store(REGION_HOUR_SALES, "region_hour_key")
         hourly = hourly.withColumn("hour_key", hour_of_region_key("region_hour_key"))
-        days = self.days.totals.lookup(of_store(DAY_SALES, "day_key"), before)
+        days = self.days.totals.current(before)
         regions = self.regions.totals.lookup(hourly, before)
         products = self.products.volumes.lookup(of_store(PRODUCT_VOLUME, "product_name"), before)
         totals, volumes = [F.lit(0), "sales", "orders"], ["start_ms", F.lit(None), "volume"]
@@ -117,15 +120,21 @@ class LiveService(OrderService):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             orders = self.quarantine.take_rejects(batch_no, batch)
-            asked = lookups.service_keys(batch.select("request.*"))
+            # A filter on the whole struct, unlike one on its fields, skips the cached messages.
+            asked = lookups.service_keys(batch.where(F.isnotnull("request")).select("request.*"))
             if not self.replies.holds(batch_no) and not asked.isEmpty():
-                arrivals = lookups.under_service_keys(orders, self.days.zone).unionByName(
-                    self._stored(asked, before=batch_no), allowMissingColumns=True
-                )
-                seen = lookups.totals_as_of(asked, arrivals, SERVICE_KEY)
-                self.replies.write(batch_no, lookups.service_replies(seen))
+                self._reply(asked, orders, batch_no)
             self._add_orders(orders, batch_no)
 
     def result(self) -> DataFrame:
         """All replies so far."""
         return self.replies.rows()
+
+    def _reply(self, asked: DataFrame, orders: DataFrame, batch_no: int) -> None:
+        # Each lookup reads these keys twice, and many requests share them.
+        with cached(asked.select(*SERVICE_KEY).distinct()) as keys:
+            arrivals = lookups.under_service_keys(orders, self.days.zone).unionByName(
+                self._stored(keys, before=batch_no), allowMissingColumns=True
+            )
+            seen = lookups.totals_as_of(asked, arrivals, SERVICE_KEY)
+            self.replies.write(batch_no, lookups.service_replies(seen))

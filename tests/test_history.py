@@ -5,9 +5,10 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows_of
-from tests.samples import frame, line, messages
+from tests.samples import add_file, frame, line, messages
 from tillstream.functions.clock import DAY_MS
 from tillstream.operators.history import OrderHistory
+from tillstream.sources.tables import read_table
 
 
 def test_runs_add_each_message_once_and_keep_days_compact(spark, tmp_path, monkeypatch):
@@ -44,3 +45,36 @@ def test_runs_add_each_message_once_and_keep_days_compact(spark, tmp_path, monke
     ]
     assert [n for (n,) in rows_of(history.rows().select("message_id"))] == [None] * 4 + [0, 2, 3]
     assert rows_of(history.quarantine.read().select("line", "reason")) == [("?", "too_few_fields")]
+
+
+def test_no_rows_are_read_just_to_find_their_days(spark, tmp_path, stages_of):
+    def rows_read(name, action):
+        stages = stages_of(name, lambda: action(read_table(spark, str(tmp_path), name)))
+        return sum(stage.inputRecords() for stage in stages)
+
+    history, count = OrderHistory(spark, f"{tmp_path}/out"), 2000
+    add_file(tmp_path, "order_history", [(0, "ada", "lamp", Decimal(1), "X", "P", "hub")] * count)
+    add_file(tmp_path, "order_messages", messages([line(DAY_MS)] * count))
+    assert rows_read("order_history", history.seed) == count
+    assert rows_read("order_messages", history.fold) < 5 * count
+    assert history.rows().count() == 2 * count
+
+
+def test_empty_runs_odd_lines_and_repeated_ids(spark, tmp_path):
+    def fold(rows):
+        history.fold(frame(spark, rows, "order_messages"))
+        return rows_of(history.rows().select("day_key", "message_id"))
+
+    history = OrderHistory(spark, str(tmp_path))
+    history.seed(frame(spark, [], "order_history"))
+    assert fold([]) == []
+    # The line with a valid time and a bad price is made up for the test.
+    odd = messages([None, "", line(5 * DAY_MS, price="?")])
+    repeated = messages([line(0)], 7) * 2 + messages([line(DAY_MS)], 7)
+    folded = fold([*odd, *repeated, (None, None, line(0), None, None)])
+    assert folded == [("19700101", None), ("19700101", 7), ("19700102", 7)]
+    assert rows_of(history.days.read().select("day_key", "batch_no")) == [
+        ("19700101", 0),
+        ("19700102", 0),
+    ]
+    assert rows_of(history.quarantine.rows().select("message_id", "reason")) == [(2, "bad_price")]

Learn a run's days while writing, not by reading again

Symptom: fold_orders_into_history read the history, the offered orders and the new orders over again only to list the days that they fall on.
Evidence: With 1.3 million stored orders and 1.6 million messages it read 21.4 million rows in 55 stages. Seven passes and two emptiness probes, 7.3 million rows in all, gave nothing but lists of days.
Fix: Observe the days of offered and new orders during the writes that store them, and take the rewritten days from the names of the run's folders.
Effect: at 1 GB of input CPU 1177 -> 1061 s, shuffle 3.75 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.95 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 4143 -> 2784 s, shuffle 22.25 -> 22.25 GB, spill 0.00 -> 0.00 GB, read 18.95 -> 17.91 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1166 -> 794 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.98 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import day_key_or_unknown
@@ -46,15 +47,20 @@ class OrderHistory:
     def fold(self, messages: DataFrame) -> None:
         """Add the orders of the messages that the history lacks, and quarantine rejected lines."""
         line = F.when(parsing.is_rejected(), F.col("line"))
-        offered = materialize(parsing.classify_lines(messages).withColumn("line", line))
+        day_key = F.when(parsing.is_accepted(), F.col("day_key"))
+        classified = parsing.add_day_key(parsing.classify_lines(messages))
+        offered, offered_days = _stored_with_days(
+            classified.withColumns({"line": line, "day_key": day_key})
+        )
         rejected = parsing.rejected_lines(offered, "message_id", "batch_id")
         self.quarantine.insert_new(self.quarantine.next_batch(), rejected.distinct())
 
-        orders = parsing.add_day_key(offered.where(parsing.is_accepted())).select(*_COLUMNS)
-        known = self.rows(orders).select("message_id").dropna()
-        new = materialize(orders.join(known, "message_id", "left_anti").distinct())
-        if not new.isEmpty():
-            self._replace_days(self.days.next_batch(), self.rows(new).unionByName(new))
+        orders = offered.where(parsing.is_accepted()).select(*_COLUMNS)
+        known = self.rows(self._day_keys(offered_days)).select("message_id").dropna()
+        new, new_days = _stored_with_days(orders.join(known, "message_id", "left_anti").distinct())
+        if new_days:
+            held = self.rows(self._day_keys(new_days))
+            self._replace_days(self.days.next_batch(), held.unionByName(new))
 
     def rows(self, wanted: DataFrame | None = None) -> DataFrame:
         """All orders, or those of the days that ``wanted`` has in its column ``day_key``."""
@@ -66,10 +72,22 @@ class OrderHistory:
         reader = self.spark.read.schema(_SCHEMA)
         return reader.parquet(*map(files.literal, folders), recursiveFileLookup=True)
 
+    def _day_keys(self, days: Iterable[str]) -> DataFrame:
+        table = pa.table({"day_key": pa.array(days, pa.string())})
+        return self.spark.createDataFrame(table).coalesce(1)
+
     def _replace_days(self, run_no: int, orders: DataFrame) -> None:
         run = f"run_{run_no}_{uuid4().hex}"
         # Rebalancing gives a quiet day a single file and splits a busy day over many tasks.
         by_day = orders.select(*_COLUMNS, F.col("day_key").alias("day")).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(f"{self.path}/{run}")
-        written = orders.select("day_key").distinct()
-        self.days.write(run_no, written.withColumn("run", F.lit(run)))
+        names = files.child_names(self.spark, f"{self.path}/{run}")
+        written = [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        self.days.write(run_no, self._day_keys(written).withColumn("run", F.lit(run)))
+
+
+def _stored_with_days(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Store rows and note their distinct days on the way, which saves reading them again."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.collect_set("day_key").alias("days")))
+    return stored, list(seen.get["days"])

@@ -6,6 +6,7 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
@@ -40,6 +41,14 @@ def test_running_sums_cross_blocks(spark, include_current):
     assert [row[-1] for row in rows_of(result)] == expected
 
 
+@pytest.mark.parametrize(("group", "include_current"), [(["name"], True), ([], False)])
+def test_running_counts_cross_the_partitions_of_the_sort(unbroadcast, group, include_current):
+    rows = unbroadcast.range(3000).selectExpr("if(id % 10 < 2, id % 10, NULL) AS name", "id")
+    result = running(rows, group, [F.desc("id")], F.count, {"so_far": "*"}, include_current)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("id")))
+    assert rows_of(result) == rows_of(rows.select("*", place if include_current else place - 1))
+
+
 @pytest.mark.parametrize("n", [3, 1200])
 def test_first_n_below_and_above_the_limit_that_spark_pushes_down(spark, n):
     rows = spark.range(3000).selectExpr("id >= 2 AS hot", "id")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same, rows_of
-from tests.samples import frame, instant
+from tests.samples import add_file, frame, instant
 from tillstream.operators import parsing, publishing
 from tillstream.operators.loading import load_lines, load_strictly
 from tillstream.sources import kafka
@@ -86,6 +86,34 @@ def test_routed_messages_are_numbered_on_from_run_to_run(spark, tmp_path):
     assert rows_of(held_back) == [(4, "no_key"), (5, "bad_suffix")]
 
 
+def test_routing_with_nulls_repeated_ids_and_an_empty_run(spark, tmp_path):
+    arrivals = [(1, instant(5)), (1, instant(5)), (2, None), (None, instant(6)), (3, instant(7))]
+    rows = [(n, "", None, None, at) for n, at in arrivals] + [(None, None, "x", 4, instant(1))] * 2
+    outbox = publishing.RoutedOutbox(spark, str(tmp_path), partitions=2)
+    for offered in ([], rows):
+        outbox.publish(frame(spark, offered, "order_messages"))
+    published = outbox.messages.rows().select("send_no", "message_id")
+    assert rows_of(published) == [(0, 2), (1, 1), (2, 1), (4, 3)]
+    held_back = outbox.held_back().select("message_id", "line", "batch_id", "reason")
+    assert rows_of(held_back) == [(None, "x", 4, "no_key")] * 2
+
+
+def test_routed_messages_are_shuffled_once_and_not_reread_for_the_quarantine(
+    spark, tmp_path, stages_of
+):
+    keys = [None, "a.0", *["hot.1"] * 98]
+    # A reader skips whole Parquet pages, which hold up to 20,000 rows.
+    rows = [(n, keys[n % 100], None, 0, instant(0)) for n in range(100_000)]
+    add_file(tmp_path, "order_messages", rows)
+    offered = read_table(spark, str(tmp_path), "order_messages")
+    outbox = publishing.RoutedOutbox(spark, f"{tmp_path}/out", partitions=2)
+    stages = stages_of("publish", lambda: outbox.publish(offered))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(rows)
+    assert sum(stage.inputRecords() for stage in stages) < 4.5 * len(rows)
+    hot = outbox.messages.rows().where("partition_no = 1").select("send_no", "message_id")
+    assert rows_of(hot) == list(enumerate(n for n, key, *_ in rows if key == "hot.1"))
+
+
 def test_exported_lines_load_back_to_the_same_orders(spark, awkward_dir, tmp_path):
     history = read_table(spark, awkward_dir, "order_history")
     publishing.export_order_lines(history, f"{tmp_path}/export")

Number and quarantine routed messages from one stored sort

Symptom: publish_routed_messages scanned and routed the topic again for its quarantine, and shuffled and sorted every message a second time only to count it.
Evidence: On 1.6 million messages it read 9.6 million rows, three times from the topic, and shuffled 204 MB. The largest task held 75 MB.
Fix: Take both outputs from the sort that running() stores. A running count now follows from each row's place in that sort and one offset per group and sort partition, and the quarantine reads the unroutable rows where the sort put them together.
Effect: at 1 GB of input CPU 315 -> 252 s, shuffle 2.07 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.89 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1204 -> 808 s, shuffle 12.63 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 17.37 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 311 -> 254 s, shuffle 2.08 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.90 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,12 +5,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.distributed.joins import lookup_join
 from tillstream.sources.scratch import materialize
 
 BLOCK_ROWS = 50_000
 
 _POSITION = "_position"
 _BLOCK = "_block"
+_OFFSET = "_offset"
+
+# As documented for monotonically_increasing_id, each partition has its own range of so many ids.
+_POSITIONS_PER_PARTITION = 2**33
 
 
 def running(
@@ -30,12 +35,19 @@ def running(
 
     ``order`` must be unique within a group, and ``combine`` must be able to combine its own
     results, as ``F.sum`` and ``F.max`` can. The sort runs when this is called.
+
+    The rows themselves are counted with ``F.count`` and, for example, ``{"so_far": "*"}``. That
+    follows from their places in the sort, so they need not be shuffled a second time.
     """
     # Another run of the sort might cut elsewhere, so the numbered rows are stored.
     ordered = rows.orderBy(*group, *order).withColumn(_POSITION, F.monotonically_increasing_id())
-    blocked = materialize(ordered).withColumn(_BLOCK, F.expr(f"{_POSITION} div {block_rows}"))
+    stored = materialize(ordered)
 
     inputs = list(dict.fromkeys(columns.values()))
+    if combine is F.count and inputs == ["*"]:
+        return _running_count(stored, group, list(columns), include_current)
+
+    blocked = stored.withColumn(_BLOCK, F.expr(f"{_POSITION} div {block_rows}"))
     earlier_blocks = (
         Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -57,3 +69,18 @@ def running(
         .where(F.isnotnull(_POSITION))
         .drop(_POSITION, _BLOCK)
     )
+
+
+def _running_count(
+    stored: DataFrame, group: Sequence[str], outputs: Sequence[str], include_current: bool
+) -> DataFrame:
+    """Positions rise by one within a partition of the sort, so a group needs one offset in each."""
+    blocked = stored.withColumn(_BLOCK, F.expr(f"{_POSITION} div {_POSITIONS_PER_PARTITION}"))
+    through_block = F.sum(F.count("*")).over(Window.partitionBy(*group).orderBy(_BLOCK))
+    offsets = blocked.groupBy(*group, _BLOCK).agg((through_block - F.max(_POSITION)).alias(_OFFSET))
+    count = F.col(_POSITION) + F.col(_OFFSET) - (0 if include_current else 1)
+    return (
+        lookup_join(blocked, materialize(offsets), [*group, _BLOCK])
+        .withColumns(dict.fromkeys(outputs, count))
+        .drop(_POSITION, _BLOCK, _OFFSET)
+    )

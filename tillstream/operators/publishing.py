@@ -212,22 +212,25 @@ class RoutedOutbox(_Outbox):
         """
         published = self.messages.rows()
         waiting = messages.join(published, "message_id", "left_anti")
-        routed = route_by_key_suffix(waiting, self.partitions)
-        reason = F.when(F.isnull("msg_key"), "no_key").when(F.isnull("partition_no"), "bad_suffix")
-        self.hold_back(self.quarantine.next_batch(), routed.withColumn("reason", reason))
-
-        # What a partition has sent already stands, as one row without an id, before its new rows.
-        earlier = published.groupBy("partition_no").count()
-        queued = routed.dropna(subset="partition_no").withColumn("count", F.lit(1))
         numbered = running(
-            queued.unionByName(earlier, allowMissingColumns=True),
+            route_by_key_suffix(waiting, self.partitions),
             group=["partition_no"],
             order=["received_at", "message_id"],
-            combine=F.sum,
-            columns={"so_far": "count"},
-        ).dropna(subset="message_id")
-        labels = {"topic": F.lit(self.topic), "send_no": F.col("so_far") - 1}
-        self.messages.write(self.messages.next_batch(), numbered.withColumns(labels))
+            combine=F.count,
+            columns={"so_far": "*"},
+        )
+        # The sort has stored the unroutable messages together, so reading them skips the others.
+        unroutable = numbered.where(F.isnull("partition_no"))
+        reason = F.when(F.isnull("msg_key"), "no_key").otherwise("bad_suffix")
+        self.hold_back(self.quarantine.next_batch(), unroutable.withColumn("reason", reason))
+
+        # One row for each of the topic's partitions.
+        earlier = F.broadcast(published.groupBy("partition_no").agg(F.count("*").alias("earlier")))
+        queued = numbered.dropna(subset=["partition_no", "message_id"])
+        queued = queued.join(earlier, "partition_no", "left")
+        send_no = F.coalesce("earlier", F.lit(0)) + F.col("so_far") - 1
+        labels = {"topic": F.lit(self.topic), "send_no": send_no}
+        self.messages.write(self.messages.next_batch(), queued.withColumns(labels))
 
     def _for_sending(self, messages: DataFrame) -> DataFrame:
         # A topic keeps the order of one sender only, so each of its partitions gets one task.
